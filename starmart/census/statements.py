@@ -1,0 +1,11 @@
+"""The plain SQL that states what a job returns, for checking it against another engine."""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+
+def statements() -> dict[str, str]:
+    """Each DuckDB statement by the name of its file. They read the tables as views of that name."""
+    files = sorted(Path(__file__).parent.rglob("*.sql"))
+    return {file.stem: file.read_text(encoding="utf-8") for file in files}
