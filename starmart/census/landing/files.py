@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.census import tables
 from starmart.census.models import ENROLMENT
-from starmart.operators.profile import filled_counts
+from starmart.operators.frames import union_all
+from starmart.operators.profile import filled_counts, with_inferred_types
 from starmart.plans.load_files import stage_as_parquet
 from starmart.sources import inventory
+from starmart.sources.delimited import IS_SEPARATED
 from starmart.sources.landing import PATH, YEAR
 
 # Who and where a school is, then a few columns that only some files or years have.
@@ -58,6 +60,22 @@ def csv_glob_scan(
     return tables.enrolment_files(spark, data_dir).records(columns).drop(YEAR)
 
 
+def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read every column of the infrastructure files, in the narrowest type that loses no value.
+
+    This is the table to explore before there is a model. Files whose header does not split are
+    skipped.
+    """
+    text = tables.infrastructure_files(spark, data_dir).all_records(IS_SEPARATED)
+    return with_inferred_types(text, keep=[PATH, YEAR])
+
+
+def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the files and archives that landed again under another path; loads count them twice."""
+    kinds = ("infra_files", "enrolment_files", "year_archives")
+    return inventory.repeated_files(union_all(tables.read(spark, data_dir, kind) for kind in kinds))
+
+
 def parquet_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage every column of the enrolment files as Parquet, and count each column's stored values.
 

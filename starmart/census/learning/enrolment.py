@@ -9,6 +9,7 @@ from starmart.census.models import CENSUS_YEAR, SCHOOL_YEARS
 from starmart.functions.sql import all_present
 from starmart.operators.frames import aggregate
 from starmart.operators.regression import extend_trends, fit_least_squares
+from starmart.runtime import materialize
 
 STUDENTS_BY_STAGE = ("qt_mat_inf", "qt_mat_fund", "qt_mat_med")
 
@@ -19,7 +20,7 @@ def estimate_teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     The estimate fills a missing count, and a count far below it marks an understaffed school.
     """
     reports = tables.read(spark, data_dir, "school_enrolment").where(all_present(*STUDENTS_BY_STAGE))
-    records = reports.select("record_id", "qt_doc_bas", *STUDENTS_BY_STAGE).distinct()
+    records = materialize(reports.select("record_id", "qt_doc_bas", *STUDENTS_BY_STAGE).distinct())
     model = fit_least_squares(records, STUDENTS_BY_STAGE, "qt_doc_bas")
     expected = model.value if model else "CAST(NULL AS DOUBLE)"
     return records.selectExpr("record_id", "qt_doc_bas", f"{expected} AS expected_teachers")

@@ -57,7 +57,7 @@ def school_facility_clusters(
 ) -> DataFrame:
     """Sort the records into five types by their facilities, stored as ``dim_facility_type``."""
     records = tables.read(spark, data_dir, "school_infra").select("record_id", *FACILITY_FLAGS)
-    clustering = cluster_flags(records.distinct(), FACILITY_FLAGS, N_FACILITY_TYPES)
+    clustering = cluster_flags(materialize(records.distinct()), FACILITY_FLAGS, N_FACILITY_TYPES)
     warehouse = tables.target_warehouse(spark, target, "school_facility_clusters")
     warehouse.save("dim_facility_type", clustering.means)
     return clustering.rows.select("record_id", "cluster_no", "squared_distance")

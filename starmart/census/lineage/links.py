@@ -74,7 +74,7 @@ def comparable_municipality_areas(spark: SparkSession, data_dir: str) -> DataFra
     at_home = aggregate(ties.groupBy("co_municipio"), n="sum(IF(co_municipio = home, count, 0))")
     placed = materialize(with_components(at_home, "co_municipio", ties.drop("count")))
     areas = aggregate(placed.groupBy("component"), n_schools="sum(n)")
-    return attach(placed, Lookup(areas, ["component"], no_larger_than=placed)).selectExpr(
+    return attach(placed, Lookup(areas, ["component"])).selectExpr(
         "co_municipio", "component AS area_key", "n_nodes AS n_municipalities", "n_schools"
     )
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.census import tables
@@ -10,17 +12,21 @@ from starmart.functions.sql import all_present
 from starmart.model import ID
 from starmart.operators import integrity
 from starmart.operators.frames import aggregate, union_all
+from starmart.operators.repair import repair
+from starmart.plans.publish import adopt_star, read_star
 from starmart.plans.quarantine import quarantine_orphans
+from starmart.runtime import run_together
 
 
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that ``id`` is unique and never null in each of the star's three tables."""
-    return union_all(
-        integrity.primary_key_report(tables.read(spark, data_dir, name)).selectExpr(
-            f"'{name}' AS table_name", "*"
-        )
-        for name in ("stored_fact", "stored_dim_local", "stored_dim_codes")
-    )
+
+    def check(name: str) -> DataFrame:
+        report = integrity.primary_key_report(tables.read(spark, data_dir, name))
+        return report.selectExpr(f"'{name}' AS table_name", "*")
+
+    names = ("stored_fact", "stored_dim_local", "stored_dim_codes")
+    return union_all(run_together(spark, [partial(check, name) for name in names]))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -32,6 +38,17 @@ def check_foreign_keys(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+def repair_stored_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish a copy of the stored star that a database's constraints would accept.
+
+    Rows doubled by a retried write count once, rows with a null or reused id get a new one, and
+    orphan keys become null. Returns the repaired fact.
+    """
+    warehouse = tables.target_warehouse(spark, target, "repair_stored_star")
+    adopt_star(repair(tables.stored_star(spark, data_dir)), warehouse, verify=True)
+    return read_star(warehouse.release()).fact
+
+
 def unused_dimension_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the members that no fact row points to. Those with a null field can never be matched."""
     locations = tables.read(spark, data_dir, "stored_dim_local").selectExpr(

@@ -25,6 +25,14 @@ INFRASTRUCTURE_RULES = {
     "computer_total": "bigint(nu_comp_administrativo) + nu_comp_aluno > nu_computador",
     "computer_flag": "in_computador = 0 AND nu_computador > 0",
 }
+ENROLMENT_RULES = {
+    "unknown_code": _undocumented(models.ENROLMENT_CODES),
+    "negative_measure": " OR ".join(f"{name} < 0" for name in models.ENROLMENT_MEASURES),
+    "stage_total": "bigint(qt_mat_inf) + qt_mat_fund + qt_mat_med > qt_mat_bas",
+    "race_total": f"0L + {' + '.join(f'qt_mat_bas_{race}' for race in models.RACES)} != qt_mat_bas",
+    "teacher_total": "greatest(qt_doc_inf, qt_doc_fund, qt_doc_med) > qt_doc_bas",
+    "no_teachers": "qt_mat_bas > 0 AND qt_doc_bas = 0",
+}
 
 
 def measure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,16 @@ def measure_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return broken.select("record_id", "rule_name", CENSUS_YEAR)
 
 
+def enrolment_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the enrolment records whose codes are undocumented or whose totals do not add up.
+
+    A teacher may teach several stages, so only a single stage above the total is a fault.
+    """
+    reports = tables.read(spark, data_dir, "school_enrolment")
+    broken = integrity.broken_rules(reports, ENROLMENT_RULES, ["record_id", CENSUS_YEAR])
+    return broken.select("record_id", "rule_name", CENSUS_YEAR)
+
+
 def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find school-years with several rows: one record is a redelivery, several versions a conflict."""
     return integrity.grain_breaches(

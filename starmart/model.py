@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
@@ -155,6 +155,16 @@ class StarModel:
     def table_names(self) -> list[str]:
         return [*(dimension.name for dimension in self.dimensions), self.fact_name]
 
+    @property
+    def conformed(self) -> StarModel:
+        """The same model for records that already carry its own field names."""
+
+        def unmapped(fields: Iterable[Field]) -> tuple[Field, ...]:
+            return tuple(Field(field.name, field.type) for field in fields)
+
+        dimensions = tuple(Dimension(each.name, unmapped(each.fields)) for each in self.dimensions)
+        return replace(self, dimensions=dimensions, fact_columns=unmapped(self.fact_columns))
+
     def dimension(self, name: str) -> Dimension:
         for dimension in self.dimensions:
             if dimension.name == name:
@@ -206,11 +216,15 @@ class StarModel:
 
 @dataclass(frozen=True)
 class Star:
-    """A model with its tables. A dimension table holds its fields, then ``id``."""
+    """A model with its tables. A dimension table holds its fields, then ``id``.
+
+    ``sizes`` gives each dimension's bytes in memory, if they were measured when it was stored.
+    """
 
     model: StarModel
     dimensions: Mapping[str, DataFrame]
     fact: DataFrame
+    sizes: Mapping[str, int] | None = None
 
 
 def _require_names(kind: str, names: list[str]) -> None:

@@ -11,7 +11,7 @@ from starmart.functions.sql import all_present
 from starmart.model import ID, Dimension, Star, StarModel
 from starmart.operators.conform import OnMissing, absent_fields, conform
 from starmart.operators.frames import aggregate
-from starmart.operators.lookup import Lookup, attach
+from starmart.operators.lookup import Lookup, attach, size_in_memory, sizes_in_memory
 
 log = logging.getLogger(__name__)
 
@@ -51,8 +51,10 @@ def resolve_keys(
     keep: Sequence[str] = (),
     match_nulls: bool = False,
     absent: Sequence[str] = (),
+    sizes: Mapping[str, int] | None = None,
 ) -> DataFrame:
     """``build_fact`` for conformed records, in which the fields ``absent`` are only padding."""
+    sizes = sizes or sizes_in_memory({each.name: tables[each.name] for each in model.dimensions})
     lookups, unresolved = [], []
     for dimension in model.dimensions:
         table = tables[dimension.name]
@@ -62,7 +64,7 @@ def resolve_keys(
             continue
         choice = f"min({ID})" if on == dimension.columns else _ONLY_MATCH
         ids = aggregate(table.groupBy(*on), **{dimension.key: choice})
-        lookups.append(Lookup(ids, on, match_nulls, no_larger_than=table))
+        lookups.append(Lookup(ids, on, match_nulls, sizes[dimension.name]))
     layout = (f"CAST(NULL AS BIGINT) AS {c}" if c in unresolved else c for c in model.fact_layout)
     return attach(records, *lookups).selectExpr(*keep, *layout)
 
@@ -72,7 +74,8 @@ def resolve_partial_key(
 ) -> DataFrame:
     """Add ``n_matches``, the members equal in the fields ``on``, and the key if that is one."""
     matches = aggregate(table.groupBy(*on), n_matches="count(*)", **{dimension.key: _ONLY_MATCH})
-    return attach(records, Lookup(matches, on, no_larger_than=table)).fillna({"n_matches": 0})
+    lookup = Lookup(matches, on, max_bytes=size_in_memory(table))
+    return attach(records, lookup).fillna({"n_matches": 0})
 
 
 def ambiguous_keys(table: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -81,22 +84,18 @@ def ambiguous_keys(table: DataFrame, on: Sequence[str]) -> DataFrame:
     return aggregate(complete.groupBy(*on), n_matches="count(*)").where("n_matches > 1")
 
 
-def with_attributes(
-    fact: DataFrame, dimensions: Sequence[Dimension], tables: Mapping[str, DataFrame]
-) -> DataFrame:
-    """Replace the keys of ``dimensions`` by their members' fields, null where no member matches.
+def flatten(star: Star, dimensions: Sequence[Dimension] | None = None) -> DataFrame:
+    """The fact with the keys of some dimensions, or all, replaced by their members' fields.
 
-    A field that the fact holds itself, or that an earlier dimension gave, is not added again.
+    The fields are null where no member matches. A field that the fact holds itself, or that an
+    earlier dimension gave, is not added again.
     """
-    taken, lookups = set(fact.columns), []
+    dimensions = star.model.dimensions if dimensions is None else dimensions
+    taken, lookups = set(star.fact.columns), []
     for dimension in dimensions:
         if added := [name for name in dimension.columns if name not in taken]:
-            members = tables[dimension.name].selectExpr(f"{ID} AS {dimension.key}", *added)
-            lookups.append(Lookup(members, [dimension.key]))
+            members = star.dimensions[dimension.name].selectExpr(f"{ID} AS {dimension.key}", *added)
+            size = star.sizes[dimension.name] if star.sizes else None
+            lookups.append(Lookup(members, [dimension.key], max_bytes=size))
             taken.update(added)
-    return attach(fact, *lookups).drop(*(dimension.key for dimension in dimensions))
-
-
-def flatten(star: Star) -> DataFrame:
-    """The star as one wide table again, one row per fact row."""
-    return with_attributes(star.fact, star.model.dimensions, star.dimensions)
+    return attach(star.fact, *lookups).drop(*(dimension.key for dimension in dimensions))

@@ -11,22 +11,34 @@ from starmart.errors import IntegrityError
 from starmart.functions.sql import all_present, literal, literal_array, quoted
 from starmart.model import ID, Star
 from starmart.operators.frames import aggregate, union_all
-from starmart.operators.lookup import Lookup, attach
+from starmart.operators.lookup import Lookup, attach, sizes_in_memory
+from starmart.runtime import materialize
+
+
+def with_repeats(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``is_repeated``: whether the row's ``key`` is complete and occurs more than once.
+
+    Only the keys are shuffled to find out, so a healthy wide table is cheap to check.
+    """
+    counts = rows.where(all_present(*key)).groupBy(*key).count()
+    repeats = materialize(counts.where("count > 1").selectExpr(*key, "true AS is_repeated"))
+    return attach(rows, Lookup(repeats, key)).fillna({"is_repeated": False})
 
 
 def primary_key_report(table: DataFrame, key: Sequence[str] = (ID,)) -> DataFrame:
     """One row that counts null keys, repeated keys, and repeated keys whose rows differ."""
-    copies = aggregate(table.groupBy(*map(quoted, table.columns)), _n="count(*)")
-    keys = aggregate(copies.groupBy(*key), _n="sum(_n)", _versions="count(*)")
-    complete = all_present(*key)
-    return aggregate(
-        keys,
-        n_rows="coalesce(sum(_n), 0)",
-        n_null_keys=f"coalesce(sum(IF({complete}, 0, _n)), 0)",
-        n_duplicate_keys=f"count_if({complete} AND _n > 1)",
-        n_conflicting_keys=f"count_if({complete} AND _versions > 1)",
-        n_surplus_rows=f"coalesce(sum(IF({complete}, _n - 1, 0)), 0)",
-    ).selectExpr("*", "n_null_keys = 0 AND n_duplicate_keys = 0 AS is_valid")
+    counts = aggregate(table, n_rows="count(*)", n_null_keys=f"count_if(NOT ({all_present(*key)}))")
+    repeated = with_repeats(table, key).where("is_repeated")
+    versions = aggregate(repeated.groupBy(*map(quoted, table.columns)), _n="count(*)")
+    repeats = aggregate(
+        versions.groupBy(*key),
+        n_duplicate_keys="1",
+        n_conflicting_keys="IF(count(*) > 1, 1, 0)",
+        n_surplus_rows="sum(_n) - 1",
+    ).drop(*key)
+    parts = counts.unionByName(repeats, allowMissingColumns=True)
+    report = aggregate(parts, **{name: f"coalesce(sum({name}), 0)" for name in parts.columns})
+    return report.selectExpr("*", "n_null_keys = 0 AND n_duplicate_keys = 0 AS is_valid")
 
 
 def key_report(star: Star, *, with_fact_ids: bool = True) -> DataFrame:
@@ -40,18 +52,11 @@ def key_report(star: Star, *, with_fact_ids: bool = True) -> DataFrame:
     model = star.model
     tables = [star.dimensions[dimension.name] for dimension in model.dimensions]
     tables += [star.fact] if with_fact_ids else []
-    keys = star.fact.selectExpr(
-        f"posexplode(array({', '.join(model.keys)})) AS (table_no, {ID})", "0 AS rows", "1 AS uses"
-    )
-    ids = [
-        table.selectExpr(f"{index} AS table_no", ID, "1 AS rows", "0 AS uses")
-        for index, table in enumerate(tables)
-    ]
     empty_tables = star.fact.sparkSession.range(len(tables), numPartitions=1).selectExpr(
         "CAST(id AS INT) AS table_no", f"CAST(NULL AS BIGINT) AS {ID}", "0 AS rows", "0 AS uses"
     )
     per_id = aggregate(
-        union_all([keys, *ids, empty_tables]).groupBy("table_no", ID),
+        _ids_and_keys(star, tables).union(empty_tables).groupBy("table_no", ID),
         rows="sum(rows)",
         uses="sum(uses)",
     )
@@ -69,32 +74,51 @@ def key_report(star: Star, *, with_fact_ids: bool = True) -> DataFrame:
 
 
 def require_valid_keys(star: Star) -> dict[str, int]:
-    """Raise unless ids are unique and not null and no key is an orphan. Returns row counts."""
-    report = sorted(key_report(star).collect())
-    problems = [
-        f"{table.table_name} has {table.n_rows - table.n_ids} rows with a null or repeated id"
-        for table in report
-        if table.n_rows != table.n_ids
-    ] + [
-        f"{table.n_orphans} fact rows name no member of {table.table_name}"
-        for table in report
-        if table.n_orphans
-    ]
+    """Raise unless ids are unique and not null and no key is an orphan. Returns row counts.
+
+    This runs on every load, so ids are compared as bitmaps of 64. That is just as exact, and
+    shrinks the shuffle many times over when ids are consecutive.
+    """
+    model = star.model
+    tables = [*(star.dimensions[dimension.name] for dimension in model.dimensions), star.fact]
+    ids_and_keys = _ids_and_keys(star, tables).selectExpr("*", f"shiftleft(1L, int({ID} & 63)) AS bit")
+    blocks = aggregate(
+        ids_and_keys.groupBy("table_no", F.expr(f"shiftright({ID}, 6)")),
+        n_rows="sum(rows)",
+        present="bit_or(bit * rows)",
+        used="bit_or(bit * uses)",
+    )
+    report = aggregate(
+        blocks.groupBy("table_no"),
+        n_rows="sum(n_rows)",
+        n_surplus="sum(n_rows - coalesce(bit_count(present), 0))",
+        n_orphans="sum(bit_count(used & ~present))",
+    ).collect()
+
+    counts, problems = dict.fromkeys(model.table_names, 0), []
+    for table in sorted(report):
+        name = model.table_names[table.table_no]
+        counts[name] = table.n_rows
+        if table.n_surplus:
+            problems.append(f"{name} has {table.n_surplus} rows with a null or repeated id")
+        if table.n_orphans:
+            problems.append(f"the fact names {table.n_orphans} ids that {name} lacks")
     if problems:
         raise IntegrityError("; ".join(problems))
-    return {table.table_name: table.n_rows for table in report}
+    return counts
 
 
 def with_failed_dimensions(star: Star) -> DataFrame:
     """The fact with ``failed_dimensions``: those in which the row's key names no member."""
-    lookups, failures = [], []
+    sizes = star.sizes or sizes_in_memory(star.dimensions)
+    lookups, failures = [], {}
     for dimension in star.model.dimensions:
         key, found = dimension.key, f"_in_{dimension.name}"
         ids = star.dimensions[dimension.name].selectExpr(f"{ID} AS {key}", f"true AS {found}")
-        lookups.append(Lookup(ids.distinct(), [key], no_larger_than=ids))
-        failures.append((dimension.name, f"{key} IS NOT NULL AND {found} IS NULL"))
+        lookups.append(Lookup(ids.distinct(), [key], max_bytes=sizes[dimension.name]))
+        failures[dimension.name] = f"{key} IS NOT NULL AND {found} IS NULL"
     return attach(star.fact, *lookups).selectExpr(
-        *star.fact.columns, f"{_names_where(dict(failures))} AS failed_dimensions"
+        *star.fact.columns, f"{_names_where(failures)} AS failed_dimensions"
     )
 
 
@@ -124,15 +148,15 @@ def grain_breaches(
     columns. Each step groups by fewer columns, so no step needs a whole group in one place.
     """
     version = list(dict.fromkeys([*grain, *content]))
-    complete = records.where(all_present(*grain))
-    per_record = aggregate(complete.groupBy(*version, record_id), n_rows="count(*)")
+    repeated = with_repeats(records, grain).where("is_repeated")
+    per_record = aggregate(repeated.groupBy(*version, record_id), n_rows="count(*)")
     per_version = aggregate(per_record.groupBy(*version), n_rows="sum(n_rows)", n_records="count(*)")
     return aggregate(
         per_version.groupBy(*grain),
         n_rows="sum(n_rows)",
         n_records="sum(n_records)",
         n_versions="count(*)",
-    ).where("n_rows > 1")
+    )
 
 
 def broken_rules(records: DataFrame, rules: Mapping[str, str], keep: Sequence[str]) -> DataFrame:
@@ -158,6 +182,16 @@ def hierarchy_conflicts(
     )
 
 
+def _ids_and_keys(star: Star, tables: Sequence[DataFrame]) -> DataFrame:
+    """One narrow row for each of the tables' ``rows``, and for each of the fact's ``uses`` of one."""
+    each_key = f"posexplode(array({', '.join(star.model.keys)})) AS (table_no, {ID})"
+    ids = (
+        table.selectExpr(f"{index} AS table_no", ID, "1 AS rows", "0 AS uses")
+        for index, table in enumerate(tables)
+    )
+    return union_all([star.fact.selectExpr(each_key, "0 AS rows", "1 AS uses"), *ids])
+
+
 def _names_where(conditions: Mapping[str, str]) -> str:
     """SQL for the array of the names whose condition is true."""
     parts = (f"IF({when}, array({literal(name)}), array())" for name, when in conditions.items())

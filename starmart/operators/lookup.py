@@ -7,8 +7,9 @@ task are salted: their rows stay spread out, and their one table row is copied t
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from pyspark.sql import types as T
 from starmart.functions.sql import column_list, quoted
 from starmart.operators.frames import union_all
 
+Name = TypeVar("Name")
+
 BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
@@ -30,14 +33,14 @@ class Lookup:
     """A ``table`` with at most one row per value of the columns ``on``.
 
     These columns have the same names in the rows that look it up. A null in them matches nothing,
-    or with ``match_nulls`` another null. ``no_larger_than`` names a table that bounds the size
-    and is cheaper to measure, such as the one that ``table`` is grouped from.
+    or with ``match_nulls`` another null. ``max_bytes`` spares measuring the table, if
+    ``sizes_in_memory`` has already measured it or a table that it is grouped from.
     """
 
     table: DataFrame
     on: Sequence[str]
     match_nulls: bool = False
-    no_larger_than: DataFrame | None = None
+    max_bytes: int | None = None
 
 
 def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
@@ -49,12 +52,11 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     if not lookups:
         return rows
     limit = broadcast_limit(rows.sparkSession)
-    sizes = sizes_in_memory(
-        [each.table if each.no_larger_than is None else each.no_larger_than for each in lookups]
-    )
+    sizes = {index: lookup.max_bytes for index, lookup in enumerate(lookups)}
+    sizes |= sizes_in_memory({index: lookups[index].table for index in sizes if sizes[index] is None})
     joined = rows
     # Shuffles come first, while the rows are still narrow.
-    for index in sorted(range(len(lookups)), key=lambda index: sizes[index] <= limit):
+    for index in sorted(sizes, key=lambda index: sizes[index] <= limit):
         lookup = lookups[index]
         keys = {name: f"_key{index}_{name}" for name in lookup.on}
         table = lookup.table.withColumnsRenamed(keys)
@@ -73,7 +75,7 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every task."""
-    return sizes_in_memory([table])[0] <= broadcast_limit(table.sparkSession)
+    return size_in_memory(table) <= broadcast_limit(table.sparkSession)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -81,14 +83,21 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
-def sizes_in_memory(tables: Sequence[DataFrame]) -> list[int]:
+def size_in_memory(table: DataFrame) -> int:
+    """The uncompressed bytes of a table."""
+    return sizes_in_memory({None: table})[None]
+
+
+def sizes_in_memory(tables: Mapping[Name, DataFrame]) -> dict[Name, int]:
     """The uncompressed bytes of each table, measured together in one job."""
+    if not tables:
+        return {}
     rows = union_all(
         table.selectExpr(f"{index} AS table_no", f"{_row_bytes(table.schema)} AS n_bytes")
-        for index, table in enumerate(tables)
+        for index, table in enumerate(tables.values())
     )
     sizes = dict(rows.groupBy("table_no").sum("n_bytes").collect())
-    return [sizes.get(index, 0) for index in range(len(tables))]
+    return {name: sizes.get(index, 0) for index, name in enumerate(tables)}
 
 
 def _row_bytes(schema: T.StructType) -> str:

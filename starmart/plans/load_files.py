@@ -24,7 +24,9 @@ from starmart.operators.conform import OnBadValue, conform, failed_values
 from starmart.operators.frames import aggregate
 from starmart.operators.numbering import stamp
 from starmart.plans.publish import drop_star, extend_star
-from starmart.runtime import materialize, run_together
+from starmart.plans.publish_database import append_to_database_star, replace_database_star
+from starmart.runtime import fresh_folder, materialize, run_together
+from starmart.sources.database import Database
 from starmart.sources.delimited import IS_SEPARATED, DelimitedFiles, Require, has_columns
 from starmart.sources.filesystem import Folder
 from starmart.sources.inventory import column_check
@@ -103,6 +105,28 @@ def append_files_to_star(
         return _load(draft, files, model, require)
 
 
+def load_files_to_database(
+    files: DelimitedFiles,
+    model: StarModel,
+    database: Database,
+    load_id: str | None = None,
+    *,
+    require: Require = "any",
+) -> LoadReport:
+    """Replace the database's star by one built from the files, or with a ``load_id`` extend it.
+
+    The stage and its report tables go to a new warehouse in the shared folder.
+    """
+    with Warehouse(database.spark, fresh_folder(database.spark, "stage")).draft() as draft:
+        staged = stage_records(draft, files, model, require)
+        report = report_on_stage(draft, staged, files, model, require)
+    if load_id is None:
+        replace_database_star(staged, model.conformed, database)
+    else:
+        append_to_database_star(staged, model.conformed, database, load_id)
+    return report
+
+
 def drop_stage(draft: Draft) -> None:
     """Leave the staged records of earlier loads, and the reports on them, out of a draft."""
     for name in (STAGED_RECORDS, LOADED_FILES, REJECTED_FILES, FAILED_VALUES):

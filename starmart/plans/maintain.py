@@ -13,8 +13,8 @@ from starmart.errors import IntegrityError
 from starmart.functions.sql import all_present
 from starmart.model import ID, Dimension, Star
 from starmart.operators.conform import conform
-from starmart.operators.dimensions import build_dimensions, new_members, next_free_ids
-from starmart.operators.facts import with_attributes
+from starmart.operators.dimensions import build_dimensions, new_members
+from starmart.operators.facts import flatten
 from starmart.operators.frames import aggregate, distinct_values
 from starmart.operators.history import Timeline, latest_per_key
 from starmart.operators.lookup import Lookup, attach, fits_broadcast
@@ -41,8 +41,7 @@ def merge_dimension(source: DataFrame, dimension: Dimension, warehouse: Warehous
     name = dimension.name
     with warehouse.draft() as draft:
         stored = {name: draft.table(name)} if name in draft else {}
-        first_ids = next_free_ids({name: [table.select(ID)] for table in stored.values()})
-        added = new_members(conform(source, dimension.fields), [dimension], stored, first_ids)[name]
+        added = new_members(conform(source, dimension.fields), [dimension], stored)[name]
         if added.count or not stored:
             draft.append(name, added.rows)
         merged = draft.table(name)
@@ -61,7 +60,7 @@ def fold_dimensions(star: Star, names: Sequence[str], into: str, warehouse: Ware
     model = star.model
     folded = [model.dimension(name) for name in names]
     combined = Dimension(into, tuple(dict.fromkeys(f for each in folded for f in each.fields)))
-    decoded = with_attributes(star.fact, folded, star.dimensions)
+    decoded = flatten(star, folded)
     with warehouse.draft() as draft:
         members = draft.replace(into, build_dimensions(decoded, [combined])[into])
         ids = Lookup(members.withColumnRenamed(ID, combined.key), combined.columns, match_nulls=True)

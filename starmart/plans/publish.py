@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame
 
@@ -17,6 +18,7 @@ from starmart.operators.conform import OnBadValue, conform
 from starmart.operators.dimensions import new_members, next_free_ids
 from starmart.operators.facts import resolve_keys
 from starmart.operators.integrity import require_valid_keys
+from starmart.operators.lookup import sizes_in_memory
 from starmart.operators.numbering import number_stamped, stamp
 from starmart.runtime import materialize, run_together
 from starmart.sources.warehouse import Draft, Release, Warehouse
@@ -30,8 +32,10 @@ def read_star(release: Release) -> Star:
     """The star of a release, with the model that it was built from."""
     if _NOTE not in release.notes:
         raise SourceError(f"{release.warehouse.folder.uri} holds no published star")
-    model = StarModel.from_config(release.notes[_NOTE]["model"])
-    return Star(model, _dimension_tables(release, model), release.table(model.fact_name))
+    note = release.notes[_NOTE]
+    model = StarModel.from_config(note["model"])
+    fact = release.table(model.fact_name)
+    return Star(model, _dimension_tables(release, model), fact, note["sizes"])
 
 
 def replace_star(
@@ -71,28 +75,28 @@ def append_to_star(
     return read_star(draft)
 
 
-def adopt_star(star: Star, warehouse: Warehouse) -> None:
-    """Copy a star that was made elsewhere, faults and all, unless the warehouse has one.
+def adopt_star(star: Star, warehouse: Warehouse, *, verify: bool = False) -> None:
+    """Copy a star that was made elsewhere, unless the warehouse has one.
 
-    Later members get ids above every key in the fact, so that no orphan key acquires a meaning.
+    Faulty keys are copied too, or with ``verify`` refused. Later members get ids above every key
+    in the fact, so that no orphan key acquires a meaning.
     """
-    model = star.model
+    model, spark = star.model, warehouse.spark
     with warehouse.draft() as draft:
         if _NOTE in draft.notes:
             return
-        used = {
-            each.name: [star.dimensions[each.name].select(ID), star.fact.select(each.key)]
-            for each in model.dimensions
-        }
-        next_ids, *_ = run_together(
-            warehouse.spark,
-            [
-                partial(next_free_ids, {**used, model.fact_name: [star.fact.select(ID)]}),
-                partial(draft.replace, model.fact_name, star.fact, model.partition_by),
-                *(partial(draft.replace, name, star.dimensions[name]) for name in used),
-            ],
-        )
-        draft.notes[_NOTE] = {"model": model.to_config(), "next_ids": next_ids, "loads": []}
+        writes = [partial(draft.replace, name, table) for name, table in star.dimensions.items()]
+        write_fact = partial(draft.replace, model.fact_name, star.fact, model.partition_by)
+        fact, *copies = run_together(spark, [write_fact, *writes])
+        tables = dict(zip(star.dimensions, copies))
+        if verify:
+            require_valid_keys(Star(model, tables, fact))
+        above_fact = fact.selectExpr(*(f"greatest(max({c}) + 1, 0)" for c in [*model.keys, ID]))
+        measures = [above_fact.first, partial(next_free_ids, tables), partial(sizes_in_memory, tables)]
+        above_keys, next_ids, sizes = run_together(spark, measures)
+        for name, next_id in zip(model.table_names, above_keys):
+            next_ids[name] = max(next_id, next_ids.get(name, 0))
+        draft.notes[_NOTE] = {**_empty_note(model), "next_ids": next_ids, "sizes": sizes}
 
 
 def drop_star(draft: Draft) -> None:
@@ -108,11 +112,10 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
     ``records`` are conformed, stamped and stored, as by ``pin_records``. The rows already in the
     fact are not read, so the cost follows the size of the delivery and of the dimensions.
     """
-    empty = {"model": model.to_config(), "next_ids": {}, "loads": []}
-    note = draft.notes.setdefault(_NOTE, empty)
+    note = draft.notes.setdefault(_NOTE, _empty_note(model))
     if StarModel.from_config(note["model"]) != model:
         raise ModelError("the stored star has another model; replace it instead")
-    spark, next_ids = draft.warehouse.spark, note["next_ids"]
+    spark, next_ids, sizes = draft.warehouse.spark, note["next_ids"], note["sizes"]
     first_fact_id = max(next_ids.get(model.fact_name, 1), 1)
 
     stored = _dimension_tables(draft, model)
@@ -123,22 +126,17 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
             partial(number_stamped, records, first_fact_id),
         ],
     )
-    run_together(
-        spark,
-        [
-            partial(draft.append, name, members.rows)
-            for name, members in additions.items()
-            if members.count or name not in stored
-        ],
-    )
+    grown = {name: new.rows for name, new in additions.items() if new.count or name not in stored}
+    writes = [partial(draft.append, name, rows) for name, rows in grown.items()]
+    growth, *_ = run_together(spark, [partial(sizes_in_memory, grown), *writes])
+    for name in grown:
+        next_ids[name] = next_ids.get(name, 0) + additions[name].count
+        sizes[name] = sizes.get(name, 0) + growth[name]
 
     tables = _dimension_tables(draft, model)
-    fact = resolve_keys(numbered, model, tables, keep=[ID])
+    fact = resolve_keys(numbered, model, tables, keep=[ID], sizes=sizes)
     added = draft.append(model.fact_name, fact, model.partition_by)
     n_added = require_valid_keys(Star(model, tables, added))[model.fact_name]
-
-    for name, members in additions.items():
-        next_ids[name] = next_ids.get(name, 0) + members.count
     next_ids[model.fact_name] = first_fact_id + n_added
     return n_added
 
@@ -150,6 +148,11 @@ def pin_records(
     return materialize(stamp(conform(source, model.fields, on_bad_value=on_bad_value)))
 
 
+def _empty_note(model: StarModel) -> dict[str, Any]:
+    """What a release remembers about its star, so that an append need not scan the fact."""
+    return {"model": model.to_config(), "next_ids": {}, "sizes": {}, "loads": []}
+
+
 def _dimension_tables(release: Release, model: StarModel) -> dict[str, DataFrame]:
     names = (dimension.name for dimension in model.dimensions)
     return {name: release.table(name) for name in names if name in release}

@@ -23,6 +23,10 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Lets Spark free checkpoint files once no DataFrame uses them; streams make some per batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # One load generates more classes than the default cache holds, and streams repeat the load.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, and converting many fields generates one.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every Column makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 
 from starmart.functions.sql import literal_array
 from starmart.operators.frames import aggregate, in_sequence
+from starmart.operators.lookup import Lookup, attach
+from starmart.runtime import materialize
 from starmart.sources.delimited import IS_SEPARATED, DelimitedFiles, Require, has_columns
-from starmart.sources.landing import PATH, YEAR
+from starmart.sources.landing import CONTENT, PATH, YEAR
 
 
 def header_fields(files: DelimitedFiles) -> DataFrame:
@@ -55,6 +57,22 @@ def column_check(
     )
 
 
+def repeated_files(landed: DataFrame) -> DataFrame:
+    """The non-empty files whose bytes had landed before, each with that ``original_path``."""
+    digests = materialize(
+        landed.where(f"length({CONTENT}) > 0").selectExpr(
+            PATH, YEAR, "landed_at", f"sha2({CONTENT}, 256) AS sha256"
+        )
+    )
+    originals = aggregate(
+        digests.groupBy("sha256"),
+        original_path=f"min_by({PATH}, struct(landed_at, {PATH}))",
+        n_deliveries="count(*)",
+    )
+    copies = attach(digests, Lookup(originals.where("n_deliveries > 1"), ["sha256"]))
+    return copies.where(f"{PATH} != original_path").drop("landed_at")
+
+
 def column_drift(files: DelimitedFiles) -> DataFrame:
     """For each year and column, whether it is 'initial', 'added', 'kept' or 'dropped'.
 
@@ -62,7 +80,7 @@ def column_drift(files: DelimitedFiles) -> DataFrame:
     that has files. Files whose header does not split are left out.
     """
     # Every file also counts once under the empty name, which gives the year's number of files.
-    counts = (
+    counts = materialize(
         files.headers()
         .where(IS_SEPARATED)
         .selectExpr(YEAR, "explode(array_union(names, array(''))) AS column_name")

@@ -15,8 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.warehouse import Draft, Warehouse
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_ROCKSDB_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the entries would cost a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def write_batches(
@@ -51,12 +56,12 @@ def write_batches(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started inside keep their state in RocksDB, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Streams started inside keep their state in RocksDB, where the session leaves that open."""
+    unset = [name for name in _ROCKSDB_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, _ROCKSDB_SETTINGS[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for name in unset:
+            spark.conf.unset(name)
