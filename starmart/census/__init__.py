@@ -1,7 +1,7 @@
 """The jobs of a yearly school census, built on the rest of the library.
 
 Every job is a function ``job(spark, data_dir)`` over a folder of the Parquet tables described in
-``tables``, and returns a DataFrame. A job that writes takes a ``target`` folder as well, and without
-one uses a new folder under ``spark.checkpoint.dir``. The ``.sql`` file named after a job states its
-result in plain SQL for DuckDB.
+``tables``, and returns a DataFrame. A job that writes takes a ``target`` folder as well, and
+without one uses a new folder under ``spark.checkpoint.dir``. The ``.sql`` file named after a job
+states its result in plain SQL for DuckDB.
 """

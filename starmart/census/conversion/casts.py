@@ -1,4 +1,4 @@
-"""Finding the types of untyped infrastructure records, and converting them leniently or strictly."""
+"""Finding the types of untyped records, and converting them leniently or strictly."""
 
 from __future__ import annotations
 
@@ -20,7 +20,7 @@ def infer_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_cast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Convert the model's fields leniently: what does not fit is null, and counted in ``n_failed``."""
+    """Convert the model's fields leniently: a misfit becomes null and counts in ``n_failed``."""
     typed = conform(
         tables.read(spark, data_dir, "infra_text"),
         (SCHOOL_CODE, *INFRASTRUCTURE.fields),

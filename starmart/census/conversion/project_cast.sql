@@ -1,6 +1,7 @@
 WITH typed AS (
   SELECT line_id,
-         try_cast(regexp_extract(co_entidade, '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)
+         try_cast(regexp_extract(co_entidade,
+                                 '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS BIGINT)
            AS co_entidade,
          try_cast(regexp_extract(COLUMNS(* EXCLUDE (line_id, co_entidade)),
                                  '^[[:space:]]*([+-]?[0-9]+)[[:space:]]*$', 1) AS INT)

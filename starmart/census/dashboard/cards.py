@@ -35,7 +35,9 @@ _BREAKDOWNS = {
 
 def in_year(star: Star, year: int | None) -> Star:
     """The star with the facts of one census year, or of all."""
-    return star if year is None else replace(star, fact=star.fact.where(f"{CENSUS_YEAR} = {year:d}"))
+    if year is None:
+        return star
+    return replace(star, fact=star.fact.where(f"{CENSUS_YEAR} = {year:d}"))
 
 
 def count_schools(star: Star, by: Sequence[str]) -> DataFrame:
@@ -54,7 +56,7 @@ def with_dependency(rows: DataFrame) -> DataFrame:
 
 
 def rank_municipalities(counts: DataFrame, k: int = TOP_MUNICIPALITIES) -> DataFrame:
-    """The ``k`` known municipalities with most schools and their ``position``; lower codes first."""
+    """The ``k`` municipalities with most schools and their ``position``, ties to the lower code."""
     known = counts.where("co_municipio IS NOT NULL").select("co_municipio", "n_schools")
     top = known.orderBy(F.desc("n_schools"), "co_municipio").limit(k)
     return in_sequence(top, ["-n_schools", "co_municipio"]).select("position", *known.columns)

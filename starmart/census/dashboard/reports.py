@@ -86,7 +86,7 @@ def location_drilldown_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_filter_totals(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Store totals for every combination of the dashboard's filters, so cards need not read the fact."""
+    """Store totals for every combination of filters, so that cards need not read the fact."""
     star = tables.stored_star(spark, data_dir)
     totals = cube_totals(star, FILTERS, n_schools="count(*)", n_computers="sum(nu_computador)")
     warehouse = tables.target_warehouse(spark, target, "dashboard_filter_totals")

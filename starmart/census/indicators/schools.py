@@ -18,7 +18,10 @@ def facility_coverage_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [CENSUS_YEAR, "co_uf", "tp_localizacao"]
     reports = tables.read(spark, data_dir, "school_infra").where(all_present(*by))
     facilities = {
-        name: {"n_reported": f"count_if({flag} IN (0, 1))", "n_present": f"count_if({flag} = {has})"}
+        name: {
+            "n_reported": f"count_if({flag} IN (0, 1))",
+            "n_present": f"count_if({flag} = {has})",
+        }
         for name, (flag, has) in FACILITIES.items()
     }
     coverage = aggregate_cases(reports, by, "facility", facilities).selectExpr(

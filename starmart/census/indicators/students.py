@@ -49,7 +49,7 @@ def enrolment_by_race(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def students_without_basic_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per municipality and year, the students in schools without water, power, sewage or toilets."""
+    """Per municipality and year, the students who go without water, power, sewage or toilets."""
     return aggregate(
         tables.read(spark, data_dir, "school_enrolment").groupBy(CENSUS_YEAR, "co_municipio"),
         n_schools="count(*)",
@@ -80,7 +80,8 @@ def students_per_computer(spark: SparkSession, data_dir: str) -> DataFrame:
     by = [CENSUS_YEAR, "co_regiao", "tp_dependencia"]
     equipment = ["nu_comp_aluno", "nu_salas_utilizadas"]
     schools = SCHOOL_YEARS.current(tables.read(spark, data_dir, "school_infra"), [*by, *equipment])
-    students = SCHOOL_YEARS.current(tables.read(spark, data_dir, "school_enrolment"), ["qt_mat_bas"])
+    enrolment = tables.read(spark, data_dir, "school_enrolment")
+    students = SCHOOL_YEARS.current(enrolment, ["qt_mat_bas"])
     pairs = schools.join(students, SCHOOL_YEARS.grain).where(all_present("qt_mat_bas", *equipment))
     return aggregate(
         pairs.groupBy(*by),

@@ -37,7 +37,7 @@ def csv_header_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each infrastructure file's rows and columns; short or long lines betray a cut or shift."""
+    """Count each file's rows and columns, and the short or long lines that betray damage."""
     return inventory.file_shapes(tables.infrastructure_files(spark, data_dir))
 
 

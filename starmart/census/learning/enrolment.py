@@ -19,7 +19,8 @@ def estimate_teacher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The estimate fills a missing count, and a count far below it marks an understaffed school.
     """
-    reports = tables.read(spark, data_dir, "school_enrolment").where(all_present(*STUDENTS_BY_STAGE))
+    reports = tables.read(spark, data_dir, "school_enrolment")
+    reports = reports.where(all_present(*STUDENTS_BY_STAGE))
     records = materialize(reports.select("record_id", "qt_doc_bas", *STUDENTS_BY_STAGE).distinct())
     model = fit_least_squares(records, STUDENTS_BY_STAGE, "qt_doc_bas")
     expected = model.value if model else "CAST(NULL AS DOUBLE)"

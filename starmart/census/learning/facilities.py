@@ -35,7 +35,8 @@ def predict_internet_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     reports = tables.read(spark, data_dir, "school_infra")
     [newest] = reports.selectExpr(f"coalesce(max({CENSUS_YEAR}), 0)").first()
-    inputs = ["co_uf", f"{newest}L - {CENSUS_YEAR} AS years_ago", *CATEGORIES, *_OTHER_FLAGS, *_SIZES]
+    years_ago = f"{newest}L - {CENSUS_YEAR} AS years_ago"
+    inputs = ["co_uf", years_ago, *CATEGORIES, *_OTHER_FLAGS, *_SIZES]
     records = materialize(reports.selectExpr("record_id", "in_internet", *inputs).distinct())
     records = records.selectExpr(
         "*", "IF(in_internet IN (0, 1), IF(years_ago = 0, 'test', 'train'), 'unreported') AS subset"
@@ -43,7 +44,8 @@ def predict_internet_access(spark: SparkSession, data_dir: str) -> DataFrame:
     # Ten imagined answers of each kind keep small states from extreme odds.
     odds = "(count_if(in_internet = 1) + 10) / (count_if(in_internet = 0) + 10)"
     states = aggregate(
-        records.where("subset = 'train'").groupBy("co_uf"), state_log_odds=f"rint(4 * ln({odds})) / 4"
+        records.where("subset = 'train'").groupBy("co_uf"),
+        state_log_odds=f"rint(4 * ln({odds})) / 4",
     )
     described = attach(records, Lookup(materialize(states), ["co_uf"]))
     model = fit_logistic(described.where("subset = 'train'"), _INTERNET_FEATURES, "in_internet = 1")

@@ -73,7 +73,7 @@ def stream_dashboard_counts(
 def stream_current_enrolment(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Keep enrolment totals per state and year live while corrected reports replace earlier ones."""
+    """Keep enrolment totals per state and year live while corrections replace earlier reports."""
     warehouse = tables.target_warehouse(spark, target, "stream_current_enrolment")
     columns = [*SCHOOL_YEARS.grain, *SCHOOL_YEARS.order_by, "co_uf", "qt_mat_bas", "qt_doc_bas"]
     totals.total_current_reports(

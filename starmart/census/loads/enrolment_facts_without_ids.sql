@@ -25,7 +25,8 @@ WITH texts AS (
           'no_uf', 'sg_uf', 'co_uf', 'no_municipio', 'co_municipio', 'tp_dependencia',
           'tp_localizacao', 'in_agua_potavel', 'in_energia_inexistente',
           'in_esgoto_inexistente', 'in_banheiro', 'in_biblioteca', 'in_refeitorio',
-          'in_computador', 'in_internet', 'in_equip_nenhum'])), unnest(list_distinct(names)) AS t(name)
+          'in_computador', 'in_internet', 'in_equip_nenhum'])),
+       unnest(list_distinct(names)) AS t(name)
 ), records AS (
   PIVOT cells ON name IN (
     'qt_doc_bas', 'qt_doc_inf', 'qt_doc_fund', 'qt_doc_med', 'qt_mat_bas', 'qt_mat_inf',

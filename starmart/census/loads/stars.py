@@ -108,8 +108,9 @@ def publish_star_replace(
     warehouse = tables.target_warehouse(spark, target, "publish_star_replace")
     publish.adopt_star(tables.stored_star(spark, data_dir), warehouse)
     reports = tables.read(spark, data_dir, "school_infra")
+    star = publish.replace_star(reports, INFRASTRUCTURE, warehouse)
     is_dimension = f"table_name != '{INFRASTRUCTURE.fact_name}'"
-    return key_report(publish.replace_star(reports, INFRASTRUCTURE, warehouse)).selectExpr(
+    return key_report(star).selectExpr(
         "table_name",
         "n_rows",
         "n_ids",
@@ -130,7 +131,8 @@ def publish_star_append(
     warehouse = tables.target_warehouse(spark, target, "publish_star_append")
     publish.adopt_star(published, warehouse)
     reports = tables.read(spark, data_dir, "school_infra")
-    star = publish.append_to_star(reports, INFRASTRUCTURE, warehouse, load_id or str(data_dir))
+    delivery = load_id or str(data_dir)
+    star = publish.append_to_star(reports, INFRASTRUCTURE, warehouse, delivery)
 
     [last_old_id] = published.fact.selectExpr(f"greatest(max({ID}), 0)").first()
     is_new = f"coalesce({ID} > {last_old_id}, false)"
@@ -148,4 +150,5 @@ def custom_star_load(
 ) -> DataFrame:
     """Build and store the star of any wide table from a model, and return it flattened."""
     warehouse = tables.target_warehouse(spark, target, "custom_star_load")
-    return flatten(publish.replace_star(tables.read(spark, data_dir, table), model, warehouse))
+    source = tables.read(spark, data_dir, table)
+    return flatten(publish.replace_star(source, model, warehouse))

@@ -83,7 +83,7 @@ def school_history_dimension(
 def combined_code_dimension(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Narrow the stored fact by folding its eight code keys into one, and count each combination."""
+    """Narrow the stored fact by folding its eight code keys into one, and count their uses."""
     star = maintain.fold_dimensions(
         tables.stored_star(spark, data_dir),
         [f"dim_{name}" for name in INFRASTRUCTURE_CODES],

@@ -12,9 +12,10 @@ SCHOOL_NAME = Field("no_entidade", "string")
 # A school may report a year several times. The latest report counts, then the larger record id.
 SCHOOL_YEARS = Timeline(SCHOOL, CENSUS_YEAR, order_by=("reported_at", "record_id"))
 
-# The census's column names. tp_ fields are categories, in_ fields are flags, nu_ and qt_ counts.
-CATEGORIES = ("tp_dependencia", "tp_localizacao")
-FACILITY_FLAGS = (
+# The census's column names: tp_ fields are categories, in_ fields flags, nu_ and qt_ fields counts.
+INFRASTRUCTURE_CODES = (
+    "tp_dependencia",
+    "tp_localizacao",
     "in_energia_inexistente",
     "in_esgoto_inexistente",
     "in_biblioteca",
@@ -22,7 +23,6 @@ FACILITY_FLAGS = (
     "in_computador",
     "in_internet",
 )
-INFRASTRUCTURE_CODES = (*CATEGORIES, *FACILITY_FLAGS)
 INFRASTRUCTURE_MEASURES = (
     "nu_salas_existentes",
     "nu_salas_utilizadas",
@@ -32,7 +32,8 @@ INFRASTRUCTURE_MEASURES = (
     "nu_funcionarios",
 )
 ENROLMENT_CODES = (
-    *CATEGORIES,
+    "tp_dependencia",
+    "tp_localizacao",
     "in_agua_potavel",
     "in_energia_inexistente",
     "in_esgoto_inexistente",
@@ -43,16 +44,30 @@ ENROLMENT_CODES = (
     "in_internet",
     "in_equip_nenhum",
 )
-# Teachers (qt_doc_) and students (qt_mat_) in all, early childhood, primary and secondary
-# education, and students by declared colour or race, 'nd' being undeclared.
-STAGES = ("bas", "inf", "fund", "med")
-RACES = ("nd", "branca", "preta", "parda", "amarela", "indigena")
 ENROLMENT_MEASURES = (
-    *(f"qt_doc_{stage}" for stage in STAGES),
-    *(f"qt_mat_{stage}" for stage in STAGES),
-    *(f"qt_mat_bas_{race}" for race in RACES),
+    "qt_doc_bas",
+    "qt_doc_inf",
+    "qt_doc_fund",
+    "qt_doc_med",
+    "qt_mat_bas",
+    "qt_mat_inf",
+    "qt_mat_fund",
+    "qt_mat_med",
+    "qt_mat_bas_nd",
+    "qt_mat_bas_branca",
+    "qt_mat_bas_preta",
+    "qt_mat_bas_parda",
+    "qt_mat_bas_amarela",
+    "qt_mat_bas_indigena",
 )
 
+CATEGORIES = tuple(name for name in INFRASTRUCTURE_CODES if name.startswith("tp_"))
+FACILITY_FLAGS = tuple(name for name in INFRASTRUCTURE_CODES if name.startswith("in_"))
+# The endings of the counts of teachers (qt_doc_) and students (qt_mat_): all, early childhood,
+# primary and secondary education; and declared colour or race, 'nd' being undeclared.
+STAGES = ("bas", "inf", "fund", "med")
+RACES = ("nd", "branca", "preta", "parda", "amarela", "indigena")
+
 LOCATION = Dimension("dim_local", fields_of("int", ("co_uf", "co_municipio", "co_regiao")))
 NAMED_LOCATION = Dimension(
     "dim_local", fields_of("string", ("no_uf", "sg_uf", "co_uf", "no_municipio", "co_municipio"))

@@ -74,7 +74,8 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         n="count(*)",
         rooms="coalesce(sum(nu_salas_existentes), 0)",
     )
-    members = tables.read(spark, data_dir, "stored_dim_local").selectExpr(*place, "true AS is_known")
+    locations = tables.read(spark, data_dir, "stored_dim_local")
+    members = locations.selectExpr(*place, "true AS is_known")
     complete = all_present(*place)
     return aggregate(
         per_place.join(members.distinct(), place, "left").groupBy(CENSUS_YEAR, "co_regiao"),

@@ -53,7 +53,7 @@ def enrolment_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find school-years with several rows: one record is a redelivery, several versions a conflict."""
+    """Find school-years with several rows, telling redeliveries from conflicting versions."""
     return integrity.grain_breaches(
         tables.read(spark, data_dir, "school_infra"),
         grain=models.SCHOOL_YEARS.grain,
@@ -83,4 +83,5 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which school and place fields determine which, and so belong in one dimension."""
     columns = [models.SCHOOL, *models.NAMED_LOCATION.columns, *models.CATEGORIES]
-    return profile.functional_dependencies(tables.read(spark, data_dir, "school_enrolment"), columns)
+    reports = tables.read(spark, data_dir, "school_enrolment")
+    return profile.functional_dependencies(reports, columns)

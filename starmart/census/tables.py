@@ -27,6 +27,9 @@ from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A backlog is taken in batches of this size, so that a stop loses little work.
+_MAX_BATCH_BYTES = 1 << 40
+
 _INFRA = models.INFRASTRUCTURE
 _REPORT = "record_id bigint, reported_at timestamp, co_entidade bigint"
 _TEXT_FIELDS = fields_of("string", [models.SCHOOL, *(field.name for field in _INFRA.fields)])
@@ -52,7 +55,7 @@ SCHEMAS = {
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One table, with its declared schema if it is a census table. Raises at once if it is missing."""
+    """One table, with its declared schema if it has one. Raises at once if it is missing."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
     try:
         return reader.parquet(f"{data_dir}/{name}.parquet")
@@ -62,12 +65,13 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise SourceError(f"{data_dir} has no table {name}") from error
 
 
-def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table as a stream of its Parquet files, present and future."""
     read(spark, data_dir, name)
     # Written as a pattern, the path may be a single file as well as a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
+    return reader.parquet(pattern)
 
 
 def infrastructure_files(spark: SparkSession, data_dir: str) -> LandedFiles:

@@ -111,7 +111,8 @@ def watch(spark: SparkSession, args: Arguments) -> None:
     """Stage the typed records of delimited files as they land."""
     landing = watch_folder(spark, args.source, args.pattern)
     warehouse, fields = Warehouse(spark, args.target), _model(args).fields
-    ingest_files(landing, _format(args), fields, warehouse, interval=args.interval).awaitTermination()
+    stream = ingest_files(landing, _format(args), fields, warehouse, interval=args.interval)
+    stream.awaitTermination()
 
 
 def check(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -177,7 +178,8 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starmart", description="Star schemas from wide files.")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
-        sub = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
+        purpose = command.__doc__
+        sub = commands.add_parser(command.__name__, help=purpose, description=purpose)
         sub.set_defaults(command=command)
         for option in options:
             sub.add_argument(option, **_OPTIONS[option])

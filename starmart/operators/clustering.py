@@ -65,7 +65,8 @@ def _best_assignment(
     if len(points) <= k:
         best = np.arange(len(points))
     else:
-        trials = (_lloyd(points, weights, _seeds(points, weights, k, random)) for _ in range(_STARTS))
+        starts = (_seeds(points, weights, k, random) for _ in range(_STARTS))
+        trials = (_lloyd(points, weights, means) for means in starts)
         best = min(trials, key=lambda trial: trial[0])[1]
     by_size = np.argsort(-_means(points, weights, best)[0], kind="stable")
     return np.argsort(by_size)[best]
@@ -83,7 +84,7 @@ def _seeds(
 
 
 def _lloyd(points: np.ndarray, weights: np.ndarray, means: np.ndarray) -> tuple[float, np.ndarray]:
-    """Improve until the cost stops falling. An emptied cluster restarts at the worst-served point."""
+    """Improve until the cost stops falling. An emptied cluster restarts at the costliest point."""
     k, cost = len(means), np.inf
     while True:
         distances = _squared_distances(points, means)

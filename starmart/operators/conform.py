@@ -63,7 +63,8 @@ def conform(
     )
     names = [field.name for field in fields]
     if on_bad_value == "error":
-        return typed.selectExpr(*kept, *(_checked(n) if n in originals else quoted(n) for n in names))
+        checked = (_checked(name) if name in originals else quoted(name) for name in names)
+        return typed.selectExpr(*kept, *checked)
     listed = [_failures(list(originals))] if on_bad_value == "list" else []
     return typed.selectExpr(*kept, *map(quoted, names), *listed)
 

@@ -52,18 +52,26 @@ def resolve_keys(
     match_nulls: bool = False,
     absent: Sequence[str] = (),
     sizes: Mapping[str, int] | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
-    """``build_fact`` for conformed records, in which the fields ``absent`` are only padding."""
+    """``build_fact`` for conformed records, in which the fields ``absent`` are only padding.
+
+    It saves work to pass the tables' ``sizes``, and to say if their members are ``distinct``.
+    """
     sizes = sizes or sizes_in_memory({each.name: tables[each.name] for each in model.dimensions})
     lookups, unresolved = [], []
     for dimension in model.dimensions:
-        table = tables[dimension.name]
+        table, key = tables[dimension.name], dimension.key
         on = [name for name in dimension.columns if name not in absent]
         if not on:
-            unresolved.append(dimension.key)
+            unresolved.append(key)
             continue
-        choice = f"min({ID})" if on == dimension.columns else _ONLY_MATCH
-        ids = aggregate(table.groupBy(*on), **{dimension.key: choice})
+        if on != dimension.columns:
+            ids = aggregate(table.groupBy(*on), **{key: _ONLY_MATCH})
+        elif distinct:
+            ids = table.selectExpr(*on, f"{ID} AS {key}")
+        else:
+            ids = aggregate(table.groupBy(*on), **{key: f"min({ID})"})
         lookups.append(Lookup(ids, on, match_nulls, sizes[dimension.name]))
     layout = (f"CAST(NULL AS BIGINT) AS {c}" if c in unresolved else c for c in model.fact_layout)
     return attach(records, *lookups).selectExpr(*keep, *layout)

@@ -81,7 +81,8 @@ def require_valid_keys(star: Star) -> dict[str, int]:
     """
     model = star.model
     tables = [*(star.dimensions[dimension.name] for dimension in model.dimensions), star.fact]
-    ids_and_keys = _ids_and_keys(star, tables).selectExpr("*", f"shiftleft(1L, int({ID} & 63)) AS bit")
+    bit = f"shiftleft(1L, int({ID} & 63)) AS bit"
+    ids_and_keys = _ids_and_keys(star, tables).selectExpr("*", bit)
     blocks = aggregate(
         ids_and_keys.groupBy("table_no", F.expr(f"shiftright({ID}, 6)")),
         n_rows="sum(rows)",
@@ -150,7 +151,9 @@ def grain_breaches(
     version = list(dict.fromkeys([*grain, *content]))
     repeated = with_repeats(records, grain).where("is_repeated")
     per_record = aggregate(repeated.groupBy(*version, record_id), n_rows="count(*)")
-    per_version = aggregate(per_record.groupBy(*version), n_rows="sum(n_rows)", n_records="count(*)")
+    per_version = aggregate(
+        per_record.groupBy(*version), n_rows="sum(n_rows)", n_records="count(*)"
+    )
     return aggregate(
         per_version.groupBy(*grain),
         n_rows="sum(n_rows)",
@@ -183,7 +186,7 @@ def hierarchy_conflicts(
 
 
 def _ids_and_keys(star: Star, tables: Sequence[DataFrame]) -> DataFrame:
-    """One narrow row for each of the tables' ``rows``, and for each of the fact's ``uses`` of one."""
+    """One narrow row for each of the tables' ``rows``, and for each of the fact's ``uses``."""
     each_key = f"posexplode(array({', '.join(star.model.keys)})) AS (table_no, {ID})"
     ids = (
         table.selectExpr(f"{index} AS table_no", ID, "1 AS rows", "0 AS uses")

@@ -17,14 +17,15 @@ from pyspark.sql import types as T
 
 from starmart.functions.sql import column_list, quoted
 from starmart.operators.frames import union_all
+from starmart.operators.sketches import frequent_values
 
 Name = TypeVar("Name")
 
 BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
 
-# Once this many keys are salted, no other key can hold even a thousandth of the rows.
-_MAX_SALTED_KEYS = 1000
+# Bounds the list of salted keys at two thousand, whatever the number of partitions.
+_SMALLEST_HOT_SHARE = 0.001
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -53,7 +54,8 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
         return rows
     limit = broadcast_limit(rows.sparkSession)
     sizes = {index: lookup.max_bytes for index, lookup in enumerate(lookups)}
-    sizes |= sizes_in_memory({index: lookups[index].table for index in sizes if sizes[index] is None})
+    unmeasured = {index: lookups[index].table for index, size in sizes.items() if size is None}
+    sizes |= sizes_in_memory(unmeasured)
     joined = rows
     # Shuffles come first, while the rows are still narrow.
     for index in sorted(sizes, key=lambda index: sizes[index] <= limit):
@@ -93,14 +95,15 @@ def sizes_in_memory(tables: Mapping[Name, DataFrame]) -> dict[Name, int]:
     if not tables:
         return {}
     rows = union_all(
-        table.selectExpr(f"{index} AS table_no", f"{_row_bytes(table.schema)} AS n_bytes")
+        table.selectExpr(f"{index} AS table_no", f"{row_bytes(table.schema)} AS n_bytes")
         for index, table in enumerate(tables.values())
     )
     sizes = dict(rows.groupBy("table_no").sum("n_bytes").collect())
     return {name: sizes.get(index, 0) for index, name in enumerate(tables)}
 
 
-def _row_bytes(schema: T.StructType) -> str:
+def row_bytes(schema: T.StructType) -> str:
+    """SQL for the bytes that a row takes in a broadcast table."""
     terms = [f"{_ROW_OVERHEAD_BYTES + 8 * len(schema)}L"]
     for column in schema:
         if isinstance(column.dataType, (T.StringType, T.BinaryType)):
@@ -113,19 +116,14 @@ def _row_bytes(schema: T.StructType) -> str:
 def _salts(rows: DataFrame, keys: dict[str, str]) -> tuple[str, str] | None:
     """SQL for the salt of a row and the salts of a table row, or None if no key is hot.
 
-    A key is hot if it fills a quarter of an average shuffle partition. The salt is the number of
-    the task that read the row: it separates even identical rows, and a retried task repeats it.
+    A key is hot if it fills half of an average shuffle partition. The salt is the number of the
+    task that read the row: it separates even identical rows, and a retried task repeats it.
     """
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = max(0.5 / n_partitions, _SMALLEST_HOT_SHARE)
     row_hash = f"xxhash64({column_list(keys)})"
-    counts = dict(
-        rows.rollup(F.expr(f"{row_hash} AS key_hash"))
-        .count()
-        .orderBy(F.desc("count"))
-        .take(_MAX_SALTED_KEYS + 1)
-    )
-    n_rows = counts.pop(None, 0)
-    hot = ", ".join(f"{key}L" for key, n in counts.items() if 4 * n_partitions * n > n_rows)
+    found = frequent_values(rows.selectExpr(f"{row_hash} AS hash"), ["hash"], share, share / 2)
+    hot = ", ".join(f"{each.value}L" for each in found.collect())
     if not hot:
         return None
     types = dict(rows.dtypes)

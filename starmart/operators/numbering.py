@@ -6,6 +6,7 @@ executor cannot change them. One count per task then tells how far to shift each
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -32,14 +33,14 @@ def number_rows(rows: DataFrame, order_by: Sequence[str] = (), *, start: int = 1
 
 
 def number_series(
-    rows: DataFrame, series: str, order_by: Sequence[str], starts: Sequence[int]
-) -> tuple[DataFrame, list[int]]:
-    """Number several series in one sort, and count the rows of each.
+    rows: DataFrame, series: str, order_by: Sequence[str], starts: Sequence[int], **sums: str
+) -> tuple[DataFrame, list[Counter[str]]]:
+    """Number several series in one sort. The column ``series`` holds indexes into ``starts``.
 
-    The column ``series`` holds indexes into ``starts``.
+    Also returns each series' ``n_rows`` and its totals of the SQL expressions ``sums``.
     """
     stamped = materialize(stamp(_sorted(rows, [series, *order_by])))
-    return _number(stamped, quoted(series), starts)
+    return _number(stamped, quoted(series), starts, **sums)
 
 
 def stamp(rows: DataFrame) -> DataFrame:
@@ -58,7 +59,9 @@ def _sorted(rows: DataFrame, order_by: Sequence[str]) -> DataFrame:
     return marked.orderBy(*map(quoted, order_by), "_origin").drop("_origin")
 
 
-def _number(stamped: DataFrame, series: str, starts: Sequence[int]) -> tuple[DataFrame, list[int]]:
+def _number(
+    stamped: DataFrame, series: str, starts: Sequence[int], **sums: str
+) -> tuple[DataFrame, list[Counter[str]]]:
     # A run is one series within one task. Both only rise along the rows, so their sum names it.
     run = f"CAST(shiftright({_POSITION}, {_COUNTER_BITS}) + {series} AS INT)"
     runs = aggregate(
@@ -66,13 +69,14 @@ def _number(stamped: DataFrame, series: str, starts: Sequence[int]) -> tuple[Dat
         series=f"min({series})",
         first_position=f"min({_POSITION})",
         n_rows="count(*)",
+        **{name: f"sum({sql})" for name, sql in sums.items()},
     ).collect()
 
-    counts = [0] * len(starts)
+    totals: list[Counter[str]] = [Counter() for _ in starts]
     shifts = [0] * (max((each.run for each in runs), default=0) + 1)
     for each in sorted(runs):
-        shifts[each.run] = starts[each.series] + counts[each.series] - each.first_position
-        counts[each.series] += each.n_rows
+        shifts[each.run] = starts[each.series] + totals[each.series]["n_rows"] - each.first_position
+        totals[each.series].update({name: each[name] for name in ("n_rows", *sums)})
     shift = f"CAST(split('{','.join(map(str, shifts))}', ',') AS ARRAY<BIGINT>)[{run}]"
     others = (quoted(name) for name in stamped.columns if name != _POSITION)
-    return stamped.selectExpr(f"{_POSITION} + {shift} AS {ID}", *others), counts
+    return stamped.selectExpr(f"{_POSITION} + {shift} AS {ID}", *others), totals

@@ -115,7 +115,10 @@ def exact_percentiles(
     """
     values = rows.where(f"{column} IS NOT NULL").selectExpr(*by, f"{column} AS value")
     counts = aggregate(values.groupBy(*by, "value"), n="count(*)").selectExpr(
-        f"struct({column_list(by)}) AS grp", f"shiftright(value, {_BLOCK_BITS}) AS block", "value", "n"
+        f"struct({column_list(by)}) AS grp",
+        f"shiftright(value, {_BLOCK_BITS}) AS block",
+        "value",
+        "n",
     )
     blocks = aggregate(counts.groupBy("grp", "block"), n="sum(n)").selectExpr(
         "grp",
@@ -124,7 +127,10 @@ def exact_percentiles(
         "sum(n) OVER (PARTITION BY grp) AS n_all",
     )
     ranked = counts.join(blocks, ["grp", "block"]).selectExpr(
-        "grp.*", "value", "n", "n_all",
+        "grp.*",
+        "value",
+        "n",
+        "n_all",
         "n_before + sum(n) OVER (PARTITION BY grp, block ORDER BY value) AS n_up_to",
     )
     return aggregate(

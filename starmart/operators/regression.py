@@ -1,4 +1,4 @@
-"""Linear and logistic models. Spark reduces the rows to what a fit needs, and scores them in SQL."""
+"""Linear and logistic models. Rows are reduced to what a fit needs, and scored in SQL."""
 
 from __future__ import annotations
 

@@ -1,7 +1,4 @@
-"""Estimates from one scan, which shuffle small summaries instead of values.
-
-Summaries are merged in two levels, so no task has to take in one from every other task.
-"""
+"""Estimates from one scan, which shuffle small summaries instead of values."""
 
 from __future__ import annotations
 
@@ -10,44 +7,33 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from starmart.functions.sql import column_list, literal_array, quoted
+from starmart.functions.sql import quoted
 from starmart.operators.frames import aggregate, aggregate_cases
 
 # 2^14 HyperLogLog registers give a standard error of 0.8 percent.
 _LOG_REGISTERS = 14
-_SHARD = "pmod(spark_partition_id(), 256) AS _shard"
+# A KLL sketch of this size misplaces a quantile by less than a tenth of a percentage point.
+_QUANTILE_SKETCH_SIZE = 4000
+_SHARDS = 256
 
 
 def distinct_tuples(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Per ``name``, ``n_rows`` and an ``estimate`` of its columns' distinct tuples, nulls included."""
-    # Spark's hash passes over nulls, so each value is followed by a mark that tells if it is one.
-    hashes = [
-        f"xxhash64({', '.join(f'{quoted(c)}, {quoted(c)} IS NULL' for c in columns)}) AS s{index}"
-        for index, columns in enumerate(candidates.values())
-    ]
-    sketches = [f"s{index}" for index in range(len(hashes))]
-    shards = aggregate(
-        rows.selectExpr(_SHARD, *hashes).groupBy("_shard"),
-        n_rows="count(*)",
-        **{name: f"hll_sketch_agg({name}, {_LOG_REGISTERS})" for name in sketches},
-    )
-    results = {
-        name: {
+    """Per ``name``, ``n_rows`` and an ``estimate`` of the distinct tuples, nulls included."""
+    sketches, results = {}, {}
+    for index, (name, columns) in enumerate(candidates.items()):
+        # Spark's hash passes over nulls, so each value is followed by whether it is one.
+        marked = ", ".join(f"{column}, {column} IS NULL" for column in map(quoted, columns))
+        sketches[f"s{index}"] = f"hll_sketch_agg(xxhash64({marked}), {_LOG_REGISTERS})"
+        results[name] = {
             "n_rows": "coalesce(sum(n_rows), 0)",
-            "estimate": f"hll_sketch_estimate(hll_union_agg({sketch}))",
+            "estimate": f"hll_sketch_estimate(hll_union_agg(s{index}))",
         }
-        for name, sketch in zip(candidates, sketches)
-    }
-    return aggregate_cases(shards, [], "name", results)
+    return aggregate_cases(_per_shard(rows, [], **sketches), [], "name", results)
 
 
 def distinct_summaries(rows: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     """Per group, ``n_rows`` and a ``sketch`` of the values of ``column`` that can be stored."""
-    shards = aggregate(
-        rows.selectExpr(*by, _SHARD, column).groupBy(*by, "_shard"),
-        n_rows="count(*)",
-        sketch=f"hll_sketch_agg({column}, {_LOG_REGISTERS})",
-    )
+    shards = _per_shard(rows, by, sketch=f"hll_sketch_agg({column}, {_LOG_REGISTERS})")
     return aggregate(shards.groupBy(*by), n_rows="sum(n_rows)", sketch="hll_union_agg(sketch)")
 
 
@@ -69,50 +55,54 @@ def frequent_values(
     and estimates are off by less than half the ``tolerance``.
     """
     # The sketch overcounts by at most 3.5 / n_tracked of the rows.
-    n_tracked, threshold = math.ceil(8 / tolerance), share - tolerance / 2
-    as_text = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
-    values = rows.selectExpr(_SHARD, f"posexplode(array({as_text})) AS (column_no, value)")
-    shards = aggregate(
-        values.groupBy("column_no", "_shard"),
-        n_rows="count(*)",
-        sketch=f"approx_top_k_accumulate(value, {n_tracked})",
-    )
-    merged = aggregate(
-        shards.groupBy("column_no"),
-        n_rows="sum(n_rows)",
-        sketch=f"approx_top_k_combine(sketch, {n_tracked})",
-    )
-    top = f"inline(approx_top_k_estimate(sketch, {n_tracked}))"
+    n_tracked = math.ceil(8 / tolerance)
+    sketches, results = {}, {}
+    for index, name in enumerate(columns):
+        sketches[f"s{index}"] = f"approx_top_k_accumulate({quoted(name)}, {n_tracked})"
+        top = f"approx_top_k_estimate(approx_top_k_combine(s{index}, {n_tracked}), {n_tracked})"
+        results[name] = {
+            "n_rows": "sum(n_rows)",
+            "top": f"CAST({top} AS ARRAY<STRUCT<value: STRING, estimate: BIGINT>>)",
+        }
+    # Grouping keeps an empty table from being merged, which this kind of sketch cannot do.
+    shards = _per_shard(rows, [], **sketches).selectExpr("*", "n_rows > 0 AS has_rows")
     return (
-        merged.selectExpr("column_no", "n_rows", top)
-        .where(f"item IS NOT NULL AND count >= {threshold} * n_rows")
-        .selectExpr(
-            f"{literal_array(columns)}[column_no] AS column_name",
-            "item AS value",
-            "count AS estimate",
-        )
+        aggregate_cases(shards, ["has_rows"], "column_name", results)
+        .selectExpr("column_name", "n_rows", "inline(top)")
+        .where(f"value IS NOT NULL AND estimate >= {share - tolerance / 2} * n_rows")
+        .drop("n_rows")
     )
 
 
 def quantiles(
-    rows: DataFrame,
-    columns: Sequence[str],
-    percents: Sequence[int],
-    by: Sequence[str] = (),
-    rank_error: float = 0.001,
+    rows: DataFrame, columns: Sequence[str], percents: Sequence[int], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, ``column_name`` and ``percent``: ``n_values`` and an occurring ``estimate``."""
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    values = rows.selectExpr(*by, f"posexplode(array({column_list(columns)})) AS (column_no, value)")
-    summaries = aggregate(
-        values.where("value IS NOT NULL").groupBy(*by, "column_no"),
-        n_values="count(*)",
-        estimates=f"percentile_approx(value, array({shares}), {math.ceil(1 / rank_error)})",
-    )
-    return summaries.selectExpr("*", "posexplode(estimates) AS (index, estimate)").selectExpr(
+    """Per group, integer ``column_name`` and ``percent``: ``n_values`` and an ``estimate``.
+
+    The estimate is a value that occurs. A column without any value in a group gives no row.
+    """
+    shares = f"array({', '.join(f'{percent / 100}D' for percent in percents)})"
+    types = dict(rows.dtypes)
+    sketches, results = {}, {}
+    for index, name in enumerate(columns):
+        sketches[f"n{index}"] = f"count({quoted(name)})"
+        sketches[f"s{index}"] = f"kll_sketch_agg_bigint({quoted(name)}, {_QUANTILE_SKETCH_SIZE})"
+        estimates = f"kll_sketch_get_quantile_bigint(kll_merge_agg_bigint(s{index}), {shares})"
+        results[name] = {
+            "n_values": f"sum(n{index})",
+            "estimates": f"IF(sum(n{index}) > 0, CAST({estimates} AS ARRAY<{types[name]}>), NULL)",
+        }
+    merged = aggregate_cases(_per_shard(rows, by, **sketches), by, "column_name", results)
+    return merged.selectExpr("*", "posexplode(estimates) AS (index, estimate)").selectExpr(
         *by,
-        f"{literal_array(columns)}[column_no] AS column_name",
+        "column_name",
         f"array({', '.join(map(str, percents))})[index] AS percent",
         "n_values",
         "estimate",
     )
+
+
+def _per_shard(rows: DataFrame, by: Sequence[str], **sketches: str) -> DataFrame:
+    """A first level of merging, so that no task has to take in a summary from every other task."""
+    sharded = rows.selectExpr("*", f"pmod(spark_partition_id(), {_SHARDS}) AS _shard")
+    return aggregate(sharded.groupBy(*by, "_shard"), n_rows="count(*)", **sketches)

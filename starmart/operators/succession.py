@@ -60,7 +60,7 @@ def find_successions(
     pairs = materialize(_candidates(newcomers, leavers, evidence.keys))
 
     # A declaration teaches something only if it names a code that had ended by then.
-    ends = Lookup(leavers.selectExpr("former_code AS declared", "ended AS declared_end"), ["declared"])
+    ends = Lookup(leavers.drop("old").toDF("declared", "declared_end"), ["declared"])
     examples = attach(pairs.where("declared IS NOT NULL"), ends).where("declared_end < born")
     features = [*evidence.features, "gap > 1", "gap > 2", "floor(2 * log2(n_rivals + 1))"]
     model = fit_logistic(examples, features, "former_code = declared")
@@ -123,7 +123,8 @@ def _candidates(
     )
     asking = _keyed(newcomers, "new", "born + 0L", keys).select("code", "match_key")
     nominated = attach(asking, Lookup(materialize(groups), ["match_key"])).dropna()
-    pairs = materialize(aggregate(nominated.groupBy("code", "former_code"), n_rivals="min(n_rivals)"))
+    fewest_rivals = aggregate(nominated.groupBy("code", "former_code"), n_rivals="min(n_rivals)")
+    pairs = materialize(fewest_rivals)
     described = attach(pairs, Lookup(newcomers, ["code"]), Lookup(leavers, ["former_code"]))
     return described.selectExpr("*", "try_subtract(born, ended) AS gap").where("gap > 0")
 

@@ -11,7 +11,6 @@ Text is parsed once. Besides the star, a load leaves these tables in the same re
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -19,8 +18,8 @@ from pyspark.sql import DataFrame
 
 from starmart.errors import TargetError
 from starmart.functions.sql import quoted
-from starmart.model import Field, StarModel
-from starmart.operators.conform import OnBadValue, conform, failed_values
+from starmart.model import StarModel
+from starmart.operators.conform import failed_values
 from starmart.operators.frames import aggregate
 from starmart.operators.numbering import stamp
 from starmart.plans.publish import drop_star, extend_star
@@ -66,20 +65,6 @@ def stage_as_parquet(files: DelimitedFiles, target: str) -> DataFrame:
     return stored.selectExpr(*map(quoted, records.columns))
 
 
-def typed_records(
-    files: DelimitedFiles,
-    fields: Sequence[Field],
-    *,
-    keep: Sequence[str] = (PATH, YEAR),
-    require: Require = "none",
-    on_bad_value: OnBadValue = "null",
-) -> DataFrame:
-    """The file columns ``keep`` and ``fields``, from all files or those with the required fields."""
-    sources = [field.source for field in fields]
-    text = files.records(sources, has_columns(sources, require))
-    return conform(text, fields, keep=keep, on_bad_value=on_bad_value)
-
-
 def replace_star_from_files(
     files: DelimitedFiles, model: StarModel, warehouse: Warehouse, *, require: Require = "any"
 ) -> LoadReport:
@@ -137,7 +122,8 @@ def stage_records(
     draft: Draft, files: DelimitedFiles, model: StarModel, require: Require
 ) -> DataFrame:
     """Append the files' typed records to the stage, and return them ready for ``extend_star``."""
-    records = typed_records(files, model.fields, keep=[PATH], require=require, on_bad_value="list")
+    accept = has_columns([field.source for field in model.fields], require)
+    records = files.typed_records(model.fields, accept, keep=[PATH], on_bad_value="list")
     return draft.append(STAGED_RECORDS, stamp(records))
 
 
@@ -149,29 +135,40 @@ def report_on_stage(
     # An unpacked member is listed once per piece.
     checked = materialize(column_check(files, sources, require).distinct())
     row_counts = aggregate(staged.groupBy(PATH), n_rows="count(*)")
-    loaded = checked.where("accepted").join(row_counts, PATH, "left").fillna({"n_rows": 0})
-    rejected = checked.where("NOT accepted")
-    failures = failed_values(staged, [PATH])
-    failures = aggregate(failures.groupBy(*failures.columns), n_values="count(*)")
-
-    def summarize(write, name: str, rows: DataFrame, **figures: str) -> dict[str, int | None]:
-        return aggregate(write(name, rows.drop("accepted")), **figures).first().asDict()
-
-    read = {"n_files": "count(*)", "n_rows": "sum(n_rows)", "n_columns": "max(n_columns)"}
-    parts = run_together(
+    accepted = checked.where("accepted").join(row_counts, PATH, "left").fillna({"n_rows": 0})
+    misfits = failed_values(staged, [PATH])
+    counted_misfits = aggregate(misfits.groupBy(*misfits.columns), n_values="count(*)")
+    loaded, rejected, failures = run_together(
         staged.sparkSession,
         [
-            partial(summarize, draft.append, LOADED_FILES, loaded, **read),
-            partial(summarize, draft.replace, REJECTED_FILES, rejected, n_rejected_files="count(*)"),
-            partial(summarize, draft.append, FAILED_VALUES, failures, n_failed_values="sum(n_values)"),
+            partial(draft.append, LOADED_FILES, accepted.drop("accepted")),
+            partial(draft.replace, REJECTED_FILES, checked.where("NOT accepted").drop("accepted")),
+            partial(draft.append, FAILED_VALUES, counted_misfits),
         ],
     )
-    report = LoadReport(**{name: figure or 0 for part in parts for name, figure in part.items()})
-    clean = not (report.n_rejected_files or report.n_failed_values)
-    log.log(logging.INFO if clean else logging.WARNING, "%s in %s", report, draft.warehouse.folder.uri)
+    report = _summary(loaded, rejected, failures)
+    level = logging.WARNING if report.n_rejected_files or report.n_failed_values else logging.INFO
+    log.log(level, "%s; details are in %s", report, draft.warehouse.folder.uri)
     return report
 
 
+def _summary(loaded: DataFrame, rejected: DataFrame, failures: DataFrame) -> LoadReport:
+    entries = (
+        loaded.select("n_rows", "n_columns")
+        .unionByName(rejected.select(PATH), allowMissingColumns=True)
+        .unionByName(failures.select("n_values"), allowMissingColumns=True)
+    )
+    figures = aggregate(
+        entries,
+        n_files="count(n_rows)",
+        n_rows="coalesce(sum(n_rows), 0)",
+        n_columns="coalesce(max(n_columns), 0)",
+        n_rejected_files=f"count({PATH})",
+        n_failed_values="coalesce(sum(n_values), 0)",
+    )
+    return LoadReport(**figures.first().asDict())
+
+
 def _load(draft: Draft, files: DelimitedFiles, model: StarModel, require: Require) -> LoadReport:
     staged = stage_records(draft, files, model, require)
     report, _ = run_together(

@@ -42,7 +42,7 @@ def merge_dimension(source: DataFrame, dimension: Dimension, warehouse: Warehous
     with warehouse.draft() as draft:
         stored = {name: draft.table(name)} if name in draft else {}
         added = new_members(conform(source, dimension.fields), [dimension], stored)[name]
-        if added.count or not stored:
+        if added.n_rows or not stored:
             draft.append(name, added.rows)
         merged = draft.table(name)
         n_rows, n_ids = aggregate(merged, n_rows="count(*)", n_ids=f"count(DISTINCT {ID})").first()
@@ -60,12 +60,17 @@ def fold_dimensions(star: Star, names: Sequence[str], into: str, warehouse: Ware
     model = star.model
     folded = [model.dimension(name) for name in names]
     combined = Dimension(into, tuple(dict.fromkeys(f for each in folded for f in each.fields)))
-    decoded = flatten(star, folded)
+    old_keys = [each.key for each in folded]
+    # Only the distinct combinations of keys are decoded; the fact itself needs a single lookup.
+    combinations = star.fact.select(*old_keys).distinct().selectExpr("*", "array(*) AS _keys")
+    decoded = materialize(flatten(replace(star, fact=combinations), folded))
     with warehouse.draft() as draft:
         members = draft.replace(into, build_dimensions(decoded, [combined])[into])
-        ids = Lookup(members.withColumnRenamed(ID, combined.key), combined.columns, match_nulls=True)
-        others = [name for name in star.fact.columns if name in decoded.columns]
-        narrowed = attach(decoded, ids).select(*others, combined.key)
+        new_keys = attach(decoded, Lookup(members, combined.columns, match_nulls=True)).selectExpr(
+            *(f"_keys[{index}] AS {key}" for index, key in enumerate(old_keys)),
+            f"{ID} AS {combined.key}",
+        )
+        narrowed = attach(star.fact, Lookup(new_keys, old_keys, match_nulls=True)).drop(*old_keys)
         fact = draft.replace(model.fact_name, narrowed, model.partition_by)
     kept = [each for each in model.dimensions if each not in folded]
     tables = {each.name: star.dimensions[each.name] for each in kept}

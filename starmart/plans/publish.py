@@ -45,7 +45,10 @@ def replace_star(
     *,
     on_bad_value: OnBadValue = "error",
 ) -> Star:
-    """Build ``model`` from any wide table, in place of the star that the warehouse holds."""
+    """Build ``model`` from any wide table, in place of the star that the warehouse holds.
+
+    A value that does not fit its field stops the load, unless ``on_bad_value`` is "null".
+    """
     records = pin_records(source, model, on_bad_value)
     with warehouse.draft() as draft:
         drop_star(draft)
@@ -68,7 +71,7 @@ def append_to_star(
     """
     with warehouse.draft() as draft:
         if load_id in draft.notes.get(_NOTE, {}).get("loads", ()):
-            log.info("the star already has the delivery %s", load_id)
+            log.warning("the star already has the delivery %s", load_id)
         else:
             extend_star(draft, pin_records(source, model, on_bad_value), model)
             draft.notes[_NOTE]["loads"].append(load_id)
@@ -91,12 +94,17 @@ def adopt_star(star: Star, warehouse: Warehouse, *, verify: bool = False) -> Non
         tables = dict(zip(star.dimensions, copies))
         if verify:
             require_valid_keys(Star(model, tables, fact))
-        above_fact = fact.selectExpr(*(f"greatest(max({c}) + 1, 0)" for c in [*model.keys, ID]))
-        measures = [above_fact.first, partial(next_free_ids, tables), partial(sizes_in_memory, tables)]
-        above_keys, next_ids, sizes = run_together(spark, measures)
+        above_keys, next_ids, sizes = run_together(
+            spark,
+            [
+                fact.selectExpr(*(f"greatest(max({c}) + 1, 0)" for c in [*model.keys, ID])).first,
+                partial(next_free_ids, tables),
+                partial(sizes_in_memory, tables),
+            ],
+        )
         for name, next_id in zip(model.table_names, above_keys):
             next_ids[name] = max(next_id, next_ids.get(name, 0))
-        draft.notes[_NOTE] = {**_empty_note(model), "next_ids": next_ids, "sizes": sizes}
+        draft.notes[_NOTE] = _note(model, next_ids, sizes, own_members=False)
 
 
 def drop_star(draft: Draft) -> None:
@@ -109,10 +117,10 @@ def drop_star(draft: Draft) -> None:
 def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
     """Add records to the draft's star, new members first, and return how many there were.
 
-    ``records`` are conformed, stamped and stored, as by ``pin_records``. The rows already in the
-    fact are not read, so the cost follows the size of the delivery and of the dimensions.
+    ``records`` come from ``pin_records``, or are stamped and stored likewise. The stored fact
+    is not read, so the cost follows the size of the delivery and of the dimensions.
     """
-    note = draft.notes.setdefault(_NOTE, _empty_note(model))
+    note = draft.notes.setdefault(_NOTE, _note(model, {}, {}, own_members=True))
     if StarModel.from_config(note["model"]) != model:
         raise ModelError("the stored star has another model; replace it instead")
     spark, next_ids, sizes = draft.warehouse.spark, note["next_ids"], note["sizes"]
@@ -126,15 +134,15 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
             partial(number_stamped, records, first_fact_id),
         ],
     )
-    grown = {name: new.rows for name, new in additions.items() if new.count or name not in stored}
-    writes = [partial(draft.append, name, rows) for name, rows in grown.items()]
-    growth, *_ = run_together(spark, [partial(sizes_in_memory, grown), *writes])
-    for name in grown:
-        next_ids[name] = next_ids.get(name, 0) + additions[name].count
-        sizes[name] = sizes.get(name, 0) + growth[name]
+    grown = {name: new for name, new in additions.items() if new.n_rows or name not in stored}
+    run_together(spark, [partial(draft.append, name, new.rows) for name, new in grown.items()])
+    for name, new in grown.items():
+        next_ids[name] = next_ids.get(name, 0) + new.n_rows
+        sizes[name] = sizes.get(name, 0) + new.max_bytes
 
     tables = _dimension_tables(draft, model)
-    fact = resolve_keys(numbered, model, tables, keep=[ID], sizes=sizes)
+    distinct = note["own_members"]
+    fact = resolve_keys(numbered, model, tables, keep=[ID], sizes=sizes, distinct=distinct)
     added = draft.append(model.fact_name, fact, model.partition_by)
     n_added = require_valid_keys(Star(model, tables, added))[model.fact_name]
     next_ids[model.fact_name] = first_fact_id + n_added
@@ -144,15 +152,25 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
 def pin_records(
     source: DataFrame, model: StarModel, on_bad_value: OnBadValue = "error"
 ) -> DataFrame:
-    """The model's fields, read once, so that dimensions and fact come from the same rows."""
+    """The model's fields, stored so that every step of a load sees the same rows in the same tasks.
+
+    Even a plain scan needs this: Spark splits files differently when executors come and go.
+    """
     return materialize(stamp(conform(source, model.fields, on_bad_value=on_bad_value)))
 
 
-def _empty_note(model: StarModel) -> dict[str, Any]:
-    """What a release remembers about its star, so that an append need not scan the fact."""
-    return {"model": model.to_config(), "next_ids": {}, "sizes": {}, "loads": []}
+def _note(
+    model: StarModel, next_ids: dict[str, int], sizes: dict[str, int], own_members: bool
+) -> dict[str, Any]:
+    """What a release remembers about its star, so that an append need not scan the fact.
+
+    Only a star's ``own_members`` are known to be distinct; an adopted one may have some twice.
+    """
+    known = {"next_ids": next_ids, "sizes": sizes, "own_members": own_members}
+    return {"model": model.to_config(), "loads": [], **known}
 
 
 def _dimension_tables(release: Release, model: StarModel) -> dict[str, DataFrame]:
-    names = (dimension.name for dimension in model.dimensions)
-    return {name: release.table(name) for name in names if name in release}
+    names = [dimension.name for dimension in model.dimensions if dimension.name in release]
+    reads = [partial(release.table, name) for name in names]
+    return dict(zip(names, run_together(release.warehouse.spark, reads)))

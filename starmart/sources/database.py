@@ -12,13 +12,14 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from starmart.errors import IntegrityError, TargetError
+from starmart.model import INTEGER_TYPES
 from starmart.runtime import is_single_process
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 
+_URL_SETTING = f"{SETTINGS_PREFIX}url"
 _WRITE_ATTEMPTS = 3
 _HISTOGRAM_BUCKETS = 256
 # Spark types and their standard SQL names, for databases that ask for nothing else.
@@ -86,7 +87,7 @@ class Database:
     def embedded(cls, spark: SparkSession, name: str) -> Database:
         """An in-memory Derby database for trials. It lives and ends with the session's JVM."""
         if not is_single_process(spark):
-            raise TargetError(f"executors cannot see an embedded database: set {SETTINGS_PREFIX}url")
+            raise TargetError(f"executors cannot see an embedded database: set {_URL_SETTING}")
         system = spark._jvm.java.lang.System.getProperties()
         system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{name};create=true")
@@ -99,7 +100,7 @@ class Database:
         """
         options = {"fetchsize": str(self.batch_rows), **self.properties}
         whole = self.spark.read.jdbc(self.url, _plain(table), properties=options)
-        columns = [self.quote(c.name) for c in whole.schema if isinstance(c.dataType, T.IntegralType)]
+        columns = [self.quote(name) for name, kind in whole.dtypes if kind in INTEGER_TYPES]
         with self.transaction() as transaction:
             [(n_rows,)] = transaction.integers(f"SELECT COUNT(*) FROM {table}")
             slice_rows = max(self.batch_rows, -(-n_rows // self.max_connections))
@@ -229,7 +230,7 @@ class _Slicer:
         buckets = self._spans(
             f"MIN({column}), MAX({column}), COUNT(*)",
             f"{where} AND {column} BETWEEN {span.low} AND {span.high}",
-            f"GROUP BY {column} / {width}",
+            f"GROUP BY {column} - MOD({column}, {width})",
         )
         return [part for bucket in buckets for part in self._refined(bucket, column, where)]
 

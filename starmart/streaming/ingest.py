@@ -9,13 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Field, StarModel
-from starmart.operators.conform import conform
 from starmart.plans.load_files import REJECTED_FILES
 from starmart.plans.publish import extend_star, pin_records
 from starmart.runtime import run_together
 from starmart.sources.delimited import LandedFiles, TextFormat, has_columns
 from starmart.sources.inventory import column_check
-from starmart.sources.landing import PATH, YEAR
+from starmart.sources.landing import YEAR
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.sink import write_batches
 
@@ -40,8 +39,7 @@ def ingest_files(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         files = LandedFiles(batch, text_format)
-        text = files.records([field.source for field in fields], has_columns(known, "any"))
-        records = conform(text, fields, keep=[PATH, YEAR], on_bad_value="null")
+        records = files.typed_records(fields, has_columns(known, "any"))
         rejected = column_check(files, known, "any").where("NOT accepted").drop("accepted")
         writes = [
             partial(draft.append, LANDED_RECORDS, records, YEAR),

@@ -98,11 +98,12 @@ def test_corrections_replace_a_year_and_single_reports(spark, census_dir, wareho
     reports = read(spark, census_dir, "school_infra").where("nu_ano_censo >= 2020")
     locations = read(spark, census_dir, "stored_dim_local")
     federal = reports.where("nu_ano_censo = 2021 AND tp_dependencia = 1")
+    n_untouched = reports.where("nu_ano_censo = 2020").count()
     for _ in range(2):
         corrections.store_located_fact(reports, locations, warehouse)
         years = corrections.replace_year(federal, 2021, locations, warehouse)
         assert bag(years.select("nu_ano_censo", "n_rows", "was_replaced")) == bag(
-            [(2020, reports.where("nu_ano_censo = 2020").count(), False), (2021, federal.count(), True)]
+            [(2020, n_untouched, False), (2021, federal.count(), True)]
         )
     merged = corrections.merge_reports({"some": federal, "all": reports}, warehouse)
     grain = ["co_entidade", "nu_ano_censo"]

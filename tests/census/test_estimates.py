@@ -57,14 +57,15 @@ def test_quantiles_are_within_half_a_percentage_point(spark, data_dir):
 
 
 def test_hot_keys_include_all_frequent_values_and_no_rare_one(spark, data_dir):
-    table = query(data_dir, "SELECT co_uf, co_municipio, co_entidade, no_entidade FROM school_infra")
+    keys = "co_uf, co_municipio, co_entidade, no_entidade"
+    table = query(data_dir, f"SELECT {keys} FROM school_infra")
     exact = Counter(
         (name, str(value))
         for name, values in table.to_pydict().items()
         for value in values
         if value is not None
     )
-    found = {row[:2]: row.approx_rows for row in sketches.approx_hot_keys(spark, data_dir).collect()}
+    found = {row[:2]: row[2] for row in sketches.approx_hot_keys(spark, data_dir).collect()}
     assert {key for key, n in exact.items() if n >= 0.01 * table.num_rows} <= set(found)
     for key, estimate in found.items():
         assert exact[key] >= 0.005 * table.num_rows

@@ -103,7 +103,8 @@ def contains_the_hand_made_model(proposal):
 
 
 def test_the_proposed_model_rediscovers_the_hand_made_one(spark, census_dir, tmp_path):
-    found = {row.column_name: row for row in suggest_star_model(spark, census_dir, tmp_path).collect()}
+    proposal = suggest_star_model(spark, census_dir, tmp_path)
+    found = {row.column_name: row for row in proposal.collect()}
     assert found["co_entidade"].role == "identifier"
     assert found["no_entidade"].role == "text"
     assert found["in_item_001"].role == "retired"

@@ -27,7 +27,7 @@ ODD_TEXTS = [
     "\x7f",
     "5\x85",
     "\xa05",
-    "５",
+    "\uff15",
     "+",
     "1 2",
     "4.",
@@ -62,7 +62,8 @@ def write_odd_tables(source: Path, target: Path) -> str:
         folder = target / f"{name}.parquet"
         folder.mkdir()
         for part in range(3):
-            pq.write_table(pa.Table.from_pylist(rows[part::3], table.schema), folder / f"{part}.parquet")
+            third = pa.Table.from_pylist(rows[part::3], table.schema)
+            pq.write_table(third, folder / f"{part}.parquet")
     return str(target)
 
 
@@ -92,7 +93,7 @@ def _reports(rows, schema, rng):
         elif schema.field(column).type == pa.int32():
             _spoil(rows, column, ODD_INTEGERS, rng)
         elif schema.field(column).type == pa.string():
-            _spoil(rows, column, [None, "", " ", "São", "São ", "\U0001f3eb", "Ａ"], rng)
+            _spoil(rows, column, [None, "", " ", "São", "São ", "\U0001f3eb", "\uff21"], rng)
         else:
             _spoil(rows, column, [None, -5, 2**63 - 1], rng)
     moments = [datetime(1969, 12, 31, 23, 59, 59, 999_999, UTC), datetime(2020, 1, 1, tzinfo=UTC)]

@@ -34,7 +34,8 @@ def odd_graph():
 def test_components_match_brute_force_however_little_a_task_holds(spark, edges_in_memory, limits):
     edges = odd_graph()
     with settings(spark, limits):
-        found = components.connected_components(frame(spark, "a long, b long", edges), edges_in_memory)
+        links = frame(spark, "a long, b long", edges)
+        found = components.connected_components(links, edges_in_memory)
         assert bag(found) == brute_force(edges)
 
 

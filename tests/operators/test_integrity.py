@@ -49,7 +49,8 @@ def test_repeats_are_told_from_conflicts(spark):
 
 
 def test_only_rows_with_an_orphan_key_are_set_aside(spark):
-    [orphan] = integrity.orphan_rows(star(spark, [1], [(1, 0, 1), (2, 0, None), (3, 0, 9)])).collect()
+    facts = [(1, 0, 1), (2, 0, None), (3, 0, 9)]
+    [orphan] = integrity.orphan_rows(star(spark, [1], facts)).collect()
     assert (orphan.id, orphan.failed_dimensions) == (3, ["dim_kind"])
 
 

@@ -36,8 +36,10 @@ def test_each_series_counts_from_its_own_start(spark):
     rows = [(series, value) for series, n in [(0, 50), (2, 1), (3, 30)] for value in range(n)]
     starts = [0, 7, 100, 2**40]
     with settings(spark, MANY_TASKS):
-        numbered, counts = number_series(frame(spark, "s int, v int", rows), "s", ["v"], starts)
-    assert counts == [50, 0, 1, 30]
+        source = frame(spark, "s int, v int", rows)
+        numbered, totals = number_series(source, "s", ["v"], starts, doubled="2")
+    assert [each["n_rows"] for each in totals] == [50, 0, 1, 30]
+    assert [each["doubled"] for each in totals] == [100, 0, 2, 60]
     assert bag(numbered) == bag((starts[series] + v, series, v) for series, v in rows)
 
 

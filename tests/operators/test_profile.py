@@ -43,7 +43,7 @@ def test_tuples_with_nulls_in_different_places_are_distinct(spark):
 
 def test_frequent_values_stand_out_among_many_rare_ones(spark):
     value = "CASE WHEN id % 100 = 0 THEN -1 WHEN id % 250 = 1 THEN -2 WHEN id % 7 > 0 THEN id END"
-    rows = spark.range(200_000, numPartitions=16).selectExpr(f"{value} AS v", "string(NULL) AS none")
+    rows = spark.range(0, 200_000, 1, 16).selectExpr(f"{value} AS v", "string(NULL) AS none")
     [found] = sketches.frequent_values(rows, ["v", "none"], share=0.01, tolerance=0.004).collect()
     assert (found.column_name, found.value) == ("v", "-1")
     assert abs(found.estimate - 2000) <= 400

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import FolderFiles, LandedFiles, SourceError, TextFormat
+from starmart import Field, FolderFiles, LandedFiles, ModelError, SourceError, TextFormat
 from starmart.functions.text import split_fields
 from starmart.sources import inventory
 from starmart.sources.delimited import IS_SEPARATED, has_columns
@@ -81,12 +81,20 @@ def test_written_records_come_back_exactly(open_files, separator):
 
 
 def test_any_header_name_becomes_a_column(open_files):
-    content = "﻿path|path_|A.b `c`|Ж|\n1|2|3|4|5\n".encode()
+    content = "\ufeffpath|path_|A.b `c`|Ж|\n1|2|3|4|5\n".encode()
     records = open_files({"odd.csv": content}, TextFormat("|", "utf8")).all_records()
     assert records.columns == ["path", "census_year", "a.b `c`", "path__", "path_", "ж"]
     assert tuple(records.first())[2:] == ("3", "1", "2", "4")
 
 
+def test_one_column_can_feed_two_fields_even_if_named_like_a_file_column(open_files):
+    files = open_files({"a.csv": b"PATH\n007"})
+    fields = [Field("number", "int", "path"), Field("text", "string", "path")]
+    assert bag(files.typed_records(fields).select("number", "text")) == bag([(7, "007")])
+    with pytest.raises(ModelError, match="another name"):
+        files.typed_records([Field("path")])
+
+
 def test_a_narrowed_source_leaves_other_files_out(open_files):
     files = open_files({"a.csv": b"x\n1\n", "b.csv": b"x\n2\n"})
     chosen = files.narrowed(lambda listing: listing.where("path LIKE '%b.csv'"))

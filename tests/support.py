@@ -49,7 +49,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
     assert columns(actual) == columns(expected)
     fractions = [name for name, kind in columns(actual) if pa.types.is_floating(kind)]
-    order = [(name, "ascending") for name in sorted(actual.column_names, key=fractions.__contains__)]
+    exact = [name for name in actual.column_names if name not in fractions]
+    order = [(name, "ascending") for name in exact + fractions]
     actual, expected = actual.sort_by(order).to_pydict(), expected.sort_by(order).to_pydict()
     for name, values in expected.items():
         if name in fractions:

@@ -49,7 +49,7 @@ def test_a_field_may_serve_two_dimensions():
         ({"dimensions": {"../d": {"fields": ["a"]}}}, "cannot name a table"),
         ({"code_fields": ["a", "a"]}, "more than one table"),
         ({"code_fields": ["a"], "fact_columns": ["id"]}, "more than one column"),
-        ({"code_fields": ["a"], "fact_columns": [{"field": "a", "type": "string"}]}, "more than one"),
+        ({"code_fields": ["a"], "fact_columns": [{"field": "a", "type": "date"}]}, "more than one"),
         ({"code_fields": ["a"], "partition_by": "a"}, "no integer or date fact column"),
     ],
 )

@@ -32,5 +32,6 @@ def test_a_single_process_gets_a_temporary_folder(tmp_path, monkeypatch):
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
-        runtime.run_together(spark, [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())])
+        jobs = [lambda: 1 / 0, lambda: finished.append(spark.range(3).count())]
+        runtime.run_together(spark, jobs)
     assert finished == [3]

@@ -87,7 +87,9 @@ def test_a_correction_moves_a_school_and_a_stale_report_does_not(feed, warehouse
     timeline = Timeline("school", "year", ("sent",))
     feed(
         "school int, year int, sent int, state int, size int",
-        lambda rows: totals.total_current_reports(rows, timeline, ["state"], MEASURES, warehouse, "t"),
+        lambda rows: totals.total_current_reports(
+            rows, timeline, ["state"], MEASURES, warehouse, "t"
+        ),
         [
             [(1, 2021, 5, 11, 100), (2, 2021, 5, 12, 7), (None, 2021, 5, 12, 7)],
             [(1, 2021, 6, 12, None), (2, 2021, 5, 12, 7)],
