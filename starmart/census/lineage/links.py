@@ -67,6 +67,7 @@ def comparable_municipality_areas(spark: SparkSession, data_dir: str) -> DataFra
     reports = tables.read(spark, data_dir, "school_infra")
     places = reports.where(all_present(SCHOOL, "co_municipio")).select(SCHOOL, "co_municipio")
     # Tying each of a school's municipalities to its lowest one connects them without pairing all.
+    # However many reports a school has, its window holds one row per municipality.
     homes = places.distinct().selectExpr(
         "co_municipio", f"min(co_municipio) OVER (PARTITION BY {SCHOOL}) AS home"
     )

@@ -162,8 +162,10 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
+    spark = session_builder().getOrCreate()
+    spark.sparkContext.setLogLevel(args.spark_log)
     try:
-        result = args.command(session_builder().getOrCreate(), args)
+        result = args.command(spark, args)
     except StarmartError as error:
         print(f"starmart: {error}", file=sys.stderr)
         return 1
@@ -176,6 +178,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starmart", description="Star schemas from wide files.")
+    parser.add_argument("--spark-log", default="ERROR", help="the level of Spark's own log")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, options in _COMMANDS.items():
         purpose = command.__doc__

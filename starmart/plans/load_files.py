@@ -132,8 +132,7 @@ def report_on_stage(
 ) -> LoadReport:
     """Write the three report tables for the records that ``stage_records`` returned."""
     sources = [field.source for field in model.fields]
-    # An unpacked member is listed once per piece.
-    checked = materialize(column_check(files, sources, require).distinct())
+    checked = materialize(column_check(files, sources, require))
     row_counts = aggregate(staged.groupBy(PATH), n_rows="count(*)")
     accepted = checked.where("accepted").join(row_counts, PATH, "left").fillna({"n_rows": 0})
     misfits = failed_values(staged, [PATH])

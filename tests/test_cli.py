@@ -12,7 +12,7 @@ from tests.support import query
 @pytest.fixture
 def starmart(spark, capsys):
     def run(*arguments, status=0):
-        assert main([str(argument) for argument in arguments]) == status
+        assert main(["--spark-log", "OFF", *map(str, arguments)]) == status
         printed = capsys.readouterr()
         return printed.err if status else printed.out
 
