@@ -16,42 +16,20 @@ from starmart.runtime import materialize
 
 FORMER_CODE = "co_entidade_anterior"
 
-
-def _same(trait: str) -> str:
-    return f"coalesce(new.{trait} = old.{trait}, false)"
-
-
-def _apart(trait: str) -> str:
-    return f"least(coalesce(abs(new.{trait} - old.{trait}), 1), 4)"
-
-
-# Sizes are compared in classes that double. The last word is the distinctive part of a name:
-# the first ones say what kind of school it is, and change more freely.
+# The last word is the distinctive part of a name: the first ones say what kind of school it is,
+# and change more freely. Sizes are compared in classes that double.
 RECODING_EVIDENCE = Evidence(
-    columns=["no_entidade", "co_municipio", *CATEGORIES, "nu_salas_existentes", "nu_funcionarios"],
+    columns=["no_entidade", "co_municipio", *CATEGORIES, "nu_salas_existentes"],
     traits={
         "words": plain_words("no_entidade"),
         "name": "nullif(array_join(words, ' '), '')",
         "last_word": "try_element_at(words, -1)",
         "place": "co_municipio",
-        "network": "tp_dependencia",
-        "setting": "tp_localizacao",
-        "rooms": "floor(log2(nu_salas_existentes + 1D))",
-        "staff": "floor(log2(nu_funcionarios + 1D))",
+        "kind": "tp_dependencia || '/' || tp_localizacao",
+        "size": "floor(log2(nu_salas_existentes + 1D))",
     },
-    keys=[
-        ["name"],
-        ["last_word", "place"],
-        ["name", "place"],
-        ["name", "place", "network", "setting"],
-        ["name", "place", "network", "setting", "rooms"],
-        ["place", "network", "setting", "rooms"],
-    ],
-    features=[
-        *map(_same, ["name", "last_word", "place", "network", "setting"]),
-        *map(_apart, ["rooms", "staff"]),
-        "least(coalesce(size(array_intersect(new.words, old.words)), 0), 3)",
-    ],
+    anchors=[["name"], ["place"], ["place", "last_word"], ["place", "name"]],
+    details=["kind", "size"],
 )
 
 

@@ -1,16 +1,19 @@
 """Finding the entities that vanish and come back under a new code without saying so.
 
-Newcomers are never paired with all leavers that resemble them. Leavers are grouped by several
-match keys, from coarse to fine, and each group puts one forward; a newcomer meets one candidate
-per key. Leavers that even the finest key cannot tell apart count as rivals, which lowers the score.
+A pair is scored only by which of its traits agree. So instead of pairing a newcomer with every
+leaver that resembles it, the leavers are grouped once for each set of traits. One member stands
+for its whole group, and the others, who agree just as well, are counted as its rivals. No leaver
+is overlooked, and yet the work is linear even if a third of them share one name and place.
 
-The score is learned from the newcomers that do name their former code.
+The weight of each agreement is learned from the newcomers that do name their former code.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
+from itertools import combinations
 
 from pyspark.sql import DataFrame
 
@@ -19,23 +22,37 @@ from starmart.operators.frames import aggregate
 from starmart.operators.history import Timeline, latest_per_key
 from starmart.operators.lookup import Lookup, attach
 from starmart.operators.regression import fit_logistic
-from starmart.runtime import materialize
+from starmart.runtime import materialize, run_together
+
+# A trait that agrees if the newcomer appears in the period right after the leaver's last.
+_HANDOVER = "handover"
 
 
 @dataclass(frozen=True)
 class Evidence:
-    """What tells whether two codes are one entity.
+    """What tells whether a newcomer's first report and a leaver's last describe one entity.
 
-    ``traits`` are named SQL expressions over a report's ``columns`` and earlier traits. ``keys``
-    are combinations of traits that nominate candidates. ``features`` are SQL expressions, never
-    null, that compare the traits of ``new``, the newcomer's first report, with those of ``old``,
-    the leaver's last.
+    ``traits`` are named SQL expressions over a report's ``columns`` and earlier traits. A candidate
+    agrees on all traits of one of the ``anchors``, and on any number of the ``details``.
     """
 
     columns: Sequence[str]
     traits: Mapping[str, str]
-    keys: Sequence[Sequence[str]]
-    features: Sequence[str]
+    anchors: Sequence[Sequence[str]]
+    details: Sequence[str]
+
+    @property
+    def patterns(self) -> list[tuple[str, ...]]:
+        """Every set of traits on which a candidate may agree."""
+        optional = [*self.details, _HANDOVER]
+        extras = [each for n in range(len(optional) + 1) for each in combinations(optional, n)]
+        return [(*anchor, *extra) for anchor in self.anchors for extra in extras]
+
+    @property
+    def features(self) -> list[str]:
+        compared = dict.fromkeys(trait for pattern in self.patterns for trait in pattern)
+        agreements = [f"coalesce(new.{trait} = old.{trait}, false)" for trait in compared]
+        return [*agreements, "floor(2 * log2(n_rivals + 1))"]
 
 
 def find_successions(
@@ -51,26 +68,17 @@ def find_successions(
     ``n_rivals`` and ``probability``. A code is in at most one link on either side, and a leaver
     with a declared successor gets no other.
     """
-    lives = materialize(_lives(reports, timeline, former_code, evidence.columns))
-    start, end = lives.selectExpr("coalesce(min(born), 0)", "coalesce(max(ended), 0)").first()
-    newcomers = lives.where(f"born > {start}").select("code", "born", "new", "declared")
-    leavers = lives.where(f"ended < {end}").selectExpr("code AS former_code", "ended", "old")
-    newcomers = _with_traits(newcomers, "new", evidence.traits)
-    leavers = _with_traits(leavers, "old", evidence.traits)
-    pairs = materialize(_candidates(newcomers, leavers, evidence.keys))
-
+    newcomers, leavers = _newcomers_and_leavers(reports, timeline, former_code, evidence)
     # A declaration teaches something only if it names a code that had ended by then.
     ends = Lookup(leavers.drop("old").toDF("declared", "declared_end"), ["declared"])
-    examples = attach(pairs.where("declared IS NOT NULL"), ends).where("declared_end < born")
-    features = [*evidence.features, "gap > 1", "gap > 2", "floor(2 * log2(n_rivals + 1))"]
-    model = fit_logistic(examples, features, "former_code = declared")
-
-    claimed = examples.where("former_code = declared").select("former_code").distinct()
-    open_pairs = attach(
-        pairs.where("declared IS NULL"),
-        Lookup(claimed.selectExpr("*", "true AS is_claimed"), ["former_code"]),
-    ).where("is_claimed IS NULL")
-    scored = open_pairs.selectExpr(
+    newcomers = materialize(attach(newcomers, ends))
+    claims = newcomers.where("declared_end < born").selectExpr("declared AS former_code")
+    claimed = Lookup(claims.distinct().selectExpr("*", "true AS is_claimed"), ["former_code"])
+    pairs = materialize(_candidates(newcomers, attach(leavers, claimed), evidence.patterns))
+
+    examples = pairs.where("declared_end < born")
+    model = fit_logistic(examples, evidence.features, "former_code = declared")
+    scored = pairs.where("declared IS NULL AND is_claimed IS NULL").selectExpr(
         "code", "former_code", "born AS period", "gap", "n_rivals", f"{model.probability} AS score"
     )
     best = materialize(latest_per_key(scored, ["code"], ["score", "former_code"]))
@@ -80,20 +88,18 @@ def find_successions(
     share = (best.selectExpr("sum(score)").first()[0] or 0.0) / max(n_silent, 1)
     probability = f"try_divide({share!r}D * score, {share!r}D * score + (1 - score))"
     links = latest_per_key(best, ["former_code"], ["score", "code"])
-    return (
-        links.selectExpr("* EXCEPT (score)", f"{probability} AS probability")
-        .where(f"probability >= {threshold}")
-    )
+    rated = links.selectExpr("* EXCEPT (score)", f"{probability} AS probability")
+    return rated.where(f"probability >= {threshold}")
 
 
-def _lives(
-    reports: DataFrame, timeline: Timeline, former_code: str, columns: Sequence[str]
-) -> DataFrame:
-    """One row per code: its first and last period, its report in both, and any declared code."""
+def _newcomers_and_leavers(
+    reports: DataFrame, timeline: Timeline, former_code: str, evidence: Evidence
+) -> list[DataFrame]:
+    """The codes that start after the first period, and those that end before the last."""
     moment = f"struct({column_list([timeline.period, *timeline.order_by])})"
-    report = f"struct({column_list(columns)})"
+    report = f"struct({column_list(evidence.columns)})"
     names_another = f"{former_code} != {timeline.entity}"
-    lives = aggregate(
+    per_code = aggregate(
         timeline.placed(reports).groupBy(timeline.entity),
         born=f"min({timeline.period})",
         ended=f"max({timeline.period})",
@@ -101,7 +107,17 @@ def _lives(
         old=f"max_by({report}, {moment})",
         declared=f"min_by({former_code}, {moment}) FILTER (WHERE {names_another})",
     )
-    return lives.withColumnRenamed(timeline.entity, "code")
+    lives = materialize(per_code.withColumnRenamed(timeline.entity, "code"))
+    start, end = lives.selectExpr("coalesce(min(born), 0)", "coalesce(max(ended), 0)").first()
+    newcomers = lives.where(f"born > {start}").select("code", "born", "declared", "new")
+    leavers = lives.where(f"ended < {end}").selectExpr("code AS former_code", "ended", "old")
+    return run_together(
+        reports.sparkSession,
+        [
+            partial(_with_traits, newcomers, "new", {**evidence.traits, _HANDOVER: "born"}),
+            partial(_with_traits, leavers, "old", {**evidence.traits, _HANDOVER: "ended + 1"}),
+        ],
+    )
 
 
 def _with_traits(rows: DataFrame, report: str, traits: Mapping[str, str]) -> DataFrame:
@@ -114,28 +130,29 @@ def _with_traits(rows: DataFrame, report: str, traits: Mapping[str, str]) -> Dat
 
 
 def _candidates(
-    newcomers: DataFrame, leavers: DataFrame, keys: Sequence[Sequence[str]]
+    newcomers: DataFrame, leavers: DataFrame, patterns: Sequence[Sequence[str]]
 ) -> DataFrame:
+    """Each newcomer beside the earliest leaver of every group that it agrees with."""
     groups = aggregate(
-        _keyed(leavers, "old", "ended + 1L", keys).groupBy("match_key"),
-        former_code="min_by(former_code, struct(ended, former_code))",
+        _keyed(leavers, "former_code", "old", patterns).groupBy("match_key"),
+        former_code=f"min_by(former_code, struct({_HANDOVER}, former_code))",
         n_rivals="count(*) - 1",
     )
-    asking = _keyed(newcomers, "new", "born + 0L", keys).select("code", "match_key")
+    asking = _keyed(newcomers, "code", "new", patterns)
     nominated = attach(asking, Lookup(materialize(groups), ["match_key"])).dropna()
     fewest_rivals = aggregate(nominated.groupBy("code", "former_code"), n_rivals="min(n_rivals)")
-    pairs = materialize(fewest_rivals)
-    described = attach(pairs, Lookup(newcomers, ["code"]), Lookup(leavers, ["former_code"]))
-    return described.selectExpr("*", "try_subtract(born, ended) AS gap").where("gap > 0")
+    pairs = attach(
+        materialize(fewest_rivals), Lookup(newcomers, ["code"]), Lookup(leavers, ["former_code"])
+    )
+    return pairs.selectExpr("*", "try_subtract(born, ended) AS gap").where("gap > 0")
 
 
-def _keyed(rows: DataFrame, traits: str, period: str, keys: Sequence[Sequence[str]]) -> DataFrame:
-    """Each row once per complete key, both for the period of the change and for any period."""
+def _keyed(rows: DataFrame, code: str, traits: str, patterns: Sequence[Sequence[str]]) -> DataFrame:
+    """Each code once for every pattern whose traits it has, with a hash of their values."""
     hashes = []
-    for index, key in enumerate(keys):
-        values = [f"{traits}.{name}" for name in key]
+    for index, pattern in enumerate(patterns):
+        values = [f"{traits}.{name}" for name in pattern]
         complete = " AND ".join(f"{value} IS NOT NULL" for value in values)
-        for parts in (values, [*values, period]):
-            hashes.append(f"IF({complete}, xxhash64({index}, {', '.join(parts)}), NULL)")
-    keyed = rows.selectExpr("*", f"explode(array({', '.join(hashes)})) AS match_key")
-    return keyed.where("match_key IS NOT NULL")
+        hashes.append(f"IF({complete}, xxhash64({index}, {', '.join(values)}), NULL)")
+    each_key = f"explode(array({', '.join(hashes)})) AS match_key"
+    return rows.selectExpr(code, f"{traits}.{_HANDOVER}", each_key).where("match_key IS NOT NULL")

@@ -93,6 +93,29 @@ def test_truly_new_schools_stay_unlinked(spark, census_dir):
     assert sum(link.co_entidade in orphaned for link in relinked) <= 0.1 * len(orphaned)
 
 
+def test_namesakes_are_told_apart_by_size_or_left_unlinked(spark, census_dir):
+    def schools(first_code, n, year, rooms):
+        return spark.range(first_code, first_code + n).selectExpr(
+            "id AS co_entidade",
+            "id AS record_id",
+            f"{year} AS nu_ano_censo",
+            "'ESCOLA IGUAL' AS no_entidade",
+            "1 AS co_municipio",
+            "3 AS tp_dependencia",
+            "1 AS tp_localizacao",
+            f"{rooms} AS nu_salas_existentes",
+        )
+
+    reports = tables.read(spark, census_dir, "school_infra")
+    crowd = [schools(100_000, 20_000, 2017, rooms=4), schools(200_000, 20_000, 2018, rooms=4)]
+    for added in [*crowd, schools(999_998, 1, 2017, rooms=90), schools(999_999, 1, 2018, rooms=80)]:
+        reports = reports.unionByName(added, allowMissingColumns=True)
+    found = links.propose_recodings(reports, threshold=0).where("co_entidade < 1000000")
+    distinctive, *others = found.orderBy(F.desc("probability")).collect()
+    assert (distinctive[0], distinctive[1], distinctive.n_rivals) == (999_999, 999_998, 0)
+    assert all(link.n_rivals >= 19_999 and link.probability < 0.5 for link in others)
+
+
 def contains_the_hand_made_model(proposal):
     dimensions = [set(dimension.fields) for dimension in proposal.dimensions]
     return (
