@@ -31,7 +31,7 @@ def predict_internet_access(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record a probability of internet access, to fill the unreported group.
 
     A logistic model learns from the records that answer 0 or 1 ('train'), except those of the
-    newest year ('test'), which are held out to judge it.
+    newest year ('test'), which are held out to measure it.
     """
     reports = tables.read(spark, data_dir, "school_infra")
     [newest] = reports.selectExpr(f"coalesce(max({CENSUS_YEAR}), 0)").first()

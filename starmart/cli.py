@@ -8,7 +8,6 @@ import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,6 +47,7 @@ _OPTIONS = {
     "--model": {"default": "infrastructure", "help": f"{', '.join(_PRESETS)}, or a JSON file"},
     "--separator": {"help": "between fields; by default that of the model's deliveries, or '|'"},
     "--encoding": {"default": "latin1", "help": "latin1, utf-8 or ascii"},
+    "--standard-quotes": {"action": "store_true", "help": "any field may be enclosed in quotes"},
     "--pattern": {"default": _CSV_FILES, "help": "which file names to read"},
     "--require": {
         "choices": ("any", "all"),
@@ -61,7 +61,7 @@ _OPTIONS = {
     "--output": {"help": "write the whole result to this new Parquet folder"},
     "--show": {"type": int, "default": 50, "help": "how many rows to print"},
 }
-_FORMAT = ("--separator", "--encoding")
+_FORMAT = ("--separator", "--encoding", "--standard-quotes")
 _FILES = (*_FORMAT, "--pattern")
 _STAR = ("star", "--model", "--properties")
 _RESULT = ("--output", "--show")
@@ -201,7 +201,7 @@ def _model(args: Arguments) -> StarModel:
 
 def _format(args: Arguments) -> TextFormat:
     _, usual = _PRESETS.get(getattr(args, "model", None), _PRESETS["infrastructure"])
-    return replace(usual, separator=args.separator or usual.separator, encoding=args.encoding)
+    return TextFormat(args.separator or usual.separator, args.encoding, args.standard_quotes)
 
 
 def _files(spark: SparkSession, args: Arguments) -> FolderFiles:

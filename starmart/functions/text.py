@@ -18,19 +18,29 @@ _BASE_LETTERS = {
 }
 
 
-def split_fields(line: str, separator: str) -> str:
+def split_fields(line: str, separator: str, standard_quotes: bool = False) -> str:
     """SQL for the fields of a delimited line, empty ones included.
 
     A field that holds the separator is enclosed in double quotes, which are removed. Any other
-    quote is plain text, so a stray one never swallows the rest of its line.
+    quote is plain text, so a stray one never swallows the rest of its line. With
+    ``standard_quotes`` any field may be enclosed, and then has its own quotes doubled.
     """
     sep = re.escape(separator)
-    open_piece = f'(?:[^{sep}]*[^{sep}"])?{sep}'
-    enclosed = f'(?<="){open_piece}(?:(?!"){open_piece})*+[^{sep}]*(?="{sep})'
-    field = f'"?({enclosed}|(?<!")[^{sep}]*+)"?{sep}'
-    return f"""IF(contains({line}, '"'),
-                  regexp_extract_all({line} || {literal(separator)}, {literal(field)}, 1),
-                  split({line}, {literal(sep)}, -1))"""
+
+    def matches(field: str) -> str:
+        return f"regexp_extract_all({line} || {literal(separator)}, {literal(field + sep)}, 1)"
+
+    if standard_quotes:
+        enclosed = '"(?:[^"]++|"")*+"'
+        is_enclosed = f"field RLIKE {literal(f'^{enclosed}$')}"
+        content = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
+        fields = matches(f"({enclosed}|[^{sep}]*+)")
+        with_quotes = f"transform({fields}, field -> IF({is_enclosed}, {content}, field))"
+    else:
+        open_piece = f'(?:[^{sep}]*[^{sep}"])?{sep}'
+        enclosed = f'(?<="){open_piece}(?:(?!"){open_piece})*+[^{sep}]*(?="{sep})'
+        with_quotes = matches(f'"?({enclosed}|(?<!")[^{sep}]*+)"?')
+    return f"""IF(contains({line}, '"'), {with_quotes}, split({line}, {literal(sep)}, -1))"""
 
 
 def composed(column: Column | str) -> Column:

@@ -75,6 +75,11 @@ def attach(rows: DataFrame, *lookups: Lookup) -> DataFrame:
     return joined.selectExpr(*map(quoted, rows.columns + added))
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal a row of ``keys`` in its columns, unshuffled if the keys are few."""
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every task."""
     return size_in_memory(table) <= broadcast_limit(table.sparkSession)

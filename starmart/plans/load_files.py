@@ -21,6 +21,7 @@ from starmart.functions.sql import quoted
 from starmart.model import StarModel
 from starmart.operators.conform import failed_values
 from starmart.operators.frames import aggregate
+from starmart.operators.lookup import having_keys
 from starmart.operators.numbering import stamp
 from starmart.plans.publish import drop_star, extend_star
 from starmart.plans.publish_database import append_to_database_star, replace_database_star
@@ -85,8 +86,8 @@ def append_files_to_star(
     """
     with warehouse.draft() as draft:
         if LOADED_FILES in draft:
-            loaded = draft.table(LOADED_FILES).select(PATH)
-            files = files.narrowed(lambda listing: listing.join(loaded, PATH, "left_anti"))
+            new = files.listing.select(PATH).join(draft.table(LOADED_FILES), PATH, "left_anti")
+            files = files.narrowed(partial(having_keys, keys=materialize(new)))
         return _load(draft, files, model, require)
 
 

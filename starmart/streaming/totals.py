@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.functions.sql import column_list
 from starmart.operators.frames import aggregate, distinct_values, union_all
 from starmart.operators.history import Timeline, latest_per_key
-from starmart.operators.lookup import fits_broadcast
+from starmart.operators.lookup import having_keys
 from starmart.runtime import materialize, run_together
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.sink import state_on_disk, write_batches
@@ -99,8 +99,7 @@ def total_current_reports(
         if history in draft:
             keys = winners.select(*grain)
             periods = F.col(timeline.period).isin(distinct_values(keys, timeline.period))
-            keys = F.broadcast(keys) if fits_broadcast(keys) else keys
-            holders = latest(draft.table(history).where(periods).join(keys, grain, "left_semi"))
+            holders = latest(having_keys(draft.table(history).where(periods), keys))
             contests = side(winners, "offer").join(side(holders, "holder"), grain, "left")
             won = materialize(contests.where("holder IS NULL OR offer_rank > holder_rank"))
             winners = won.select("offer.*")

@@ -1,3 +1,5 @@
+import csv
+import io
 import random
 
 import pytest
@@ -80,6 +82,16 @@ def test_written_records_come_back_exactly(open_files, separator):
     assert bag(files.records("nab").select("n", "a", "b")) == bag(rows)
 
 
+def test_files_written_as_standard_csv_come_back_exactly(open_files):
+    rows = [("plain", None), ('"', 'a","b'), (",", '5" disk'), ("x" * 50_000, '""')]
+    contents = {}
+    for quoting in (csv.QUOTE_ALL, csv.QUOTE_MINIMAL):
+        csv.writer(text := io.StringIO(), quoting=quoting).writerows([("A", "B"), *rows])
+        contents[f"{quoting}.csv"] = text.getvalue().encode()
+    files = open_files(contents, TextFormat(",", standard_quotes=True))
+    assert bag(files.records("ab").select("a", "b")) == bag(rows * 2)
+
+
 def test_any_header_name_becomes_a_column(open_files):
     content = "\ufeffpath|path_|A.b `c`|Ж|\n1|2|3|4|5\n".encode()
     records = open_files({"odd.csv": content}, TextFormat("|", "utf8")).all_records()
