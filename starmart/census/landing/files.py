@@ -10,7 +10,7 @@ from starmart.census import tables
 from starmart.census.models import ENROLMENT
 from starmart.operators.frames import union_all
 from starmart.operators.profile import filled_counts, with_inferred_types
-from starmart.plans.load_files import stage_as_parquet
+from starmart.plans.stage import stage_as_parquet
 from starmart.sources import inventory
 from starmart.sources.delimited import IS_SEPARATED
 from starmart.sources.landing import PATH, YEAR

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
   SELECT record_id, nu_ano_censo,
          tp_dependencia NOT BETWEEN 1 AND 4 OR tp_localizacao NOT BETWEEN 1 AND 2
            OR list_min(flags) < 0 OR list_max(flags) > 1 AS unknown_code,
@@ -13,5 +13,5 @@ WITH judged AS (
         FROM school_enrolment)
 )
 SELECT DISTINCT record_id, rule_name, nu_ano_censo
-FROM judged UNPIVOT (broken FOR rule_name IN (COLUMNS(* EXCLUDE (record_id, nu_ano_censo))))
+FROM assessed UNPIVOT (broken FOR rule_name IN (COLUMNS(* EXCLUDE (record_id, nu_ano_censo))))
 WHERE broken

@@ -3,7 +3,7 @@ WITH versions AS (
   FROM (SELECT *, [*COLUMNS('^(nu|id)_')] AS content
         FROM (SELECT DISTINCT * FROM stored_fact WHERE id IS NOT NULL
               UNION ALL SELECT * FROM stored_fact WHERE id IS NULL))
-), judged AS (
+), assessed AS (
   SELECT *, id IS NOT NULL
             AND row_number() OVER (PARTITION BY id ORDER BY sort_key DESC) = 1 AS keeps_id
   FROM versions
@@ -21,7 +21,7 @@ SELECT IF(keeps_id, f.id, (SELECT greatest(max(id), 0) FROM stored_fact)
        c6.id AS id_dim_in_refeitorio,
        c7.id AS id_dim_in_computador,
        c8.id AS id_dim_in_internet
-FROM judged f
+FROM assessed f
 LEFT JOIN stored_dim_local l ON l.id = f.id_dim_local
 LEFT JOIN stored_dim_codes c1
   ON c1.field_name = 'tp_dependencia' AND c1.id = f.id_dim_tp_dependencia

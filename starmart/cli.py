@@ -51,8 +51,7 @@ _OPTIONS = {
     "--pattern": {"default": _CSV_FILES, "help": "which file names to read"},
     "--require": {
         "choices": ("any", "all"),
-        "default": "any",
-        "help": "how many of the model's fields a file needs to be accepted",
+        "help": "how many of the model's fields a file needs; all for enrolment, else any",
     },
     "--append": {"action": "store_true", "help": "extend the star instead of replacing it"},
     "--load-id": {"help": "names the delivery when appending to a database"},
@@ -97,14 +96,15 @@ def suggest(spark: SparkSession, args: Arguments) -> None:
 def load(spark: SparkSession, args: Arguments) -> None:
     """Build a star from delimited files, in a warehouse folder or a database."""
     files, model, database = _files(spark, args), _model(args), _database(spark, args)
+    require = args.require or ("all" if model == models.ENROLMENT else "any")
     if database is None:
         job = load_files.append_files_to_star if args.append else load_files.replace_star_from_files
-        print(job(files, model, Warehouse(spark, args.star), require=args.require))
+        print(job(files, model, Warehouse(spark, args.star), require=require))
         return
     if args.append and not args.load_id:
         raise TargetError("appending to a database needs --load-id")
     load_id = args.load_id if args.append else None
-    print(load_files.load_files_to_database(files, model, database, load_id, require=args.require))
+    print(load_files.load_files_to_database(files, model, database, load_id, require=require))
 
 
 def watch(spark: SparkSession, args: Arguments) -> None:

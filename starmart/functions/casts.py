@@ -22,7 +22,7 @@ def converted(value: str, from_type: str, to_type: str) -> str:
         return value
     cast = f"try_cast({value} AS {to_type})"
     if from_type == "string" and to_type in INTEGER_TYPES:
-        # Most codes are a single character, which the cast judges rightly and much faster.
+        # Most codes are a single character, which the cast handles rightly and much faster.
         return f"CASE WHEN octet_length({value}) = 1 OR {value} RLIKE {_INTEGER} THEN {cast} END"
     return cast
 

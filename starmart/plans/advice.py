@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions import casts
 from starmart.model import Dimension, Field, StarModel, is_plain_name
-from starmart.operators.conform import conform
 from starmart.operators.frames import aggregate
 from starmart.operators.profile import functional_dependencies
 from starmart.sources.delimited import IS_SEPARATED, DelimitedFiles, one_row_per_column
@@ -30,6 +29,8 @@ _FEW_VALUES = 6
 _FIXED_WIDTH = 0.985
 # A code with no more variety than this is a flag, and takes no part in hierarchies.
 _FLAG_VARIETY = 2.5
+# Whole records are profiled like a column, under a name that no lower-cased header has.
+_WHOLE_RECORD = "RECORD"
 _NUMBER_TYPES = ("int", "bigint", "double")
 
 
@@ -60,12 +61,14 @@ _ADVICE_SCHEMA = pa.schema(
 
 
 def advise(files: DelimitedFiles, prefixes: Mapping[str, str] | None = None) -> list[ColumnAdvice]:
-    """A proposal for every filled column, aimed at the newest year but judged on all years.
+    """A proposal for every filled column, aimed at the newest year but based on all years.
 
     ``prefixes`` maps the start of a name to 'code' or 'measure', for sources with a naming rule.
     It settles what small integers cannot: whether they count something or stand for something.
     """
     evidence = one_row_per_column(_column_evidence(files))
+    n_records = sum(column.n_yearly_values for column in evidence if column.name == _WHOLE_RECORD)
+    evidence = [column for column in evidence if column.name != _WHOLE_RECORD]
     newest = max((column.last_year or 0 for column in evidence), default=0)
     advice = {}
     for column in evidence:
@@ -73,7 +76,7 @@ def advise(files: DelimitedFiles, prefixes: Mapping[str, str] | None = None) ->
         is_retired = (column.last_year or 0) < newest
         advice[column.name] = ColumnAdvice(
             column_name=column.name,
-            role="retired" if is_retired else _role(column, data_type, prefixes or {}),
+            role="retired" if is_retired else _role(column, data_type, n_records, prefixes or {}),
             data_type=data_type,
             dimension=None,
             parent=None,
@@ -84,8 +87,9 @@ def advise(files: DelimitedFiles, prefixes: Mapping[str, str] | None = None) ->
         )
 
     codes = [column for column in evidence if advice[column.name].role == "code"]
+    # An identifier has a value of its own in most of a year's distinct records.
     finest = max(codes, key=lambda column: column.n_yearly_values, default=None)
-    if finest and 2 * finest.n_yearly_values > finest.n_filled:
+    if finest and 2 * finest.n_yearly_values > n_records:
         advice[finest.name].role = "identifier"
         codes.remove(finest)
     levels = [column for column in codes if _variety(column) > _FLAG_VARIETY]
@@ -137,9 +141,10 @@ def _field(column: ColumnAdvice) -> Field:
 
 def _column_evidence(files: DelimitedFiles) -> DataFrame:
     first_names = "transform(names, (name, i) -> IF(array_position(names, name) = i + 1, name, ''))"
+    texts = "array_prepend(fields, string(xxhash64(fields)))"
     values = (
-        files.lines(IS_SEPARATED, first_names=first_names)
-        .selectExpr(YEAR, "first_names", "posexplode_outer(fields) AS (index, text)")
+        files.lines(IS_SEPARATED, first_names=f"array_prepend({first_names}, '{_WHOLE_RECORD}')")
+        .selectExpr(YEAR, "first_names", f"posexplode({texts}) AS (index, text)")
         .selectExpr(YEAR, "get(first_names, index) AS name", "trim(text) AS value")
         .where("name != '' AND value != ''")
     )
@@ -182,7 +187,7 @@ def _variety(column: Row) -> float:
     return column.n_filled / math.exp(column.information / column.n_filled)
 
 
-def _role(column: Row, data_type: str, prefixes: Mapping[str, str]) -> str:
+def _role(column: Row, data_type: str, n_records: int, prefixes: Mapping[str, str]) -> str:
     if data_type == "int" and column.n_own_year >= _AGREEMENT * column.n_filled:
         return "period"
     if column.n_distinct == 1:
@@ -193,7 +198,7 @@ def _role(column: Row, data_type: str, prefixes: Mapping[str, str]) -> str:
     if _variety(column) <= _FEW_VALUES:
         return "code"
     if data_type == "string":
-        repeats_often = column.n_yearly_values * _FEW_VALUES <= column.n_filled
+        repeats_often = column.n_yearly_values * _FEW_VALUES <= n_records
         return "code" if repeats_often else "text"
     has_fixed_width = column.n_top_width >= _FIXED_WIDTH * column.n_filled
     return "code" if data_type != "double" and has_fixed_width else "measure"
@@ -205,7 +210,7 @@ def _parents(files: DelimitedFiles, codes: Sequence[Row]) -> dict[str, str]:
         return {}
     columns = {column.name: column for column in codes}
     fields = [Field(name, _data_type(column)) for name, column in columns.items()]
-    records = conform(files.records(list(columns), IS_SEPARATED), fields, on_bad_value="null")
+    records = files.typed_records(fields, IS_SEPARATED, keep=[])
     parents: dict[str, str] = {}
     pairs = functional_dependencies(records, list(columns)).collect()
     for pair in sorted(pairs, key=lambda pair: (_variety(columns[pair.dependent]), pair.dependent)):

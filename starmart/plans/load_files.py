@@ -1,85 +1,40 @@
-"""Loading delimited files: into a Parquet stage, and from there into a star.
-
-Text is parsed once. Besides the star, a load leaves these tables in the same release:
-
-``staged_records``  the typed records with their file, from which the star is built
-``loaded_files``    the rows and columns read from each accepted file
-``rejected_files``  the files left out, with the model fields they lack
-``failed_values``   the values that did not convert and became null, counted per file and field
-"""
+"""Loading delimited files into a star, by way of a stage that also reports on them."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
-
-from starmart.errors import TargetError
-from starmart.functions.sql import quoted
+from starmart.errors import SourceError
 from starmart.model import StarModel
-from starmart.operators.conform import failed_values
-from starmart.operators.frames import aggregate
 from starmart.operators.lookup import having_keys
-from starmart.operators.numbering import stamp
+from starmart.plans import stage
 from starmart.plans.publish import drop_star, extend_star
 from starmart.plans.publish_database import append_to_database_star, replace_database_star
+from starmart.plans.stage import LOADED_FILES, LoadReport
 from starmart.runtime import fresh_folder, materialize, run_together
 from starmart.sources.database import Database
-from starmart.sources.delimited import IS_SEPARATED, DelimitedFiles, Require, has_columns
-from starmart.sources.filesystem import Folder
-from starmart.sources.inventory import column_check
-from starmart.sources.landing import PATH, YEAR
+from starmart.sources.delimited import DelimitedFiles, Require
+from starmart.sources.landing import PATH
 from starmart.sources.warehouse import Draft, Warehouse
 
-log = logging.getLogger(__name__)
-
-STAGED_RECORDS = "staged_records"
-LOADED_FILES = "loaded_files"
-REJECTED_FILES = "rejected_files"
-FAILED_VALUES = "failed_values"
-
-
-@dataclass(frozen=True)
-class LoadReport:
-    """What one load read. ``n_columns`` is the width of its widest file."""
-
-    n_files: int
-    n_rows: int
-    n_columns: int
-    n_rejected_files: int
-    n_failed_values: int
-
-
-def stage_as_parquet(files: DelimitedFiles, target: str) -> DataFrame:
-    """Write every column of every file as text, divided by year, and return it as stored.
-
-    Files whose header does not split are skipped. An existing target is refused untouched.
-    """
-    spark = files.listing.sparkSession
-    if Folder(spark, target).exists():
-        raise TargetError(f"{target} exists already")
-    records = files.all_records(IS_SEPARATED)
-    records.write.parquet(target, mode="errorifexists", partitionBy=YEAR)
-    stored = spark.read.schema(records.schema).parquet(target)
-    return stored.selectExpr(*map(quoted, records.columns))
-
 
 def replace_star_from_files(
     files: DelimitedFiles, model: StarModel, warehouse: Warehouse, *, require: Require = "any"
 ) -> LoadReport:
-    """Build a star from the files that have any, or all, of its fields, in place of the old one."""
+    """Build a star from the files that have any, or all, of its fields, in place of the old one.
+
+    If every file is rejected, as with a wrong separator, the old star stays.
+    """
     with warehouse.draft() as draft:
         drop_star(draft)
-        drop_stage(draft)
-        return _load(draft, files, model, require)
+        stage.drop_stage(draft)
+        return _unless_all_rejected(_load(draft, files, model, require))
 
 
 def append_files_to_star(
     files: DelimitedFiles, model: StarModel, warehouse: Warehouse, *, require: Require = "all"
 ) -> LoadReport:
-    """Add the files that the star does not have yet, judged by path; create it if need be.
+    """Add the files that the star does not have yet, known by their path; create it if need be.
 
     Files are recorded in the release that holds their rows, so a rerun neither loses nor doubles
     any. Rejected files are looked at again each time.
@@ -104,8 +59,8 @@ def load_files_to_database(
     The stage and its report tables go to a new warehouse in the shared folder.
     """
     with Warehouse(database.spark, fresh_folder(database.spark, "stage")).draft() as draft:
-        staged = stage_records(draft, files, model, require)
-        report = report_on_stage(draft, staged, files, model, require)
+        staged = stage.stage_records(draft, files, model, require)
+        report = _unless_all_rejected(stage.report_on_stage(draft, staged, files, model, require))
     if load_id is None:
         replace_database_star(staged, model.conformed, database)
     else:
@@ -113,69 +68,19 @@ def load_files_to_database(
     return report
 
 
-def drop_stage(draft: Draft) -> None:
-    """Leave the staged records of earlier loads, and the reports on them, out of a draft."""
-    for name in (STAGED_RECORDS, LOADED_FILES, REJECTED_FILES, FAILED_VALUES):
-        draft.drop(name)
-
-
-def stage_records(
-    draft: Draft, files: DelimitedFiles, model: StarModel, require: Require
-) -> DataFrame:
-    """Append the files' typed records to the stage, and return them ready for ``extend_star``."""
-    accept = has_columns([field.source for field in model.fields], require)
-    records = files.typed_records(model.fields, accept, keep=[PATH], on_bad_value="list")
-    return draft.append(STAGED_RECORDS, stamp(records))
-
-
-def report_on_stage(
-    draft: Draft, staged: DataFrame, files: DelimitedFiles, model: StarModel, require: Require
-) -> LoadReport:
-    """Write the three report tables for the records that ``stage_records`` returned."""
-    sources = [field.source for field in model.fields]
-    checked = materialize(column_check(files, sources, require))
-    row_counts = aggregate(staged.groupBy(PATH), n_rows="count(*)")
-    accepted = checked.where("accepted").join(row_counts, PATH, "left").fillna({"n_rows": 0})
-    misfits = failed_values(staged, [PATH])
-    counted_misfits = aggregate(misfits.groupBy(*misfits.columns), n_values="count(*)")
-    loaded, rejected, failures = run_together(
-        staged.sparkSession,
-        [
-            partial(draft.append, LOADED_FILES, accepted.drop("accepted")),
-            partial(draft.replace, REJECTED_FILES, checked.where("NOT accepted").drop("accepted")),
-            partial(draft.append, FAILED_VALUES, counted_misfits),
-        ],
-    )
-    report = _summary(loaded, rejected, failures)
-    level = logging.WARNING if report.n_rejected_files or report.n_failed_values else logging.INFO
-    log.log(level, "%s; details are in %s", report, draft.warehouse.folder.uri)
-    return report
-
-
-def _summary(loaded: DataFrame, rejected: DataFrame, failures: DataFrame) -> LoadReport:
-    entries = (
-        loaded.select("n_rows", "n_columns")
-        .unionByName(rejected.select(PATH), allowMissingColumns=True)
-        .unionByName(failures.select("n_values"), allowMissingColumns=True)
-    )
-    figures = aggregate(
-        entries,
-        n_files="count(n_rows)",
-        n_rows="coalesce(sum(n_rows), 0)",
-        n_columns="coalesce(max(n_columns), 0)",
-        n_rejected_files=f"count({PATH})",
-        n_failed_values="coalesce(sum(n_values), 0)",
-    )
-    return LoadReport(**figures.first().asDict())
-
-
 def _load(draft: Draft, files: DelimitedFiles, model: StarModel, require: Require) -> LoadReport:
-    staged = stage_records(draft, files, model, require)
+    staged = stage.stage_records(draft, files, model, require)
     report, _ = run_together(
         staged.sparkSession,
         [
-            partial(report_on_stage, draft, staged, files, model, require),
+            partial(stage.report_on_stage, draft, staged, files, model, require),
             partial(extend_star, draft, staged, model),
         ],
     )
     return report
+
+
+def _unless_all_rejected(report: LoadReport) -> LoadReport:
+    if report.n_rejected_files and not report.n_files:
+        raise SourceError("no file has the model's fields; check the separator and the model")
+    return report

@@ -20,6 +20,7 @@ from starmart.operators.facts import resolve_keys
 from starmart.operators.integrity import require_valid_keys
 from starmart.operators.lookup import sizes_in_memory
 from starmart.operators.numbering import number_stamped, stamp
+from starmart.plans.stage import drop_stage
 from starmart.runtime import materialize, run_together
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
@@ -52,6 +53,7 @@ def replace_star(
     records = pin_records(source, model, on_bad_value)
     with warehouse.draft() as draft:
         drop_star(draft)
+        drop_stage(draft)
         extend_star(draft, records, model)
     return read_star(draft)
 

@@ -41,15 +41,16 @@ def convert_or_quarantine(
     # The source is converted once for both tables, and only failing records keep their text.
     fails = f"size({FAILURES}) > 0"
     texts = [f"IF({fails}, {name}, NULL) AS {name}" for name in map(quoted, given.values())]
-    judged = materialize(converted.selectExpr(*typed, FAILURES, *texts))
+    checked = materialize(converted.selectExpr(*typed, FAILURES, *texts))
     unchanged = [f"{quoted(given.get(name, name))} AS {quoted(name)}" for name in source.columns]
+    clean, faulty = checked.where(f"NOT {fails}"), checked.where(fails)
     with warehouse.draft() as draft:
         writes = [
-            partial(draft.replace, CLEAN_RECORDS, judged.where(f"NOT {fails}").selectExpr(*typed)),
-            partial(draft.replace, QUARANTINED_RECORDS, judged.where(fails).selectExpr(*unchanged)),
+            partial(draft.replace, CLEAN_RECORDS, clean.selectExpr(*typed)),
+            partial(draft.replace, QUARANTINED_RECORDS, faulty.selectExpr(*unchanged)),
         ]
         run_together(warehouse.spark, writes)
-    return failed_values(judged, [row_id])
+    return failed_values(checked, [row_id])
 
 
 def quarantine_orphans(star: Star, warehouse: Warehouse) -> DataFrame:

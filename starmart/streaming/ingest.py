@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Field, StarModel
-from starmart.plans.load_files import REJECTED_FILES
 from starmart.plans.publish import extend_star, pin_records
+from starmart.plans.stage import REJECTED_FILES
 from starmart.runtime import run_together
 from starmart.sources.delimited import LandedFiles, TextFormat, has_columns
 from starmart.sources.inventory import column_check

@@ -1,10 +1,10 @@
-"""The learned jobs, judged on held-out rows or against a direct computation."""
+"""The learned jobs, assessed on held-out rows or against a direct computation."""
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart import Warehouse
+from starmart import LandedFiles, Warehouse
 from starmart.census import models, tables
 from starmart.census.learning import enrolment, facilities
 from starmart.census.lineage import links
@@ -135,6 +135,14 @@ def test_the_proposed_model_rediscovers_the_hand_made_one(spark, census_dir, tmp
     assert contains_the_hand_made_model(advice.stored_proposal(Warehouse(spark, tmp_path)))
 
 
+def test_copies_of_every_file_do_not_change_the_proposed_model(spark, census_dir):
+    files = tables.infrastructure_files(spark, census_dir)
+    paths = F.expr("explode(array(path, path || '.1', path || '.2', path || '.3'))")
+    copied = LandedFiles(files.listing.withColumn("path", paths), files.format)
+    once, repeated = (advice.proposed_model(advice.advise(each)) for each in (files, copied))
+    assert once == repeated
+
+
 def test_the_values_alone_lead_to_the_same_model(spark, census_dir):
     proposal = advice.proposed_model(advice.advise(tables.infrastructure_files(spark, census_dir)))
     assert contains_the_hand_made_model(proposal)
