@@ -5,23 +5,23 @@ Rows move only in Spark tasks. The application's own connection sends DDL and re
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import IntegrityError, TargetError
 from starmart.model import INTEGER_TYPES
 from starmart.runtime import is_single_process
+from starmart.sources.slicing import Slicer
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 
 _URL_SETTING = f"{SETTINGS_PREFIX}url"
 _WRITE_ATTEMPTS = 3
-_HISTOGRAM_BUCKETS = 256
 # Spark types and their standard SQL names, for databases that ask for nothing else.
 _STANDARD_TYPES = {
     "tinyint": "SMALLINT",
@@ -93,22 +93,18 @@ class Database:
         return cls(spark, f"jdbc:derby:memory:{name};create=true")
 
     def read(self, table: str) -> DataFrame:
-        """A whole table, read in slices of about equal row counts.
-
-        The slices are ranges of the first integer column, cut by the database's own counts. Nulls
-        and any value too frequent for one slice are divided further by the next integer column.
-        """
+        """A whole table, read by several tasks in slices of about equal row counts."""
         options = {"fetchsize": str(self.batch_rows), **self.properties}
         whole = self.spark.read.jdbc(self.url, _plain(table), properties=options)
         columns = [self.quote(name) for name, kind in whole.dtypes if kind in INTEGER_TYPES]
         with self.transaction() as transaction:
             [(n_rows,)] = transaction.integers(f"SELECT COUNT(*) FROM {table}")
-            slice_rows = max(self.batch_rows, -(-n_rows // self.max_connections))
-            slices = _Slicer(transaction, table, slice_rows).slices("1 = 1", n_rows, columns)
-        if len(slices) == 1:
+            n_readers = max(1, min(self.max_connections, n_rows // self.batch_rows))
+            slicer = Slicer(transaction.integers, table, math.ceil(n_rows / n_readers))
+            conditions = slicer.conditions(n_rows, columns, n_readers)
+        if len(conditions) == 1:
             return whole
-        rows = self.spark.read.jdbc(self.url, table, predicates=slices, properties=options)
-        return rows.coalesce(self.max_connections)
+        return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
 
     def overwrite(self, table: str, rows: DataFrame, n_rows: int | None = None) -> None:
         """Replace a table by ``rows``, with their schema. Pass ``n_rows`` if it is known.
@@ -185,61 +181,3 @@ def _plain(table: str) -> str:
     if not re.fullmatch(r"[A-Za-z]\w*(\.[A-Za-z]\w*)?", table):
         raise TargetError(f"{table!r} cannot name a table: use letters, digits and '_'")
     return table
-
-
-class _Span(NamedTuple):
-    low: int
-    high: int
-    n_rows: int
-
-
-@dataclass(frozen=True)
-class _Slicer:
-    """Finds SQL conditions of which every possible row meets exactly one."""
-
-    transaction: Transaction
-    table: str
-    slice_rows: int
-
-    def slices(self, where: str, n_rows: int, columns: Sequence[str]) -> list[str]:
-        if n_rows <= self.slice_rows or not columns:
-            return [where]
-        column, *others = columns
-        [filled] = self._spans(f"MIN({column}), MAX({column}), COUNT({column})", where)
-        if filled.n_rows == 0 or (filled.n_rows == n_rows and filled.low == filled.high):
-            return self.slices(where, n_rows, others)
-
-        slices = self.slices(f"{where} AND {column} IS NULL", n_rows - filled.n_rows, others)
-        spans = self._joined(self._refined(filled, column, where))
-        for span, following in zip(spans, [*spans[1:], None]):
-            lower = f" AND {column} >= {span.low}" if span is not spans[0] else ""
-            upper = f" AND {column} < {following.low}" if following else ""
-            bounds = lower + upper or f" AND {column} IS NOT NULL"
-            slices += self.slices(where + bounds, span.n_rows, others)
-        return slices
-
-    def _spans(self, aggregates: str, where: str, group_by: str = "") -> list[_Span]:
-        query = f"SELECT {aggregates} FROM {self.table} WHERE {where} {group_by}"
-        return sorted(_Span(*row) for row in self.transaction.integers(query))
-
-    def _refined(self, span: _Span, column: str, where: str) -> list[_Span]:
-        """Divide a span until each part is small or a single value."""
-        if span.n_rows <= self.slice_rows or span.low == span.high:
-            return [span]
-        width = (span.high - span.low) // _HISTOGRAM_BUCKETS + 1
-        buckets = self._spans(
-            f"MIN({column}), MAX({column}), COUNT(*)",
-            f"{where} AND {column} BETWEEN {span.low} AND {span.high}",
-            f"GROUP BY {column} - MOD({column}, {width})",
-        )
-        return [part for bucket in buckets for part in self._refined(bucket, column, where)]
-
-    def _joined(self, spans: Sequence[_Span]) -> list[_Span]:
-        """Join neighbouring spans for as long as they fit one slice."""
-        joined = [spans[0]]
-        for span in spans[1:]:
-            if joined[-1].n_rows + span.n_rows <= self.slice_rows:
-                joined[-1] = _Span(joined[-1].low, span.high, joined[-1].n_rows + span.n_rows)
-            else:
-                joined.append(span)
-        return joined

@@ -45,6 +45,7 @@ def test_slices_stay_even_despite_nulls_a_hot_value_and_outliers(spark, database
     per_task = bag(read.select(F.spark_partition_id()))
     assert len(per_task) <= database.max_connections
     assert max(per_task.values()) <= 750
+    assert bag(read.where("n < 10")) == bag(rows.where("n < 10"))
 
 
 def test_rows_doubled_by_a_retried_task_are_written_anew(spark, database, monkeypatch):
