@@ -62,6 +62,21 @@ def check_fact_grain(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def implausible_changes(
+    spark: SparkSession, data_dir: str, factor: int = 10, margin: int = 50
+) -> DataFrame:
+    """List the measures that grew or shrank ``factor``-fold in a year, by ``margin`` or more.
+
+    A count with an extra digit can pass every check within its record, but not this one.
+    """
+    reports = tables.read(spark, data_dir, "school_infra")
+    steps = models.SCHOOL_YEARS.steps(reports, models.INFRASTRUCTURE_MEASURES)
+    low, high = "bigint(least(old_value, new_value))", "greatest(old_value, new_value)"
+    return steps.where("old_value > 0 AND new_value > 0").where(
+        f"{high} >= {factor:d} * {low} AND {high} - {low} >= {margin:d}"
+    )
+
+
 def location_hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find municipalities filed under several states or regions, which splits their member."""
     return integrity.hierarchy_conflicts(

@@ -76,29 +76,34 @@ class Timeline:
             f"lead({self.period}) {self._over} AS valid_to",
         ).selectExpr("*", "valid_to IS NULL AS is_current")
 
-    def transitions(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-        """Count entities by each field's ``old_value`` one period earlier and its ``new_value``."""
+    def steps(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Per entity, period and ``field_name``: the ``old_value`` and the ``new_value``.
+
+        The old value is that of exactly one period earlier; without such a report there is no row.
+        """
         values = f"array({column_list(fields)})"
-        pairs = (
-            self.current(rows, fields)
+        pairs = self.current(rows, fields).selectExpr(
+            *self.grain,
+            f"{values} AS _new",
+            f"lag({values}) {self._over} AS _old",
+            f"lag({self.period}) {self._over} AS _before",
+        )
+        return (
+            pairs.where(f"_before + 1L = {self.period}")
+            .selectExpr(*self.grain, "_old", "posexplode(_new) AS (_field, new_value)")
             .selectExpr(
-                self.period,
-                f"{values} AS _new",
-                f"lag({values}) {self._over} AS _old",
-                f"lag({self.period}) {self._over} AS _before",
+                *self.grain,
+                f"{literal_array(fields)}[_field] AS field_name",
+                "_old[_field] AS old_value",
+                "new_value",
             )
-            .where(f"_before + 1L = {self.period}")
-            .selectExpr(self.period, "_old", "posexplode(_new) AS (_field, new_value)")
-            .selectExpr(self.period, "_field", "_old[_field] AS old_value", "new_value")
-        )
-        return pairs.groupBy(*pairs.columns).count().selectExpr(
-            self.period,
-            f"{literal_array(fields)}[_field] AS field_name",
-            "old_value",
-            "new_value",
-            "count AS n_entities",
         )
 
+    def transitions(self, rows: DataFrame, fields: Sequence[str]) -> DataFrame:
+        """Count the entities that take each of the ``steps``."""
+        steps = self.steps(rows, fields).drop(self.entity)
+        return aggregate(steps.groupBy(*steps.columns), n_entities="count(*)")
+
     def turnover(self, rows: DataFrame) -> DataFrame:
         """Per period, the entities that are new, continuing, returning or gone.
 
