@@ -12,11 +12,13 @@ from starmart.plans.publish_database import (
     replace_database_star,
 )
 from starmart.runtime import session_builder
+from starmart.sources.archives import ArchivedFiles
 from starmart.sources.database import Database
 from starmart.sources.delimited import FolderFiles, LandedFiles, TextFormat
 from starmart.sources.warehouse import Warehouse
 
 __all__ = [
+    "ArchivedFiles",
     "Database",
     "Dimension",
     "Field",

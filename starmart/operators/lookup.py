@@ -18,11 +18,12 @@ from pyspark.sql import types as T
 from starmart.functions.sql import column_list, quoted
 from starmart.operators.frames import union_all
 from starmart.operators.sketches import frequent_values
+from starmart.runtime import bytes_setting
 
 Name = TypeVar("Name")
 
 BROADCAST_LIMIT_SETTING = "spark.starmart.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 << 20
+DEFAULT_BROADCAST_LIMIT = "64m"
 
 # Bounds the list of salted keys at two thousand, whatever the number of partitions.
 _SMALLEST_HOT_SHARE = 0.001
@@ -87,7 +88,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that one lookup table may take in each executor's memory."""
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return bytes_setting(spark, BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_LIMIT)
 
 
 def size_in_memory(table: DataFrame) -> int:

@@ -37,6 +37,15 @@ def session_builder(app_name: str = "starmart") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SESSION_DEFAULTS)
 
 
+def bytes_setting(spark: SparkSession, name: str, default: str) -> int:
+    """A size from the session's settings, written as Spark writes them: 4096, '64m', '1GB'."""
+    value = spark.conf.get(name, default)
+    size = re.fullmatch(r"(\d+)([kmgt]?)b?", value.strip().lower())
+    if size is None:
+        raise StarmartError(f"{name} must be a size such as {default}, not {value!r}")
+    return int(size[1]) * 1024 ** ["", "k", "m", "g", "t"].index(size[2])
+
+
 def is_single_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None

@@ -14,7 +14,7 @@ def spark():
     # The second number lets a task run again, as it would after the loss of an executor.
     session = (
         session_builder("starmart-tests")
-        .master("local[*,2]")
+        .master("local[8,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")

@@ -7,22 +7,28 @@ from pyspark.sql import functions as F
 
 from starmart import Field, FolderFiles, LandedFiles, ModelError, SourceError, TextFormat
 from starmart.functions.text import split_fields
-from starmart.sources import inventory
+from starmart.sources import file_tasks, inventory
+from starmart.sources.archives import ArchivedFiles
 from starmart.sources.delimited import IS_SEPARATED, has_columns
 from starmart.sources.landing import list_folder
 from tests import brute_force
-from tests.support import bag, frame, landed, settings
+from tests.odd_tables import zipped
+from tests.support import bag, frame, landed, plan_of, settings
 
 PIPES = TextFormat("|")
 
 
-@pytest.fixture(params=["landed", "folder"])
-def open_files(request, spark, tmp_path):
-    """Both kinds of source, so that every test shows they read alike."""
+@pytest.fixture(params=["landed", "archived", "folder"])
+def open_files(request, spark, tmp_path, monkeypatch):
+    """All kinds of source, so that every test shows they read alike."""
+    monkeypatch.setattr(file_tasks, "BLOCK_BYTES", 50)
 
     def opener(contents: dict[str, bytes], text_format=PIPES):
         if request.param == "landed":
             return LandedFiles(landed(spark, contents), text_format, block_lines=2)
+        if request.param == "archived":
+            archives = {name: zipped({"data.csv": content}) for name, content in contents.items()}
+            return ArchivedFiles(landed(spark, archives), text_format, "data.csv")
         folder = tmp_path / "educação 100%"
         folder.mkdir()
         for name, content in contents.items():
@@ -94,9 +100,11 @@ def test_files_written_as_standard_csv_come_back_exactly(open_files):
 
 def test_any_header_name_becomes_a_column(open_files):
     content = "\ufeffpath|path_|A.b `c`|Ж|\n1|2|3|4|5\n".encode()
-    records = open_files({"odd.csv": content}, TextFormat("|", "utf8")).all_records()
-    assert records.columns == ["path", "census_year", "a.b `c`", "path__", "path_", "ж"]
-    assert tuple(records.first())[2:] == ("3", "1", "2", "4")
+    files = open_files({"odd.csv": content}, TextFormat("|", "utf8"))
+    records = files.all_records()
+    assert files.file_columns[:2] == ["path", "census_year"]
+    assert records.columns == [*files.file_columns, "a.b `c`", "path__", "path_", "ж"]
+    assert tuple(records.first())[-4:] == ("3", "1", "2", "4")
 
 
 def test_one_column_can_feed_two_fields_even_if_named_like_a_file_column(open_files):
@@ -124,6 +132,16 @@ def test_one_large_file_is_parsed_by_many_tasks(spark, open_files):
     assert max(map(tasks.count, set(tasks))) < 1000
 
 
+def test_an_input_too_large_for_any_file_to_matter_is_not_shuffled(spark):
+    n_files = 16 * spark.sparkContext.defaultParallelism
+    listing = spark.range(n_files, numPartitions=n_files).selectExpr(
+        "string(id) AS path", r"binary(' \nN\r\n' || id || '\n\n' || id) AS content"
+    )
+    records = LandedFiles(listing, PIPES, block_lines=1).records(["n"])
+    assert "Exchange" not in plan_of(records)
+    assert bag(records) == {(str(number), str(number)): 2 for number in range(n_files)}
+
+
 def test_the_year_of_a_file_comes_from_its_path(spark, tmp_path):
     folder = tmp_path / "drop_2024"
     for name in ["2017/lote_002019/a.csv", "census_2018.csv", "undated.csv", "2019/skipped.txt"]:

@@ -29,6 +29,13 @@ def test_a_single_process_gets_a_temporary_folder(tmp_path, monkeypatch):
     assert runtime.shared_folder(session("local[2]")).startswith(str(tmp_path))
 
 
+def test_sizes_are_read_with_their_unit():
+    for value, n_bytes in {"7": 7, "7b": 7, "64m": 64 << 20, "1GB": 1 << 30}.items():
+        assert runtime.bytes_setting(session("local", value), "size", "1k") == n_bytes
+    with pytest.raises(StarmartError, match="not 'much'"):
+        runtime.bytes_setting(session("local", "much"), "size", "1k")
+
+
 def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
