@@ -21,19 +21,20 @@ def test_every_statement_belongs_to_a_job():
     assert set(STATEMENTS) - set(JOBS) == set(WITHOUT_IDS.values())
 
 
+@pytest.mark.parametrize("folder", ["census_dir", "odd_dir"])
 @pytest.mark.parametrize("name", [name for name in JOBS if name in STATEMENTS])
-def test_job_matches_its_statement(spark, data_dir, name):
-    result = JOBS[name](spark, data_dir)
-    assert "CartesianProduct" not in plan_of(result)
-    assert "NestedLoopJoin" not in plan_of(result)
-    assert_same_table(result.toArrow(), query(data_dir, STATEMENTS[name]))
+def test_job_matches_its_statement(outcome, name):
+    assert "CartesianProduct" not in outcome.plan
+    assert "NestedLoopJoin" not in outcome.plan
+    assert_same_table(outcome.rows, query(outcome.data_dir, STATEMENTS[name]))
 
 
+@pytest.mark.parametrize("folder", ["census_dir", "odd_dir"])
 @pytest.mark.parametrize("name", WITHOUT_IDS)
-def test_load_matches_its_statement_with_gapless_ids(spark, data_dir, tmp_path, name):
-    result = JOBS[name](spark, data_dir, tmp_path).toArrow()
-    assert_same_table(result.drop_columns("id"), query(data_dir, STATEMENTS[WITHOUT_IDS[name]]))
-    rows = result.to_pylist()
+def test_load_matches_its_statement_with_gapless_ids(outcome, name):
+    expected = query(outcome.data_dir, STATEMENTS[WITHOUT_IDS[name]])
+    assert_same_table(outcome.rows.drop_columns("id"), expected)
+    rows = outcome.rows.to_pylist()
     old = [row for row in rows if not row.get("is_new", True)]
     new_ids = sorted(row["id"] for row in rows if row.get("is_new", True))
     first = max((row["id"] or 0 for row in old), default=0) + 1
