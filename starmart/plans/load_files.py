@@ -41,8 +41,11 @@ def append_files_to_star(
     """
     with warehouse.draft() as draft:
         if LOADED_FILES in draft:
-            new = files.listing.select(PATH).join(draft.table(LOADED_FILES), PATH, "left_anti")
-            files = files.narrowed(partial(having_keys, keys=materialize(new)))
+            paths = files.listing.select(PATH)
+            new = materialize(paths.join(draft.table(LOADED_FILES), PATH, "left_anti"))
+            if new.isEmpty():
+                return LoadReport()
+            files = files.narrowed(partial(having_keys, keys=new))
         return _load(draft, files, model, require)
 
 

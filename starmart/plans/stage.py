@@ -41,11 +41,11 @@ FAILED_VALUES = "failed_values"
 class LoadReport:
     """What one load read. ``n_columns`` is the width of its widest file."""
 
-    n_files: int
-    n_rows: int
-    n_columns: int
-    n_rejected_files: int
-    n_failed_values: int
+    n_files: int = 0
+    n_rows: int = 0
+    n_columns: int = 0
+    n_rejected_files: int = 0
+    n_failed_values: int = 0
 
 
 def stage_as_parquet(files: DelimitedFiles, target: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_extraction_writes_every_member_unchanged(spark, data_dir, members, tmp_
     assert bag(archives.extract_yearly_archives(spark, data_dir, tmp_path)) == bag(
         (*archive, *described(text), listing) for *archive, text, listing in members
     )
-    written = [(int(f.parts[-3]), f.read_bytes()) for f in tmp_path.rglob("ESCOLAS.CSV")]
+    written = [(int(f.parent.name), f.read_bytes()) for f in tmp_path.rglob("*ESCOLAS.CSV")]
     assert bag(written) == bag((m[1], m[4]) for m in members if m[2] == "extracted")
 
 

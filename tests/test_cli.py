@@ -66,6 +66,7 @@ def test_a_model_file_drives_an_incremental_load(starmart, shop, tmp_path):
     assert "n_rows=3, n_columns=2, n_rejected_files=0, n_failed_values=1" in starmart(*load)
     (folder / "more.csv").write_text("price,shop\n4,C\n")
     assert "n_files=1, n_rows=1," in starmart(*load)
+    assert "n_files=0, n_rows=0," in starmart(*load)
     assert "dim_shop" in json.loads(starmart("suggest", folder, "--separator", ","))["dimensions"]
 
 
