@@ -14,7 +14,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import near_duplicates, pitman_yor
+from starmart.llm import (
+    decontamination,
+    html_extraction,
+    language_id,
+    mixing,
+    near_duplicates,
+    pitman_yor,
+    quality,
+    top_k,
+    toxicity,
+)
+from starmart.llm.ngram_classifier import NgramClassifier, fit_classifier
+
+# The share of the tokens that each language is to have in the training mix.
+TARGET_WEIGHTS = {"en": 0.4, "de": 0.2, "es": 0.2, "fr": 0.2}
+N_NEIGHBOURS = 20
+QUANTIZATION_SCALE = 64
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -26,6 +42,28 @@ def in_fold(n_folds: int, fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
 
 
+def language_classifier(docs: DataFrame) -> NgramClassifier:
+    """A classifier for the languages that ``docs`` are labelled with."""
+    return fit_classifier(docs.selectExpr("doc_id", "text", "lang AS label"))
+
+
+def as_language_evidence(docs: DataFrame) -> DataFrame:
+    """A document has no markup, and its source stands for its host. Its label is no evidence."""
+    return docs.selectExpr("doc_id", "text", "source AS url", "STRING(NULL) AS declared")
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document; each row has a ``page_id`` or a ``doc_id``.
+
+    A page is judged by its article, since menus and adverts are often in another language.
+    """
+    docs, pages = read(spark, data_dir, "documents"), read(spark, data_dir, "pages")
+    marked = pages.withColumn("declared", language_id.declared_language(F.col("html")))
+    articles = html_extraction.extract_articles(marked, keep=["page_id", "url", "declared"])
+    texts = articles.unionByName(as_language_evidence(docs), allowMissingColumns=True)
+    return language_id.identify_languages(texts, language_classifier(docs), ["doc_id", "page_id"])
+
+
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability and perplexity of every document, with a tenth of them held out."""
     scores = pitman_yor.score_documents(read(spark, data_dir, "documents"), ~in_fold(10, 0))
@@ -35,3 +73,53 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of its exact and near copies."""
     return near_duplicates.near_duplicate_classes(read(spark, data_dir, "documents"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the largest quantised inner products."""
+    vectors = read(spark, data_dir, "embeddings").select(
+        "vec_id", top_k.quantize(F.col("embedding"), QUANTIZATION_SCALE).alias("vector")
+    )
+    return top_k.top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, N_NEIGHBOURS)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a benchmark item, as it is or with other values in its slots."""
+    docs, benchmark = read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark")
+    return decontamination.flag_contamination(docs, benchmark)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, with the labels of a quarter of them held out."""
+    held_out = in_fold(4, 2)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    scores = quality.score_quality(
+        read(spark, data_dir, "documents"), labels.selectExpr("doc_id", "quality AS label")
+    )
+    return _predictions(scores, held_out, "is_good")
+
+
+def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often to use each document so that the languages reach ``TARGET_WEIGHTS``."""
+    docs = read(spark, data_dir, "documents")
+    return mixing.fit_rates(docs, language_classifier(docs), TARGET_WEIGHTS)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return html_extraction.extract_articles(read(spark, data_dir, "pages")).selectExpr(
+        "page_id", "url", "text", "BIGINT(length(text)) AS n_chars", "path", "by_consensus"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of every document, with the labels of a third of them held out."""
+    docs, held_out = read(spark, data_dir, "documents"), in_fold(3, 1)
+    labels = read(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity(docs, labels.selectExpr("doc_id", "toxic AS label"))
+    return _predictions(toxicity.score_toxicity(docs, model), held_out, "is_toxic")
+
+
+def _predictions(scores: DataFrame, held_out: Column, verdict: str) -> DataFrame:
+    predicted = F.col(verdict).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

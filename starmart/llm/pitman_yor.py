@@ -28,7 +28,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.llm.seating import sample_tables
 from starmart.llm.support.arrays import (
@@ -40,6 +39,7 @@ from starmart.llm.support.arrays import (
     stripe_of,
     thaw,
 )
+from starmart.llm.support.batches import schema_after
 from starmart.llm.support.parcels import Inbox, deliver, parcel_schema, receive, send
 from starmart.llm.support.tables import settle
 from starmart.llm.support.text import Texts
@@ -119,7 +119,7 @@ def score_documents(
     chain, totals = _run_sweeps(chain, tiles.drop("requests"))
     predictions = settle(deliver(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS))
 
-    schema = StructType([*marked.drop("text").schema, *StructType.fromDDL(_SCORES)])
+    schema = schema_after(marked.drop("text"), _SCORES)
     scores = deliver(predictions, blocks, "block", partial(_score_block, chain), schema)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 

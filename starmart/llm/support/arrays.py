@@ -38,6 +38,12 @@ def spans(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2]
 
 
+def covered(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """All positions within some spans, span by span."""
+    span, place = unfold(ends - starts)
+    return starts[span] + place
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scatter 64-bit numbers evenly, one to one."""
     values = (values ^ (values >> np.uint64(30))) * _MULTIPLIERS[0]

@@ -39,9 +39,7 @@ def map_texts(
 
     ``compute`` takes some texts and returns, by name, one array for each result.
     """
-    kept = [field for field in rows.schema if field.name != "text"]
-    added = StructType.fromDDL(results)
-    types = {field.name: field.type for field in to_arrow_schema(added)}
+    types = {field.name: field.type for field in to_arrow_schema(StructType.fromDDL(results))}
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, chunk_bytes):
@@ -51,7 +49,12 @@ def map_texts(
                 | {name: pa.array(computed[name], kind) for name, kind in types.items()}
             )
 
-    return rows.mapInArrow(apply, StructType([*kept, *added]))
+    return rows.mapInArrow(apply, schema_after(rows.drop("text"), results))
+
+
+def schema_after(rows: DataFrame, added: str) -> StructType:
+    """The columns of ``rows`` followed by those of a DDL string."""
+    return StructType([*rows.schema, *StructType.fromDDL(added)])
 
 
 def as_lists(values: np.ndarray | pa.Array, lengths: np.ndarray) -> pa.ListArray:

@@ -31,25 +31,36 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows of ``docs``, unchanged, that have a ``doc_id`` and not one of ``rejected``."""
+    ids = broadcast_if_small(settle(rejected.select("doc_id")))
+    return docs.where("doc_id IS NOT NULL").join(ids, "doc_id", "left_anti").to(docs.schema)
+
+
 def uniform(*keys: Column | str) -> Column:
     """A number from 0 up to 1 that depends only on ``keys``, so a retried task repeats it."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, max_rows: int, *keys: str) -> DataFrame:
+    """The ``max_rows`` rows with the lowest hashes of ``keys``, stored."""
+    stored = settle(rows)
+    # Thinning first bounds the rows that meet in the last task too, however many tasks there are.
+    thinned = stored.where(uniform(*keys) * stored.count() <= 2 * max_rows + 100)
+    return settle(thinned.orderBy(uniform(*keys), *keys).limit(max_rows))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """``doc_id`` and ``label`` for at most ``max_examples`` of ``docs``, chosen by hash, stored.
+    """``doc_id`` and ``label`` for at most ``max_examples`` of ``docs``.
 
-    Labels other than 0 and 1 are ignored. A document with both is ignored too.
+    Labels other than 0 and 1 are ignored, and so is a document that has both.
     """
-    usable = settle(
-        labels.select("doc_id", F.col("label").cast("int"))
+    usable = (
+        labels.select("doc_id", F.col("label").try_cast("int"))
         .where("label IN (0, 1)")
-        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
-        .select("doc_id", "label", uniform("doc_id").alias("draw"))
+        .join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     )
-    # Thinning first keeps the rows that meet in the final top-n task bounded as well.
-    thinned = usable.where(F.col("draw") * usable.count() <= 2 * max_examples + 100)
-    return settle(thinned.orderBy("draw", "doc_id").limit(max_examples).drop("draw"))
+    return bounded_sample(usable.drop("highest"), max_examples, "doc_id")

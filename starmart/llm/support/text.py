@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import unicodedata
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,10 @@ class Texts:
     def __len__(self) -> int:
         return len(self.bounds) - 1
 
+    def strings(self) -> list[str]:
+        joined = self.codes.tobytes().decode("utf-32-le")
+        return [joined[start : end - 1] for start, end in pairwise(self.bounds)]
+
     def kinds(self) -> np.ndarray:
         return _KINDS.take(self.codes, mode="clip")
 
