@@ -30,6 +30,8 @@ THRESHOLD = 0.7
 _STEM_LENGTHS = range(3, 9)
 # A term counts at most this often per text, so that one rant cannot make it a marker.
 _MAX_COUNT = 3
+# The weight, in log odds per use, that a sure marker is expected to have before the fit.
+_MARKER_WEIGHT = 1.5
 
 
 @dataclass(frozen=True)
@@ -195,7 +197,7 @@ def _fit(
     The likelier a term is a marker, the higher and the freer its weight is expected to be. So
     markers keep a weight although other words already explain the few examples that they are in.
     """
-    means = np.append(evidence, [0, 0])
+    means = np.append(_MARKER_WEIGHT * evidence, [0, 0])
     precisions = np.append(0.25 / (evidence + 0.01), [1, 0.05])
     # Row sums give a diagonal that bounds the curvature, hence a safe step for every weight.
     row_sums = counts.times(np.ones(len(means)))
