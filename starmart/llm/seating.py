@@ -63,7 +63,7 @@ def _draw_exactly(
 def _draw_by_moments(
     customers: np.ndarray, rates: np.ndarray, discount: float, random: np.random.Generator
 ) -> np.ndarray:
-    """One table and a binomial number of further ones.
+    """One table and a beta-binomial number of further ones.
 
     Table sizes have the generating function ``1 - (1 - z) ** d``. The saddle point is the ``z``
     at which a Poisson number of such tables seats the customers after the first, on average.
@@ -77,6 +77,11 @@ def _draw_by_moments(
         low, high = np.where(too_many, log_rest, low), np.where(too_many, high, log_rest)
     rest = np.exp(low)
     mean = -rates * np.expm1(discount * low)
-    narrowing = later * rest / (1 - discount * (1 - rest))
-    trials = np.ceil(np.minimum(mean**2 / narrowing.clip(1e-100), later))
-    return 1 + random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    narrowing = (later * rest / (1 - discount * (1 - rest))).clip(1e-100)
+    # Fewer trials narrow a binomial draw, and a random chance of success widens it.
+    trials = np.ceil(np.minimum(mean**2 / narrowing, later))
+    chance = (mean / trials).clip(1e-12, 1 - 1e-12)
+    excess = ((mean - narrowing) / (trials * chance * (1 - chance)) - 1).clip(1e-6)
+    certainty = ((trials - 1) / excess - 1).clip(1)
+    chance = random.beta(certainty * chance, certainty * (1 - chance))
+    return 1 + random.binomial(trials.astype(np.int64), chance)
