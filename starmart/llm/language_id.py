@@ -113,7 +113,7 @@ def identify_languages(
     fused = attach(evidence, Lookup(_votes_by_host(hosts, len(languages)), ["host"]))
     fused = _normalised(fused, "prior", _product(F.lit(overall.tolist()), F.array(*tilt)))
     for level in _LEVELS:
-        others = f"zip_with({level}_votes, votes, (all, own) -> greatest(all - own, 0))"
+        others = f"zip_with({level}_votes, votes, (sum, own) -> greatest(sum - own, 0))"
         smoothed = f"zip_with({others}, prior, (seen, share) -> seen + {_PRIOR_TEXTS}D * share)"
         fused = _normalised(fused, "prior", F.coalesce(F.expr(smoothed), "prior"))
 
