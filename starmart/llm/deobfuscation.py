@@ -43,7 +43,7 @@ STAND_INS = {
 # What each step of the channel costs, in nats.
 SUBSTITUTION_COST = 1.5
 STRETCH_COST = 1.5
-SEPARATOR_COST = 0.5
+SEPARATOR_COST = 2.0
 
 # The model's alphabet: a word boundary, a to z, and five groups for all other letters.
 _BITS, _ORDER = 5, 4
