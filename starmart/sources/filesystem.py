@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 from starmart.errors import TargetError
+from starmart.runtime import fresh_folder
 
 
 class Folder:
@@ -18,6 +21,17 @@ class Folder:
         self._files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.uri: str = self._files.makeQualified(root).toString()
 
+    @classmethod
+    @contextmanager
+    def scratch(cls, spark: SparkSession, label: str) -> Iterator[Folder]:
+        """A newly made folder of a random name in the shared one, removed again after use."""
+        folder = cls(spark, fresh_folder(spark, label))
+        folder._files.mkdirs(folder._path(""))
+        try:
+            yield folder
+        finally:
+            folder._files.delete(folder._path(""), True)
+
     def __truediv__(self, relative: str) -> str:
         return f"{self.uri}/{relative}"
 
