@@ -41,10 +41,11 @@ from starmart.llm.support.arrays import (
 )
 from starmart.llm.support.batches import schema_after
 from starmart.llm.support.parcels import Inbox, deliver, parcel_schema, receive, send
-from starmart.llm.support.tables import settle
+from starmart.llm.support.tables import settle, write_through
 from starmart.llm.support.text import Texts
 from starmart.llm.support.token_blocks import BLOCK_TOKENS, TokenBlock, read_blocks, store_blocks
 from starmart.operators.frames import union_all
+from starmart.sources.filesystem import Folder
 
 TILE_TOKENS = 2_000_000
 BASE_SMOOTHING = 0.1
@@ -56,6 +57,7 @@ _DISH = np.uint64(1)
 _TILE_DRAWS, _STRIPE_DRAWS = range(2)
 
 _CELLS = parcel_schema(context="bigint", dish="bigint", count="int")
+_TILES = "tile bigint, cells binary, requests binary"
 _SEATING = parcel_schema(key="bigint", customers="bigint", tables="bigint", is_open="boolean")
 _TOTALS = parcel_schema(customers="bigint", mass="float", weight="float")
 _PREDICTIONS = parcel_schema(log_probability="float", count="bigint")
@@ -115,9 +117,10 @@ def score_documents(
     chain = _Chain(sampler, side=max(1, math.ceil(math.sqrt(n_tokens / tile_tokens))))
 
     cells = blocks.mapInArrow(partial(_send_cells, chain.side), _CELLS)
-    tiles = settle(receive(cells, _merge_tile, "tile bigint, cells binary, requests binary"))
-    chain, totals = _run_sweeps(chain, tiles.drop("requests"))
-    predictions = settle(deliver(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS))
+    with Folder.scratch(docs.sparkSession, "restaurants") as scratch:
+        tiles = write_through(receive(cells, _merge_tile, _TILES), scratch / "tiles")
+        chain, totals = _run_sweeps(chain, tiles.drop("requests"), scratch)
+        predictions = settle(deliver(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS))
 
     schema = schema_after(marked.drop("text"), _SCORES)
     scores = deliver(predictions, blocks, "block", partial(_score_block, chain), schema)
@@ -227,14 +230,15 @@ def _merge_tile(inbox: Inbox) -> pa.Table:
     )
 
 
-def _run_sweeps(chain: _Chain, tiles: DataFrame) -> tuple[_Chain, DataFrame]:
+def _run_sweeps(chain: _Chain, tiles: DataFrame, scratch: Folder) -> tuple[_Chain, DataFrame]:
     """The finished chain, and the totals of the kept sweeps and of the one before them."""
     sums = [field.name for field in fields(_Parent)]
     schema = _TOTALS + "".join(f", {name} double" for name in sums)
     seating = tiles.mapInArrow(partial(_first_seating, chain), _SEATING)
     kept: list[DataFrame] = []
     for sweep in range(chain.sampler.burn_in + chain.sampler.n_samples + 1):
-        totals = settle(receive(seating, partial(_sum_stripe, chain), schema))
+        totals = receive(seating, partial(_sum_stripe, chain), schema)
+        totals = write_through(totals, scratch / f"sweep-{sweep}")
         parent = _Parent(*totals.agg(*map(F.sum, sums)).fillna(0).first())
         chain = replace(chain, parents=(*chain.parents, parent))
         totals = totals.drop(*sums).withColumn("sweep", F.lit(sweep))
@@ -298,11 +302,13 @@ def _sum_stripe(chain: _Chain, seating: Inbox) -> pa.Table:
 
     mass = np.where(is_dish, dish_mass, context.strength + context.discount * tables)
     weight = np.where(is_dish, dish_weight, context_weight)
+    # What no tile will read is answered with zeros, which take no room.
+    is_kept = sweep > chain.sampler.burn_in
     totals = send(
         seating.receiver,
         seating.senders(),
-        customers=customers[asked],
-        mass=mass[asked].astype(np.float32),
+        customers=customers[asked] * (sweep == chain.sampler.burn_in),
+        mass=(mass[asked] * is_kept).astype(np.float32),
         weight=(weight[asked] * seating["is_open"]).astype(np.float32),
     )
     share = _Parent(

@@ -2,28 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import fits_broadcast
 from starmart.runtime import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# A reader holds a whole row group, so the writer keeps them small and looks after every row.
+_WIDE_ROWS = {
+    "compression": "zstd",
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and let Spark free their shuffle files at once.
+    """Checkpoint ``rows`` in the shared folder and let Spark free their shuffle files at once."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        return materialize(rows.select("*"))
 
-    Otherwise the files stay until some later garbage collection, and a job of many steps needs
-    disk for all its shuffles together.
-    """
-    conf = rows.sparkSession.conf
-    before = conf.get(_FREE_SHUFFLE_FILES)
-    conf.set(_FREE_SHUFFLE_FILES, "true")
+
+def write_through(rows: DataFrame, path: str) -> DataFrame:
+    """``settle`` for rows of megabytes each: a new Parquet table, which is several times smaller."""
+    with _freeing_shuffle_files(rows.sparkSession):
+        rows.write.options(**_WIDE_ROWS).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Otherwise they stay until some garbage collection, and all steps' shuffles add up on disk."""
+    before = spark.conf.get(_FREE_SHUFFLE_FILES)
+    spark.conf.set(_FREE_SHUFFLE_FILES, "true")
     try:
-        return materialize(rows.select("*"))
+        yield
     finally:
-        conf.set(_FREE_SHUFFLE_FILES, before)
+        spark.conf.set(_FREE_SHUFFLE_FILES, before)
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
