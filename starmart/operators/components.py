@@ -35,15 +35,16 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     ``edges`` has two integer columns. Direction, repeats, self-links and rows with a null mean
     nothing. A task works on about ``edges_in_memory`` edges at a time.
     """
-    remaining = _simple(edges.toDF("a", "b").selectExpr("BIGINT(a) AS a", "BIGINT(b) AS b"))
+    remaining = edges.toDF("a", "b").selectExpr("BIGINT(a) AS a", "BIGINT(b) AS b")
     passes: list[DataFrame] = []
     while True:
+        remaining = _simple(remaining, edges_in_memory)
         choices = materialize(_choose_labels(remaining, len(passes), edges_in_memory))
         passes.append(choices.select("node", "label"))
         if choices.where("is_disputed").isEmpty():
             break
         ends = [Lookup(passes[-1].toDF(end, f"label_{end}"), [end]) for end in ("a", "b")]
-        remaining = _simple(attach(remaining, *ends).selectExpr("label_a AS a", "label_b AS b"))
+        remaining = attach(remaining, *ends).selectExpr("label_a AS a", "label_b AS b")
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -68,9 +69,11 @@ def with_components(nodes: DataFrame, column: str, edges: DataFrame) -> DataFram
     )
 
 
-def _simple(edges: DataFrame) -> DataFrame:
+def _simple(edges: DataFrame, edges_in_memory: int) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    stored = materialize(ordered.distinct())
+    # The more edges a task holds, the more of them it joins up in one pass.
+    return stored.coalesce(stored.count() // edges_in_memory + 1)
 
 
 def _choose_labels(edges: DataFrame, pass_no: int, edges_in_memory: int) -> DataFrame:

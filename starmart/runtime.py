@@ -78,6 +78,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_bytes(materialized: DataFrame) -> int:
+    """The size of the files that ``materialize`` wrote for its result, without running a job."""
+    spark = materialized.sparkSession
+    location = materialized._jdf.queryExecution().analyzed().rdd().getCheckpointFile().get()
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getContentSummary(path).getLength()
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions at once and return their results in order.
 
