@@ -27,8 +27,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.support.arrays import offsets_of, unfold
 from starmart.llm.support.tables import broadcast_if_small, settle
-from starmart.llm.support.token_blocks import BLOCK_TOKENS
-from starmart.llm.weighted_minhash import ROUNDING, Similarity, sketch_texts
+from starmart.llm.weighted_minhash import BLOCK_TOKENS, ROUNDING, Similarity, sketch_texts
 from starmart.operators.components import connected_components
 from starmart.operators.frames import aggregate
 from starmart.operators.lookup import Lookup, attach
@@ -97,12 +96,11 @@ def _keep(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
 
 def _originals(texts: DataFrame) -> DataFrame:
     """``doc_id``, its ``n_rows`` and ``original``, the smallest id with exactly the same text."""
-    digested = texts.selectExpr("doc_id", "xxhash64(text) AS hash", "crc32(text) AS checksum")
-    digests = settle(aggregate(digested.groupBy("doc_id", "hash", "checksum"), n_rows="count(*)"))
+    digests = settle(texts.selectExpr("doc_id", "xxhash64(text) AS hash", "crc32(text) AS checksum"))
     copied = aggregate(digests.groupBy("hash", "checksum"), first="min(doc_id)", n="count(*)")
     firsts = Lookup(settle(copied.where("n > 1").drop("n")), ["hash", "checksum"])
     by_id = attach(digests, firsts).groupBy("doc_id")
-    return settle(aggregate(by_id, n_rows="sum(n_rows)", original="min(coalesce(first, doc_id))"))
+    return settle(aggregate(by_id, n_rows="count(*)", original="min(coalesce(first, doc_id))"))
 
 
 def _bucket_members(vectors: DataFrame, cell_shingles: int) -> DataFrame:

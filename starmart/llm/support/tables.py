@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import fits_broadcast
-from starmart.runtime import materialize
+from starmart.runtime import materialize, stored_bytes
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_TASK_BYTES = 4 << 20
 # A reader holds a whole row group, so the writer keeps them small and looks after every row.
 _WIDE_ROWS = {
     "compression": "zstd",
@@ -21,9 +22,15 @@ _WIDE_ROWS = {
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint ``rows`` in the shared folder and let Spark free their shuffle files at once."""
-    with _freeing_shuffle_files(rows.sparkSession):
-        return materialize(rows.select("*"))
+    """Checkpoint ``rows`` in the shared folder, to be read by as many tasks as their size needs.
+
+    Sessions are partitioned for the texts, and most tables derived from them are far smaller.
+    """
+    spark = rows.sparkSession
+    with _freeing_shuffle_files(spark):
+        stored = materialize(rows.select("*"))
+    n_tasks = max(stored_bytes(stored) // _TASK_BYTES, spark.sparkContext.defaultParallelism)
+    return stored.coalesce(n_tasks)
 
 
 def write_through(rows: DataFrame, path: str) -> DataFrame:

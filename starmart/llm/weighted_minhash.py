@@ -31,8 +31,10 @@ from starmart.llm.support.batches import as_lists
 from starmart.llm.support.parcels import Inbox, deliver, parcel_schema, receive, send
 from starmart.llm.support.tables import settle
 from starmart.llm.support.text import spaced_words
-from starmart.llm.support.token_blocks import BLOCK_TOKENS, TokenBlock, read_blocks, store_blocks
+from starmart.llm.support.token_blocks import TokenBlock, read_blocks, store_blocks
 
+# A task holds about a hundred bytes for each token of its block.
+BLOCK_TOKENS = 800_000
 # Sums of weights that should tie with the threshold may differ from it by rounding.
 ROUNDING = 1e-9
 
