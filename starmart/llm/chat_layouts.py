@@ -45,7 +45,8 @@ class Turn:
         main = _text(record, self.path)
         extra = [F.nullif(_text(record, self.supplement), F.lit(""))] if self.supplement else []
         turn = F.struct(F.lit(self.role), F.concat_ws("\n\n", main, *extra))
-        return F.array_repeat(turn, main.isNotNull().cast("int") if self.optional else 1).cast(TURNS)
+        n_turns = main.isNotNull().cast("int") if self.optional else 1
+        return F.array_repeat(turn, n_turns).cast(TURNS)
 
 
 @dataclass(frozen=True)
@@ -88,14 +89,12 @@ class Layout:
 
 
 _SYSTEM = Turn("system", "system", optional=True)
+_SPEAKERS = {"human": "user", "gpt": "assistant"}
 
 # The field names of common public chat and instruction formats. The first that fits is used.
 LAYOUTS = (
     Layout("messages", [_SYSTEM, Messages("messages", "role", "content")]),
-    Layout(
-        "speakers",
-        [_SYSTEM, Messages("conversations", "from", "value", {"human": "user", "gpt": "assistant"})],
-    ),
+    Layout("speakers", [_SYSTEM, Messages("conversations", "from", "value", _SPEAKERS)]),
     Layout("parts", [Messages("contents", "role", "parts", {"model": "assistant"})]),
     Layout(
         "instruction", [_SYSTEM, Turn("user", "instruction", "input"), Turn("assistant", "output")]

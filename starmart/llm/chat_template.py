@@ -80,7 +80,7 @@ def _format_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         rendered = [_render(turns.as_py() or []) for turns in batch["turns"]]
         texts = pa.array([text for text, _ in rendered], pa.string())
         spans = pa.array([spans for _, spans in rendered], _SPANS)
-        yield pa.record_batch({"conv_id": batch["conv_id"], "formatted": texts, "loss_spans": spans})
+        yield pa.record_batch(dict(conv_id=batch["conv_id"], formatted=texts, loss_spans=spans))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:

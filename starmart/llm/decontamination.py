@@ -52,7 +52,7 @@ class Matching:
 def find_matches(
     docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()
 ) -> DataFrame:
-    """Each place where ``docs`` (``doc_id``, ``text``) hold a ``benchmark`` item (``item_id``, ``text``).
+    """Where ``docs`` (``doc_id``, ``text``) hold items of ``benchmark`` (``item_id``, ``text``).
 
     Returns ``doc_id``, ``item_id``, the match's ``start`` and ``end`` in code points from 0, its
     ``n_tokens``, its ``consistency`` (0 to 1) and the number of slots that were ``n_changed``.
@@ -60,7 +60,7 @@ def find_matches(
     do items with too few words. Repeated rows count once; documents without an id are left out.
     """
     items = benchmark.select("item_id", "text").distinct()
-    items = items.select(F.struct("item_id", F.xxhash64("text").alias("version")).alias("key"), "text")
+    items = items.selectExpr("struct(item_id, xxhash64(text) AS version) AS key", "text")
     schema = schema_after(items.select("key"), f"{_WINDOWS}, item_tokens bigint")
     item_windows = settle(items.mapInArrow(partial(_item_windows, matching), schema))
     widths = dict(item_windows.groupBy(F.size("types")).count().collect())
@@ -150,7 +150,9 @@ def _bloom_filter(windows: DataFrame, n_windows: int) -> _BloomFilter:
     return _BloomFilter(table)
 
 
-def _item_windows(matching: Matching, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_windows(
+    matching: Matching, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """``item_tokens`` is how many of an item's tokens lie in windows with enough words."""
     for chunk in text_chunks(batches):
         texts = Texts.of(chunk["text"])

@@ -47,7 +47,9 @@ def extract_articles(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"))
     all get a result.
     """
     hosted = pages.select(
-        F.struct(*keep).alias("kept"), host_of(F.col("url")).alias("host"), F.col("html").alias("text")
+        F.struct(*keep).alias("kept"),
+        host_of(F.col("url")).alias("host"),
+        F.col("html").alias("text"),
     )
     ranked = aggregate(
         winning_paths(pages).groupBy("host"),

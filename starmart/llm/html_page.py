@@ -194,7 +194,7 @@ class Page:
                 self._depths[self._open.pop().tag].pop()
 
     def _drop_furniture(self) -> None:
-        """Mark what is not article. A class name or a form cannot drop the bulk of a titled page."""
+        """Mark what is not article. A class or a form cannot drop the bulk of a titled page."""
         for element in reversed(self.elements[1:]):
             if element.tag == "a":
                 element.n_link_chars, element.n_links = element.n_chars, 1

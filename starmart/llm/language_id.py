@@ -135,7 +135,7 @@ def identify_languages(
 
 
 def _text_evidence(rows: DataFrame, model: NgramClassifier, keys: Sequence[str]) -> DataFrame:
-    """Everything that the fusion needs, without the texts. ``votes`` are text-only probabilities."""
+    """What the fusion needs, without the texts. ``votes`` are text-only probabilities."""
 
     def classify(column: pa.Array) -> dict[str, object]:
         known = model.log_likelihoods(Texts.of(column))

@@ -111,8 +111,8 @@ def _descend(
     for iteration in range(1, MAX_ITERATIONS + 1):
         if np.abs(expected - targets).max() <= tolerance:
             return rows
-        excess = (expected - targets) / supply.clip(1)
-        gradient = sum(F.col("posteriors")[index] * each for index, each in enumerate(excess.tolist()))
+        excess = ((expected - targets) / supply.clip(1)).tolist()
+        gradient = sum(F.col("posteriors")[index] * each for index, each in enumerate(excess))
         projected = F.greatest(F.least(F.col("rate") - gradient, F.lit(max_rate)), F.lit(0.0))
         rows = rows.withColumn("rate", projected)
         if iteration % _ITERATIONS_PER_CHECKPOINT == 0:

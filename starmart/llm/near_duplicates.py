@@ -96,15 +96,15 @@ def _keep(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
 
 def _originals(texts: DataFrame) -> DataFrame:
     """``doc_id``, its ``n_rows`` and ``original``, the smallest id with exactly the same text."""
-    digests = settle(texts.selectExpr("doc_id", "xxhash64(text) AS hash", "crc32(text) AS checksum"))
-    copied = aggregate(digests.groupBy("hash", "checksum"), first="min(doc_id)", n="count(*)")
-    firsts = Lookup(settle(copied.where("n > 1").drop("n")), ["hash", "checksum"])
+    digests = settle(texts.selectExpr("doc_id", "xxhash64(text) AS hash", "crc32(text) AS crc"))
+    copied = aggregate(digests.groupBy("hash", "crc"), first="min(doc_id)", n="count(*)")
+    firsts = Lookup(settle(copied.where("n > 1").drop("n")), ["hash", "crc"])
     by_id = attach(digests, firsts).groupBy("doc_id")
     return settle(aggregate(by_id, n_rows="count(*)", original="min(coalesce(first, doc_id))"))
 
 
 def _bucket_members(vectors: DataFrame, cell_shingles: int) -> DataFrame:
-    """``bucket``, ``doc_id``, the text's ``cell`` and ``is_typical``, for buckets of two or more."""
+    """``bucket``, ``doc_id``, the text's ``cell`` and ``is_typical``, for shared buckets."""
     entries = vectors.selectExpr(
         "doc_id",
         "size(shingles) AS n_shingles",

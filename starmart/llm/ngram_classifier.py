@@ -85,7 +85,8 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The place of every letter, and the bucket of it and its neighbours; other marks are alike."""
     is_letter = texts.kinds() >= LOWER
     letters = np.pad(texts.lower() * is_letter, 1)
-    hashes = ((letters[:-2] * _MULTIPLIER + letters[1:-1]) * _MULTIPLIER + letters[2:]) * _MULTIPLIER
+    pairs = letters[:-2] * _MULTIPLIER + letters[1:-1]
+    hashes = (pairs * _MULTIPLIER + letters[2:]) * _MULTIPLIER
     places = np.flatnonzero(is_letter)
     return places, (hashes.take(places) >> (32 - _BUCKET_BITS)).astype(np.int64)
 

@@ -34,7 +34,7 @@ def settle(rows: DataFrame) -> DataFrame:
 
 
 def write_through(rows: DataFrame, path: str) -> DataFrame:
-    """``settle`` for rows of megabytes each: a new Parquet table, which is several times smaller."""
+    """``settle`` for rows of megabytes each: a new Parquet table, which takes less room."""
     with _freeing_shuffle_files(rows.sparkSession):
         rows.write.options(**_WIDE_ROWS).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -53,7 +53,7 @@ def quantize(vector: Column, scale: float) -> Column:
 def top_inner_products(
     queries: DataFrame, candidates: DataFrame, k: int, block_values: int = BLOCK_VALUES
 ) -> DataFrame:
-    """The ``k`` best of ``candidates`` for each of ``queries``; both have ``vec_id`` and ``vector``.
+    """The ``k`` best ``candidates`` for each of ``queries``; both have ``vec_id`` and ``vector``.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, with ties to the smaller id.
     A query never finds its own id. Rows with a null id, vector or component take no part, and of
@@ -65,7 +65,8 @@ def top_inner_products(
     by_length = _usable(candidates).withColumn("shortness", -F.col("length"))
     candidates = number_rows(by_length, ["shortness", "vec_id"], start=0).drop("shortness")
     queries = settle(_usable(queries))
-    n_candidates, width = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)").first()
+    shape = candidates.selectExpr("count(*)", "greatest(max(size(vector)), 1)")
+    n_candidates, width = shape.first()
 
     block_rows = max(block_values // width, k + 1)
     n_groups = math.ceil(queries.count() / min(block_rows, _GROUP_QUERIES)) or 1
@@ -139,7 +140,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Vectors:
-    """The inner product of two ``summaries`` is an upper bound on that of the two ``exact`` rows."""
+    """The inner product of two ``summaries`` is at least that of the two ``exact`` rows."""
 
     ids: np.ndarray
     lengths: np.ndarray
@@ -168,7 +169,8 @@ class _Search:
             bounds = queries.summaries[active] @ candidates.summaries[start : start + size].T
             query, candidate = np.nonzero(bounds >= to_beat[active, None])
             query, candidate = active[query], candidate + start
-            scores, ids = _products(queries, query, candidates, candidate), candidates.ids[candidate]
+            scores = _products(queries, query, candidates, candidate)
+            ids = candidates.ids[candidate]
             wins = (scores >= to_beat[query]) & (ids != queries.ids[query])
 
             best = np.hstack([best, [query[wins], ids[wins], scores[wins]]])

@@ -54,7 +54,7 @@ def fit_toxicity(
     max_examples: int = MAX_EXAMPLES,
     max_terms: int = MAX_TERMS,
 ) -> ToxicityModel:
-    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``; 1 is toxic).
+    """Learn from ``docs`` (``doc_id``, ``text``) and ``labels`` (``doc_id``, ``label``: 1 toxic).
 
     The character model counts all texts. The classifier sees at most ``max_examples`` labelled
     ones, chosen by hash, and only their counts of at most ``max_terms`` terms are collected.
@@ -154,8 +154,8 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         indexes, owners = np.divmod(cells, chunk.num_rows)
         counts = np.minimum(counts, _MAX_COUNT)
         in_toxic = counts * chunk["label"].to_numpy()[owners]
-        sums = [np.bincount(indexes, each).astype(np.int64) for each in (in_toxic, counts - in_toxic)]
-        yield pa.record_batch([terms, *sums], ["term", "toxic", "clean"])
+        toxic, total = (np.bincount(indexes, each).astype(np.int64) for each in (in_toxic, counts))
+        yield pa.record_batch({"term": terms, "toxic": toxic, "clean": total - toxic})
 
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
@@ -171,7 +171,8 @@ def _leaning_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.
     leaning = counts.where((toxic >= 2) & (toxic * (1 - share) >= 4 * clean * share))
     chosen = leaning.orderBy(surprise.desc(), "term").limit(max_terms).toArrow().sort_by("term")
     pairs = zip(chosen["toxic"].to_pylist(), chosen["clean"].to_pylist())
-    return chosen["term"].to_numpy(), np.array([_marker_probability(*each, share) for each in pairs])
+    evidence = np.array([_marker_probability(*each, share) for each in pairs])
+    return chosen["term"].to_numpy(), evidence
 
 
 def _marker_probability(toxic: int, clean: int, share: float) -> float:

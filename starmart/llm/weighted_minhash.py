@@ -181,10 +181,9 @@ def _weigh_block(
     chosen, lengths = documents[bounds[:-1]], np.diff(bounds)
 
     sampler = WeightedSampler(similarity.n_bands * similarity.band_samples, similarity.seed)
-    samples = np.array(
-        [sampler.sample(shingles[start:end], weights[start:end]) for start, end in pairwise(bounds)],
-        np.uint64,
-    ).reshape(len(chosen), similarity.n_bands, similarity.band_samples)
+    samples = np.zeros((len(chosen), similarity.n_bands, similarity.band_samples), np.uint64)
+    for drawn, (start, end) in zip(samples, pairwise(bounds)):
+        drawn.flat = sampler.sample(shingles[start:end], weights[start:end])
     buckets = np.arange(similarity.n_bands, dtype=np.uint64)
     for index in range(similarity.band_samples):
         buckets = mix(buckets + samples[:, :, index])
