@@ -11,6 +11,8 @@ The folder holds these Parquet tables, each as ``<name>.parquet``:
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +39,11 @@ def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def statement(name: str) -> str:
+    """The DuckDB statement in this package that states the result of a job, or a part of it."""
+    return Path(__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
+
+
 def in_fold(n_folds: int, fold: int) -> Column:
     """Whether a document is in one of several folds, by a checksum that any tool can repeat."""
     return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
