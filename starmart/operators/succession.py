@@ -2,8 +2,8 @@
 
 A pair is scored only by which of its traits agree. So instead of pairing a newcomer with every
 leaver that resembles it, the leavers are grouped once for each set of traits. One member stands
-for its whole group, and the others, who agree just as well, are counted as its rivals. No leaver
-is overlooked, and yet the work is linear even if a third of them share one name and place.
+for its whole group, and the others, who agree just as well, are counted as its rivals. The work
+is therefore linear even if a third of them share one name and place.
 
 The weight of each agreement is learned from the newcomers that do name their former code.
 """
@@ -72,19 +72,27 @@ def find_successions(
     # A declaration teaches something only if it names a code that had ended by then.
     ends = Lookup(leavers.drop("old").toDF("declared", "declared_end"), ["declared"])
     newcomers = materialize(attach(newcomers, ends))
-    claims = newcomers.where("declared_end < born").selectExpr("declared AS former_code")
-    claimed = Lookup(claims.distinct().selectExpr("*", "true AS is_claimed"), ["former_code"])
-    pairs = materialize(_candidates(newcomers, attach(leavers, claimed), evidence.patterns))
+    declaring, silent = newcomers.where("declared_end < born"), newcomers.where("declared IS NULL")
+    claims = declaring.selectExpr("declared AS former_code")
+    unclaimed = materialize(leavers.join(claims.distinct(), "former_code", "left_anti"))
 
-    examples = pairs.where("declared_end < born")
+    # A leaver with a declared successor is an example to learn from, but neither a candidate nor
+    # a rival for anyone else.
+    examples, pairs = run_together(
+        reports.sparkSession,
+        [
+            partial(_candidates, declaring, leavers, evidence.patterns),
+            partial(_candidates, silent, unclaimed, evidence.patterns),
+        ],
+    )
     model = fit_logistic(examples, evidence.features, "former_code = declared")
-    scored = pairs.where("declared IS NULL AND is_claimed IS NULL").selectExpr(
+    scored = pairs.selectExpr(
         "code", "former_code", "born AS period", "gap", "n_rivals", f"{model.probability} AS score"
     )
     best = materialize(latest_per_key(scored, ["code"], ["score", "former_code"]))
 
     # Every example had a predecessor, but many silent newcomers are truly new: scale the odds.
-    n_silent = newcomers.where("declared IS NULL").count()
+    n_silent = silent.count()
     share = (best.selectExpr("sum(score)").first()[0] or 0.0) / max(n_silent, 1)
     probability = f"try_divide({share!r}D * score, {share!r}D * score + (1 - score))"
     links = latest_per_key(best, ["former_code"], ["score", "code"])
@@ -144,7 +152,7 @@ def _candidates(
     pairs = attach(
         materialize(fewest_rivals), Lookup(newcomers, ["code"]), Lookup(leavers, ["former_code"])
     )
-    return pairs.selectExpr("*", "try_subtract(born, ended) AS gap").where("gap > 0")
+    return materialize(pairs.selectExpr("*", "try_subtract(born, ended) AS gap").where("gap > 0"))
 
 
 def _keyed(rows: DataFrame, code: str, traits: str, patterns: Sequence[Sequence[str]]) -> DataFrame:

@@ -1,5 +1,7 @@
 """The learned jobs, assessed on held-out rows or against a direct computation."""
 
+from functools import partial
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from starmart.census.learning import enrolment, facilities
 from starmart.census.lineage import links
 from starmart.census.modelling.advice import suggest_star_model
 from starmart.plans import advice
-from tests.support import query
+from tests.support import bag, query
 
 
 def test_internet_predictions_beat_the_base_rate_on_the_newest_year(spark, data_dir):
@@ -93,19 +95,34 @@ def test_truly_new_schools_stay_unlinked(spark, census_dir):
     assert sum(link.co_entidade in orphaned for link in relinked) <= 0.1 * len(orphaned)
 
 
-def test_namesakes_are_told_apart_by_size_or_left_unlinked(spark, census_dir):
-    def schools(first_code, n, year, rooms):
-        return spark.range(first_code, first_code + n).selectExpr(
-            "id AS co_entidade",
-            "id AS record_id",
-            f"{year} AS nu_ano_censo",
-            "'ESCOLA IGUAL' AS no_entidade",
-            "1 AS co_municipio",
-            "3 AS tp_dependencia",
-            "1 AS tp_localizacao",
-            f"{rooms} AS nu_salas_existentes",
-        )
+def namesakes(spark, first_code, n, year, rooms, name="ESCOLA IGUAL", place=1):
+    return spark.range(first_code, first_code + n).selectExpr(
+        "id AS co_entidade",
+        "id AS record_id",
+        f"{year} AS nu_ano_censo",
+        f"'{name}' AS no_entidade",
+        f"{place} AS co_municipio",
+        "3 AS tp_dependencia",
+        "1 AS tp_localizacao",
+        f"{rooms} AS nu_salas_existentes",
+    )
 
+
+def test_a_twin_with_a_declared_successor_is_neither_chosen_nor_a_rival(spark, census_dir):
+    reports = tables.read(spark, census_dir, "school_infra")
+    for place, claimed in [(100, 100), (200, 201)]:
+        twins = partial(namesakes, spark, rooms=4, name=f"ESCOLA GEMEA{place}", place=place)
+        successor = twins(place + 10, 1, 2018).withColumn("co_entidade_anterior", F.lit(claimed))
+        for added in [twins(place, 2, 2017), successor, twins(place + 20, 1, 2018)]:
+            reports = reports.unionByName(added, allowMissingColumns=True)
+    found = links.propose_recodings(reports).where("co_entidade < 1000")
+    assert bag(found.select("co_entidade", "co_entidade_anterior", "n_rivals")) == bag(
+        [(120, 101, 0), (220, 200, 0)]
+    )
+
+
+def test_namesakes_are_told_apart_by_size_or_left_unlinked(spark, census_dir):
+    schools = partial(namesakes, spark)
     reports = tables.read(spark, census_dir, "school_infra")
     crowd = [schools(100_000, 20_000, 2017, rooms=4), schools(200_000, 20_000, 2018, rooms=4)]
     for added in [*crowd, schools(999_998, 1, 2017, rooms=90), schools(999_999, 1, 2018, rooms=80)]:
