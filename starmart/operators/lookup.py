@@ -81,6 +81,11 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_semi")
 
 
+def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that ``having_keys`` leaves out."""
+    return rows.join(F.broadcast(keys) if fits_broadcast(keys) else keys, keys.columns, "left_anti")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure whether a table is small enough to be sent to every task."""
     return size_in_memory(table) <= broadcast_limit(table.sparkSession)
