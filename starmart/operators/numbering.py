@@ -9,15 +9,19 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.sql import quoted
 from starmart.model import ID
 from starmart.operators.frames import aggregate
+from starmart.operators.lookup import Lookup, attach
 from starmart.runtime import materialize
 
-_POSITION = "_position"
+# The shifts of up to this many tasks are written into the plan; more are joined as a table.
+RUNS_IN_PLAN = 10_000
+
+_POSITION, _RUN, _SHIFT = "_position", "_run", "_shift"
 # monotonically_increasing_id keeps the task number above this many bits of row counter.
 _COUNTER_BITS = 33
 
@@ -65,18 +69,40 @@ def _number(
     # A run is one series within one task. Both only rise along the rows, so their sum names it.
     run = f"CAST(shiftright({_POSITION}, {_COUNTER_BITS}) + {series} AS INT)"
     runs = aggregate(
-        stamped.groupBy(F.expr(f"{run} AS run")),
+        stamped.groupBy(F.expr(f"{run} AS {_RUN}")),
         series=f"min({series})",
         first_position=f"min({_POSITION})",
         n_rows="count(*)",
         **{name: f"sum({sql})" for name, sql in sums.items()},
-    ).collect()
+    )
+    summaries = runs.take(RUNS_IN_PLAN + 1)
+    if len(summaries) <= RUNS_IN_PLAN:
+        shifted = stamped.selectExpr("*", f"{_shift_array(summaries, starts)}[{run}] AS {_SHIFT}")
+    else:
+        runs = materialize(runs)
+        shifts = Lookup(materialize(_shift_table(runs, starts)), [_RUN])
+        shifted = attach(stamped.selectExpr("*", f"{run} AS {_RUN}"), shifts)
+        by_series = runs.groupBy("series")
+        summaries = aggregate(by_series, **{n: f"sum({n})" for n in ("n_rows", *sums)}).collect()
 
     totals: list[Counter[str]] = [Counter() for _ in starts]
-    shifts = [0] * (max((each.run for each in runs), default=0) + 1)
-    for each in sorted(runs):
-        shifts[each.run] = starts[each.series] + totals[each.series]["n_rows"] - each.first_position
+    for each in summaries:
         totals[each.series].update({name: each[name] for name in ("n_rows", *sums)})
-    shift = f"CAST(split('{','.join(map(str, shifts))}', ',') AS ARRAY<BIGINT>)[{run}]"
     others = (quoted(name) for name in stamped.columns if name != _POSITION)
-    return stamped.selectExpr(f"{_POSITION} + {shift} AS {ID}", *others), totals
+    return shifted.selectExpr(f"{_POSITION} + {_SHIFT} AS {ID}", *others), totals
+
+
+def _shift_array(runs: Sequence[Row], starts: Sequence[int]) -> str:
+    next_ids = list(starts)
+    shifts = [0] * (max((each[_RUN] for each in runs), default=0) + 1)
+    for each in sorted(runs):
+        shifts[each[_RUN]] = next_ids[each.series] - each.first_position
+        next_ids[each.series] += each.n_rows
+    return f"CAST(split('{','.join(map(str, shifts))}', ',') AS ARRAY<BIGINT>)"
+
+
+def _shift_table(runs: DataFrame, starts: Sequence[int]) -> DataFrame:
+    """The window holds one row per task, not per row."""
+    start = f"array({', '.join(f'{each}L' for each in starts)})[series]"
+    before = f"sum(n_rows) OVER (PARTITION BY series ORDER BY {_RUN}) - n_rows"
+    return runs.selectExpr(_RUN, f"{start} + {before} - first_position AS {_SHIFT}")

@@ -5,6 +5,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from starmart.operators import numbering
 from starmart.operators.numbering import number_rows, number_series
 from tests.support import bag, frame, settings
 
@@ -32,7 +33,9 @@ def test_a_long_run_of_ties_is_divided_among_tasks(spark):
     assert sorted(row.id for row in numbered.collect()) == list(range(1, 8001))
 
 
-def test_each_series_counts_from_its_own_start(spark):
+@pytest.mark.parametrize("runs_in_plan", [numbering.RUNS_IN_PLAN, 2])
+def test_each_series_counts_from_its_own_start(spark, monkeypatch, runs_in_plan):
+    monkeypatch.setattr(numbering, "RUNS_IN_PLAN", runs_in_plan)
     rows = [(series, value) for series, n in [(0, 50), (2, 1), (3, 30)] for value in range(n)]
     starts = [0, 7, 100, 2**40]
     with settings(spark, MANY_TASKS):
