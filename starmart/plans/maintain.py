@@ -15,9 +15,10 @@ from starmart.model import ID, Dimension, Star
 from starmart.operators.conform import conform
 from starmart.operators.dimensions import build_dimensions, new_members
 from starmart.operators.facts import flatten
-from starmart.operators.frames import aggregate, distinct_values
+from starmart.operators.frames import aggregate
 from starmart.operators.history import Timeline, latest_per_key
 from starmart.operators.lookup import Lookup, attach, fits_broadcast
+from starmart.plans.buckets import BucketedTable
 from starmart.runtime import materialize, run_together
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -90,8 +91,8 @@ def upsert(
 ) -> None:
     """Merge reports into a table that keeps only the latest one per entity and period.
 
-    Only the periods in the batch are rewritten. Rows without entity or period go to the table
-    ``<table>_quarantine``. A ``batch_id`` that was merged before is skipped.
+    Only the ``buckets`` that the batch touches are read and rewritten. Rows without entity or
+    period go to the table ``<table>_quarantine``. A ``batch_id`` that was merged before is skipped.
     """
     placed = all_present(*timeline.grain)
     with warehouse.draft() as draft:
@@ -106,15 +107,15 @@ def upsert(
 
 
 def _merge(draft: Draft, reports: DataFrame, timeline: Timeline, table: str) -> None:
-    grain, period = timeline.grain, timeline.period
+    grain, bucketed = timeline.grain, BucketedTable(draft, table, timeline)
     latest = partial(latest_per_key, key=grain, order_by=timeline.order_by)
     if table not in draft:
-        draft.replace(table, latest(reports), period)
+        bucketed.append(latest(reports))
         return
 
     keys = materialize(reports.select(*grain).distinct())
-    periods = distinct_values(keys, period)
-    stored = draft.table(table).where(F.col(period).isin(periods))
+    touched = bucketed.touched_by(keys)
+    stored = bucketed.read(touched)
     if fits_broadcast(keys):
         # Stored rows that the batch does not mention are copied without a shuffle.
         contested = stored.join(F.broadcast(keys), grain, "left_semi")
@@ -122,4 +123,4 @@ def _merge(draft: Draft, reports: DataFrame, timeline: Timeline, table: str) ->
         merged = latest(reports.unionByName(contested)).unionByName(untouched)
     else:
         merged = latest(reports.unionByName(stored))
-    draft.replace_partitions(table, merged, period, periods)
+    bucketed.replace(touched, merged)

@@ -9,7 +9,6 @@ deleted. One job writes to a warehouse at a time.
 from __future__ import annotations
 
 import json
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -24,10 +23,13 @@ from starmart.model import is_plain_name
 from starmart.sources.filesystem import Folder
 
 _RELEASES = "_releases"
-_RELEASE_NAME = re.compile(r"(\d+)\.json")
 _WRITE = "_write"
+_WRITTEN, _MERGED = "w", "m"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# One integer or date column that divides a table into folders, or several.
+PartitionBy = str | list[str] | None
+
 
 class Release:
     """The tables of a warehouse at one moment, and the ``notes`` that jobs keep with them."""
@@ -51,6 +53,15 @@ class Release:
             raise SourceError(f"{self.warehouse.folder.uri} has no published table {name}")
         return self._read(name, self._schema(name), self._tables[name]["folders"])
 
+    def partitions(self, name: str, values: Iterable[Any]) -> DataFrame:
+        """The rows with these ``values`` of the dividing columns. No other folder is looked at."""
+        parts = _partition_folders(self.partition_by(name), values)
+        folders = [each for each in self._tables[name]["folders"] if _partition_of(each) in parts]
+        return self._read(name, self._schema(name), folders)
+
+    def partition_by(self, name: str) -> PartitionBy:
+        return self._tables[name]["partition_by"]
+
     def folders(self, name: str) -> list[str]:
         """The Parquet folders that make up a table, for tools that read them directly."""
         return [self.warehouse.folder / f"{name}/{each}" for each in self._tables[name]["folders"]]
@@ -73,7 +84,7 @@ class Release:
 class Draft(Release):
     """The next release. Its writes run at once, and each returns its rows as stored."""
 
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def replace(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Make ``rows`` the whole table."""
         schema, folders = _nullable(rows.schema), self._write(name, rows, partition_by)
         self._tables[name] = {
@@ -83,23 +94,34 @@ class Draft(Release):
         }
         return self._read(name, schema, folders)
 
-    def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Add ``rows``, creating the table if need be. Columns that either side lacks are null."""
         return self._extend(name, rows, partition_by, replaced=None)
 
     def replace_partitions(
-        self, name: str, rows: DataFrame, partition_by: str, values: Iterable[Any]
+        self, name: str, rows: DataFrame, partition_by: PartitionBy, values: Iterable[Any]
     ) -> DataFrame:
-        """Make ``rows`` all there is for these integer or date ``values``; other files stay."""
-        parts = {f"{partition_by}={_NULL_PARTITION if v is None else v}" for v in values}
-        return self._extend(name, rows, partition_by, replaced=parts)
+        """Make ``rows`` all there is for these ``values``, or tuples of them; other files stay."""
+        return self._extend(name, rows, partition_by, _partition_folders(partition_by, values))
+
+    def merge_recent(self, name: str, n_writes: int) -> None:
+        """Rewrite a table's appends since the last merge as one, once there are ``n_writes``.
+
+        Unlike ``Warehouse.compact`` this copies each row at most once, so a stream can afford it.
+        """
+        table = self._tables[name]
+        recent = [each for each in table["folders"] if not each.startswith(f"{_WRITE}={_MERGED}")]
+        if len({each.partition("/")[0] for each in recent}) >= n_writes:
+            rows = self._read(name, self._schema(name), recent)
+            merged = self._write(name, rows, table["partition_by"], _MERGED)
+            table["folders"] = sorted(set(table["folders"]) - set(recent)) + merged
 
     def drop(self, name: str) -> None:
         """Leave a table out of this release. Its files stay."""
         self._tables.pop(name, None)
 
     def _extend(
-        self, name: str, rows: DataFrame, partition_by: str | None, replaced: set[str] | None
+        self, name: str, rows: DataFrame, partition_by: PartitionBy, replaced: set[str] | None
     ) -> DataFrame:
         schema, kept = _nullable(rows.schema), []
         if name in self:
@@ -108,9 +130,9 @@ class Draft(Release):
             schema, kept = _merged(name, self._schema(name), schema), self._tables[name]["folders"]
         folders = self._write(name, rows, partition_by)
         if replaced is not None:
-            if strays := {folder.split("/")[-1] for folder in folders} - replaced:
+            if strays := set(map(_partition_of, folders)) - replaced:
                 raise TargetError(f"the new rows of {name} also belong to {sorted(strays)}")
-            kept = [folder for folder in kept if folder.split("/")[-1] not in replaced]
+            kept = [folder for folder in kept if _partition_of(folder) not in replaced]
         self._tables[name] = {
             "schema": schema.jsonValue(),
             "partition_by": partition_by,
@@ -118,15 +140,18 @@ class Draft(Release):
         }
         return self._read(name, _nullable(rows.schema), folders)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> list[str]:
+    def _write(
+        self, name: str, rows: DataFrame, partition_by: PartitionBy, mark: str = _WRITTEN
+    ) -> list[str]:
         if not is_plain_name(name):
             raise TargetError(f"{name!r} cannot name a table: use letters, digits and '_'")
-        root, folder = self.warehouse.folder, f"{_WRITE}=w{uuid.uuid4().hex}"
+        root, folder = self.warehouse.folder, f"{_WRITE}={mark}{uuid.uuid4().hex}"
         rows.write.parquet(root / f"{name}/{folder}", partitionBy=partition_by)
-        if partition_by is None:
-            return [folder]
-        parts = root.names(f"{name}/{folder}")
-        return [f"{folder}/{part}" for part in parts if part.startswith(f"{partition_by}=")]
+        folders = [folder]
+        for column in _columns(partition_by):
+            below = ((each, part) for each in folders for part in root.names(f"{name}/{each}"))
+            folders = [f"{each}/{part}" for each, part in below if part.startswith(f"{column}=")]
+        return folders
 
 
 class Warehouse:
@@ -135,6 +160,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, location)
+        self._last_seen: int | None = None
 
     def release(self, number: int | None = None) -> Release:
         """The newest release, or an earlier one. Release 0 is the empty warehouse."""
@@ -154,7 +180,7 @@ class Warehouse:
             draft.number += 1
             self.folder.create_text(_release_path(draft.number), after)
 
-    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+    def save(self, name: str, rows: DataFrame, partition_by: PartitionBy = None) -> DataFrame:
         """Replace one table and return it as stored."""
         with self.draft() as draft:
             return draft.replace(name, rows, partition_by)
@@ -162,7 +188,7 @@ class Warehouse:
     def compact(self, name: str) -> DataFrame:
         """Rewrite a table that many small appends have left in many small files."""
         with self.draft() as draft:
-            return draft.replace(name, draft.table(name), draft._tables[name]["partition_by"])
+            return draft.replace(name, draft.table(name), draft.partition_by(name))
 
     def unused_folders(self) -> list[str]:
         """Writes that the newest release does not read, for a retention policy to act on."""
@@ -177,10 +203,20 @@ class Warehouse:
         )
         return [folder for folder in written if folder not in used]
 
+    def _newest_number(self) -> int:
+        """Only the first call lists the releases; later ones look past the last that was seen."""
+        if self._last_seen is None:
+            stems = (name.removesuffix(".json") for name in self.folder.names(_RELEASES))
+            self._last_seen = max(map(int, filter(str.isdigit, stems)), default=0)
+        number = self._last_seen
+        while self.folder.exists(_release_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return number
+
     def _load(self, number: int | None) -> tuple[int, dict[str, Any]]:
         if number is None:
-            matches = map(_RELEASE_NAME.fullmatch, self.folder.names(_RELEASES))
-            number = max((int(match[1]) for match in matches if match), default=0)
+            number = self._newest_number()
         if number == 0:
             return 0, {"tables": {}, "notes": {}}
         if not self.folder.exists(_release_path(number)):
@@ -192,6 +228,22 @@ def _release_path(number: int) -> str:
     return f"{_RELEASES}/{number:010d}.json"
 
 
+def _columns(partition_by: PartitionBy) -> list[str]:
+    return [partition_by] if isinstance(partition_by, str) else partition_by or []
+
+
+def _partition_folders(partition_by: PartitionBy, values: Iterable[Any]) -> set[str]:
+    def folder(value: Any) -> str:
+        pairs = zip(_columns(partition_by), value if isinstance(value, tuple) else [value])
+        return "/".join(f"{name}={_NULL_PARTITION if v is None else v}" for name, v in pairs)
+
+    return set(map(folder, values))
+
+
+def _partition_of(folder: str) -> str:
+    return folder.partition("/")[2]
+
+
 def _nullable(schema: StructType) -> StructType:
     return StructType([StructField(column.name, column.dataType) for column in schema]).toNullable()
 

@@ -15,6 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.sources.warehouse import Draft, Warehouse
 
+# The small appends of this many batches become one, which keeps releases and listings short.
+MERGED_BATCHES = 100
+
 _ROCKSDB_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -38,12 +41,18 @@ def write_batches(
     With an ``interval`` such as "1 minute" it keeps running. Without, it takes in what has arrived
     and stops; starting it again goes on from there.
     """
+    # A stream runs in a session of its own, which is known only once its first batch is there.
+    own_warehouse: Warehouse | None = None
 
     def publish(batch: DataFrame, batch_no: int) -> None:
-        with Warehouse(batch.sparkSession, warehouse.folder.uri).draft() as draft:
+        nonlocal own_warehouse
+        own_warehouse = own_warehouse or Warehouse(batch.sparkSession, warehouse.folder.uri)
+        with own_warehouse.draft() as draft:
             published = draft.notes.setdefault("streams", {})
             if batch_no > published.get(name, -1):
                 apply(draft, batch)
+                for table in draft.table_names:
+                    draft.merge_recent(table, MERGED_BATCHES)
                 published[name] = batch_no
             else:
                 # Spark brings its own state up to date only while the batch is being read.

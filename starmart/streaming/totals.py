@@ -10,13 +10,13 @@ from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.sql import column_list
-from starmart.operators.frames import aggregate, distinct_values, union_all
+from starmart.operators.frames import aggregate, union_all
 from starmart.operators.history import Timeline, latest_per_key
 from starmart.operators.lookup import having_keys
+from starmart.plans.buckets import BucketedTable
 from starmart.runtime import materialize, run_together
 from starmart.sources.warehouse import Draft, Warehouse
 from starmart.streaming.sink import state_on_disk, write_batches
@@ -84,8 +84,9 @@ def total_current_reports(
     """Keep ``table`` at the totals of the latest report per entity and period.
 
     Each report that becomes current is appended to ``<table>_reports``, and the one it displaces
-    is subtracted. A batch thus writes in proportion to its own size. One of the ``measures``
-    should count rows: a group is removed once all its measures are zero.
+    is subtracted. A batch thus writes in proportion to its own size, and reads only the ``buckets``
+    of its entities. One of the ``measures`` should count rows: a group is removed once all its
+    measures are zero.
     """
     history, grain = f"{table}_reports", timeline.grain
     latest = partial(latest_per_key, key=grain, order_by=timeline.order_by)
@@ -96,16 +97,16 @@ def total_current_reports(
 
     def apply(draft: Draft, batch: DataFrame) -> None:
         winners, displaced = materialize(latest(timeline.placed(batch))), None
+        bucketed = BucketedTable(draft, history, timeline)
         if history in draft:
             keys = winners.select(*grain)
-            periods = F.col(timeline.period).isin(distinct_values(keys, timeline.period))
-            holders = latest(having_keys(draft.table(history).where(periods), keys))
+            holders = latest(having_keys(bucketed.read(bucketed.touched_by(keys)), keys))
             contests = side(winners, "offer").join(side(holders, "holder"), grain, "left")
             won = materialize(contests.where("holder IS NULL OR offer_rank > holder_rank"))
             winners = won.select("offer.*")
             displaced = won.where("holder IS NOT NULL").select("holder.*")
         steps = [
-            partial(draft.append, history, winners, timeline.period),
+            partial(bucketed.append, winners),
             partial(_adjust, draft, table, by, measures, winners, displaced),
         ]
         run_together(batch.sparkSession, steps)

@@ -4,7 +4,8 @@ from starmart import Dimension, Field, IntegrityError, Star, StarModel, flatten
 from starmart.operators.history import Timeline
 from starmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from starmart.plans import maintain, quarantine
-from tests.support import bag, files_under, frame, settings, stopped
+from starmart.plans.buckets import DEFAULT_BUCKETS, without_bucket
+from tests.support import bag, files_under, folders_read, frame, settings, stopped
 
 KIND = Dimension.of_code("kind")
 
@@ -52,13 +53,26 @@ def test_upserts_keep_the_latest_report_and_leave_other_years(spark, warehouse,
         merge("second", second)
     merge("second", second)
     merge("second", second)
-    assert bag(warehouse.table("t")) == bag(
+    assert bag(without_bucket(warehouse.table("t"))) == bag(
         [(1, 2020, 5, 1), (1, 2021, 6, None), (2, 2021, 5, 1), (3, 2021, 5, 1), (4, 2021, 1, 2)]
     )
     assert bag(warehouse.table("t_quarantine")) == bag([(None, 2021, 1, 2)])
     assert len({file.parent for file in files_under(tmp_path) if "year=2020" in file.parts}) == 1
 
 
+def test_one_correction_reads_and_rewrites_one_bucket_of_its_year(spark, warehouse):
+    timeline = Timeline("school", "year", ("sent",))
+    year = spark.range(400).selectExpr("id AS school", "2021 AS year", "1 AS sent")
+    maintain.upsert(year, "year", timeline, "t", warehouse)
+    before = set(warehouse.release().folders("t"))
+    correction = year.where("school = 7").replace(1, 2, "sent")
+    with folders_read("t") as read:
+        maintain.upsert(correction, "correction", timeline, "t", warehouse)
+    assert (len(before), len(read)) == (DEFAULT_BUCKETS, 1)
+    assert len(before - set(warehouse.release().folders("t"))) == 1
+    assert bag(warehouse.table("t").select("sent")) == {(1,): 399, (2,): 1}
+
+
 def test_each_record_is_either_clean_or_quarantined_unchanged(spark, warehouse):
     rows = [(1, " 07 ", None, "x"), (2, "1.5", " 2 ", "y"), (3, "x", "9" * 12, "z")]
     source = frame(spark, "row int, A string, b string, other string", rows)

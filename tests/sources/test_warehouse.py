@@ -1,6 +1,7 @@
 import pytest
 
 from starmart import SourceError, TargetError
+from starmart.sources.filesystem import Folder
 from tests.support import bag, files_under, frame, plan_of, stopped
 
 
@@ -74,3 +75,10 @@ def test_unknown_tables_and_releases_are_named(spark, warehouse):
         warehouse.release(3)
     with pytest.raises(TargetError, match="cannot name a table"):
         warehouse.save("../t", years(spark))
+
+
+def test_a_scratch_folder_goes_even_if_its_job_fails(spark):
+    with pytest.raises(RuntimeError), Folder.scratch(spark, "test") as scratch:
+        scratch.create_text("note", "")
+        raise RuntimeError
+    assert not scratch.exists()

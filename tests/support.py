@@ -1,5 +1,7 @@
 """Building small inputs, comparing results, and stopping jobs halfway."""
 
+import os
+import time
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
@@ -7,12 +9,15 @@ from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.census.tables import SCHEMAS
 from starmart.sources.filesystem import Folder
+from starmart.sources.warehouse import Release
 
 
 def frame(spark, schema: str, rows) -> DataFrame:
@@ -91,6 +96,34 @@ def stopped(at_release: int = 1, *, just_after: bool = False):
             yield
 
 
+@contextmanager
+def folders_read(table: str):
+    """Collect the folders of a warehouse table that the job inside reads and did not write."""
+    read, existing, found = Release._read, set(), set()
+
+    def noting(release, name, schema, folders):
+        if name == table:
+            existing.update(release.warehouse.release()._tables[name]["folders"])
+            found.update(existing.intersection(folders))
+        return read(release, name, schema, folders)
+
+    with mock.patch.object(Release, "_read", noting):
+        yield found
+
+
 def files_under(folder) -> dict[Path, int]:
     """Every file with the time it was written."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
+def backdate(file, days: int) -> None:
+    """Give a file the old date that moving or restoring it would have kept."""
+    then = time.time() - days * 86_400
+    os.utime(file, (then, then))
+
+
+def write_table(folder, name: str, columns: str, rows) -> None:
+    """A census table in which only some ``columns`` are filled. Needs an active session."""
+    records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
+    pq.write_table(pa.Table.from_pylist(records, schema), Path(folder, f"{name}.parquet"))

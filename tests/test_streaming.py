@@ -4,8 +4,8 @@ import pytest
 
 from starmart import Dimension, Field, StarModel, TextFormat, flatten, read_star
 from starmart.operators.history import Timeline
-from starmart.streaming import ingest, totals
-from tests.support import bag, frame, stopped
+from starmart.streaming import ingest, sink, totals
+from tests.support import bag, folders_read, frame, stopped
 
 MEASURES = {"n": "count(*)", "total": "coalesce(sum(size), 0)"}
 
@@ -97,3 +97,26 @@ def test_a_correction_moves_a_school_and_a_stale_report_does_not(feed, warehouse
         ],
     )
     assert bag(warehouse.table("t")) == bag([(12, 2, 8), (None, 1, 3)])
+
+
+def test_a_correction_reads_one_bucket_and_small_appends_are_merged(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def deliver(rows):
+        frame(spark, schema, rows).write.parquet(str(tmp_path / "in"), mode="append")
+        stream = spark.readStream.schema(schema).parquet(str(tmp_path / "in"))
+        job = totals.total_current_reports(stream, timeline, ["year"], MEASURES, warehouse, "t")
+        job.awaitTermination()
+
+    schema = "school int, year int, sent int, size int"
+    timeline = Timeline("school", "year", ("sent",))
+    monkeypatch.setattr(sink, "MERGED_BATCHES", 3)
+    deliver([(school, 2021, 1, 1) for school in range(400)])
+    n_buckets = len(warehouse.release().folders("t_reports"))
+    with folders_read("t_reports") as read:
+        deliver([(7, 2021, 2, 101)])
+    assert n_buckets > len(read) == 1
+
+    deliver([(7, 2021, 3, 11)])
+    assert len(warehouse.release().folders("t_reports")) == n_buckets
+    assert bag(warehouse.table("t")) == bag([(2021, 400, 410)])
