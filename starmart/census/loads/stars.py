@@ -131,7 +131,7 @@ def publish_star_append(
     warehouse = tables.target_warehouse(spark, target, "publish_star_append")
     publish.adopt_star(published, warehouse)
     reports = tables.read(spark, data_dir, "school_infra")
-    delivery = load_id or str(data_dir)
+    delivery = tables.delivery(spark, data_dir, "school_infra", load_id)
     star = publish.append_to_star(reports, INFRASTRUCTURE, warehouse, delivery)
 
     [last_old_id] = published.fact.selectExpr(f"greatest(max({ID}), 0)").first()

@@ -22,7 +22,16 @@ from starmart.errors import SourceError
 from starmart.model import ID, Star, ddl, fields_of
 from starmart.runtime import fresh_folder
 from starmart.sources.delimited import LandedFiles
-from starmart.sources.landing import CONTENT, LANDED_SCHEMA, PATH, YEAR
+from starmart.sources.delivery import Delivery
+from starmart.sources.landing import (
+    ANY_FILE_AGE,
+    CONTENT,
+    LANDED_SCHEMA,
+    PATH,
+    YEAR,
+    one_file_at_a_time,
+    read_landed,
+)
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -57,8 +66,9 @@ SCHEMAS = {
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table, with its declared schema if it has one. Raises at once if it is missing."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read
+    location = f"{data_dir}/{name}.parquet"
     try:
-        return reader.parquet(f"{data_dir}/{name}.parquet")
+        return read_landed(spark, location) if _holds_files(name) else reader.parquet(location)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -70,8 +80,14 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     read(spark, data_dir, name)
     # Written as a pattern, the path may be a single file as well as a folder.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", _MAX_BATCH_BYTES)
-    return reader.parquet(pattern)
+    session = one_file_at_a_time(spark) if _holds_files(name) else spark
+    reader = session.readStream.options(maxBytesPerTrigger=_MAX_BATCH_BYTES, **ANY_FILE_AGE)
+    return reader.schema(SCHEMAS[name]).parquet(pattern)
+
+
+def delivery(spark: SparkSession, data_dir: str, name: str, load_id: str | None) -> Delivery:
+    """A table's present files as one delivery, named ``load_id`` or else after their place."""
+    return Delivery.of_files(spark, f"{data_dir}/{name}.parquet", load_id)
 
 
 def infrastructure_files(spark: SparkSession, data_dir: str) -> LandedFiles:
@@ -112,3 +128,7 @@ def target_folder(spark: SparkSession, target: str | None, job: str) -> str:
 
 def target_warehouse(spark: SparkSession, target: str | None, job: str) -> Warehouse:
     return Warehouse(spark, target_folder(spark, target, job))
+
+
+def _holds_files(name: str) -> bool:
+    return SCHEMAS.get(name) == LANDED_SCHEMA

@@ -6,7 +6,6 @@ checked as stored. Readers see the old star or the new one, never a mix.
 
 from __future__ import annotations
 
-import logging
 from functools import partial
 from typing import Any
 
@@ -22,10 +21,10 @@ from starmart.operators.lookup import sizes_in_memory
 from starmart.operators.numbering import number_stamped, stamp
 from starmart.plans.stage import drop_stage
 from starmart.runtime import materialize, run_together
+from starmart.sources.delivery import Delivery
 from starmart.sources.warehouse import Draft, Release, Warehouse
 
-log = logging.getLogger(__name__)
-
+CONSTELLATION_NOTE = "constellation"
 _NOTE = "star"
 
 
@@ -62,21 +61,23 @@ def append_to_star(
     source: DataFrame,
     model: StarModel,
     warehouse: Warehouse,
-    load_id: str,
+    load_id: str | Delivery,
     *,
     on_bad_value: OnBadValue = "error",
 ) -> Star:
     """Add a delivery to the star, creating it if need be. Stored members and rows never change.
 
     ``load_id`` names the delivery. One that the star already has is skipped, so a job that does
-    not know how far it got can simply run again.
+    not know how far it got can simply run again. A known name with other files is refused.
     """
+    delivery = Delivery.of(load_id)
     with warehouse.draft() as draft:
-        if load_id in draft.notes.get(_NOTE, {}).get("loads", ()):
-            log.warning("the star already has the delivery %s", load_id)
-        else:
+        note = draft.notes.get(_NOTE, {})
+        recorded = dict.fromkeys(note.get("loads", ()), "") | note.get("fingerprints", {})
+        if not delivery.repeats(recorded.get(delivery.name)):
             extend_star(draft, pin_records(source, model, on_bad_value), model)
-            draft.notes[_NOTE]["loads"].append(load_id)
+            draft.notes[_NOTE]["loads"].append(delivery.name)
+            draft.notes[_NOTE].setdefault("fingerprints", {})[delivery.name] = delivery.fingerprint
     return read_star(draft)
 
 
@@ -110,9 +111,12 @@ def adopt_star(star: Star, warehouse: Warehouse, *, verify: bool = False) -> Non
 
 
 def drop_star(draft: Draft) -> None:
-    """Leave the current star, whatever its model, out of a draft."""
+    """Leave the current star or stars, whatever their model, out of a draft."""
+    configs = draft.notes.pop(CONSTELLATION_NOTE, {}).get("models", [])
     if note := draft.notes.pop(_NOTE, None):
-        for name in StarModel.from_config(note["model"]).table_names:
+        configs.append(note["model"])
+    for config in configs:
+        for name in StarModel.from_config(config).table_names:
             draft.drop(name)
 
 
@@ -122,6 +126,8 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
     ``records`` come from ``pin_records``, or are stamped and stored likewise. The stored fact
     is not read, so the cost follows the size of the delivery and of the dimensions.
     """
+    if CONSTELLATION_NOTE in draft.notes:
+        raise ModelError("the warehouse holds facts with shared dimensions; replace them instead")
     note = draft.notes.setdefault(_NOTE, _note(model, {}, {}, own_members=True))
     if StarModel.from_config(note["model"]) != model:
         raise ModelError("the stored star has another model; replace it instead")

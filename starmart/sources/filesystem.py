@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -35,6 +36,12 @@ class Folder:
     def __truediv__(self, relative: str) -> str:
         return f"{self.uri}/{relative}"
 
+    def resolved_uri(self) -> str:
+        """``uri`` with mount points and symbolic links followed. The folder must exist."""
+        resolved = self._files.resolvePath(self._path("")).toString().rstrip("/")
+        scheme, _, path = resolved.partition(":")
+        return f"file:{os.path.realpath(path)}" if scheme == "file" else resolved
+
     def exists(self, relative: str = "") -> bool:
         return self._files.exists(self._path(relative))
 

@@ -15,6 +15,11 @@ YEAR = "census_year"
 CONTENT = "content"
 LANDED_SCHEMA = f"{PATH} string, {YEAR} int, landed_at timestamp, {CONTENT} binary"
 
+# By default a stream silently ignores files dated a week before the newest that it has seen, and
+# moved or restored files keep their dates. The price is that Spark remembers every path.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+_READER_BATCH_ROWS = "spark.sql.parquet.columnarReaderBatchSize"
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _YEAR_IN_PATH = r"(?<![0-9])((?:19|20)[0-9]{2})(?![0-9])"
 
@@ -39,7 +44,26 @@ def watch_folder(
     """``list_folder`` as a stream, with each file's ``content`` (up to Spark's limit of 2 GiB)."""
     folder = _existing(spark, location)
     reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_landed(reader.options(**folder_options(pattern), **options).load(folder.uri), folder)
+    reader = reader.options(**folder_options(pattern) | ANY_FILE_AGE | options)
+    return _as_landed(reader.load(folder.uri), folder)
+
+
+def one_file_at_a_time(spark: SparkSession) -> SparkSession:
+    """A copy of the session for Parquet tables of landed files; other tables are not affected.
+
+    Spark's reader otherwise puts thousands of cells in one buffer, which cannot exceed 2 GiB.
+    """
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    copy.conf.set(_READER_BATCH_ROWS, 1)
+    return copy
+
+
+def read_landed(spark: SparkSession, location: str) -> DataFrame:
+    """A Parquet table of landed files, however large they are."""
+    files = one_file_at_a_time(spark).read.schema(LANDED_SCHEMA).parquet(location)
+    # A scan keeps the settings of the session that made it, and a union belongs to its left side.
+    no_rows = spark.sql(f"SELECT inline(from_json('[]', 'array<struct<{LANDED_SCHEMA}>>')) LIMIT 0")
+    return no_rows.union(files)
 
 
 def folder_options(pattern: str) -> dict[str, str]:
