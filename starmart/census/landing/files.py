@@ -9,11 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.census import tables
 from starmart.census.models import ENROLMENT
 from starmart.operators.frames import union_all
-from starmart.operators.profile import filled_counts, with_inferred_types
-from starmart.plans.stage import stage_as_parquet
+from starmart.operators.profile import filled_counts, table_summary, with_inferred_types
+from starmart.plans.stage import stage_as_parquet, stage_typed
 from starmart.sources import inventory
 from starmart.sources.delimited import IS_SEPARATED
-from starmart.sources.landing import PATH, YEAR
+from starmart.sources.landing import YEAR
 
 # Who and where a school is, then a few columns that only some files or years have.
 OVERVIEW_COLUMNS = (
@@ -66,8 +66,9 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     This is the table to explore before there is a model. Files whose header does not split are
     skipped.
     """
-    text = tables.infrastructure_files(spark, data_dir).all_records(IS_SEPARATED)
-    return with_inferred_types(text, keep=[PATH, YEAR])
+    files = tables.infrastructure_files(spark, data_dir)
+    text = files.records_as_named(IS_SEPARATED)
+    return with_inferred_types(text, keep=text.columns[: len(files.file_columns)])
 
 
 def duplicate_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +84,14 @@ def parquet_stage(spark: SparkSession, data_dir: str, target: str | None = None)
     """
     files = tables.enrolment_files(spark, data_dir)
     staged = stage_as_parquet(files, tables.target_folder(spark, target, "parquet_stage"))
-    return filled_counts(staged.drop(PATH, YEAR))
+    return filled_counts(staged.drop(*staged.columns[: len(files.file_columns)]))
+
+
+def typed_folder_stage(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Turn the enrolment files into one typed Parquet table without a model, and describe it.
+
+    Each column gets the narrowest of int, bigint, double and text that loses none of its values
+    in any file. ``target`` must not exist yet.
+    """
+    folder = tables.target_folder(spark, target, "typed_folder_stage")
+    return table_summary(stage_typed(tables.enrolment_files(spark, data_dir), folder))

@@ -11,9 +11,12 @@ from starmart.model import INTEGER_TYPES
 
 _INTEGER = literal(r"\A\s*+[+-]?[0-9]++\s*+\z")
 _DECIMAL = literal(r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z")
+_PLAIN_NUMBER = literal(r"\A\s*+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)\s*+\z")
 _NOT_BLANK = literal(r"\S")
 
 TEXT_CLASSES = ("empty", "int", "bigint", "double", "other")
+# A double holds every decimal number of this many digits.
+DOUBLE_DIGITS = 15
 
 
 def converted(value: str, from_type: str, to_type: str) -> str:
@@ -47,3 +50,13 @@ def text_class(text: str) -> str:
         WHEN NOT {is_filled(text)} THEN 'empty'
         WHEN {text} RLIKE {_DECIMAL} THEN 'double'
         ELSE 'other' END"""
+
+
+def number_shape(text: str) -> str:
+    """A struct of the ``class`` of ``text`` and its ``whole`` and ``fraction`` digits.
+
+    Both counts are null unless it is a sign and digits with at most one point.
+    """
+    digits = (f"length(regexp_extract({text}, {_PLAIN_NUMBER}, {group}))" for group in (1, 2))
+    whole, fraction = (f"IF({text} RLIKE {_PLAIN_NUMBER}, {count}, NULL)" for count in digits)
+    return f"struct({text_class(text)} AS class, {whole} AS whole, {fraction} AS fraction)"

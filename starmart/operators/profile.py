@@ -56,16 +56,63 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def with_inferred_types(text: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """``keep``, then every other column in the type that ``infer_types`` finds for it."""
+def with_inferred_types(
+    text: DataFrame, keep: Sequence[str] = (), *, decimals: bool = True
+) -> DataFrame:
+    """``keep``, then every other column in the narrowest type that loses none of its values.
+
+    That is int, bigint, double for plain numbers of up to 15 digits, with ``decimals`` a decimal
+    for longer ones, and otherwise text. Blank values do not count, and are null in a number.
+    """
     columns = [name for name in text.columns if name not in keep]
     if not columns:
         return text
-    types = dict(infer_types(text, columns).select("column_name", "inferred_type").collect())
-    fields = [Field(name, types[name]) for name in columns]
+    shapes = (
+        value_counts(text, columns)
+        .where(casts.is_filled("value"))
+        .selectExpr("column_name", f"inline(array({casts.number_shape('value')}))")
+    )
+    precision = "max(whole) + max(fraction)"
+    narrowest = f"""CASE
+        WHEN every(class = 'int') THEN 'int'
+        WHEN every(class IN ('int', 'bigint')) THEN 'bigint'
+        WHEN some(whole IS NULL) THEN 'string'
+        WHEN max(whole + fraction) <= {casts.DOUBLE_DIGITS} THEN 'double'
+        WHEN {decimals} AND {precision} <= 38
+            THEN format_string('decimal(%d,%d)', {precision}, max(fraction))
+        ELSE 'string' END"""
+    types = dict(aggregate(shapes.groupBy("column_name"), narrowest=narrowest).collect())
+    fields = [Field(name, types.get(name, "string")) for name in columns]
     return conform(text, fields, keep=keep, on_bad_value="null")
 
 
+def table_summary(rows: DataFrame) -> DataFrame:
+    """For every column of numbers or text: its type, and how many values it has, how many distinct.
+
+    ``total`` sums a column of numbers, and ``n_chars`` the lengths in one of text.
+    """
+    # Equal numbers are spelled alike once adding zero has removed the sign of a negative zero.
+    spelled = rows.selectExpr(
+        *(
+            f"STRING({quoted(name)}{'' if kind == 'string' else ' + 0'}) AS {quoted(name)}"
+            for name, kind in rows.dtypes
+        )
+    )
+    names, types = literal_array(rows.columns), literal_array(kind for _, kind in rows.dtypes)
+    stored_type = f"map_from_arrays({names}, {types})[column_name] AS stored_type"
+    counts = value_counts(spelled, rows.columns).selectExpr("*", stored_type)
+    return aggregate(
+        counts.groupBy("column_name", "stored_type"),
+        n_rows="sum(n)",
+        n_filled="sum(IF(value IS NULL, 0, n))",
+        n_distinct="count(value)",
+        total="""coalesce(
+            DOUBLE(sum(IF(stored_type LIKE '%int', CAST(value AS DECIMAL(19, 0)) * n, NULL))),
+            sum(IF(stored_type = 'string', NULL, DOUBLE(value) * n)))""",
+        n_chars="sum(IF(stored_type = 'string', coalesce(length(value), 0) * n, NULL))",
+    )
+
+
 def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """For each ordered pair of columns, how well the ``determinant`` fixes the ``dependent``.
 

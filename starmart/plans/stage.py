@@ -22,6 +22,7 @@ from starmart.model import StarModel
 from starmart.operators.conform import failed_values
 from starmart.operators.frames import aggregate
 from starmart.operators.numbering import stamp
+from starmart.operators.profile import with_inferred_types
 from starmart.runtime import materialize, run_together
 from starmart.sources.delimited import IS_SEPARATED, DelimitedFiles, Require, has_columns
 from starmart.sources.filesystem import Folder
@@ -51,17 +52,40 @@ class LoadReport:
 def stage_as_parquet(files: DelimitedFiles, target: str) -> DataFrame:
     """Write every column of every file as text, divided by year, and return it as stored.
 
-    Files whose header does not split are skipped. An existing target is refused untouched.
+    The file columns come first. Files whose header does not split are skipped. An existing target
+    is refused untouched.
     """
     spark = files.listing.sparkSession
-    if Folder(spark, target).exists():
-        raise TargetError(f"{target} exists already")
-    records = files.all_records(IS_SEPARATED)
-    records.write.parquet(target, mode="errorifexists", partitionBy=YEAR)
+    _require_absent(Folder(spark, target))
+    records = files.records_as_named(IS_SEPARATED)
+    year = records.columns[files.file_columns.index(YEAR)]
+    records.write.parquet(target, mode="errorifexists", partitionBy=year)
     stored = spark.read.schema(records.schema).parquet(target)
     return stored.selectExpr(*map(quoted, records.columns))
 
 
+def stage_typed(files: DelimitedFiles, target: str) -> DataFrame:
+    """Write just the files' columns, each in a type that loses no value, and read them back.
+
+    No model is needed. Files whose header does not split are skipped; if that leaves no column,
+    nothing is written. An existing target is refused untouched.
+    """
+    spark = files.listing.sparkSession
+    _require_absent(Folder(spark, target))
+    text = files.records_as_named(IS_SEPARATED)
+    text = text.drop(*text.columns[: len(files.file_columns)])
+    if not text.columns:
+        log.warning("no header has several names; check the separator")
+        return text
+    with_inferred_types(text, decimals=False).write.parquet(target, mode="errorifexists")
+    return spark.read.parquet(target)
+
+
+def _require_absent(target: Folder) -> None:
+    if target.exists():
+        raise TargetError(f"{target.uri} exists already")
+
+
 def drop_stage(draft: Draft) -> None:
     """Leave the staged records of earlier loads, and the reports on them, out of a draft."""
     for name in (STAGED_RECORDS, LOADED_FILES, REJECTED_FILES, FAILED_VALUES):

@@ -1,18 +1,23 @@
 """The jobs on archives and on inferred types, held against a plain Python reading."""
 
 import hashlib
+import shutil
 from collections import Counter
+from decimal import Decimal
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from starmart import Warehouse
+from starmart import SourceError, Warehouse
 from starmart.census.landing import archives, files
 from starmart.census.loads import corrections, stars
 from starmart.census.models import DEPENDENCY_LABELS, INFRASTRUCTURE, LOCATION
 from starmart.census.tables import read
 from tests import brute_force
 from tests.brute_force import integer
-from tests.support import bag, query
+from tests.support import bag, query, write_table
 
 
 @pytest.fixture
@@ -78,14 +83,16 @@ def test_the_whole_route_counts_every_record(spark, data_dir, records):
 
 def test_inferred_types_lose_no_value(spark, odd_dir):
     typed = files.csv_scan(spark, odd_dir).drop("census_year")
-    readers = {"int": int, "bigint": int, "double": float}
 
     def value(text, kind):
         if kind == "string":
             return text
-        return readers[kind](text) if text and text.strip() else None
+        return Decimal(text) if text and text.strip() else None
 
-    assert bag(typed) == bag(
+    def exactly(stored):
+        return Decimal(repr(stored)) if isinstance(stored, float) else stored
+
+    assert bag(map(exactly, row) for row in typed.collect()) == bag(
         (file["path"], *(value(record.get(name), kind) for name, kind in typed.dtypes[1:]))
         for file in query(odd_dir, "SELECT * FROM infra_files").to_pylist()
         for record in brute_force.records(file["content"], "|")
@@ -94,6 +101,67 @@ def test_inferred_types_lose_no_value(spark, odd_dir):
     assert dict(typed.dtypes)["unknown"] == "int"
 
 
+def test_long_numbers_keep_every_digit(spark, tmp_path):
+    text = b"A|B|C\n99999999999999999991|9007199254740993|1.5\n99999999999999999992|1.5|2"
+    write_table(tmp_path, "infra_files", "path census_year content", [("a.csv", 2021, text)])
+    assert bag(files.csv_scan(spark, tmp_path).drop("path", "census_year")) == bag(
+        [(99999999999999999991, 9007199254740993, 1.5), (99999999999999999992, Decimal("1.5"), 2.0)]
+    )
+
+
+def test_a_typed_stage_takes_the_narrowest_type_of_all_files(spark, tmp_path):
+    landed = [
+        ("a.csv", 2020, b"A;B;C;D;PATH\n1;1;-0.0;1234567890.123456; x\n01; ;0;2;\n"),
+        ("b.csv", 2021, b"b;c;e\n3000000000;.5;\n"),
+        ("c.CSV", 2021, b"A;B\nx;x\n"),
+    ]
+    write_table(tmp_path, "enrolment_files", "path census_year content", landed)
+    assert bag(files.typed_folder_stage(spark, tmp_path)) == bag(
+        [
+            ("a", "int", 3, 2, 1, 2.0, None),
+            ("b", "bigint", 3, 2, 2, 3000000001.0, None),
+            ("c", "double", 3, 3, 2, 0.5, None),
+            ("d", "string", 3, 2, 2, None, 18),
+            ("e", "string", 3, 0, 0, None, 0),
+            ("path", "string", 3, 1, 1, None, 2),
+        ]
+    )
+
+
+def test_staged_columns_keep_names_that_the_bookkeeping_also_uses(spark, tmp_path):
+    text = b"PATH;CENSUS_YEAR;PATH_\nx;1;\ny;;"
+    write_table(tmp_path, "enrolment_files", "path census_year content", [("a.csv", 2021, text)])
+    assert bag(files.parquet_stage(spark, tmp_path)) == bag(
+        [("path", 2, 2), ("census_year", 2, 1), ("path_", 2, 0)]
+    )
+
+
+def test_a_row_group_of_over_two_gibibytes_needs_no_setting(spark, tmp_path):
+    content = pa.array([b"A|B\n" + b" " * (1 << 20)] * 100)
+    table = pa.table(
+        {"path": list(map(str, range(2200))), "content": pa.chunked_array([content] * 22)}
+    )
+    layout = {"compression": "zstd", "use_dictionary": False, "write_statistics": False}
+    pq.write_table(table, tmp_path / "infra_files.parquet", write_batch_size=4, **layout)
+    headers = files.csv_header_inventory(spark, tmp_path)
+    assert bag(headers.groupBy("column_name").count()) == bag([("A", 2200), ("B", 2200)])
+    assert headers.sparkSession.conf.get("spark.sql.parquet.columnarReaderBatchSize") == "4096"
+
+
+def test_a_delivery_is_known_however_its_folder_is_spelled(spark, data_root, tmp_path):
+    (folder := tmp_path / "tables").mkdir()
+    (tmp_path / "link").symlink_to(folder)
+    for name in ["school_infra", "stored_fact", "stored_dim_local", "stored_dim_codes"]:
+        shutil.copyfile(data_root / "sf0.001" / f"{name}.parquet", folder / f"{name}.parquet")
+    append = partial(stars.publish_star_append, spark, target=tmp_path / "star")
+    spellings = [folder, f"{folder}/", f"file://{folder}/../tables", tmp_path / "link"]
+    assert len({append(spelling).count() for spelling in spellings}) == 1
+
+    write_table(folder, "school_infra", "record_id", [(1,)])
+    with pytest.raises(SourceError, match="other files"):
+        append(folder)
+
+
 def test_corrections_replace_a_year_and_single_reports(spark, census_dir, warehouse):
     reports = read(spark, census_dir, "school_infra").where("nu_ano_censo >= 2020")
     locations = read(spark, census_dir, "stored_dim_local")

@@ -163,3 +163,18 @@ def test_a_missing_or_empty_source_fails_at_once(spark, tmp_path):
 def test_unusable_formats_are_refused(arguments):
     with pytest.raises(SourceError):
         TextFormat(*arguments)
+
+
+def test_a_header_of_any_length_is_read_whole(open_files):
+    names = [f"coluna_é_{number:0300d}" for number in range(4000)]
+    files = open_files({"wide.csv": b" \r\n\n" + "|".join(names).encode("latin1") + b"\r\n1"})
+    assert files.headers().first().header == names
+
+
+def test_the_paths_of_a_narrowed_folder_stay_out_of_the_plan(spark, tmp_path):
+    for name in ("old", "fresh"):
+        (tmp_path / f"{name}.csv").write_text(f"x\n{name}\n")
+    files = FolderFiles.open(spark, tmp_path, PIPES)
+    records = files.narrowed(lambda listing: listing.where("path LIKE '%sh.csv'")).records(["x"])
+    assert "fresh.csv" not in records._jdf.queryExecution().analyzed().toString()
+    assert bag(records.select("x")) == bag([("fresh",)])
