@@ -5,6 +5,7 @@ Rows move only in Spark tasks. The application's own connection sends DDL and re
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
@@ -15,10 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import IntegrityError, TargetError
 from starmart.model import INTEGER_TYPES
+from starmart.operators.frames import union_all
 from starmart.runtime import is_single_process
 from starmart.sources.slicing import Slicer
 
+log = logging.getLogger(__name__)
+
 SETTINGS_PREFIX = "spark.starmart.jdbc."
+CONNECTIONS_SETTING = f"{SETTINGS_PREFIX}maxConnections"
+DEFAULT_CONNECTIONS = 8
 
 _URL_SETTING = f"{SETTINGS_PREFIX}url"
 _WRITE_ATTEMPTS = 3
@@ -42,6 +48,8 @@ class Transaction:
         self._connection = connection
 
     def execute(self, sql: str) -> None:
+        """Log a statement, then run it."""
+        log.info("%s", sql)
         with closing(self._connection.createStatement()) as statement:
             statement.execute(sql)
 
@@ -52,6 +60,17 @@ class Transaction:
             positions = range(1, result.getMetaData().getColumnCount() + 1)
             return [tuple(map(result.getLong, positions)) for _ in iter(result.next, False)]
 
+    def texts(self, query: str) -> list[str]:
+        """The few values of a query with one text column."""
+        with closing(self._connection.createStatement()) as statement:
+            result = statement.executeQuery(query)
+            return [result.getString(1) for _ in iter(result.next, False)]
+
+    def column_names(self, table: str) -> set[str]:
+        with closing(self._connection.createStatement()) as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            return {columns.getColumnName(n + 1).lower() for n in range(columns.getColumnCount())}
+
     def table_names(self) -> set[str]:
         """The tables of the connection's schema, in lower case."""
         catalog, schema = self._connection.getCatalog(), self._connection.getSchema()
@@ -61,14 +80,25 @@ class Transaction:
 
 @dataclass(frozen=True)
 class Database:
-    """A JDBC ``url`` with its connection ``properties``, such as ``user`` and ``password``."""
+    """A JDBC ``url`` with its connection ``properties``, such as ``user`` and ``password``.
+
+    A table is read or written through at most ``max_connections``, by default as many as
+    ``spark.starmart.jdbc.maxConnections`` says.
+    """
 
     spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
+    max_connections: int | None = None
     batch_rows: int = 10_000
 
+    def __post_init__(self) -> None:
+        limit = self.max_connections or self.spark.conf.get(CONNECTIONS_SETTING, None)
+        limit = str(limit or DEFAULT_CONNECTIONS)
+        if not limit.isdigit() or int(limit) < 1:
+            raise TargetError(f"{CONNECTIONS_SETTING} must be a positive number, not {limit!r}")
+        object.__setattr__(self, "max_connections", int(limit))
+
     @classmethod
     def from_settings(cls, spark: SparkSession) -> Database | None:
         """The database that ``spark.starmart.jdbc.url`` names, if it is set.
@@ -78,7 +108,7 @@ class Database:
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
-            if name.startswith(SETTINGS_PREFIX)
+            if name.startswith(SETTINGS_PREFIX) and name != CONNECTIONS_SETTING
         }
         url = settings.pop("url", None)
         return cls(spark, url, settings) if url else None
@@ -92,9 +122,16 @@ class Database:
         system.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
         return cls(spark, f"jdbc:derby:memory:{name};create=true")
 
-    def read(self, table: str) -> DataFrame:
-        """A whole table, read by several tasks in slices of about equal row counts."""
-        options = {"fetchsize": str(self.batch_rows), **self.properties}
+    def read(self, table: str, serial_key: str | None = None) -> DataFrame:
+        """A whole table, read by several tasks in slices of about equal row counts.
+
+        A ``serial_key`` is a primary key that the database counts up. It divides the table by its
+        index alone; without one, the database has to count the rows by value first.
+        """
+        options = self._read_options()
+        if serial_key:
+            ranges = self._key_ranges(table, serial_key)
+            return self.spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         whole = self.spark.read.jdbc(self.url, _plain(table), properties=options)
         columns = [self.quote(name) for name, kind in whole.dtypes if kind in INTEGER_TYPES]
         with self.transaction() as transaction:
@@ -106,6 +143,26 @@ class Database:
             return whole
         return self.spark.read.jdbc(self.url, table, predicates=conditions, properties=options)
 
+    def read_totals(
+        self, table: str, serial_key: str, by: Sequence[str], summed: Sequence[str]
+    ) -> DataFrame:
+        """``by``, ``n_rows`` and the sums of the integer columns ``summed``, made by the database.
+
+        Each range of the key is summed on a connection of its own, so a group has several rows.
+        """
+        groups = ", ".join(map(self.quote, by))
+        sums = "".join(f", SUM(CAST({c} AS BIGINT)) AS {c}" for c in map(self.quote, summed))
+        select = f"SELECT {groups}, COUNT(*) AS {self.quote('n_rows')}{sums} FROM {table}"
+        parts = union_all(
+            self.spark.read.jdbc(
+                self.url,
+                f"({select} WHERE {keys} GROUP BY {groups}) totals",
+                properties=self._read_options(),
+            )
+            for keys in self._key_ranges(table, serial_key)
+        )
+        return parts.selectExpr(*by, *(f"BIGINT({name}) AS {name}" for name in ["n_rows", *summed]))
+
     def overwrite(self, table: str, rows: DataFrame, n_rows: int | None = None) -> None:
         """Replace a table by ``rows``, with their schema. Pass ``n_rows`` if it is known.
 
@@ -126,13 +183,16 @@ class Database:
         """Add all of ``rows`` to an existing table, or none. Other columns take their defaults."""
         self.overwrite(incoming(table), rows)
         with self.transaction() as transaction:
-            self.move_incoming(transaction, table, rows.columns)
+            for statement in self.move_statements(table, rows.columns):
+                transaction.execute(statement)
 
-    def move_incoming(self, transaction: Transaction, table: str, columns: Sequence[str]) -> None:
-        """Move the rows that wait in ``incoming(table)`` into ``table``."""
+    def move_statements(self, table: str, columns: Sequence[str]) -> list[str]:
+        """What moves the rows that wait in ``incoming(table)`` into ``table``."""
         names = ", ".join(map(self.quote, columns))
-        transaction.execute(f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming(table)}")
-        transaction.execute(f"DROP TABLE {incoming(table)}")
+        return [
+            f"INSERT INTO {table} ({names}) SELECT {names} FROM {incoming(table)}",
+            f"DROP TABLE {incoming(table)}",
+        ]
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
@@ -157,6 +217,20 @@ class Database:
             return special.get().databaseTypeDefinition()
         return _STANDARD_TYPES.get(type_name, type_name.upper())
 
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": str(self.batch_rows), **self.properties}
+
+    def _key_ranges(self, table: str, serial_key: str) -> list[str]:
+        key = self.quote(serial_key)
+        with self.transaction() as transaction:
+            [(low,)], [(high,)] = (
+                transaction.integers(f"SELECT {extreme}({key}) FROM {_plain(table)}")
+                for extreme in ("MIN", "MAX")
+            )
+        width = max(self.batch_rows, (high - low) // self.max_connections + 1)
+        starts = range(low, high + 1, width)
+        return [f"{key} BETWEEN {start} AND {min(start + width - 1, high)}" for start in starts]
+
     def _dialect(self):
         return getattr(self.spark._jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
 

@@ -1,3 +1,4 @@
+import logging
 import uuid
 from dataclasses import replace
 from datetime import date
@@ -5,16 +6,28 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from starmart import Database, Dimension, Field, StarModel, TargetError, flatten
+from starmart import (
+    Database,
+    Delivery,
+    Dimension,
+    Field,
+    ModelError,
+    SourceError,
+    StarModel,
+    TargetError,
+    flatten,
+)
 from starmart.plans import publish_database
 from starmart.plans.publish_database import (
     append_to_database_star,
     read_database_star,
     replace_database_star,
 )
+from starmart.sources.database import CONNECTIONS_SETTING
 from tests.support import bag, frame, settings
 
 MODEL = StarModel(
@@ -86,7 +99,7 @@ def test_a_failure_to_create_the_fact_leaves_the_earlier_star(spark, database, m
     replace_database_star(frame(spark, SCHEMA, SECOND), MODEL, database)
     assert stored_rows(database) == bag(SECOND)
     with database.transaction() as transaction:
-        assert transaction.table_names() == {"dim_shop", "fact"}
+        assert transaction.table_names() == {"dim_shop", "fact", "fact_model"}
 
 
 def test_appends_keep_ids_and_take_each_delivery_once(spark, database):
@@ -114,3 +127,64 @@ def test_the_connection_comes_from_settings_and_stays_out_of_logs(spark):
 def test_table_names_cannot_carry_sql(database):
     with pytest.raises(TargetError):
         database.read("t; DROP TABLE u")
+
+
+def test_other_files_under_a_known_name_are_refused(spark, database):
+    for _ in range(2):
+        append_to_database_star(frame(spark, SCHEMA, FIRST), MODEL, database, Delivery("d", "1"))
+    with pytest.raises(SourceError, match="other files"):
+        append_to_database_star(frame(spark, SCHEMA, SECOND), MODEL, database, Delivery("d", "2"))
+    assert stored_rows(database) == bag(FIRST)
+
+
+def test_another_model_cannot_be_appended_but_replaces_all_tables(spark, database):
+    replace_database_star(frame(spark, SCHEMA, FIRST), MODEL, database)
+    other, rows = StarModel((Dimension.of_code("kind"),), ()), frame(spark, "kind int", [(1,)])
+    with pytest.raises(ModelError):
+        append_to_database_star(rows, other, database, "other")
+    replace_database_star(rows, other, database)
+    with database.transaction() as transaction:
+        assert transaction.table_names() == {"dim_kind", "fact", "fact_model"}
+
+
+def test_connections_are_a_setting_that_does_not_narrow_the_lookups(spark, database):
+    model = StarModel((Dimension.of_code("kind"),), (Field("task"),))
+    task = F.udf(lambda _: TaskContext.get().partitionId(), "int")
+    source = spark.range(60, numPartitions=6).select(F.col("id") % 2, task("id"))
+    source = source.toDF("kind", "task")
+    with settings(spark, {CONNECTIONS_SETTING: 3}):
+        database = Database(spark, database.url, batch_rows=10)
+    replace_database_star(source, model, database)
+    fact = read_database_star(database, model).fact
+    assert bag(fact.select("task")) == {(number,): 10 for number in range(6)}
+    assert list(bag(fact.select(F.spark_partition_id())).values()) == [20, 20, 20]
+    summed = publish_database.database_totals(database, model, ["kind"], "n", {"tasks": "task"})
+    assert bag(summed) == bag([(0, 30, 75), (1, 30, 75)])
+
+
+def test_a_publish_logs_the_statements_of_the_preview(spark, database, caplog):
+    with caplog.at_level(logging.INFO, "starmart.sources.database"):
+        replace_database_star(frame(spark, SCHEMA, FIRST), MODEL, database)
+    assert caplog.messages == publish_database.publish_statements(MODEL, database)
+
+
+def test_a_preview_describes_postgresql_tables_without_a_connection(spark):
+    source, unreachable = frame(spark, SCHEMA, FIRST + SECOND), Database(spark, "jdbc:postgresql:")
+    preview = publish_database.preview_star(source, MODEL, unreachable)
+    assert bag(preview.drop("statements")) == bag(
+        [
+            ("dim_shop", "id", "bigint", True, None, 3),
+            ("dim_shop", "shop", "text", False, None, 3),
+            ("dim_shop", "opened", "date", False, None, 3),
+            ("fact", "id", "generated", True, None, 4),
+            ("fact", "price", "decimal(9,2)", False, None, 4),
+            ("fact", "paid", "boolean", False, None, 4),
+            ("fact", "id_dim_shop", "bigint", False, "dim_shop", 4),
+        ]
+    )
+    assert preview.where("table_name = 'fact'").first().statements.splitlines() == [
+        'CREATE TABLE fact ("id" BIGINT GENERATED ALWAYS AS IDENTITY NOT NULL,'
+        ' "price" NUMERIC(9,2), "paid" BOOLEAN, "id_dim_shop" BIGINT);',
+        'ALTER TABLE fact ADD PRIMARY KEY ("id");',
+        'ALTER TABLE fact ADD FOREIGN KEY ("id_dim_shop") REFERENCES dim_shop ("id");',
+    ]
