@@ -4,6 +4,7 @@ from starmart.errors import IntegrityError, ModelError, SourceError, StarmartErr
 from starmart.model import Dimension, Field, Star, StarModel
 from starmart.operators.facts import flatten
 from starmart.operators.totals import totals
+from starmart.plans.constellation import drill_across, read_constellation, replace_constellation
 from starmart.plans.load_files import append_files_to_star, replace_star_from_files
 from starmart.plans.publish import append_to_star, read_star, replace_star
 from starmart.plans.publish_database import (
@@ -15,11 +16,13 @@ from starmart.runtime import session_builder
 from starmart.sources.archives import ArchivedFiles
 from starmart.sources.database import Database
 from starmart.sources.delimited import FolderFiles, LandedFiles, TextFormat
+from starmart.sources.delivery import Delivery
 from starmart.sources.warehouse import Warehouse
 
 __all__ = [
     "ArchivedFiles",
     "Database",
+    "Delivery",
     "Dimension",
     "Field",
     "FolderFiles",
@@ -36,9 +39,12 @@ __all__ = [
     "append_files_to_star",
     "append_to_database_star",
     "append_to_star",
+    "drill_across",
     "flatten",
+    "read_constellation",
     "read_database_star",
     "read_star",
+    "replace_constellation",
     "replace_database_star",
     "replace_star",
     "replace_star_from_files",
