@@ -16,12 +16,16 @@ from starmart.census import catalog, models
 from starmart.census.dashboard import cards
 from starmart.errors import ModelError, StarmartError, TargetError
 from starmart.model import Star, StarModel
+from starmart.operators.conform import conform
 from starmart.operators.integrity import key_report, require_valid_keys
+from starmart.operators.profile import table_summary
 from starmart.plans import advice, load_archives, load_files, publish, publish_database
+from starmart.plans.constellation import replace_constellation
+from starmart.plans.stage import stage_typed
 from starmart.runtime import session_builder
 from starmart.sources import inventory
 from starmart.sources.database import Database
-from starmart.sources.delimited import FolderFiles, TextFormat
+from starmart.sources.delimited import FolderFiles, Require, TextFormat, has_columns
 from starmart.sources.landing import list_folder, watch_folder
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest_files
@@ -53,6 +57,15 @@ _OPTIONS = {
         "choices": ("any", "all"),
         "help": "how many of the model's fields a file needs; all for enrolment, else any",
     },
+    "--parquet": {"action": "store_true", "help": "the source is a Parquet table, not text files"},
+    "--dialect": {"default": "postgresql", "help": "the kind of database, as in a JDBC URL"},
+    "--fact": {
+        "nargs": 2,
+        "metavar": ("TABLE", "MODEL"),
+        "action": "append",
+        "required": True,
+        "help": "a Parquet table and its model, which names its fact; may be repeated",
+    },
     "--append": {"action": "store_true", "help": "extend the star instead of replacing it"},
     "--load-id": {"help": "names the delivery when appending to a database"},
     "--properties": {"type": Path, "help": "a JSON file of JDBC properties, such as the password"},
@@ -85,6 +98,11 @@ def columns(spark: SparkSession, args: Arguments) -> DataFrame:
     return inventory.header_fields(_files(spark, args))
 
 
+def stage(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Turn delimited files into one typed Parquet table, without a model and losing no value."""
+    return table_summary(stage_typed(_files(spark, args), args.target)).orderBy("column_name")
+
+
 def suggest(spark: SparkSession, args: Arguments) -> None:
     """Print a model for delimited files as JSON, to be edited and passed to --model."""
     model = advice.proposed_model(advice.advise(_files(spark, args)))
@@ -93,10 +111,19 @@ def suggest(spark: SparkSession, args: Arguments) -> None:
     print(json.dumps(model.to_config(), indent=2))
 
 
+def preview(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Print the statements that a load into a database would run, and the rows of each table."""
+    model, database = _model(args), Database(spark, f"jdbc:{args.dialect}:")
+    for statement in publish_database.publish_statements(model, database):
+        print(f"{statement};")
+    columns = publish_database.preview_star(_records(spark, args, model), model.conformed, database)
+    return columns.select("table_name", "n_rows").distinct().orderBy("table_name")
+
+
 def load(spark: SparkSession, args: Arguments) -> None:
     """Build a star from delimited files, in a warehouse folder or a database."""
     files, model, database = _files(spark, args), _model(args), _database(spark, args)
-    require = args.require or ("all" if model == models.ENROLMENT else "any")
+    require = _require(args, model)
     if database is None:
         job = load_files.append_files_to_star if args.append else load_files.replace_star_from_files
         print(job(files, model, Warehouse(spark, args.star), require=require))
@@ -107,6 +134,12 @@ def load(spark: SparkSession, args: Arguments) -> None:
     print(load_files.load_files_to_database(files, model, database, load_id, require=require))
 
 
+def combine(spark: SparkSession, args: Arguments) -> None:
+    """Load several Parquet tables as facts of one warehouse that share their dimensions."""
+    sources = [(spark.read.parquet(table), _named_model(model)) for table, model in args.fact]
+    print("facts loaded:", ", ".join(replace_constellation(sources, Warehouse(spark, args.target))))
+
+
 def watch(spark: SparkSession, args: Arguments) -> None:
     """Stage the typed records of delimited files as they land."""
     landing = watch_folder(spark, args.source, args.pattern)
@@ -143,8 +176,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], DataFrame | None], tuple[str
     extract: ("source", "target", "--year", "--member", *_RESULT),
     ingest: ("source", "target", "--year", "--member", *_FORMAT),
     columns: ("source", *_FILES, *_RESULT),
+    stage: ("source", "target", *_FILES, *_RESULT),
     suggest: ("source", *_FILES),
+    preview: ("source", "--model", "--dialect", "--parquet", *_FILES, "--require", *_RESULT),
     load: ("source", *_STAR, *_FILES, "--require", "--append", "--load-id"),
+    combine: ("target", "--fact"),
     watch: ("source", "target", "--model", *_FILES, "--interval"),
     check: (*_STAR, *_RESULT),
     dashboard: (*_STAR, *_RESULT),
@@ -191,12 +227,28 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _model(args: Arguments) -> StarModel:
-    if args.model in _PRESETS:
-        return _PRESETS[args.model][0]
+    return _named_model(args.model)
+
+
+def _named_model(name: str) -> StarModel:
+    if name in _PRESETS:
+        return _PRESETS[name][0]
     try:
-        return StarModel.from_config(json.loads(Path(args.model).read_text(encoding="utf-8")))
+        return StarModel.from_config(json.loads(Path(name).read_text(encoding="utf-8")))
     except (OSError, json.JSONDecodeError) as error:
-        raise ModelError(f"cannot read the model {args.model}: {error}") from error
+        raise ModelError(f"cannot read the model {name}: {error}") from error
+
+
+def _require(args: Arguments, model: StarModel) -> Require:
+    return args.require or ("all" if model == models.ENROLMENT else "any")
+
+
+def _records(spark: SparkSession, args: Arguments, model: StarModel) -> DataFrame:
+    """The records that a load would take from the source, under the model's own names."""
+    if args.parquet:
+        return conform(spark.read.parquet(args.source), model.fields)
+    accept = has_columns([field.source for field in model.fields], _require(args, model))
+    return _files(spark, args).typed_records(model.fields, accept, keep=[])
 
 
 def _format(args: Arguments) -> TextFormat:

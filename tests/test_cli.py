@@ -6,7 +6,7 @@ import pytest
 from starmart import Database, Warehouse
 from starmart.cli import main
 from tests import brute_force
-from tests.support import query
+from tests.support import backdate, bag, files_under, query
 
 
 @pytest.fixture
@@ -87,6 +87,45 @@ def test_a_folder_can_be_watched(spark, starmart, shop, tmp_path):
     records = Warehouse(spark, tmp_path / "t").table("landed_records")
     assert records.where("census_year = 2021").count() == 3
 
+    (late := folder / "sales_2019.csv").write_text("Shop,Price\nC,4\n")
+    backdate(late, days=400)
+    starmart("watch", folder, tmp_path / "t", *model, "--separator", ",")
+    records = Warehouse(spark, tmp_path / "t").table("landed_records")
+    assert bag(records.select("census_year")) == {(2021,): 3, (2019,): 1}
+
+
+def test_a_folder_is_staged_as_typed_parquet_once(spark, starmart, shop, tmp_path):
+    (shop[0] / "more.csv").write_text("SHOP,units\nC, 07\n")
+    stage = ("stage", shop[0], tmp_path / "typed", "--separator", ",")
+    assert "|units      |int " in starmart(*stage)
+    stored = spark.read.parquet(str(tmp_path / "typed"))
+    assert stored.dtypes == [("price", "string"), ("shop", "string"), ("units", "int")]
+    assert bag(stored) == bag(
+        [("1.5", "A", None), ("2", "B", None), ("oops", "A", None), (None, "C", 7)]
+    )
+    written = files_under(tmp_path)
+    assert "exists already" in starmart(*stage, status=1)
+    assert files_under(tmp_path) == written
+
+
+def test_a_preview_prints_the_statements_and_changes_nothing(starmart, shop, tmp_path):
+    before = files_under(tmp_path)
+    printed = starmart("preview", shop[0], *shop[1], "--separator", ",")
+    assert printed.startswith('CREATE TABLE dim_shop ("name" TEXT, "id" BIGINT NOT NULL);')
+    assert "|dim_shop  |2     |" in printed and "|fact      |3     |" in printed
+    assert files_under(tmp_path) == before
+
+
+def test_tables_are_combined_on_shared_dimensions(spark, starmart, tmp_path):
+    facts = []
+    for name, kind in [("sales", 1), ("returns", 2)]:
+        spark.sql(f"SELECT {kind} AS kind").write.parquet(str(tmp_path / name))
+        model = tmp_path / f"{name}.json"
+        model.write_text(json.dumps({"code_fields": ["kind"], "fact_name": name}))
+        facts += ["--fact", tmp_path / name, model]
+    assert "sales, returns" in starmart("combine", tmp_path / "t", *facts)
+    assert bag(Warehouse(spark, tmp_path / "t").table("dim_kind")) == bag([(1, 0), (2, 1)])
+
 
 def test_jobs_are_listed_and_run_by_name(starmart, census_dir, tmp_path):
     assert "top_municipalities " in starmart("jobs")
