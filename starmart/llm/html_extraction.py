@@ -13,7 +13,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.html_page import Element, Page
@@ -28,8 +28,9 @@ MIN_VOTES = 2
 MIN_HOST_SHARE = 0.001
 
 # Text counts less for each container further out, so the tightest one around it scores highest.
-_DECAY = 0.7
-_ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 1.5, 1.0, 0.3
+# A section is by definition part of something larger, so its text loses less.
+_DECAY, _SECTION_DECAY = 0.5, 0.9
+_ARTICLE_BONUS, _TITLE_BONUS, _NAME_BONUS = 2.0, 2.0, 0.3
 
 _ARTICLE = pa.schema([("text", pa.string()), ("path", pa.string()), ("by_consensus", pa.bool_())])
 
@@ -72,8 +73,9 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         n_pages="count(*)",
         n_votes="count_if(path = best)",
     ).where(f"n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages")
-    share = F.col("n_votes") / F.sum("n_votes").over(Window.partitionBy("host"))
-    return votes.withColumn("share", share).where(F.col("share") >= MIN_HOST_SHARE).drop("share")
+    votes = settle(votes)
+    totals = Lookup(aggregate(votes.groupBy("host"), total="sum(n_votes)"), ["host"])
+    return attach(votes, totals).where(f"n_votes >= {MIN_HOST_SHARE} * total").drop("total")
 
 
 def container_scores(page: Page) -> dict[Element, float]:
@@ -96,7 +98,8 @@ def container_scores(page: Page) -> dict[Element, float]:
             prose[holder[element]] += len(text.strip()) * (0.01 if element in in_link else 1)
     for container in reversed(prose):
         if container is not body:
-            prose[holder[container.parent]] += _DECAY * prose[container]
+            decay = _SECTION_DECAY if container.tag == "section" else _DECAY
+            prose[holder[container.parent]] += decay * prose[container]
 
     def bonus(container: Element) -> float:
         traits = container.traits
@@ -129,7 +132,7 @@ def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _article(page: Page, winners: list[int]) -> tuple[str, str, bool]:
     scores = container_scores(page)
-    paths = {container.path for container in scores}
+    paths = {container.path for container in _eligible(page, scores)}
     agreed = next((path for path in winners if path in paths), None)
     candidates = [container for container in scores if agreed in (None, container.path)]
     best = max(candidates, key=scores.get)
@@ -137,3 +140,21 @@ def _article(page: Page, winners: list[int]) -> tuple[str, str, bool]:
     is_part = best.traits.step != best.tag and not best.traits.is_article and not best.has_title
     parts = [each for each in candidates if (each.parent, each.path) == (best.parent, best.path)]
     return page.text_within(parts if is_part else [best]), best.readable_path(), agreed is not None
+
+
+def _eligible(page: Page, scores: dict[Element, float]) -> set[Element]:
+    """The containers that the host's vote may choose.
+
+    If the best one holds the page's title, they lie within or around it. A winner elsewhere is
+    only a namesake from another of the host's templates.
+    """
+    best = max(scores, key=scores.get)
+    if not best.has_title:
+        return set(scores)
+    related = {best}
+    for element in page.elements:
+        if element.parent in related:
+            related.add(element)
+    while best := best.parent:
+        related.add(best)
+    return related.intersection(scores)

@@ -212,7 +212,8 @@ class Page:
             is_header = traits.is_header and not is_bulk
             # The header of an article keeps its title and nothing else.
             is_title = element.has_title and parent in in_article
-            is_menu = element.n_links >= 3 and element.n_link_chars > 0.8 * element.n_chars
+            is_links = element.n_link_chars > 0.8 * element.n_chars
+            is_menu = is_links and (element.n_links >= 3 or element.tag == "div")
             element.is_dropped = (
                 parent.is_dropped
                 or traits.is_furniture

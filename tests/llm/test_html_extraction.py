@@ -35,13 +35,21 @@ def text_of(html):
         ('<div class="text">first part</div><div class="text">rest</div>', "first part\nrest"),
         ('<div class="post has-sidebar"><p>see <a href=x>this</a></div>', "see this"),
         ("<article><p>a<ul><li><a>b</a><li><a>c</a><li><a>d</a></ul></article>", "a"),
+        ("<article><p><a>a</a></p><div class=x7><a>Buy now</a></div></article>", "a"),
+        (f"<div><div><p>{LONG}</div><div><div>{LONG}</div><div>Me too</div></div></div>", LONG),
         ("<article></article>", ""),
     ],
+    ids=lambda value: value[:40],
 )
 def test_only_the_article_is_kept(article, text):
     assert text_of(SURROUNDINGS.format(article)) == text
 
 
+def test_a_winner_from_another_template_does_not_displace_a_titled_article():
+    page = html_extraction.Page("<div>Notice</div><article><h1>Title</h1></article>", {})
+    assert html_extraction._article(page, [page.elements[1].path])[0] == "Title"
+
+
 def test_a_form_around_the_whole_page_is_no_furniture():
     assert text_of("<form><div><h1>Title</h1><p>Body</div></form>") == "Title\nBody"
 
