@@ -11,7 +11,9 @@ from starmart.model import INTEGER_TYPES
 
 _INTEGER = literal(r"\A\s*+[+-]?[0-9]++\s*+\z")
 _DECIMAL = literal(r"\A\s*+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\s*+\z")
-_PLAIN_NUMBER = literal(r"\A\s*+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)\s*+\z")
+_NUMBER_PARTS = literal(
+    r"\A\s*+[+-]?(?=\.?[0-9])([0-9]*+)\.?([0-9]*+)(?:[eE][+-]?[0-9]{1,2})?\s*+\z"
+)
 _NOT_BLANK = literal(r"\S")
 
 TEXT_CLASSES = ("empty", "int", "bigint", "double", "other")
@@ -53,10 +55,11 @@ def text_class(text: str) -> str:
 
 
 def number_shape(text: str) -> str:
-    """A struct of the ``class`` of ``text`` and its ``whole`` and ``fraction`` digits.
+    """The ``class`` of ``text``, its ``whole`` and ``fraction`` digits, and ``has_exponent``.
 
-    Both counts are null unless it is a sign and digits with at most one point.
+    Both counts are null unless it is a decimal number with an exponent of at most two digits.
     """
-    digits = (f"length(regexp_extract({text}, {_PLAIN_NUMBER}, {group}))" for group in (1, 2))
-    whole, fraction = (f"IF({text} RLIKE {_PLAIN_NUMBER}, {count}, NULL)" for count in digits)
-    return f"struct({text_class(text)} AS class, {whole} AS whole, {fraction} AS fraction)"
+    digits = (f"length(regexp_extract({text}, {_NUMBER_PARTS}, {group}))" for group in (1, 2))
+    whole, fraction = (f"IF({text} RLIKE {_NUMBER_PARTS}, {count}, NULL)" for count in digits)
+    return f"""struct({text_class(text)} AS class, {whole} AS whole, {fraction} AS fraction,
+                      {text} ILIKE '%e%' AS has_exponent)"""

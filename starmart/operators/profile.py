@@ -57,12 +57,13 @@ def infer_types(text: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def with_inferred_types(
-    text: DataFrame, keep: Sequence[str] = (), *, decimals: bool = True
+    text: DataFrame, keep: Sequence[str] = (), *, plain: bool = False
 ) -> DataFrame:
     """``keep``, then every other column in the narrowest type that loses none of its values.
 
-    That is int, bigint, double for plain numbers of up to 15 digits, with ``decimals`` a decimal
-    for longer ones, and otherwise text. Blank values do not count, and are null in a number.
+    That is int, bigint, double for numbers of up to 15 digits, a decimal for longer ones, and
+    otherwise text. With ``plain``, longer numbers and those with an exponent stay text. Blank
+    values do not count, and are null in a number.
     """
     columns = [name for name in text.columns if name not in keep]
     if not columns:
@@ -76,9 +77,9 @@ def with_inferred_types(
     narrowest = f"""CASE
         WHEN every(class = 'int') THEN 'int'
         WHEN every(class IN ('int', 'bigint')) THEN 'bigint'
-        WHEN some(whole IS NULL) THEN 'string'
+        WHEN some(whole IS NULL OR {plain} AND has_exponent) THEN 'string'
         WHEN max(whole + fraction) <= {casts.DOUBLE_DIGITS} THEN 'double'
-        WHEN {decimals} AND {precision} <= 38
+        WHEN NOT some({plain} OR has_exponent) AND {precision} <= 38
             THEN format_string('decimal(%d,%d)', {precision}, max(fraction))
         ELSE 'string' END"""
     types = dict(aggregate(shapes.groupBy("column_name"), narrowest=narrowest).collect())

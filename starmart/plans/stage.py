@@ -77,7 +77,7 @@ def stage_typed(files: DelimitedFiles, target: str) -> DataFrame:
     if not text.columns:
         log.warning("no header has several names; check the separator")
         return text
-    with_inferred_types(text, decimals=False).write.parquet(target, mode="errorifexists")
+    with_inferred_types(text, plain=True).write.parquet(target, mode="errorifexists")
     return spark.read.parquet(target)
 
 
