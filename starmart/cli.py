@@ -26,6 +26,7 @@ from starmart.runtime import session_builder
 from starmart.sources import inventory
 from starmart.sources.database import Database
 from starmart.sources.delimited import FolderFiles, Require, TextFormat, has_columns
+from starmart.sources.delivery import Delivery
 from starmart.sources.landing import list_folder, watch_folder
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming.ingest import ingest_files
@@ -130,7 +131,7 @@ def load(spark: SparkSession, args: Arguments) -> None:
         return
     if args.append and not args.load_id:
         raise TargetError("appending to a database needs --load-id")
-    load_id = args.load_id if args.append else None
+    load_id = Delivery.of_files(spark, args.source, args.load_id) if args.append else None
     print(load_files.load_files_to_database(files, model, database, load_id, require=require))
 
 

@@ -14,6 +14,7 @@ from starmart.plans.stage import LOADED_FILES, LoadReport
 from starmart.runtime import fresh_folder, materialize, run_together
 from starmart.sources.database import Database
 from starmart.sources.delimited import DelimitedFiles, Require
+from starmart.sources.delivery import Delivery
 from starmart.sources.landing import PATH
 from starmart.sources.warehouse import Draft, Warehouse
 
@@ -53,7 +54,7 @@ def load_files_to_database(
     files: DelimitedFiles,
     model: StarModel,
     database: Database,
-    load_id: str | None = None,
+    load_id: str | Delivery | None = None,
     *,
     require: Require = "any",
 ) -> LoadReport:

@@ -78,6 +78,8 @@ def test_files_load_into_a_database(spark, starmart, shop):
     assert "needs --load-id" in starmart(*load, "--append", status=1)
     starmart(*load, "--append", "--load-id", "again")
     assert "|fact      |6     |6" in starmart("check", url, *model)
+    (folder / "more.csv").write_text("price,shop\n4,C\n")
+    assert "other files" in starmart(*load, "--append", "--load-id", "again", status=1)
 
 
 def test_a_folder_can_be_watched(spark, starmart, shop, tmp_path):
