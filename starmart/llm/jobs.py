@@ -109,7 +109,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixing_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that the languages reach ``TARGET_WEIGHTS``."""
     docs = read(spark, data_dir, "documents")
-    return mixing.fit_rates(docs, language_classifier(docs), TARGET_WEIGHTS)
+    return mixing.fit_mix(docs, language_classifier(docs), TARGET_WEIGHTS).rates()
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,6 +127,6 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predictions(toxicity.score_toxicity(docs, model), held_out, "is_toxic")
 
 
-def _predictions(scores: DataFrame, held_out: Column, verdict: str) -> DataFrame:
-    predicted = F.col(verdict).cast("int").alias("predicted")
+def _predictions(scores: DataFrame, held_out: Column, decision: str) -> DataFrame:
+    predicted = F.col(decision).cast("int").alias("predicted")
     return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)

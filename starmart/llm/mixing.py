@@ -7,25 +7,26 @@ expected to give ``r * n_tokens * posterior`` tokens to each. The rates minimise
 
 within ``0 <= r <= max_rate``, by projected gradient descent from a rate of 1. Measuring steps in
 tokens makes a step size of 1 safe for any corpus. An iteration is one aggregation over a narrow
-stored table; only one number per domain leaves the executors, and no text is shuffled.
+stored table; only one number per domain leaves the executors. Those numbers are all it takes to
+repeat the descent for any document, so the mix is applied without joining or shuffling a text.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Mapping
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.ngram_classifier import NgramClassifier, softmax
 from starmart.llm.support.arrays import spans
-from starmart.llm.support.batches import as_lists, map_texts
+from starmart.llm.support.batches import as_lists, from_text
 from starmart.llm.support.tables import settle, uniform
 from starmart.llm.support.text import SPACE, Texts
-from starmart.operators.lookup import Lookup, attach
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +37,56 @@ TOLERANCE = 1e-4
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def fit_rates(
+@dataclass(frozen=True)
+class Mix:
+    """The ``steps`` of a finished descent, and the stored ``memberships`` that it was run on."""
+
+    classifier: NgramClassifier
+    memberships: DataFrame
+    max_rate: float
+    seed: int
+    steps: tuple[list[float], ...] = ()
+
+    def rates(self) -> DataFrame:
+        """Each fitted row's ``doc_id``, ``n_tokens``, ``posteriors``, ``domain`` and ``rate``.
+
+        The domain is the likeliest, of tied ones the first. ``n_copies`` is the rate rounded up or
+        down at random, by a hash of the id.
+        """
+        names = F.lit(list(self.classifier.labels)).cast("array<string>")
+        likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
+        return self._rated(self.memberships).select(
+            "doc_id",
+            "n_tokens",
+            F.map_from_arrays(names, "posteriors").alias("posteriors"),
+            F.when(F.col("n_tokens") > 0, F.get(names, likeliest - 1)).alias("domain"),
+            "rate",
+            "n_copies",
+        )
+
+    def apply(self, docs: DataFrame) -> DataFrame:
+        """The mix itself: each row of ``docs``, unchanged, ``n_copies`` times."""
+        wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
+        rated = self._rated(_with_memberships(wrapped, self.classifier))
+        return rated.select(F.inline(F.array_repeat("row", "n_copies")))
+
+    def _rated(self, rows: DataFrame) -> DataFrame:
+        steps = F.lit(list(self.steps)).cast("array<array<double>>")
+        rate = F.aggregate(steps, self.first_rate(), lambda rate, excess: self.step(rate, excess))
+        n_copies = F.floor(F.col("rate") + uniform(F.lit(self.seed), "doc_id")).cast("int")
+        return rows.withColumn("rate", rate).withColumn("n_copies", n_copies)
+
+    def first_rate(self) -> Column:
+        return F.when(F.col("n_tokens") > 0, min(1.0, self.max_rate)).otherwise(0.0)
+
+    def step(self, rate: Column, excess: Column) -> Column:
+        """One projected step. ``excess`` is each domain's surplus as a share of its tokens."""
+        domains = range(len(self.classifier.labels))
+        gradient = sum(F.col("posteriors")[index] * excess[index] for index in domains)
+        return F.greatest(F.least(rate - gradient, F.lit(self.max_rate)), F.lit(0.0))
+
+
+def fit_mix(
     docs: DataFrame,
     classifier: NgramClassifier,
     weights: Mapping[str, float],
@@ -44,82 +94,54 @@ def fit_rates(
     total_tokens: float | None = None,
     max_rate: float = MAX_RATE,
     seed: int = 0,
-) -> DataFrame:
-    """The rate of every row of ``docs`` (``doc_id``, ``text``) under target ``weights`` by domain.
+) -> Mix:
+    """Fit the rates of all ``docs`` (``doc_id``, ``text``) to target ``weights`` by domain.
 
     Tokens are words between white space. The mix has ``total_tokens``, by default as many as the
-    corpus. Returns ``doc_id``, ``n_tokens``, ``posteriors`` (by domain), the likeliest ``domain``,
-    ``rate`` and ``n_copies``, which is the rate rounded up or down at random by a hash of the id.
-
-    A domain without a weight gets 0. Weights of domains that the classifier does not know are
-    shared among the others; if it knows none, all rates stay 1. Targets out of reach are
-    approached as far as possible, with a warning. A null or empty text has no tokens and rate 0.
-    Repeated rows and rows without an id count like any other. Tied domains go to the first.
+    corpus. A domain without a weight gets 0. Weights of domains that the classifier does not know
+    are shared among the others; if it knows none, all rates stay 1. Targets out of reach are
+    approached as far as possible, with a warning. A null or empty text has no tokens, belongs to
+    no domain and has rate 0. Repeated rows and rows without an id count like any other.
     """
     if any(weight < 0 for weight in weights.values()) or max_rate <= 0:
         raise ValueError("weights cannot be negative, and max_rate must be positive")
-    domains = classifier.labels
-    rows = settle(_memberships(docs, classifier))
-    rows = rows.withColumn("rate", F.expr(f"IF(n_tokens > 0, {min(1.0, max_rate)}D, 0D)"))
-    shares = np.array([weights.get(domain, 0.0) for domain in domains], np.float64)
-    if shares.any():
-        rows = _descend(rows, shares / shares.sum(), total_tokens, max_rate)
-
-    names = F.lit(list(domains)).cast("array<string>")
-    likeliest = F.array_position("posteriors", F.array_max("posteriors")).cast("int")
-    return rows.select(
-        "doc_id",
-        "n_tokens",
-        F.map_from_arrays(names, "posteriors").alias("posteriors"),
-        F.get(names, likeliest - 1).alias("domain"),
-        "rate",
-        F.floor(F.col("rate") + uniform(F.lit(seed), "doc_id")).cast("int").alias("n_copies"),
-    )
-
-
-def apply_rates(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """The mix itself: each row of ``docs``, unchanged, ``n_copies`` times. Null ids go."""
-    copies = rates.groupBy("doc_id").agg(F.max("n_copies").alias("n_copies"))
-    wrapped = docs.select("doc_id", F.struct("*").alias("row"))
-    counted = attach(wrapped, Lookup(settle(copies.where("n_copies > 0")), ["doc_id"]))
-    return counted.select(F.inline(F.array_repeat("row", "n_copies")))
-
-
-def _memberships(docs: DataFrame, classifier: NgramClassifier) -> DataFrame:
+    memberships = settle(_with_memberships(docs.select("doc_id", "text"), classifier))
+    mix = Mix(classifier, memberships, float(max_rate), seed)
+    shares = np.array([weights.get(domain, 0.0) for domain in classifier.labels], np.float64)
+    return _descend(mix, shares / shares.sum(), total_tokens) if shares.any() else mix
+
+
+def _with_memberships(rows: DataFrame, classifier: NgramClassifier) -> DataFrame:
     def classify(column: pa.Array) -> dict[str, object]:
         texts = Texts.of(column)
-        posteriors = softmax(classifier.log_likelihoods(texts))
-        return {
-            "n_tokens": texts.count(spans(texts.kinds() != SPACE)[0]),
-            "posteriors": as_lists(posteriors.ravel(), np.full(len(texts), posteriors.shape[1])),
-        }
+        n_tokens = texts.count(spans(texts.kinds() != SPACE)[0])
+        posteriors = softmax(classifier.log_likelihoods(texts)) * (n_tokens[:, None] > 0)
+        lengths = np.full(len(texts), posteriors.shape[1])
+        return {"n_tokens": n_tokens, "posteriors": as_lists(posteriors.ravel(), lengths)}
 
-    schema = "n_tokens bigint, posteriors array<double>"
-    return map_texts(docs.select("doc_id", "text"), classify, schema)
+    found = rows.withColumn("found", from_text(classify, "n_tokens long, posteriors array<double>"))
+    return found.select(*rows.drop("text").columns, "found.*")
 
 
-def _descend(
-    rows: DataFrame, shares: np.ndarray, total_tokens: float | None, max_rate: float
-) -> DataFrame:
+def _descend(mix: Mix, shares: np.ndarray, total_tokens: float | None) -> Mix:
     def expected_tokens(rate: str) -> np.ndarray:
         sums = (f"sum({rate} * n_tokens * posteriors[{index}])" for index in range(len(shares)))
         return np.array([total or 0.0 for total in rows.selectExpr(*sums).first()])
 
+    rows = mix.memberships.withColumn("rate", mix.first_rate())
     supply = expected_tokens("1")
     targets = shares * (supply.sum() if total_tokens is None else total_tokens)
-    tolerance, expected = TOLERANCE * targets.sum(), supply * min(1.0, max_rate)
-    for iteration in range(1, MAX_ITERATIONS + 1):
-        if np.abs(expected - targets).max() <= tolerance:
-            return rows
+    tolerance, expected = TOLERANCE * targets.sum(), supply * min(1.0, mix.max_rate)
+    progress = np.inf
+    while np.abs(expected - targets).max() > tolerance:
+        if len(mix.steps) == MAX_ITERATIONS or progress <= tolerance / 100:
+            log.warning("the mix has %s tokens, not %s", expected.round(), targets.round())
+            break
         excess = ((expected - targets) / supply.clip(1)).tolist()
-        gradient = sum(F.col("posteriors")[index] * each for index, each in enumerate(excess))
-        projected = F.greatest(F.least(F.col("rate") - gradient, F.lit(max_rate)), F.lit(0.0))
-        rows = rows.withColumn("rate", projected)
-        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+        mix = replace(mix, steps=(*mix.steps, excess))
+        rows = rows.withColumn("rate", mix.step(F.col("rate"), F.lit(excess)))
+        if len(mix.steps) % _ITERATIONS_PER_CHECKPOINT == 0:
             rows = settle(rows)
         expected, before = expected_tokens("rate"), expected
-        if np.abs(expected - before).max() <= tolerance / 100:
-            break
-    if np.abs(expected - targets).max() > tolerance:
-        log.warning("the mix has %s tokens by domain, not %s", expected.round(), targets.round())
-    return rows
+        progress = np.abs(expected - before).max()
+    return mix

@@ -79,15 +79,15 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row of ``docs``, with all its columns, for each class: the one with the smallest id."""
     classes = near_duplicate_classes(docs, similarity)
     row_counts = aggregate(docs.groupBy("doc_id"), n_rows="count(*)")
-    verdicts = settle(classes.join(row_counts, "doc_id").where("is_duplicate OR n_rows > 1"))
-    return _keep(docs.where("doc_id IS NOT NULL"), verdicts, "NOT is_duplicate")
+    decisions = settle(classes.join(row_counts, "doc_id").where("is_duplicate OR n_rows > 1"))
+    return _keep(docs.where("doc_id IS NOT NULL"), decisions, "NOT is_duplicate")
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame, stays: str) -> DataFrame:
+def _keep(docs: DataFrame, decisions: DataFrame, stays: str) -> DataFrame:
     """The documents that stay, once each. Only those with ``n_rows`` above 1 need a shuffle."""
-    unusual = verdicts.where(f"NOT ({stays}) OR n_rows > 1").select("doc_id")
+    unusual = decisions.where(f"NOT ({stays}) OR n_rows > 1").select("doc_id")
     kept = docs.join(broadcast_if_small(unusual), "doc_id", "left_anti")
-    repeated = verdicts.where(f"({stays}) AND n_rows > 1").select("doc_id")
+    repeated = decisions.where(f"({stays}) AND n_rows > 1").select("doc_id")
     if not repeated.isEmpty():
         copies = docs.join(broadcast_if_small(repeated), "doc_id", "left_semi")
         kept = kept.union(copies.dropDuplicates(["doc_id"]))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -17,6 +18,9 @@ from starmart.llm.support.arrays import changes, offsets_of
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
 
+# Takes some texts and returns, by name, one array for each result.
+Compute = Callable[[pa.Array], dict[str, object]]
+
 
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
@@ -29,29 +33,33 @@ def text_chunks(
             yield batch.slice(start, end - start)
 
 
-def map_texts(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Mapping[str, object]],
-    results: str,
-    chunk_bytes: int = CHUNK_BYTES,
-) -> DataFrame:
-    """Replace the column ``text`` by the columns ``results``, given as DDL.
-
-    ``compute`` takes some texts and returns, by name, one array for each result.
-    """
-    types = {field.name: field.type for field in to_arrow_schema(StructType.fromDDL(results))}
+def map_texts(rows: DataFrame, compute: Compute, results: str) -> DataFrame:
+    """Replace the column ``text`` by the columns ``results``, given as DDL."""
+    schema = to_arrow_schema(StructType.fromDDL(results))
 
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, chunk_bytes):
-            computed = compute(chunk["text"])
-            yield pa.record_batch(
-                {name: chunk[name] for name in chunk.column_names if name != "text"}
-                | {name: pa.array(computed[name], kind) for name, kind in types.items()}
-            )
+        for chunk in text_chunks(batches):
+            kept = chunk.drop_columns("text")
+            added = pa.record_batch(compute(chunk["text"]), schema=schema)
+            yield pa.record_batch(kept.columns + added.columns, kept.column_names + schema.names)
 
     return rows.mapInArrow(apply, schema_after(rows.drop("text"), results))
 
 
+def from_text(compute: Compute, results: str) -> Column:
+    """``map_texts`` as one struct column, for rows whose other columns need not visit Python."""
+    struct = StructType.fromDDL(results)
+    schema = to_arrow_schema(struct)
+
+    def apply(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})])
+        parts = [pa.record_batch(compute(chunk["text"]), schema=schema) for chunk in chunks]
+        return pa.Table.from_batches(parts, schema).to_struct_array().combine_chunks()
+
+    # The mark keeps Spark from copying the call into every filter that uses one of its results.
+    return F.arrow_udf(apply, struct).asNondeterministic()("text")
+
+
 def schema_after(rows: DataFrame, added: str) -> StructType:
     """The columns of ``rows`` followed by those of a DDL string."""
     return StructType([*rows.schema, *StructType.fromDDL(added)])

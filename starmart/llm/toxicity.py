@@ -13,12 +13,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from starmart.llm.support.arrays import SpanHasher, sigmoid, spans, unfold
-from starmart.llm.support.batches import as_lists, flattened, list_lengths, map_texts, text_chunks
+from starmart.llm.support.batches import (
+    as_lists,
+    flattened,
+    from_text,
+    list_lengths,
+    map_texts,
+    text_chunks,
+)
 from starmart.llm.support.tables import labelled_sample, settle
 from starmart.llm.support.text import LOWER, Texts
 from starmart.operators.frames import aggregate
@@ -93,12 +100,19 @@ def score_toxicity(
     A null text is scored as an empty one, which has no terms. Repeated rows and rows without an
     id are scored like any other. Nothing is shuffled.
     """
-    scored = map_texts(
-        docs.select("doc_id", "text"), lambda texts: {"score": model.scores(texts)}, "score double"
-    )
+    scored = docs.select("doc_id", _score(model).alias("score"))
     return scored.withColumn("is_toxic", F.col("score") >= threshold)
 
 
+def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+    """The rows of ``docs``, unchanged, that ``score_toxicity`` does not call toxic."""
+    return docs.where(_score(model) < threshold)
+
+
+def _score(model: ToxicityModel) -> Column:
+    return from_text(lambda texts: {"score": model.scores(texts)}, "score double")["score"]
+
+
 @dataclass(frozen=True)
 class _Counts:
     """A sparse matrix of texts by terms, with two more columns for length and intercept."""

@@ -1,9 +1,9 @@
 import pytest
 
-from starmart.llm.mixing import apply_rates, fit_rates
+from starmart.llm.mixing import fit_mix
 from starmart.llm.ngram_classifier import fit_classifier
 from tests.llm.corpus import ODD_ROWS, by_id, documents, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of
 
 
 def expected_tokens(rates):
@@ -17,15 +17,16 @@ def test_soft_members_are_shared_out_so_that_totals_match(spark, classifier):
     languages = ["en"] * 200 + ["de"] * 100 + ["fr"] * 60
     texts = [prose(n, 30, language) for n, language in enumerate(languages)] + ["taxi"] * 900
     docs = documents(spark, enumerate(texts), "rate", "n_tokens", "n_copies", "row")
-    fitted = fit_rates(docs, classifier, {"en": 1, "de": 1, "fr": 2, "xx": 9}, total_tokens=8000)
-    rates = fitted.collect()
+    fitted = fit_mix(docs, classifier, {"en": 1, "de": 1, "fr": 2, "xx": 9}, total_tokens=8000)
+    rates = fitted.rates().collect()
     assert expected_tokens(rates) == pytest.approx({"en": 2000, "de": 2000, "fr": 4000}, abs=1)
     assert all(0 <= row.rate <= 4 and abs(row.n_copies - row.rate) < 1 for row in rates)
     of = {row.doc_id: row for row in rates}
     assert max(of[1000].posteriors.values()) < 0.6
     assert of[0].rate < of[1000].rate < of[359].rate
 
-    mix = apply_rates(docs, fitted)
+    mix = fitted.apply(docs)
+    assert "Join" not in plan_of(mix)
     assert mix.columns == docs.columns
     assert bag(mix.select("doc_id")) == bag(r[:1] for r in rates for _ in range(r.n_copies))
     assert sum(row.n_copies * row.n_tokens for row in rates) == pytest.approx(8000, rel=0.1)
@@ -33,18 +34,18 @@ def test_soft_members_are_shared_out_so_that_totals_match(spark, classifier):
 
 def test_targets_out_of_reach_stop_at_the_bounds(spark, classifier, caplog):
     rows = [(1, prose(1, 100, "en")), (2, prose(2, 10, "fr"))]
-    rates = by_id(fit_rates(documents(spark, rows), classifier, {"fr": 1.0}, max_rate=3))
+    rates = by_id(fit_mix(documents(spark, rows), classifier, {"fr": 1.0}, max_rate=3).rates())
     assert (rates[1].rate, rates[2].rate) == pytest.approx((0, 3), abs=1e-6)
     assert "the mix has" in caplog.text
 
 
 def test_odd_rows_and_empty_tables(spark, classifier):
     docs = documents(spark, ODD_ROWS)
-    rates = fit_rates(docs, classifier, {"en": 1.0})
-    assert bag(rates.select("doc_id", "n_copies")) == bag(
+    mix = fit_mix(docs, classifier, {"en": 1.0})
+    assert bag(mix.rates().select("doc_id", "n_copies")) == bag(
         [(9001, 0), (9002, 0), (9003, 0), (9004, 1), (9005, 1), (9005, 1), (None, 1)]
     )
-    assert bag(apply_rates(docs, rates).select("doc_id")) == {(9004,): 1, (9005,): 2}
-    assert fit_rates(docs.limit(0), classifier, {"en": 1.0}).isEmpty()
+    assert bag(mix.apply(docs).select("doc_id")) == {(9004,): 1, (9005,): 2, (None,): 1}
+    assert fit_mix(docs.limit(0), classifier, {"en": 1.0}).rates().isEmpty()
     untrained = fit_classifier(frame(spark, "doc_id int, text string, label string", []))
-    assert by_id(fit_rates(docs, untrained, {"en": 1.0}))[9005][1:] == (40, {}, None, 1.0, 1)
+    assert by_id(fit_mix(docs, untrained, {"en": 1.0}).rates())[9005][1:] == (40, {}, None, 1.0, 1)

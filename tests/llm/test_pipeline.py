@@ -52,8 +52,8 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_kept(spark, tables, m
 
     ids = [bag(docs.select("doc_id")) for docs in given]
     assert [before - after for before, after in zip(ids, ids[1:])] == [
-        bag(zip([*range(101, 121), 150, None])),
-        bag(zip([200, 9001, 9002, 9003])),
+        bag(zip([*range(101, 121), 150])),
+        bag(zip([200, 9001, 9002, 9003, None])),
         bag(zip([300, 301, 9005])),
         bag(zip([400])),
     ]
