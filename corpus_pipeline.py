@@ -4,9 +4,9 @@ Each stage is a function ``(spark, docs, sf_dir)`` of everything that the stage
 ``sf_dir`` is the folder of tables that ``starmart.llm.jobs`` describes. Every stage returns whole
 rows of its input, with all their columns, whatever these are called.
 
-A row without a ``doc_id`` cannot carry a decision, so every stage drops it. A null text is empty:
-it is not toxic, but has no language and goes at that stage. Rows that repeat an id share their
-fate, until the near-duplicate stage keeps one of them. An empty table stays empty.
+The three middle stages decide by ``doc_id``, so they drop rows without one. A null text is empty:
+it is not toxic, but has no language and goes at that stage. Repeated rows share their fate, until
+the near-duplicate stage keeps one of them. An empty table stays empty.
 
     spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <target>
 """
@@ -26,8 +26,7 @@ from starmart.runtime import fresh_folder, session_builder
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are toxic once their disguised words are restored."""
     labels = jobs.read(spark, sf_dir, "labels").selectExpr("doc_id", "toxic AS label")
-    scores = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels))
-    return without(docs, scores.where("is_toxic"))
+    return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, labels))
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +49,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat and thin the documents so that the languages reach their target weights."""
-    rates = mixing.fit_rates(docs, jobs.language_classifier(docs), jobs.TARGET_WEIGHTS)
-    return mixing.apply_rates(docs, rates)
+    return mixing.fit_mix(docs, jobs.language_classifier(docs), jobs.TARGET_WEIGHTS).apply(docs)
 
 
 STAGES = [
