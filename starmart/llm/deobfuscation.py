@@ -6,7 +6,8 @@ a lattice with one column per run of equal characters and one arc per reading of
 decoding finds the path that is likeliest under the channel and a character 4-gram model of the
 corpus's words. Leaving the text as it is written is always one of the paths.
 
-All lattices of a batch are decoded side by side, one column per step.
+All lattices of a batch are decoded side by side, one column per step. A stretch far longer than
+any word, such as encoded data, is decoded as several lattices in a row.
 """
 
 from __future__ import annotations
@@ -55,6 +56,7 @@ _MAX_COST = 16.0
 _LETTER, _SEPARATOR, _END = range(3)
 _OWN_LETTER = -1
 _LONGEST_RUN = 3
+_LATTICE_COLUMNS = 512
 _ARC = np.dtype([("letter", "i4"), ("copies", "i1"), ("cost", "f4")])
 
 
@@ -118,7 +120,9 @@ class CharacterModel:
         """The arc of each column on the cheapest path through its lattice."""
         readings = classes * _LONGEST_RUN + np.minimum(runs, _LONGEST_RUN) - 1
         first_arcs, n_arcs = _FIRST_ARC[readings], np.diff(_FIRST_ARC)[readings]
-        column = np.flatnonzero(np.roll(classes, 1) == _END)
+        _, places = unfold(np.diff(np.flatnonzero(classes == _END), prepend=-1))
+        is_first = places % _LATTICE_COLUMNS == 0
+        column, is_last = np.flatnonzero(is_first), np.roll(is_first, -1)
         state, cost = np.zeros(len(column), np.int64), np.zeros(len(column))
         alive, steps = np.arange(len(column)), []
         while len(alive):
@@ -128,10 +132,10 @@ class CharacterModel:
             letters = np.where(arcs["letter"] == _OWN_LETTER, codes[column], arcs["letter"])
             state, cost = self._emit(state[parent], cost[parent] + arcs["cost"], letters, arcs)
             # Paths that reach the same state in the same column merge into the cheapest.
-            node = column * _N_GRAMS + state
+            node = column * _N_GRAMS + state * ~is_last[column]
             order = np.lexsort((cost, node))
             best = order[changes(node[order])]
-            is_done = classes[column[best]] == _END
+            is_done = is_last[column[best]]
             steps.append((parent[best], column[best], arcs[best], np.flatnonzero(is_done)))
             column, state, cost = column[best] + 1, state[best], cost[best]
             alive = np.flatnonzero(~is_done)

@@ -63,6 +63,12 @@ def test_plain_text_stays_as_it_is(model):
     assert restored(model, *texts) == texts
 
 
+def test_an_endless_stretch_is_decoded_to_its_end(model):
+    words = restored(model, "l o s e r " * 30_000 + "m o r o n")[0].split()
+    assert words[-1] == "moron"
+    assert words.count("loser") > 29_000
+
+
 def test_the_decoder_finds_the_cheapest_of_all_readings(model):
     def cost(letters):
         total, state = 0.0, 0
