@@ -126,12 +126,14 @@ def identify_languages(
         name = F.element_at(F.lit(languages), F.array_position(probabilities, best).cast("int"))
         return F.when(F.col("has_letters") & (best >= least), name).otherwise(UNDETERMINED)
 
-    return fused.select(
+    results = fused.select(
         "keys.*",
         likeliest("posterior", min_probability).alias("language"),
         F.expr("IF(has_letters, array_max(posterior), 0D) AS probability"),
         likeliest("votes", 0).alias("text_language"),
     )
+    # A caller's filter would otherwise be pushed through every level, growing severalfold at each.
+    return settle(results)
 
 
 def _text_evidence(rows: DataFrame, model: NgramClassifier, keys: Sequence[str]) -> DataFrame:
