@@ -33,6 +33,7 @@ from starmart.llm.seating import sample_tables
 from starmart.llm.support.arrays import (
     GOLDEN,
     SpanHasher,
+    changes,
     freeze,
     offsets_of,
     spans,
@@ -190,11 +191,14 @@ def _tokenize(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _block_cells(block: TokenBlock, side: int) -> tuple[np.ndarray, ...]:
-    """The tile, context and dish of a block's distinct bigrams, by tile; then each token's cell."""
-    n_words = len(block.vocabulary)
-    pairs = block.tokens.astype(np.int64) * n_words + np.roll(block.tokens, 1)
+    """The tile, context and dish of a block's distinct bigrams; then each token's cell.
+
+    Cells are sorted by tile, and within it as the tile sorts them, so their places there rise.
+    """
+    words, ranks = np.unique(block.vocabulary, return_inverse=True)
+    pairs = ranks[block.tokens] * len(words) + ranks[np.roll(block.tokens, 1)]
     pairs, cell_of_token = np.unique(pairs, return_inverse=True)
-    dishes, contexts = (block.vocabulary[words] for words in np.divmod(pairs, n_words))
+    dishes, contexts = (words[each] for each in np.divmod(pairs, len(words)))
     tiles = stripe_of(contexts, side) * side + stripe_of(dishes, side)
     order = np.argsort(tiles.astype(np.min_scalar_type(side * side)), kind="stable")
     places = np.empty(len(order), np.int32)
@@ -324,7 +328,7 @@ def _sum_stripe(chain: _Chain, seating: Inbox) -> pa.Table:
 
 
 def _predict(chain: _Chain, row: pa.Table, all_totals: pa.Table) -> pa.Table:
-    """Answer each block with the mean predictive probability and the dish count of its cells."""
+    """Answer each block with the mean predictive probability of its cells, and its dish counts."""
     context, prior = chain.sampler.context, chain.sampler.parent
     tile = _Tile.read(row)
     sweeps = range(chain.sampler.burn_in, len(chain.parents))
@@ -342,23 +346,22 @@ def _predict(chain: _Chain, row: pa.Table, all_totals: pa.Table) -> pa.Table:
 
     blocks, steps = thaw(row["requests"][0])
     requested = np.cumsum(steps)
-    return send(
-        tile.number,
-        blocks,
-        log_probability=np.log10(probability).astype(np.float32)[requested],
-        count=counts[tile.dishes[requested]],
-    )
+    dishes = tile.dishes[requested]
+    logs = np.log10(probability).astype(np.float32)[requested]
+    is_new = changes(blocks, dishes)
+    of_dishes = send(tile.number, blocks[is_new], count=counts[dishes[is_new]])["count"]
+    return send(tile.number, blocks, log_probability=logs).append_column("count", of_dishes)
 
 
 def _score_block(chain: _Chain, row: pa.Table, parcels: pa.Table) -> pa.Table:
     block, predictions, corpus = TokenBlock.read(row), Inbox(parcels), chain.parents[0]
-    cell_of_token = _block_cells(block, chain.side)[-1]
+    tiles, _, dishes, cell_of_token = _block_cells(block, chain.side)
     starts = offsets_of(block.lengths)[:-1]
 
     def per_document(of_cell: np.ndarray) -> np.ndarray:
         return np.add.reduceat(of_cell[cell_of_token], starts, dtype=np.float64)
 
-    counts = predictions["count"]
+    counts = predictions["count"][np.cumsum(changes(tiles, dishes)) - 1]
     smoothed_total = corpus.n_tokens + BASE_SMOOTHING * (corpus.n_dishes + 1)
     return pa.table(
         {
