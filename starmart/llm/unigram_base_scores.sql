@@ -4,7 +4,7 @@ WITH texts AS (
          xor(list_reduce(
            [4294967295] || flatten([[(ascii(digit) >> bit) & 1 FOR bit IN range(8)]
                                     FOR digit IN string_split(doc_id::VARCHAR, '')]),
-           (crc, bit) -> xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384)
+           lambda crc, bit: xor(crc >> 1, (xor(crc, bit) & 1) * 3988292384)
          ), 4294967295) % 10 = 0 AS held_out,
          translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
                    'abcdefghijklmnopqrstuvwxyz') AS text
