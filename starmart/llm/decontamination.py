@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.support.arrays import SpanHasher, covered, offsets_of, unfold
-from starmart.llm.support.batches import as_lists, schema_after, text_chunks
+from starmart.llm.support.batches import as_lists, map_batches, schema_after, text_chunks
 from starmart.llm.support.tables import broadcast_if_small, settle
 from starmart.llm.support.text import Texts
 from starmart.llm.templates import NAME, WORD, Template, readings
@@ -62,13 +62,13 @@ def find_matches(
     items = benchmark.select("item_id", "text").distinct()
     items = items.selectExpr("struct(item_id, xxhash64(text) AS version) AS key", "text")
     schema = schema_after(items.select("key"), f"{_WINDOWS}, item_tokens bigint")
-    item_windows = settle(items.mapInArrow(partial(_item_windows, matching), schema))
+    item_windows = settle(map_batches(items, partial(_item_windows, matching), schema))
     widths = dict(item_windows.groupBy(F.size("types")).count().collect())
     known = _bloom_filter(item_windows, sum(widths.values()))
 
     texts = docs.selectExpr("doc_id AS key", "text").dropna()
     schema = schema_after(texts.select("key"), _WINDOWS)
-    doc_windows = texts.mapInArrow(partial(_document_windows, known, list(widths)), schema)
+    doc_windows = map_batches(texts, partial(_document_windows, known, list(widths)), schema)
     wanted = item_windows.selectExpr(
         "reading", "hash", "key AS item", "position AS place", "values AS originals", "item_tokens"
     )

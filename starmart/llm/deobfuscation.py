@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from starmart.llm.support.arrays import changes, covered, offsets_of, spans, unfold
-from starmart.llm.support.batches import map_texts, text_chunks
+from starmart.llm.support.batches import map_batches, map_texts, text_chunks
 from starmart.llm.support.text import LOWER, SPACE, Texts
 
 # The letters that each character can stand for in leetspeak.
@@ -165,7 +165,7 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
 
     The model has a fixed size of 2 MB. Null and empty texts add nothing to it.
     """
-    counted = docs.select("text").mapInArrow(_count_grams, "gram bigint, n bigint")
+    counted = map_batches(docs.select("text"), _count_grams, "gram bigint, n bigint")
     grams, counts = map(np.asarray, counted.groupBy("gram").sum("n").toArrow().columns)
     # A word does not depend on what stands before its boundary.
     for kept in _N_SYMBOLS ** np.arange(1, _ORDER):

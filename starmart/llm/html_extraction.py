@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.html_page import Element, Page
 from starmart.llm.support.addresses import host_of
-from starmart.llm.support.batches import map_texts, schema_after, text_chunks
+from starmart.llm.support.batches import map_batches, map_texts, schema_after, text_chunks
 from starmart.llm.support.tables import settle
 from starmart.operators.frames import aggregate
 from starmart.operators.lookup import Lookup, attach
@@ -58,7 +58,7 @@ def extract_articles(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"))
     )
     guided = attach(hosted, Lookup(settle(ranked), ["host"])).drop("host")
     schema = schema_after(guided.select("kept"), "text string, path string, by_consensus boolean")
-    return guided.mapInArrow(_extract, schema).select("kept.*", *_ARTICLE.names)
+    return map_batches(guided, _extract, schema).select("kept.*", *_ARTICLE.names)
 
 
 def winning_paths(pages: DataFrame) -> DataFrame:

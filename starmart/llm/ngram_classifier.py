@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import SourceError
-from starmart.llm.support.batches import text_chunks
+from starmart.llm.support.batches import BATCH_BYTES, map_batches, text_chunks
 from starmart.llm.support.tables import uniform
 from starmart.llm.support.text import LOWER, Texts
 
@@ -60,12 +60,12 @@ def fit_classifier(
         raise SourceError(f"a classifier can have at most {MAX_LABELS} labels")
     position = F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("label"))
     size = F.lit(list(sizes.values())).cast("array<bigint>")[F.col("index")]
-    counted = (
+    examples = (
         rows.withColumn("index", (position - 1).cast("int"))
         .where(uniform("doc_id") * size < examples_per_label)
         .select("index", "text")
-        .mapInArrow(_count_trigrams, "cell bigint, n bigint")
     )
+    counted = map_batches(examples, _count_trigrams, "cell bigint, n bigint")
     cells, counts = map(np.asarray, counted.groupBy("cell").sum("n").toArrow().columns)
     counts = np.bincount(cells, counts, len(sizes) * _N_BUCKETS).reshape(-1, _N_BUCKETS)
 
@@ -92,7 +92,7 @@ def _trigrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 1 << 21):
+    for chunk in text_chunks(batches, BATCH_BYTES):
         texts = Texts.of(chunk["text"])
         places, buckets = _trigrams(texts)
         cells = chunk["index"].to_numpy()[texts.owners(places)] * _N_BUCKETS + buckets

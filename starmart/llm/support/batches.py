@@ -17,11 +17,27 @@ from starmart.llm.support.arrays import changes, offsets_of
 
 # Small enough for a chunk's working arrays to stay in the processor's cache.
 CHUNK_BYTES = 1 << 18
+BATCH_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes some texts and returns, by name, one array for each result.
 Compute = Callable[[pa.Array], dict[str, object]]
 
 
+def map_batches(
+    rows: DataFrame, apply: Callable[..., Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows with texts. It makes the session's batches small, unless that is set.
+
+    A task holds several copies of a batch outside the heap, and Spark's default allows 64 MB each.
+    """
+    conf = rows.sparkSession.conf
+    if conf.get(_BATCH_BYTES_SETTING, None) is None:
+        conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(apply, schema)
+
+
 def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
@@ -43,7 +59,7 @@ def map_texts(rows: DataFrame, compute: Compute, results: str) -> DataFrame:
             added = pa.record_batch(compute(chunk["text"]), schema=schema)
             yield pa.record_batch(kept.columns + added.columns, kept.column_names + schema.names)
 
-    return rows.mapInArrow(apply, schema_after(rows.drop("text"), results))
+    return map_batches(rows, apply, schema_after(rows.drop("text"), results))
 
 
 def from_text(compute: Compute, results: str) -> Column:

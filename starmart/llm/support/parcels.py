@@ -64,7 +64,7 @@ def receive(
     """Group the parcels by their receiver and hand each group to ``handle``."""
 
     def apply(group: pa.Table) -> pa.Table:
-        return handle(Inbox(group))
+        return _without_spare_memory(handle(Inbox(group)))
 
     return parcels.groupBy("receiver").applyInArrow(apply, schema)
 
@@ -79,6 +79,12 @@ def deliver(
     """Hand ``handle`` each of ``rows`` with the parcels that were sent to its ``address``."""
 
     def apply(row: pa.Table, group: pa.Table) -> pa.Table:
-        return handle(row, group)
+        return _without_spare_memory(handle(row, group))
 
     return rows.groupBy(address).cogroup(parcels.groupBy("receiver")).applyInArrow(apply, schema)
+
+
+def _without_spare_memory(result: pa.Table) -> pa.Table:
+    """A worker lives on into later jobs, and Arrow's pool would keep what a large group took."""
+    pa.default_memory_pool().release_unused()
+    return result

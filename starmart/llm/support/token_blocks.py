@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.llm.support.arrays import freeze, thaw
-from starmart.llm.support.batches import as_lists, text_chunks
+from starmart.llm.support.batches import as_lists, map_batches, text_chunks
 from starmart.llm.support.tables import settle
 from starmart.llm.support.text import Texts
 
@@ -72,7 +72,7 @@ def store_blocks(
         .add("documents", T.ArrayType(docs.drop("text").schema))
         .add("content", "binary")
     )
-    numbered = docs.mapInArrow(cut, schema).withColumn("block", F.monotonically_increasing_id())
+    numbered = map_batches(docs, cut, schema).withColumn("block", F.monotonically_increasing_id())
     blocks = settle(numbered)
     return blocks, blocks.agg(F.sum("n_tokens")).first()[0] or 0
 

@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 from starmart.llm.deobfuscation import CharacterModel, fit_character_model, restore_texts
 from starmart.llm.support.arrays import SpanHasher, sigmoid, spans, unfold
 from starmart.llm.support.batches import (
+    BATCH_BYTES,
     as_lists,
     flattened,
     from_text,
     list_lengths,
+    map_batches,
     map_texts,
     text_chunks,
 )
@@ -161,7 +163,7 @@ def _terms(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for chunk in text_chunks(batches, 1 << 21):
+    for chunk in text_chunks(batches, BATCH_BYTES):
         owners, hashes, _ = _terms(Texts.of(chunk["text"]))
         terms, indexes = np.unique(hashes, return_inverse=True)
         cells, counts = np.unique(indexes * chunk.num_rows + owners, return_counts=True)
@@ -174,7 +176,7 @@ def _count_by_label(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _leaning_terms(examples: DataFrame, max_terms: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted terms that lean most surely to toxic texts, and how likely each is a marker."""
-    counted = examples.mapInArrow(_count_by_label, "term bigint, toxic bigint, clean bigint")
+    counted = map_batches(examples, _count_by_label, "term bigint, toxic bigint, clean bigint")
     counts = settle(aggregate(counted.groupBy("term"), toxic="sum(toxic)", clean="sum(clean)"))
     share = counts.selectExpr("try_divide(sum(toxic), sum(toxic + clean))").first()[0]
     if share in (None, 0, 1):
