@@ -19,7 +19,7 @@ After Teh, "A hierarchical Bayesian language model based on Pitman-Yor processes
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, fields, replace
 from functools import partial
 
@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starmart.llm.seating import sample_tables
 from starmart.llm.support.arrays import (
@@ -56,6 +57,7 @@ _END = GOLDEN
 # The lowest bit of a key tells a word as a dish from the same word as a context.
 _DISH = np.uint64(1)
 _TILE_DRAWS, _STRIPE_DRAWS = range(2)
+_N_WAVES = 2
 
 _CELLS = parcel_schema(context="bigint", dish="bigint", count="int")
 _TILES = "tile bigint, cells binary, requests binary"
@@ -121,10 +123,10 @@ def score_documents(
     with Folder.scratch(docs.sparkSession, "restaurants") as scratch:
         tiles = write_through(receive(cells, _merge_tile, _TILES), scratch / "tiles")
         chain, totals = _run_sweeps(chain, tiles.drop("requests"), scratch)
-        predictions = settle(deliver(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS))
+        predictions = _in_waves(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS)
 
     schema = schema_after(marked.drop("text"), _SCORES)
-    scores = deliver(predictions, blocks, "block", partial(_score_block, chain), schema)
+    scores = _in_waves(predictions, blocks, "block", partial(_score_block, chain), schema)
     return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
 
@@ -182,6 +184,20 @@ class _Tile:
         return sample_tables(self.customers, rates, chain.sampler.context.discount, random)
 
 
+def _in_waves(
+    parcels: DataFrame, rows: DataFrame, address: str, handle: Callable, schema: StructType | str
+) -> DataFrame:
+    """``deliver`` to one share of the rows after another, so that less is shuffled at a time."""
+    results = []
+    for wave in range(_N_WAVES):
+        sent, addressed = (
+            table.where(F.pmod(F.xxhash64(column), F.lit(_N_WAVES)) == wave)
+            for table, column in ((parcels, "receiver"), (rows, address))
+        )
+        results.append(settle(deliver(sent, addressed, address, handle, schema)))
+    return union_all(results)
+
+
 def _tokenize(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     codes = texts.codes
     starts, ends = spans((codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r"))))
