@@ -21,11 +21,13 @@ from starmart.llm.support.addresses import host_of
 from starmart.llm.support.batches import map_batches, map_texts, schema_after, text_chunks
 from starmart.llm.support.tables import settle
 from starmart.operators.frames import aggregate
-from starmart.operators.lookup import Lookup, attach
+from starmart.operators.lookup import Lookup, attach, having_keys, lacking_keys
 
 MIN_VOTES = 2
-# A path needs this share of its host's votes, so no host has more than a thousand winners.
-MIN_HOST_SHARE = 0.001
+
+# Up to so many winners, a host's pages share one list. Beyond it, each page looks up its own.
+_SHARED_WINNERS = 1_000
+_SUREST_FIRST = "sort_array(collect_set(struct(n_votes / n_pages, n_votes, path)), false).path"
 
 # Text counts less for each container further out, so the tightest one around it scores highest.
 # A section is by definition part of something larger, so its text loses less.
@@ -52,11 +54,7 @@ def extract_articles(pages: DataFrame, keep: Sequence[str] = ("page_id", "url"))
         host_of(F.col("url")).alias("host"),
         F.col("html").alias("text"),
     )
-    ranked = aggregate(
-        winning_paths(pages).groupBy("host"),
-        winners="sort_array(collect_list(struct(n_votes / n_pages, n_votes, path)), false).path",
-    )
-    guided = attach(hosted, Lookup(settle(ranked), ["host"])).drop("host")
+    guided = _with_winners(hosted, winning_paths(pages)).drop("host")
     schema = schema_after(guided.select("kept"), "text string, path string, by_consensus boolean")
     return map_batches(guided, _extract, schema).select("kept.*", *_ARTICLE.names)
 
@@ -73,9 +71,30 @@ def winning_paths(pages: DataFrame) -> DataFrame:
         n_pages="count(*)",
         n_votes="count_if(path = best)",
     ).where(f"n_votes >= {MIN_VOTES} AND 2 * n_votes > n_pages")
-    votes = settle(votes)
-    totals = Lookup(aggregate(votes.groupBy("host"), total="sum(n_votes)"), ["host"])
-    return attach(votes, totals).where(f"n_votes >= {MIN_HOST_SHARE} * total").drop("total")
+    return settle(votes)
+
+
+def _with_winners(hosted: DataFrame, winners: DataFrame) -> DataFrame:
+    """Add a ranked list ``winners`` that includes every winning path which the page has.
+
+    A long list is never built or copied to each page. Instead the pages of such a host join their
+    own paths to the winners, which takes one more reading of them and gives the same articles.
+    """
+    counts = aggregate(winners.groupBy("host"), n_winners="count(*)")
+    varied = settle(counts.where(f"n_winners > {_SHARED_WINNERS}").select("host"))
+    shared = aggregate(lacking_keys(winners, varied).groupBy("host"), winners=_SUREST_FIRST)
+    by_host = Lookup(settle(shared), ["host"])
+    if varied.isEmpty():
+        return attach(hosted, by_host)
+
+    keyed = hosted.withColumn("digest", F.unhex(F.sha2("text", 256)))
+    pages = having_keys(keyed.select("host", "digest", "text").dropna(), varied)
+    listed = settle(map_texts(pages, _container_paths, "paths array<bigint>"))
+    paths = listed.selectExpr("host", "digest", "explode(paths) AS path")
+    won = attach(paths, Lookup(winners, ["host", "path"])).dropna(subset="n_votes")
+    own = settle(aggregate(won.groupBy("host", "digest"), own=_SUREST_FIRST))
+    guided = attach(keyed, by_host, Lookup(own, ["host", "digest"]))
+    return guided.select(*hosted.columns, F.coalesce("winners", "own").alias("winners"))
 
 
 def container_scores(page: Page) -> dict[Element, float]:
@@ -120,6 +139,12 @@ def _ballots(column: pa.Array) -> dict[str, list]:
     return ballots
 
 
+def _container_paths(column: pa.Array) -> dict[str, list]:
+    known_traits = {}
+    pages = (Page(html, known_traits) for html in column.to_pylist())
+    return {"paths": [list({each.path for each in container_scores(page)}) for page in pages]}
+
+
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         known_traits = {}

@@ -1,5 +1,7 @@
 """The pages are made up for the tests."""
 
+from itertools import product
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -91,3 +93,33 @@ def test_the_host_outvotes_a_page_whose_teasers_outweigh_its_article(spark):
     assert found[11][2:] == found[12][2:] == (LONG, "body>div.more", False)
     assert (found[13].text, found[14].text, found[None].text) == ("", "", prose(1, 80_000))
     assert html_extraction.extract_articles(pages.limit(0)).isEmpty()
+
+
+def templated(name, article, teasers="More"):
+    return f'<div class="{name}"><p>{article}</div><div class="more"><p>{teasers}</div>'
+
+
+def test_a_rare_template_keeps_its_consensus_on_a_large_host(spark):
+    htmls = [templated("c", "Brief.", LONG), *[templated("c", LONG)] * 6, *["<main>Other"] * 7000]
+    pages = frame(spark, SCHEMA, [(n, "http://a.example/", html) for n, html in enumerate(htmls)])
+    found = by_id(html_extraction.extract_articles(pages), "page_id")
+    assert found[0][2:] == ("Brief.", "body>div.c", True)
+
+
+def test_a_page_gets_only_its_own_of_very_many_winners_and_none_is_lost(spark):
+    names = ["x" + "".join(letters) for letters in product("bcdfghjklmn", repeat=3)]
+    htmls = [templated(name, "Brief.", LONG) for name in names]
+    htmls += [templated(name, "The long one.") for name in names] * 2
+    rows = [(n, "http://a.example/", html) for n, html in enumerate(htmls)]
+    rows += [(-1, "http://a.example/", None), (-2, "http://b.example/", htmls[0])]
+    rows += [(-3, "http://c.example/", htmls[0]), *[(-4, "http://c.example/", htmls[1331])] * 2]
+    pages = frame(spark, SCHEMA, rows)
+    articles = html_extraction.extract_articles(pages).collect()
+    found = {row.page_id: row.text for row in articles}
+    assert len(articles) == len(rows)
+    assert {found[n] for n in range(len(names))} == {"Brief."}
+    assert (found[-1], found[-2], found[-3]) == ("", LONG, "Brief.")
+
+    hosted = frame(spark, "host string, text string", [("a.example", htmls[0])] * 2)
+    guided = html_extraction._with_winners(hosted, html_extraction.winning_paths(pages))
+    assert [len(row.winners) for row in guided.collect()] == [1, 1]
