@@ -5,7 +5,7 @@ expected to give ``r * n_tokens * posterior`` tokens to each. The rates minimise
 
     sum over domains of (expected tokens - target tokens) ** 2 / tokens in the corpus
 
-within ``0 <= r <= max_rate``, by projected gradient descent from a rate of 1. Measuring steps in
+subject to ``r >= 0``, by projected gradient descent from a rate of 1. Measuring steps in
 tokens makes a step size of 1 safe for any corpus. An iteration is one aggregation over a narrow
 stored table; only one number per domain leaves the executors. Those numbers are all it takes to
 repeat the descent for any document, so the mix is applied without joining or shuffling a text.
@@ -14,6 +14,7 @@ repeat the descent for any document, so the mix is applied without joining or sh
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
@@ -30,7 +31,6 @@ from starmart.llm.support.text import SPACE, Texts
 
 log = logging.getLogger(__name__)
 
-MAX_RATE = 4.0
 MAX_ITERATIONS = 100
 TOLERANCE = 1e-4
 
@@ -92,7 +92,7 @@ def fit_mix(
     weights: Mapping[str, float],
     *,
     total_tokens: float | None = None,
-    max_rate: float = MAX_RATE,
+    max_rate: float = math.inf,
     seed: int = 0,
 ) -> Mix:
     """Fit the rates of all ``docs`` (``doc_id``, ``text``) to target ``weights`` by domain.
@@ -102,6 +102,8 @@ def fit_mix(
     are shared among the others; if it knows none, all rates stay 1. Targets out of reach are
     approached as far as possible, with a warning. A null or empty text has no tokens, belongs to
     no domain and has rate 0. Repeated rows and rows without an id count like any other.
+
+    A rare domain is repeated as often as its target takes, unless a ``max_rate`` is given.
     """
     if any(weight < 0 for weight in weights.values()) or max_rate <= 0:
         raise ValueError("weights cannot be negative, and max_rate must be positive")

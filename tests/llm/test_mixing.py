@@ -32,6 +32,16 @@ def test_soft_members_are_shared_out_so_that_totals_match(spark, classifier):
     assert sum(row.n_copies * row.n_tokens for row in rates) == pytest.approx(8000, rel=0.1)
 
 
+def test_rare_domains_reach_their_shares(spark, classifier):
+    languages = ["en"] * 480 + ["de", "fr"] * 10
+    docs = documents(spark, [(n, prose(n, 30, language)) for n, language in enumerate(languages)])
+    fitted = fit_mix(docs, classifier, {"en": 0.4, "de": 0.3, "fr": 0.3})
+    targets = {"en": 6000, "de": 4500, "fr": 4500}
+    assert expected_tokens(fitted.rates().collect()) == pytest.approx(targets, abs=2)
+    mixed = [languages[row.doc_id] for row in fitted.apply(docs).collect()]
+    assert {name: 30 * mixed.count(name) for name in targets} == pytest.approx(targets, rel=0.1)
+
+
 def test_targets_out_of_reach_stop_at_the_bounds(spark, classifier, caplog):
     rows = [(1, prose(1, 100, "en")), (2, prose(2, 10, "fr"))]
     rates = by_id(fit_mix(documents(spark, rows), classifier, {"fr": 1.0}, max_rate=3).rates())

@@ -59,7 +59,14 @@ def test_each_stage_drops_its_own_cases_from_what_the_last_kept(spark, tables, m
     ]
     assert all(docs.dtypes == given[0].dtypes for docs in [*given, mix])
     assert set(bag(mix)) <= set(bag(given[-1]))
-    assert mix.where("lang = 'fr'").count() == 4 * 20
+
+    def n_tokens(docs):
+        return sum(len(row.text.split()) for row in docs.collect())
+
+    # Without Spanish texts, German and French are each due a quarter of the tokens.
+    for language in ("de", "fr"):
+        mixed = mix.where(mix.lang == language)
+        assert n_tokens(mixed) == pytest.approx(n_tokens(given[-1]) / 4, rel=0.03)
 
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
