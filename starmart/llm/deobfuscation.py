@@ -7,11 +7,12 @@ decoding finds the path that is likeliest under the channel and a character 4-gr
 corpus's words. Leaving the text as it is written is always one of the paths.
 
 All lattices of a batch are decoded side by side, one column per step. A stretch far longer than
-any word, such as encoded data, is decoded as several lattices in a row.
+any word, such as encoded data, is decoded by itself, in one piece.
 """
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -56,7 +57,8 @@ _MAX_COST = 16.0
 _LETTER, _SEPARATOR, _END = range(3)
 _OWN_LETTER = -1
 _LONGEST_RUN = 3
-_LATTICE_COLUMNS = 512
+# A longer lattice would soon be the only one left, and array steps over one lattice are slow.
+_SIDE_BY_SIDE_COLUMNS = 512
 _ARC = np.dtype([("letter", "i4"), ("copies", "i1"), ("cost", "f4")])
 
 
@@ -119,10 +121,51 @@ class CharacterModel:
     def _best_arcs(self, codes: np.ndarray, classes: np.ndarray, runs: np.ndarray) -> np.ndarray:
         """The arc of each column on the cheapest path through its lattice."""
         readings = classes * _LONGEST_RUN + np.minimum(runs, _LONGEST_RUN) - 1
+        is_last, chosen = classes == _END, np.zeros(len(codes), _ARC)
+        ends = np.flatnonzero(is_last) + 1
+        lengths = np.diff(ends, prepend=0)
+        is_long = lengths > _SIDE_BY_SIDE_COLUMNS
+        columns, short = (codes, readings), np.repeat(~is_long, lengths)
+        chosen[short] = self._decode_side_by_side(*(each[short] for each in (*columns, is_last)))
+        for start, end in zip((ends - lengths)[is_long], ends[is_long]):
+            chosen[start:end] = self._decode_alone(*(each[start:end] for each in columns))
+        return chosen
+
+    def _decode_alone(self, codes: np.ndarray, readings: np.ndarray) -> np.ndarray:
+        """Viterbi decoding of one lattice, with the same result as side by side, ties included."""
+        costs = memoryview(self.costs.astype(np.float32))
+        symbols = _symbols(_ARCS["letter"], _ARCS["letter"] > 0).tolist()
+        first_arcs, parents, taken = _FIRST_ARC.tolist(), array("q"), array("H")
+        paths = [(0, 0.0, -1)]
+        for own, reading in zip(*map(memoryview, (_symbols(codes, codes > 0), readings))):
+            arcs, reached = _READINGS[reading], {}
+            for start, so_far, parent in paths:
+                for arc, (letter, copies, cost) in enumerate(arcs, first_arcs[reading]):
+                    symbol = own if letter == _OWN_LETTER else symbols[arc]
+                    state, cost = start, so_far + cost
+                    for _ in range(copies):
+                        gram = state * _N_SYMBOLS + symbol
+                        cost += costs[gram]
+                        state = gram % (_N_GRAMS // _N_SYMBOLS) if symbol != _BOUNDARY else 0
+                    if state not in reached or cost < reached[state][0]:
+                        reached[state] = cost, parent, arc
+            paths = []
+            for state, (cost, parent, arc) in sorted(reached.items()):
+                paths.append((state, cost, len(taken)))
+                parents.append(parent)
+                taken.append(arc)
+
+        chosen, path = array("H"), paths[0][2]
+        while path >= 0:
+            chosen.append(taken[path])
+            path = parents[path]
+        return _ARCS[np.asarray(chosen)[::-1]]
+
+    def _decode_side_by_side(
+        self, codes: np.ndarray, readings: np.ndarray, is_last: np.ndarray
+    ) -> np.ndarray:
         first_arcs, n_arcs = _FIRST_ARC[readings], np.diff(_FIRST_ARC)[readings]
-        _, places = unfold(np.diff(np.flatnonzero(classes == _END), prepend=-1))
-        is_first = places % _LATTICE_COLUMNS == 0
-        column, is_last = np.flatnonzero(is_first), np.roll(is_first, -1)
+        column = np.flatnonzero(np.roll(is_last, 1))
         state, cost = np.zeros(len(column), np.int64), np.zeros(len(column))
         alive, steps = np.arange(len(column)), []
         while len(alive):

@@ -66,7 +66,18 @@ def test_plain_text_stays_as_it_is(model):
 def test_an_endless_stretch_is_decoded_to_its_end(model):
     words = restored(model, "l o s e r " * 30_000 + "m o r o n")[0].split()
     assert words[-1] == "moron"
-    assert words.count("loser") > 29_000
+    assert words.count("loser") == len(words) - 1 == 30_000
+
+
+def test_no_word_of_a_long_stretch_is_broken(model):
+    assert restored(model, "1 d 1 0 t " * 1000)[0].split() == ["idiot"] * 1000
+
+
+def test_a_lattice_is_decoded_alike_alone_and_side_by_side(model, monkeypatch):
+    texts = ["".join(random.Random(n).choices("loserid0135$!*| .-éЖ", k=60)) for n in range(100)]
+    side_by_side = restored(model, *texts)
+    monkeypatch.setattr(deobfuscation, "_SIDE_BY_SIDE_COLUMNS", 0)
+    assert restored(model, *texts) == side_by_side
 
 
 def test_the_decoder_finds_the_cheapest_of_all_readings(model):
