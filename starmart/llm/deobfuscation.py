@@ -6,6 +6,9 @@ a lattice with one column per run of equal characters and one arc per reading of
 decoding finds the path that is likeliest under the channel and a character 4-gram model of the
 corpus's words. Leaving the text as it is written is always one of the paths.
 
+Plain spelling has doubled letters and spaces too, so where nothing else hints at a disguise, each
+edit costs more. Lattices end at line breaks, and at gaps that no reading would gain by closing.
+
 All lattices of a batch are decoded side by side, one column per step. A stretch far longer than
 any word, such as encoded data, is decoded by itself, in one piece.
 """
@@ -15,6 +18,7 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -46,11 +50,13 @@ STAND_INS = {
 SUBSTITUTION_COST = 1.5
 STRETCH_COST = 1.5
 SEPARATOR_COST = 2.0
+# Added to each of these in text that looks like plain spelling.
+PLAIN_TEXT_COST = 4.0
 
 # The model's alphabet: a word boundary, a to z, and five groups for all other letters.
 _BITS, _ORDER = 5, 4
 _N_SYMBOLS, _N_GRAMS = 1 << _BITS, 1 << (_BITS * _ORDER)
-_BOUNDARY = 0
+_BOUNDARY, _ANY = 0, _N_SYMBOLS
 _MAX_COST = 16.0
 
 # A column is of the class of its stand-in's code point, or of one of these.
@@ -78,7 +84,12 @@ def _readings(column_class: int, run: int) -> list[tuple[int, int, float]]:
     return arcs
 
 
-_READINGS = [_readings(code, run + 1) for code in range(128) for run in range(_LONGEST_RUN)]
+_READINGS = [
+    [(letter, copies, cost and cost + extra) for letter, copies, cost in _readings(code, run + 1)]
+    for code in range(128)
+    for run in range(_LONGEST_RUN)
+    for extra in (0, PLAIN_TEXT_COST)
+]
 _ARCS = np.array([arc for arcs in _READINGS for arc in arcs], _ARC)
 _FIRST_ARC = offsets_of([len(arcs) for arcs in _READINGS])
 _IS_STAND_IN = np.isin(np.arange(128), [ord(character) for character in STAND_INS])
@@ -93,7 +104,9 @@ class CharacterModel:
     def restore(self, texts: Texts) -> Texts:
         """The texts with the likeliest reading of every stretch that may be disguised."""
         lower, kinds = texts.lower(), texts.kinds()
-        starts, ends = _suspect_spans(lower, kinds)
+        is_plain = np.ones(len(lower), bool)
+        is_plain[covered(*_suspect_spans(lower, kinds))] = False
+        starts, ends = self._lattice_spans(lower, kinds, is_plain)
         if not len(starts):
             return texts
         # The character after a span is its last column, which closes the word.
@@ -108,7 +121,7 @@ class CharacterModel:
             [_END, _LETTER, codes],
             _SEPARATOR,
         )
-        arcs = self._best_arcs(codes, classes, runs)
+        arcs = self._best_arcs(codes, classes, runs, is_plain[places])
 
         edited = arcs["cost"] > 0
         arcs, places, runs = arcs[edited], places[edited], runs[edited]
@@ -118,9 +131,70 @@ class CharacterModel:
         copies[places] = arcs["copies"]
         return Texts(np.repeat(restored, copies), offsets_of(texts.total(copies).astype(np.int64)))
 
-    def _best_arcs(self, codes: np.ndarray, classes: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    def _lattice_spans(
+        self, lower: np.ndarray, kinds: np.ndarray, is_plain: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The stretches that are suspect, have a doubled letter, or have a gap that may close."""
+        is_letter = kinds >= LOWER
+        starts, ends = spans(is_letter | _stand_ins(lower, is_letter) | ~is_plain)
+        if not len(starts):
+            return starts, ends
+        is_double = np.append(False, (lower[1:] == lower[:-1]) & is_letter[1:])
+        symbols = np.where(is_letter, _symbols(lower, is_letter), _ANY)
+        gains = self._closing_gains(symbols, is_double, ends[:-1], starts[1:])
+
+        column_cost = SEPARATOR_COST + PLAIN_TEXT_COST
+        gaps = np.flatnonzero(gains > column_cost)
+        gap, place = unfold(starts[gaps + 1] - ends[gaps])
+        places = ends[gaps][gap] + place
+        codes = lower[places]
+        n_columns = np.bincount(gap, codes != lower[places - 1])
+        # A stand-in within a gap is an ornament, which ends a word as a line break does.
+        n_breaks = np.bincount(gap, (codes == ord("\n")) | _IS_STAND_IN.take(codes, mode="clip"))
+        is_joined = np.zeros(len(gains), bool)
+        is_joined[gaps] = (gains[gaps] > n_columns * column_cost) & (n_breaks == 0)
+
+        clues = np.append(np.flatnonzero(is_double | ~is_plain), starts[1:][is_joined])
+        starts, ends = starts[np.append(True, ~is_joined)], ends[np.append(~is_joined, True)]
+        has_clue = np.zeros(len(starts), bool)
+        has_clue[np.searchsorted(starts, clues, "right") - 1] = True
+        return starts[has_clue], ends[has_clue]
+
+    def _closing_gains(
+        self, symbols: np.ndarray, is_double: np.ndarray, starts: np.ndarray, ends: np.ndarray
+    ) -> np.ndarray:
+        """The most that closing each gap saves under the model, however the rest is read."""
+        # Past a doubled letter or anything but a letter, the symbols depend on the reading.
+        before, after = [symbols[starts - 1]], [symbols[ends]]
+        for step in range(1, _ORDER - 1):
+            is_open = (before[0] == _ANY) | is_double[starts - step]
+            before.insert(0, np.where(is_open, _ANY, symbols[starts - step - 1]))
+            is_open = (after[-1] == _ANY) | is_double.take(ends + step, mode="clip")
+            after.append(np.where(is_open, _ANY, symbols.take(ends + step, mode="clip")))
+        around = (*before, *after)
+        return sum(table[around[n : n + _ORDER]] for n, table in enumerate(self._gain_tables))
+
+    @cached_property
+    def _gain_tables(self) -> list[np.ndarray]:
+        """What each of the three grams across a closed gap saves; for ``_ANY``, at most."""
+        costs, tables = self.costs.astype(np.float32).reshape([_N_SYMBOLS] * _ORDER), []
+        for n_before in range(_ORDER - 1, 0, -1):
+            gains = costs[(_BOUNDARY,) * n_before] - costs
+            if n_before == _ORDER - 1:
+                gains += costs[..., _BOUNDARY, None]
+            # Once a word has ended after the gap, it no longer matters whether that was closed.
+            for axis in range(n_before, _ORDER - 1):
+                gains.swapaxes(0, axis)[_BOUNDARY] = 0
+            for axis in range(_ORDER):
+                gains = np.concatenate([gains, gains.max(axis, keepdims=True)], axis)
+            tables.append(gains)
+        return tables
+
+    def _best_arcs(
+        self, codes: np.ndarray, classes: np.ndarray, runs: np.ndarray, is_plain: np.ndarray
+    ) -> np.ndarray:
         """The arc of each column on the cheapest path through its lattice."""
-        readings = classes * _LONGEST_RUN + np.minimum(runs, _LONGEST_RUN) - 1
+        readings = 2 * (classes * _LONGEST_RUN + np.minimum(runs, _LONGEST_RUN) - 1) + is_plain
         is_last, chosen = classes == _END, np.zeros(len(codes), _ARC)
         ends = np.flatnonzero(is_last) + 1
         lengths = np.diff(ends, prepend=0)

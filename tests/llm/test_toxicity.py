@@ -1,6 +1,7 @@
 """The insults and their disguises are made up for the tests."""
 
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -52,6 +53,14 @@ def restored(model, *texts):
         ("worthlesssss", "worthless"),
         ("iiddiioott", "idiot"),
         ("l o s e r m o r o n", "loser moron"),
+        ("stuupid", "stupid"),
+        ("an looser.", "an loser."),
+        ("an id iot in", "an idiot in"),
+        ("st up id", "stupid"),
+        ("wort  hless", "worthless"),
+        ("1d iott", "idiot"),
+        ("1 diot", "idiot"),
+        ("m 0 ron", "moron"),
     ],
 )
 def test_disguises_are_undone(model, written, meant):
@@ -63,6 +72,25 @@ def test_plain_text_stays_as_it_is(model):
     assert restored(model, *texts) == texts
 
 
+def test_whole_words_keep_their_doubled_letters_and_their_spaces(model):
+    texts = [f"{prose(n, 40)} {' '.join(INSULTS)} {prose(-n, 40)}" for n in range(1000, 1050)]
+    # Two doubled letters in a row are no plain spelling, but the made-up prose has a few.
+    texts = [re.sub(r"\w*(\w)\1(\w)\2\w*", "heer", text) for text in texts]
+    assert restored(model, *texts) == texts
+
+
+def test_lattices_end_only_at_gaps_that_would_stay_open(model, monkeypatch):
+    pieces = "id iot i d st up stuu pid lo ser 1d m0 ron wort hless he an ing".split()
+    texts = [" ".join(random.Random(seed).choices(pieces, k=30)) for seed in range(200)]
+    found = restored(model, *texts)
+    monkeypatch.setattr(
+        deobfuscation.CharacterModel,
+        "_closing_gains",
+        lambda self, symbols, is_double, starts, ends: np.full(len(starts), np.inf),
+    )
+    assert restored(model, *texts) == found != texts
+
+
 def test_an_endless_stretch_is_decoded_to_its_end(model):
     words = restored(model, "l o s e r " * 30_000 + "m o r o n")[0].split()
     assert words[-1] == "moron"
