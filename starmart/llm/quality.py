@@ -11,27 +11,30 @@ After Bradley and Terry, "Rank analysis of incomplete block designs", Biometrika
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.support.arrays import SpanHasher, sigmoid, spans
-from starmart.llm.support.batches import as_lists, flattened, map_texts
-from starmart.llm.support.tables import bounded_sample, labelled_sample, settle
+from starmart.llm.support.arrays import SpanHasher, freeze, sigmoid, spans, thaw
+from starmart.llm.support.batches import as_lists, flattened, map_batches, map_texts
+from starmart.llm.support.tables import broadcast_if_small, settle, usable_labels
 from starmart.llm.support.text import DIGIT, LOWER, PUNCTUATION, SPACE, SYMBOL, UPPER, Texts
+from starmart.model import ID
+from starmart.operators.lookup import Lookup, attach, fits_broadcast, size_in_memory
+from starmart.operators.numbering import number_series
 
-MAX_EXAMPLES = 20_000
-MAX_PAIRS = 80_000
 PASS_SCORE = 0.7
 
 # Each statistic also enters through hinges at these standard scores, so its effect can bend.
 _KNOTS = (-2.0, -1.0, 0.0, 1.0, 2.0)
 _RIDGE = 1.0
-_PAIRS_AT_ONCE = 4096
+_MAX_STEPS = 50
+_SIDES = ("winner", "loser")
+_PAIRS_AT_ONCE = 512
 # Strengths are limited and counted in bins, so that their histogram has a fixed size.
 _MAX_STRENGTH, _BINS_PER_UNIT = 64, 64
 _N_BINS = 2 * _MAX_STRENGTH * _BINS_PER_UNIT + 1
@@ -45,73 +48,58 @@ class Ranker:
     scales: np.ndarray
     weights: np.ndarray
 
+    def features(self, statistics: np.ndarray) -> np.ndarray:
+        return _features((statistics - self.means) / self.scales)
+
     def strengths(self, column: pa.Array) -> np.ndarray:
         statistics = text_statistics(Texts.of(column))
-        strengths = _features((statistics - self.means) / self.scales) @ self.weights
+        strengths = self.features(statistics) @ self.weights
         has_words = statistics[:, 0] > 0
         return np.where(has_words, strengths.clip(1 - _MAX_STRENGTH, _MAX_STRENGTH), -_MAX_STRENGTH)
 
 
-def score_quality(
-    docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES
-) -> DataFrame:
+def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The whole route from ``labels`` (``doc_id``, ``label``; 1 is good) to ``pass_quantile``.
 
-    Pairs are drawn from at most ``max_examples`` labelled documents, and the quantile is the one
-    that separates those best. Null labels, and labels without a document, are ignored. Without
-    examples of both labels, only the texts without a word fail.
+    Every labelled document is in the pairs, and the quantile is the one that separates all of them
+    best. Null labels, and labels without a document, are ignored. Without examples of both labels,
+    only the texts without a word fail.
     """
-    sample = labelled_sample(docs, labels, max_examples)
-    ranked = settle(rank_documents(docs, fit_ranker(docs, preferences_from_labels(sample))))
-    return pass_quantile(ranked, separating_quantile(ranked, sample))
-
-
-def preferences_from_labels(sample: DataFrame, n_rivals: int = 4) -> DataFrame:
-    """``winner``, ``loser``: each row of a bounded sample against a few of the other label."""
-    of_label = Window.partitionBy("label").orderBy("doc_id")
-    rivals = sample.select(
-        F.col("doc_id").alias("rival"),
-        (1 - F.col("label")).alias("label"),
-        (F.row_number().over(of_label) - 1).alias("number"),
-    )
-    sizes = dict(sample.groupBy("label").count().collect())
-    n_others = f"IF(label = 1, {sizes.get(0, 1)}, {sizes.get(1, 1)})"
+    labelled = settle(usable_labels(docs, labels))
+    ranked = settle(rank_documents(docs, fit_ranker(docs, preferences_from_labels(labelled))))
+    return pass_quantile(ranked, separating_quantile(ranked, labelled))
+
+
+def preferences_from_labels(labelled: DataFrame, n_rivals: int = 4) -> DataFrame:
+    """``winner``, ``loser``: every labelled document against a few of the other label."""
+    numbered, sizes = number_series(labelled.select("doc_id", "label"), "label", ["doc_id"], [0, 0])
+    rivals = numbered.selectExpr("doc_id AS rival", "1 - label AS label", f"{ID} AS number")
+    n_bad, n_good = (max(size["n_rows"], 1) for size in sizes)
+    n_others = f"IF(label = 1, {n_bad}, {n_good})"
     draws = f"transform(sequence(1, {n_rivals}), draw -> pmod(xxhash64(doc_id, draw), {n_others}))"
+    drawn = labelled.selectExpr("doc_id", "label", f"explode({draws}) AS number")
     return (
-        sample.selectExpr("doc_id", "label", f"explode({draws}) AS number")
-        .join(rivals, ["label", "number"])
+        attach(drawn, Lookup(rivals, ["label", "number"]))
+        .where("rival IS NOT NULL")
         .selectExpr("IF(label = 1, doc_id, rival)", "IF(label = 1, rival, doc_id)")
-        .toDF("winner", "loser")
+        .toDF(*_SIDES)
     )
 
 
-def fit_ranker(docs: DataFrame, preferences: DataFrame, max_pairs: int = MAX_PAIRS) -> Ranker:
-    """Fit to at most ``max_pairs`` of ``preferences`` (``winner``, ``loser``), chosen by hash.
+def fit_ranker(docs: DataFrame, preferences: DataFrame) -> Ranker:
+    """Fit to all of ``preferences`` (``winner``, ``loser``). Only sums over them are collected.
 
-    Only the statistics of their documents are collected. Pairs with a null or an unknown id are
-    ignored; repeated and contradictory ones all count. Without pairs all strengths are equal.
+    Pairs with a null or an unknown id are ignored; repeated and contradictory ones all count.
+    Without pairs all strengths are equal.
     """
-    sides = ["winner", "loser"]
-    pairs = bounded_sample(preferences.select(*sides).dropna(), max_pairs, *sides)
-    wanted = F.broadcast(pairs.select(F.explode(F.array(*sides)).alias("doc_id")).distinct())
+    pairs = settle(preferences.select(*_SIDES).dropna())
+    ids = settle(pairs.select(F.explode(F.array(*_SIDES)).alias("doc_id")).distinct())
+    described = settle(_statistics_by_id(docs, ids))
     width = text_statistics(Texts.of(pa.array([""]))).shape[1]
-
-    def describe(texts: pa.Array) -> dict[str, pa.Array]:
-        values = text_statistics(Texts.of(texts)).ravel()
-        return {"statistics": as_lists(values, np.full(len(texts), width))}
-
-    compared = docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
-    described = map_texts(compared, describe, "statistics array<double>").groupBy("doc_id")
-    table = described.agg(F.max("statistics").alias("statistics")).toArrow().sort_by("doc_id")
-    statistics = flattened(table["statistics"]).reshape(-1, width)
-    if not len(statistics):
-        statistics = np.zeros((1, width))
-
-    means, scales = statistics.mean(axis=0), statistics.std(axis=0).clip(0.02)
-    features = _features((statistics - means) / scales)
-    rows = [pc.index_in(side, table["doc_id"]) for side in pairs.toArrow().columns]
-    winners, losers = map(np.asarray, pa.table(rows, sides).drop_null().columns)
-    return Ranker(means, scales, _minimise_pair_loss(features, winners, losers))
+    values = [F.col("statistics")[index] for index in range(width)]
+    moments = described.select(*(F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop)))
+    means, deviations = np.nan_to_num(np.array(tuple(moments.first()), float))
+    return _minimise_pair_loss(_pair_blocks(pairs, described), means, deviations.clip(0.02))
 
 
 def rank_documents(docs: DataFrame, ranker: Ranker) -> DataFrame:
@@ -143,10 +131,10 @@ def pass_quantile(ranked: DataFrame, quantile: float) -> DataFrame:
     return scored.withColumn("is_good", F.col("score") >= PASS_SCORE)
 
 
-def separating_quantile(ranked: DataFrame, sample: DataFrame) -> float:
-    """The quantile of all strengths at which the fewest labels of a bounded sample are missed."""
-    labelled = settle(ranked.join(F.broadcast(sample), "doc_id").distinct())
-    bad, good = (_histogram(labelled.where(F.col("label") == label)) for label in (0, 1))
+def separating_quantile(ranked: DataFrame, labelled: DataFrame) -> float:
+    """The quantile of all strengths at which the fewest of all labels are missed."""
+    judged = settle(ranked.join(broadcast_if_small(labelled), "doc_id").distinct())
+    bad, good = (_histogram(judged.where(F.col("label") == label)) for label in (0, 1))
     if not (bad.any() and good.any()):
         return 0.0
     errors = np.append(0, np.cumsum(good - bad))
@@ -197,32 +185,74 @@ def _features(standard_scores: np.ndarray) -> np.ndarray:
     return np.hstack([limited, *hinges])
 
 
-def _minimise_pair_loss(
-    features: np.ndarray, winners: np.ndarray, losers: np.ndarray
-) -> np.ndarray:
-    """Newton's method on the ridge-penalised logistic loss, halving steps that overshoot."""
-
-    def loss(weights: np.ndarray) -> float:
-        strengths = features @ weights
-        of_pairs = np.logaddexp(0, strengths[losers] - strengths[winners])
-        return of_pairs.sum() + _RIDGE * weights @ weights / 2
-
-    weights = np.zeros(features.shape[1])
-    for _ in range(50):
-        descent, curvature = -_RIDGE * weights, _RIDGE * np.eye(len(weights))
-        for start in range(0, len(winners), _PAIRS_AT_ONCE):
-            part = slice(start, start + _PAIRS_AT_ONCE)
-            differences = features[winners[part]] - features[losers[part]]
-            upsets = sigmoid(-differences @ weights)
-            descent += upsets @ differences
-            curvature += (differences.T * (upsets * (1 - upsets))) @ differences
-        step = np.linalg.solve(curvature, descent)
-        while loss(weights + step) > loss(weights):
-            step /= 2
-        weights = weights + step
-        if np.abs(step).max() < 1e-6:
-            break
-    return weights
+def _statistics_by_id(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id`` and ``statistics``, once for each of ``ids`` that has a document."""
+
+    def describe(texts: pa.Array) -> dict[str, pa.Array]:
+        values = text_statistics(Texts.of(texts))
+        return {"statistics": as_lists(values.ravel(), np.full(len(texts), values.shape[1]))}
+
+    texts, result = docs.select("doc_id", "text"), "statistics array<double>"
+    if fits_broadcast(ids):
+        described = map_texts(texts.join(F.broadcast(ids), "doc_id", "left_semi"), describe, result)
+    else:
+        # Describing every text first keeps the texts out of the shuffle.
+        described = map_texts(texts, describe, result).join(ids, "doc_id", "left_semi")
+    return described.groupBy("doc_id").agg(F.max("statistics").alias("statistics"))
+
+
+def _pair_blocks(pairs: DataFrame, described: DataFrame) -> DataFrame:
+    """The statistics of both sides of every pair, stored in blocks to be read many times."""
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, _PAIRS_AT_ONCE):
+                sides = batch.slice(start, _PAIRS_AT_ONCE).columns
+                yield pa.record_batch({"block": [freeze(*map(flattened, sides))]})
+
+    size = size_in_memory(described)
+    lookups = [Lookup(described.toDF(s, f"of_{s}"), [s], max_bytes=size) for s in _SIDES]
+    return settle(map_batches(attach(pairs, *lookups).drop(*_SIDES).dropna(), pack, "block binary"))
+
+
+def _pair_loss(blocks: DataFrame, ranker: Ranker) -> tuple[float, np.ndarray]:
+    """The ridge-penalised logistic loss of all pairs, and Newton's step from there, in one pass."""
+    weights, n_weights = ranker.weights, len(ranker.weights)
+    n_sums = 1 + n_weights + n_weights**2
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(n_sums)
+        for block in (block for batch in batches for block in batch["block"]):
+            winners, losers = (side.reshape(-1, len(ranker.means)) for side in thaw(block))
+            differences = ranker.features(winners) - ranker.features(losers)
+            margins = differences @ weights
+            upsets = sigmoid(-margins)
+            scaled = differences * np.sqrt(upsets * (1 - upsets))[:, None]
+            parts = np.logaddexp(0, -margins).sum(), upsets @ differences, scaled.T @ scaled
+            sums += np.concatenate(parts, axis=None)
+        cells = np.flatnonzero(sums)
+        yield pa.record_batch({"cell": cells, "value": sums[cells]})
+
+    summed = map_batches(blocks, add_up, "cell bigint, value double").groupBy("cell").sum("value")
+    totals = np.bincount(*map(np.asarray, summed.toArrow().columns), n_sums)
+    (loss,), descent, curvature = np.split(totals, [1, 1 + n_weights])
+    curvature = curvature.reshape(n_weights, n_weights) + _RIDGE * np.eye(n_weights)
+    step = np.linalg.solve(curvature, descent - _RIDGE * weights)
+    return loss + _RIDGE * weights @ weights / 2, step
+
+
+def _minimise_pair_loss(blocks: DataFrame, means: np.ndarray, scales: np.ndarray) -> Ranker:
+    """Newton's method, halving steps that overshoot by more than the rounding of the sums."""
+    weights = np.zeros_like(_features(means))
+    loss, step = _pair_loss(blocks, Ranker(means, scales, weights))
+    n_steps = 0
+    while n_steps < _MAX_STEPS and np.abs(step).max() >= 1e-6:
+        next_loss, next_step = _pair_loss(blocks, Ranker(means, scales, weights + step))
+        if next_loss > loss * (1 + 1e-12):
+            step = step / 2
+        else:
+            weights, loss, step, n_steps = weights + step, next_loss, next_step, n_steps + 1
+    return Ranker(means, scales, weights + step if n_steps < _MAX_STEPS else weights)
 
 
 def _histogram(ranked: DataFrame) -> np.ndarray:

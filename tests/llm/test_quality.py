@@ -3,8 +3,12 @@ import pyarrow as pa
 import pytest
 
 from starmart.llm import quality
+from starmart.llm.support.tables import uniform
+from starmart.operators.lookup import BROADCAST_LIMIT_SETTING
 from tests.llm.corpus import ODD_ROWS, by_id, documents, labels, prose
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of, settings
+
+NO_BROADCASTS = {BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def spoiled(text, kind):
@@ -35,6 +39,36 @@ def test_strengths_reproduce_the_odds_of_the_preferences(spark):
     assert better - worse == pytest.approx(np.log(3), abs=0.01)
 
 
+def test_all_of_very_many_preferences_count(spark):
+    texts = [prose(1, 50), spoiled(prose(2, 50), 0)]
+    pairs = spark.range(120_000).selectExpr("INT(id % 4 = 0) AS winner", "INT(id % 4 > 0) AS loser")
+    ranker = quality.fit_ranker(documents(spark, enumerate(texts)), pairs)
+    better, worse = ranker.strengths(pa.array(texts))
+    assert better - worse == pytest.approx(np.log(3), abs=1e-5)
+
+
+@pytest.mark.parametrize("joins", [{}, NO_BROADCASTS], ids=["broadcast", "shuffled"])
+def test_three_bad_labels_among_very_many_good_ones_are_learned(spark, joins):
+    ids = spark.range(21_000).toDF("doc_id")
+    # These are the first ids that a sample by hash would leave out.
+    bad = [row.doc_id for row in ids.orderBy(uniform("doc_id").desc()).take(3)]
+    text, junk = prose(1, 12), spoiled(prose(2, 12), 0)
+    docs = documents(spark, [(n, junk if n in bad else text) for n in range(21_000)] + [(-1, junk)])
+    marks = labels(spark, [(n, int(n not in bad)) for n in range(21_000)])
+    with settings(spark, joins):
+        failing = quality.score_quality(docs, marks).where("NOT is_good").select("doc_id")
+        assert bag(failing) == bag(zip([*bad, -1]))
+
+
+def test_every_labelled_document_meets_rivals_without_a_task_per_label(spark):
+    marks = labels(spark, [(n, int(n % 10 > 0)) for n in range(500)]).repartition(3)
+    pairs = quality.preferences_from_labels(marks)
+    winners, losers = zip(*pairs.collect())
+    assert len(winners) == 4 * 500
+    assert set(losers) == set(range(0, 500, 10)) == set(range(500)) - set(winners)
+    assert "Window" not in plan_of(pairs)
+
+
 def test_the_lowest_quantile_fails_and_ties_with_the_cut_pass(spark):
     strengths = [-3.0, -2.0, 1.0, 1.0, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0]
     ranked = frame(spark, "doc_id bigint, strength double", enumerate(strengths))
