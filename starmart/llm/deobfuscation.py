@@ -9,8 +9,9 @@ corpus's words. Leaving the text as it is written is always one of the paths.
 Plain spelling has doubled letters and spaces too, so where nothing else hints at a disguise, each
 edit costs more. Lattices end at line breaks, and at gaps that no reading would gain by closing.
 
-All lattices of a batch are decoded side by side, one column per step. A stretch far longer than
-any word, such as encoded data, is decoded by itself, in one piece.
+After three letters with only one reading, all paths are in the same state. So a lattice falls into
+independent sections, and the letters between them need no decoding. All sections of a batch are
+decoded side by side, one column per step. One far longer than any word is decoded by itself, whole.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ _MAX_COST = 16.0
 _LETTER, _SEPARATOR, _END = range(3)
 _OWN_LETTER = -1
 _LONGEST_RUN = 3
-# A longer lattice would soon be the only one left, and array steps over one lattice are slow.
+# A longer section would soon be the only one left, and array steps over one section are slow.
 _SIDE_BY_SIDE_COLUMNS = 512
 _ARC = np.dtype([("letter", "i4"), ("copies", "i1"), ("cost", "f4")])
 
@@ -91,7 +92,8 @@ _READINGS = [
     for extra in (0, PLAIN_TEXT_COST)
 ]
 _ARCS = np.array([arc for arcs in _READINGS for arc in arcs], _ARC)
-_FIRST_ARC = offsets_of([len(arcs) for arcs in _READINGS])
+_N_ARCS = np.array([len(arcs) for arcs in _READINGS])
+_FIRST_ARC = offsets_of(_N_ARCS)
 _IS_STAND_IN = np.isin(np.arange(128), [ord(character) for character in STAND_INS])
 
 
@@ -195,27 +197,42 @@ class CharacterModel:
     ) -> np.ndarray:
         """The arc of each column on the cheapest path through its lattice."""
         readings = 2 * (classes * _LONGEST_RUN + np.minimum(runs, _LONGEST_RUN) - 1) + is_plain
-        is_last, chosen = classes == _END, np.zeros(len(codes), _ARC)
+        symbols, is_end = _symbols(codes, codes > 0), classes == _END
+        columns, is_last = _sections(_N_ARCS[readings] > 1, is_end)
         ends = np.flatnonzero(is_last) + 1
         lengths = np.diff(ends, prepend=0)
-        is_long = lengths > _SIDE_BY_SIDE_COLUMNS
-        columns, short = (codes, readings), np.repeat(~is_long, lengths)
-        chosen[short] = self._decode_side_by_side(*(each[short] for each in (*columns, is_last)))
-        for start, end in zip((ends - lengths)[is_long], ends[is_long]):
-            chosen[start:end] = self._decode_alone(*(each[start:end] for each in columns))
-        return chosen
+        firsts, states = columns[ends - lengths], np.zeros(len(ends), np.int64)
+        for back in range(_ORDER - 1, 0, -1):
+            before = (firsts - back).clip(-1)
+            states = (states * _N_SYMBOLS + symbols[before]) * ~is_end[before]
+
+        chosen, is_long = _FIRST_ARC[readings], lengths > _SIDE_BY_SIDE_COLUMNS
+        is_short = np.repeat(~is_long, lengths)
+        short = columns[is_short]
+        chosen[short] = self._decode_side_by_side(
+            states[~is_long], symbols[short], readings[short], is_last[is_short]
+        )
+        for state, first, length in zip(states[is_long], firsts[is_long], lengths[is_long]):
+            section = slice(first, first + length)
+            chosen[section] = self._decode_alone(int(state), symbols[section], readings[section])
+        return _ARCS.take(chosen)
 
-    def _decode_alone(self, codes: np.ndarray, readings: np.ndarray) -> np.ndarray:
-        """Viterbi decoding of one lattice, with the same result as side by side, ties included."""
-        costs = memoryview(self.costs.astype(np.float32))
-        symbols = _symbols(_ARCS["letter"], _ARCS["letter"] > 0).tolist()
+    @cached_property
+    def _wide_costs(self) -> np.ndarray:
+        """``costs`` in a type that the processor adds without conversion."""
+        return self.costs.astype(np.float32)
+
+    def _decode_alone(self, state: int, symbols: np.ndarray, readings: np.ndarray) -> np.ndarray:
+        """Viterbi decoding of one section, with the same result as side by side, ties included."""
+        costs = memoryview(self._wide_costs)
+        arc_symbols = _symbols(_ARCS["letter"], _ARCS["letter"] > 0).tolist()
         first_arcs, parents, taken = _FIRST_ARC.tolist(), array("q"), array("H")
-        paths = [(0, 0.0, -1)]
-        for own, reading in zip(*map(memoryview, (_symbols(codes, codes > 0), readings))):
+        paths = [(state, 0.0, -1)]
+        for own, reading in zip(*map(memoryview, (symbols, readings))):
             arcs, reached = _READINGS[reading], {}
             for start, so_far, parent in paths:
                 for arc, (letter, copies, cost) in enumerate(arcs, first_arcs[reading]):
-                    symbol = own if letter == _OWN_LETTER else symbols[arc]
+                    symbol = own if letter == _OWN_LETTER else arc_symbols[arc]
                     state, cost = start, so_far + cost
                     for _ in range(copies):
                         gram = state * _N_SYMBOLS + symbol
@@ -233,31 +250,34 @@ class CharacterModel:
         while path >= 0:
             chosen.append(taken[path])
             path = parents[path]
-        return _ARCS[np.asarray(chosen)[::-1]]
+        return np.asarray(chosen)[::-1]
 
     def _decode_side_by_side(
-        self, codes: np.ndarray, readings: np.ndarray, is_last: np.ndarray
+        self, state: np.ndarray, symbols: np.ndarray, readings: np.ndarray, is_last: np.ndarray
     ) -> np.ndarray:
-        first_arcs, n_arcs = _FIRST_ARC[readings], np.diff(_FIRST_ARC)[readings]
+        """The number of each column's best arc, given the ``state`` that each section starts in."""
+        first_arcs, n_arcs = _FIRST_ARC[readings], _N_ARCS[readings]
+        letters, copies, arc_costs = (_ARCS[name].copy() for name in _ARC.names)
+        arc_symbols, is_own = _symbols(letters, letters > 0), letters == _OWN_LETTER
         column = np.flatnonzero(np.roll(is_last, 1))
-        state, cost = np.zeros(len(column), np.int64), np.zeros(len(column))
-        alive, steps = np.arange(len(column)), []
+        cost, alive, steps = np.zeros(len(column)), np.arange(len(column)), []
         while len(alive):
             parent, choice = unfold(n_arcs[column[alive]])
             parent = alive[parent]
-            column, arcs = column[parent], _ARCS[first_arcs[column[parent]] + choice]
-            letters = np.where(arcs["letter"] == _OWN_LETTER, codes[column], arcs["letter"])
-            state, cost = self._emit(state[parent], cost[parent] + arcs["cost"], letters, arcs)
+            column = column[parent]
+            arcs = first_arcs[column] + choice
+            symbol = np.where(is_own[arcs], symbols[column], arc_symbols[arcs])
+            cost = cost[parent] + arc_costs[arcs]
+            state, cost = self._emit(state[parent], cost, symbol, copies[arcs])
             # Paths that reach the same state in the same column merge into the cheapest.
-            node = column * _N_GRAMS + state * ~is_last[column]
-            order = np.lexsort((cost, node))
-            best = order[changes(node[order])]
-            is_done = is_last[column[best]]
-            steps.append((parent[best], column[best], arcs[best], np.flatnonzero(is_done)))
-            column, state, cost = column[best] + 1, state[best], cost[best]
-            alive = np.flatnonzero(~is_done)
-
-        chosen, path = np.zeros(len(codes), _ARC), np.zeros(0, np.int64)
+            best = _cheapest(column * _N_GRAMS + state, cost)
+            column = column[best]
+            is_done = is_last[column]
+            steps.append((parent[best], column, arcs[best], is_done.nonzero()[0]))
+            column, state, cost = column + 1, state[best], cost[best]
+            alive = (~is_done).nonzero()[0]
+
+        chosen, path = np.zeros(len(symbols), np.int64), np.zeros(0, np.int64)
         for parent, column, arcs, finished in reversed(steps):
             path = np.concatenate([path, finished])
             chosen[column[path]] = arcs[path]
@@ -265,15 +285,15 @@ class CharacterModel:
         return chosen
 
     def _emit(
-        self, state: np.ndarray, cost: np.ndarray, letters: np.ndarray, arcs: np.ndarray
+        self, state: np.ndarray, cost: np.ndarray, symbols: np.ndarray, copies: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """Follow arcs. A state is the last three symbols since the start of the word."""
-        symbols = _symbols(letters, letters != _BOUNDARY)
-        for copy in range(_LONGEST_RUN):
-            moving = np.flatnonzero(arcs["copies"] > copy)
-            grams = state[moving] * _N_SYMBOLS + symbols[moving]
-            cost[moving] += self.costs[grams]
-            state[moving] = grams % (_N_GRAMS // _N_SYMBOLS) * (symbols[moving] != _BOUNDARY)
+        for copy in range(copies.max()):
+            moving = (copies > copy).nonzero()[0]
+            emitted = symbols[moving]
+            grams = state[moving] * _N_SYMBOLS + emitted
+            cost[moving] += self._wide_costs[grams]
+            state[moving] = (grams & (_N_GRAMS // _N_SYMBOLS - 1)) * (emitted != _BOUNDARY)
         return state, cost
 
 
@@ -316,6 +336,23 @@ def _symbols(lower: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
     return symbols * is_letter
 
 
+def _sections(has_choice: np.ndarray, is_end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The columns whose cost depends on a choice, and whether all paths meet again in each."""
+    is_open = is_behind = has_choice
+    for _ in range(_ORDER - 1):
+        is_behind = np.roll(is_behind & ~is_end, 1) & ~has_choice
+        is_open = is_open | is_behind
+    columns = np.flatnonzero(is_open)
+    return columns, (is_behind | is_end)[columns]
+
+
+def _cheapest(nodes: np.ndarray, costs: np.ndarray) -> np.ndarray:
+    """For each node in rising order, the first of its cheapest paths."""
+    # Complex numbers sort by both parts at once, which is fast as the nodes are nearly in order.
+    order = (nodes + 1j * costs).argsort(kind="stable")
+    return order[changes(nodes[order])]
+
+
 def _count_grams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(_N_GRAMS, np.int64)
     for chunk in text_chunks(batches):

@@ -108,6 +108,31 @@ def test_a_lattice_is_decoded_alike_alone_and_side_by_side(model, monkeypatch):
     assert restored(model, *texts) == side_by_side
 
 
+def test_only_the_columns_near_a_choice_are_decoded(model, monkeypatch):
+    emit, n_paths = deobfuscation.CharacterModel._emit, []
+
+    def counting(self, state, *others):
+        n_paths.append(len(state))
+        return emit(self, state, *others)
+
+    monkeypatch.setattr(deobfuscation.CharacterModel, "_emit", counting)
+    assert restored(model, "w0rthless." * 40) == ["worthless." * 40]
+    # One step for each column of the longest section, however long the lattice is.
+    assert len(n_paths) == len(["ss", ".", "w", "0", "r", "t", "h"])
+
+
+@pytest.mark.parametrize("longest", [0, 8, 512])
+def test_sections_are_decoded_as_their_whole_lattice_would_be(model, monkeypatch, longest):
+    pieces = [*"loserid0135$!*| .-éЖ\n", "oo", "sss", "ther", "ing", "stup", "worth", "less"]
+    texts = ["".join(random.Random(n).choices(pieces, k=n % 90)) for n in range(600)]
+    monkeypatch.setattr(deobfuscation, "_SIDE_BY_SIDE_COLUMNS", longest)
+    in_sections = restored(model, *texts)
+    monkeypatch.setattr(
+        deobfuscation, "_sections", lambda has_choice, is_end: (np.arange(len(is_end)), is_end)
+    )
+    assert restored(model, *texts) == in_sections != texts
+
+
 def test_the_decoder_finds_the_cheapest_of_all_readings(model):
     def cost(letters):
         total, state = 0.0, 0
