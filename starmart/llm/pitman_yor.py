pitman_yor_scores: sweep only the bigrams that can be reseated

Symptom: Scoring 0.51 GB of documents wrote and read 5646 MB of shuffle, 11.08 times the input.
Evidence: Every sweep shuffled all tiles (216 MB) and all their word hashes with counts (211 MB), although a bigram seen at most once has the same tables in every seating.
Fix: Sum those fixed counts once per stripe of the vocabulary. Sweeps handle only bigrams seen several times and send no hashes. Draws and scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 934 -> 795 s, shuffle 5.83 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.86 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 5301 -> 4571 s, shuffle 46.72 -> 29.63 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 21.47 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 303 -> 470 MB; with hot keys, at 0.6 GB of input CPU 527 -> 498 s, shuffle 2.04 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -13,6 +13,9 @@ spread over a whole row or column of tiles, and a frequent pair is summed within
 documents before it is shuffled. Totals per word meet in stripes of the vocabulary. Nothing is
 broadcast, and only five sums per sweep leave the executors. Words are compared by 63-bit hashes.
 
+Only an open cell, one with several customers, can be seated in several ways. The stripes therefore
+sum all other cells once, and a sweep shuffles just the tables and weights of the open cells' words.
+
 After Teh, "A hierarchical Bayesian language model based on Pitman-Yor processes", ACL 2006.
 """
 
@@ -41,7 +44,7 @@ from starmart.llm.support.arrays import (
     stripe_of,
     thaw,
 )
-from starmart.llm.support.batches import schema_after
+from starmart.llm.support.batches import as_lists, flattened, schema_after
 from starmart.llm.support.parcels import Inbox, deliver, parcel_schema, receive, send
 from starmart.llm.support.tables import settle, write_through
 from starmart.llm.support.text import Texts
@@ -60,8 +63,14 @@ _TILE_DRAWS, _STRIPE_DRAWS = range(2)
 _N_WAVES = 2
 
 _CELLS = parcel_schema(context="bigint", dish="bigint", count="int")
-_TILES = "tile bigint, cells binary, requests binary"
-_SEATING = parcel_schema(key="bigint", customers="bigint", tables="bigint", is_open="boolean")
+_TILES = """tile bigint, keys binary, cells binary, requests binary, open_stripes array<int>,
+    open_contexts array<int>, open_dishes array<int>, open_customers array<bigint>"""
+_OPEN_CELLS = ("open_contexts", "open_dishes", "open_customers")
+_KEYS = parcel_schema(key="bigint", customers="bigint", fixed_tables="bigint", is_open="boolean")
+_STRIPES = """stripe bigint, is_dish array<boolean>, customers array<bigint>,
+    fixed_tables array<bigint>, tiles array<bigint>, n_open array<bigint>, open_keys array<int>,
+    n_asked array<bigint>, asked_steps array<int>"""
+_SEATING = parcel_schema(tables="bigint")
 _TOTALS = parcel_schema(customers="bigint", mass="float", weight="float")
 _PREDICTIONS = parcel_schema(log_probability="float", count="bigint")
 _SCORES = "n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
@@ -121,8 +130,13 @@ def score_documents(
 
     cells = blocks.mapInArrow(partial(_send_cells, chain.side), _CELLS)
     with Folder.scratch(docs.sparkSession, "restaurants") as scratch:
-        tiles = write_through(receive(cells, _merge_tile, _TILES), scratch / "tiles")
-        chain, totals = _run_sweeps(chain, tiles.drop("requests"), scratch)
+        tiles = receive(cells, partial(_merge_tile, chain.side), _TILES)
+        tiles = write_through(tiles, scratch / "tiles")
+        keys = _each_tile(tiles.select("tile", "keys", "cells"), partial(_send_keys, chain), _KEYS)
+        stripes = write_through(receive(keys, _merge_stripe, _STRIPES), scratch / "stripes")
+        open_tiles = tiles.select("tile", "open_stripes", *_OPEN_CELLS)
+        chain, totals = _run_sweeps(chain, open_tiles, stripes, scratch)
+        tiles = tiles.select("tile", "cells", "requests")
         predictions = _in_waves(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS)
 
     schema = schema_after(marked.drop("text"), _SCORES)
@@ -149,6 +163,10 @@ class _Chain:
     side: int
     parents: tuple[_Parent, ...] = ()
 
+    @property
+    def last_sweep(self) -> int:
+        return self.sampler.burn_in + self.sampler.n_samples
+
     def random(self, *place: int) -> np.random.Generator:
         """Draws that a retried task, or a later one that needs the same seating, repeats."""
         return np.random.default_rng([self.sampler.seed, len(place), *place])
@@ -156,24 +174,42 @@ class _Chain:
 
 @dataclass(frozen=True)
 class _Tile:
-    """Cells of the count matrix. ``contexts`` and ``dishes`` index the sorted ``keys``."""
+    """Cells of the count matrix. ``contexts`` and ``dishes`` index the cells' sorted keys."""
 
     number: int
-    keys: np.ndarray
     contexts: np.ndarray
     dishes: np.ndarray
     customers: np.ndarray
 
     @classmethod
-    def read(cls, row: pa.Table | pa.RecordBatch) -> _Tile:
-        keys, contexts, dish_steps, customers = thaw(row["cells"][0])
+    def read(cls, row: pa.Table) -> _Tile:
+        contexts, dish_steps, customers = thaw(row["cells"][0])
         dishes = np.cumsum(dish_steps, dtype=np.int32)
-        return cls(row["tile"][0].as_py(), keys, contexts, dishes, customers)
+        return cls(row["tile"][0].as_py(), contexts, dishes, customers)
+
+    @classmethod
+    def read_open(cls, row: pa.Table) -> _Tile:
+        return cls(row["tile"][0].as_py(), *(flattened(row[name]) for name in _OPEN_CELLS))
+
+    @property
+    def is_open(self) -> np.ndarray:
+        return self.customers > 1
+
+    def is_open_key(self) -> np.ndarray:
+        """A key is open, and needs a weight, if one of its cells is."""
+        return self.per_key(self.is_open) > 0
+
+    def open_part(self) -> _Tile:
+        """The open cells as a tile of their own, with cells and keys in the same order."""
+        places = np.cumsum(self.is_open_key(), dtype=np.int32) - 1
+        contexts, dishes = (places[side[self.is_open]] for side in (self.contexts, self.dishes))
+        return _Tile(self.number, contexts, dishes, self.customers[self.is_open])
 
     def per_key(self, values: np.ndarray) -> np.ndarray:
         """The sum of one value per cell, for every context and every dish."""
-        sums = (np.bincount(side, values, len(self.keys)) for side in (self.contexts, self.dishes))
-        return sum(sums).astype(np.int64)
+        sides = (self.contexts, self.dishes)
+        n_keys = max(side.max(initial=-1) for side in sides) + 1
+        return sum(np.bincount(side, values, n_keys) for side in sides).astype(np.int64)
 
     def reseat(self, chain: _Chain, sweep: int, earlier: Inbox) -> np.ndarray:
         """The tables of each cell in a sweep, from the weights drawn in the one before."""
@@ -184,6 +220,34 @@ class _Tile:
         return sample_tables(self.customers, rates, chain.sampler.context.discount, random)
 
 
+@dataclass(frozen=True)
+class _Stripe:
+    """What no sweep changes about a stripe's sorted keys, and which of them the ``tiles`` have.
+
+    ``open_keys`` index the ``n_open`` open keys of one tile after another, which is the order in
+    which every seating arrives. The running sum of ``asked_steps`` does so for all their keys.
+    """
+
+    is_dish: np.ndarray
+    customers: np.ndarray
+    fixed_tables: np.ndarray
+    tiles: np.ndarray
+    n_open: np.ndarray
+    open_keys: np.ndarray
+    n_asked: np.ndarray
+    asked_steps: np.ndarray | None = None
+
+    @classmethod
+    def read(cls, row: pa.Table) -> _Stripe:
+        return cls(**{name: flattened(row[name]) for name in row.column_names if name != "stripe"})
+
+    def answer(self, of_key: np.ndarray, is_needed: bool) -> pa.ListArray:
+        """For each tile the values of all its keys, or an empty list if it will not read them."""
+        if not is_needed:
+            return as_lists(of_key[:0], np.zeros_like(self.n_asked))
+        return as_lists(of_key[np.cumsum(self.asked_steps)], self.n_asked)
+
+
 def _in_waves(
     parcels: DataFrame, rows: DataFrame, address: str, handle: Callable, schema: StructType | str
 ) -> DataFrame:
@@ -198,6 +262,19 @@ def _in_waves(
     return union_all(results)
 
 
+def _each_tile(tiles: DataFrame, handle: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for index in range(batch.num_rows):
+                yield from handle(pa.table(batch.slice(index, 1))).to_batches()
+
+    return tiles.mapInArrow(apply, schema)
+
+
+def _in_one_row(**columns: np.ndarray) -> dict[str, pa.Array]:
+    return {name: as_lists(values, [len(values)]) for name, values in columns.items()}
+
+
 def _tokenize(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     codes = texts.codes
     starts, ends = spans((codes != ord(" ")) & ((codes < ord("\t")) | (codes > ord("\r"))))
@@ -232,7 +309,7 @@ def _send_cells(side: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
         yield from parcels.to_batches()
 
 
-def _merge_tile(inbox: Inbox) -> pa.Table:
+def _merge_tile(side: int, inbox: Inbox) -> pa.Table:
     """Sum the cells of all blocks, and remember which block asked for which."""
     both = pa.array(np.concatenate([inbox.hashes("dish"), inbox.hashes("context")]))
     both = both.dictionary_encode()
@@ -241,95 +318,127 @@ def _merge_tile(inbox: Inbox) -> pa.Table:
     cells, requested = np.unique(ranks[dishes] * len(keys) + ranks[contexts], return_inverse=True)
     dishes, contexts = (each.astype(np.int32) for each in np.divmod(cells, len(keys)))
     customers = np.bincount(requested, inbox["count"]).astype(np.int64)
+    tile = _Tile(inbox.receiver, contexts, dishes, customers)
+    open_part = tile.open_part()
     return pa.table(
         {
-            "tile": [inbox.receiver],
-            "cells": [freeze(keys, contexts, np.diff(dishes, prepend=np.int32(0)), customers)],
+            "tile": [tile.number],
+            "keys": [freeze(keys)],
+            "cells": [freeze(contexts, np.diff(dishes, prepend=np.int32(0)), customers)],
             "requests": [freeze(inbox.senders(), np.diff(requested, prepend=0).astype(np.int32))],
         }
+        | _in_one_row(
+            open_stripes=stripe_of(keys[tile.is_open_key()], side**2),
+            open_contexts=open_part.contexts,
+            open_dishes=open_part.dishes,
+            open_customers=open_part.customers,
+        )
+    )
+
+
+def _send_keys(chain: _Chain, row: pa.Table) -> pa.Table:
+    """What no sweep changes. A cell with one customer has one table in every seating."""
+    tile, [keys] = _Tile.read(row), thaw(row["keys"][0])
+    return send(
+        tile.number,
+        stripe_of(keys, chain.side**2),
+        key=keys,
+        customers=tile.per_key(tile.customers),
+        fixed_tables=tile.per_key(tile.customers == 1),
+        is_open=tile.is_open_key(),
     )
 
 
-def _run_sweeps(chain: _Chain, tiles: DataFrame, scratch: Folder) -> tuple[_Chain, DataFrame]:
+def _merge_stripe(inbox: Inbox) -> pa.Table:
+    """Sum the keys of all tiles, and remember which tile asked for which."""
+    keys, asked = np.unique(inbox.hashes("key"), return_inverse=True)
+    tiles, firsts, n_asked = np.unique(inbox.senders(), return_index=True, return_counts=True)
+    stripe = _Stripe(
+        is_dish=(keys & _DISH) == _DISH,
+        customers=np.bincount(asked, inbox["customers"]).astype(np.int64),
+        fixed_tables=np.bincount(asked, inbox["fixed_tables"]).astype(np.int64),
+        tiles=tiles,
+        n_open=np.add.reduceat(inbox["is_open"], firsts, dtype=np.int64),
+        open_keys=asked[inbox["is_open"]].astype(np.int32),
+        n_asked=n_asked,
+        asked_steps=np.diff(asked, prepend=0).astype(np.int32),
+    )
+    return pa.table({"stripe": [inbox.receiver]} | _in_one_row(**vars(stripe)))
+
+
+def _run_sweeps(
+    chain: _Chain, open_tiles: DataFrame, stripes: DataFrame, scratch: Folder
+) -> tuple[_Chain, DataFrame]:
     """The finished chain, and the totals of the kept sweeps and of the one before them."""
     sums = [field.name for field in fields(_Parent)]
     schema = _TOTALS + "".join(f", {name} double" for name in sums)
-    seating = tiles.mapInArrow(partial(_first_seating, chain), _SEATING)
+    seating = _each_tile(open_tiles, partial(_first_seating, chain), _SEATING)
     kept: list[DataFrame] = []
-    for sweep in range(chain.sampler.burn_in + chain.sampler.n_samples + 1):
-        totals = receive(seating, partial(_sum_stripe, chain), schema)
+    for sweep in range(chain.last_sweep + 1):
+        needed = stripes if sweep > chain.sampler.burn_in else stripes.drop("asked_steps")
+        totals = deliver(seating, needed, "stripe", partial(_sum_stripe, chain), schema)
         totals = write_through(totals, scratch / f"sweep-{sweep}")
         parent = _Parent(*totals.agg(*map(F.sum, sums)).fillna(0).first())
         chain = replace(chain, parents=(*chain.parents, parent))
         totals = totals.drop(*sums).withColumn("sweep", F.lit(sweep))
         kept = [*kept[-chain.sampler.n_samples :], totals]
-        seating = deliver(totals, tiles, "tile", partial(_next_seating, chain), _SEATING)
+        weights = totals.select("receiver", "sender", "weight")
+        seating = deliver(weights, open_tiles, "tile", partial(_next_seating, chain), _SEATING)
     return chain, union_all(kept)
 
 
-def _first_seating(chain: _Chain, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _first_seating(chain: _Chain, row: pa.Table) -> pa.Table:
     """Start from the power law that the number of tables follows in the long run."""
-    for batch in batches:
-        for index in range(batch.num_rows):
-            tile = _Tile.read(batch.slice(index, 1))
-            tables = np.floor(tile.customers**chain.sampler.context.discount)
-            yield from _report_seating(chain, tile, tables).to_batches()
+    tile = _Tile.read_open(row)
+    tables = np.floor(tile.customers**chain.sampler.context.discount)
+    return _report_seating(row, tile, tables)
 
 
-def _next_seating(chain: _Chain, row: pa.Table, totals: pa.Table) -> pa.Table:
-    tile = _Tile.read(row)
-    return _report_seating(chain, tile, tile.reseat(chain, len(chain.parents), Inbox(totals)))
+def _next_seating(chain: _Chain, row: pa.Table, weights: pa.Table) -> pa.Table:
+    tile = _Tile.read_open(row)
+    return _report_seating(row, tile, tile.reseat(chain, len(chain.parents), Inbox(weights)))
 
 
-def _report_seating(chain: _Chain, tile: _Tile, tables: np.ndarray) -> pa.Table:
-    """A key is open, and needs a weight, if one of its cells can be seated in several ways."""
-    return send(
-        tile.number,
-        stripe_of(tile.keys, chain.side**2),
-        key=tile.keys,
-        customers=tile.per_key(tile.customers),
-        tables=tile.per_key(tables),
-        is_open=tile.per_key(tile.customers > 1) > 0,
-    )
+def _report_seating(row: pa.Table, tile: _Tile, tables: np.ndarray) -> pa.Table:
+    return send(tile.number, flattened(row["open_stripes"]), tables=tile.per_key(tables))
 
 
-def _sum_stripe(chain: _Chain, seating: Inbox) -> pa.Table:
+def _sum_stripe(chain: _Chain, row: pa.Table, seating: pa.Table) -> pa.Table:
     """Sum the seating per word, reseat the parent's dishes, and draw the next weights.
 
     The answer's ``mass`` is the numerator of the predictive rule: for a context what it leaves to
     the parent, for a dish what the parent's own tables give it.
     """
     context, parent = chain.sampler.context, chain.sampler.parent
-    sweep = len(chain.parents)
-    random = chain.random(sweep, _STRIPE_DRAWS, seating.receiver)
-    keys, asked = np.unique(seating.hashes("key"), return_inverse=True)
-    customers = np.bincount(asked, seating["customers"]).astype(np.int64)
-    tables = np.bincount(asked, seating["tables"]).astype(np.int64)
-    is_dish = (keys & _DISH) == _DISH
+    sweep, number, stripe = len(chain.parents), row["stripe"][0].as_py(), _Stripe.read(row)
+    random = chain.random(sweep, _STRIPE_DRAWS, number)
+    is_dish, customers, n_keys = stripe.is_dish, stripe.customers, len(stripe.customers)
+    open_tables = np.bincount(stripe.open_keys, Inbox(seating)["tables"], n_keys)
+    tables = stripe.fixed_tables + open_tables.astype(np.int64)
 
     rate = 0.0
     if chain.parents:
         shape = parent.strength / parent.discount + chain.parents[-1].n_tables
         rate = chain.random(sweep).gamma(shape) / (chain.parents[-1].n_dishes + 1)
     guests = np.where(is_dish, tables, 0)
-    parent_tables = sample_tables(guests, np.full(len(keys), rate), parent.discount, random)
+    parent_tables = sample_tables(guests, np.full(n_keys, rate), parent.discount, random)
     dish_mass = guests - parent.discount * parent_tables
     # The tables that nobody sits at yet weigh in as one gamma variable of their mean and variance.
     spread = 1 - parent.discount
-    empty_tables = random.gamma(parent.discount * rate / spread, spread, len(keys))
+    empty_tables = random.gamma(parent.discount * rate / spread, spread, n_keys)
     dish_weight = np.where(guests > 0, random.gamma(dish_mass) + empty_tables, 0)
     context_weight = random.gamma(context.strength / context.discount + tables)
 
     mass = np.where(is_dish, dish_mass, context.strength + context.discount * tables)
     weight = np.where(is_dish, dish_weight, context_weight)
-    # What no tile will read is answered with zeros, which take no room.
-    is_kept = sweep > chain.sampler.burn_in
-    totals = send(
-        seating.receiver,
-        seating.senders(),
-        customers=customers[asked] * (sweep == chain.sampler.burn_in),
-        mass=(mass[asked] * is_kept).astype(np.float32),
-        weight=(weight[asked] * seating["is_open"]).astype(np.float32),
+    totals = pa.table(
+        {
+            "receiver": stripe.tiles,
+            "sender": np.full_like(stripe.tiles, number),
+            "customers": stripe.answer(customers, sweep == chain.last_sweep),
+            "mass": stripe.answer(mass.astype(np.float32), sweep > chain.sampler.burn_in),
+            "weight": as_lists(weight[stripe.open_keys].astype(np.float32), stripe.n_open),
+        }
     )
     share = _Parent(
         n_tokens=customers[is_dish].sum(),
@@ -349,14 +458,16 @@ def _predict(chain: _Chain, row: pa.Table, all_totals: pa.Table) -> pa.Table:
     tile = _Tile.read(row)
     sweeps = range(chain.sampler.burn_in, len(chain.parents))
     totals = {sweep: Inbox(all_totals.filter(pc.field("sweep") == sweep)) for sweep in sweeps}
-    counts = totals[sweeps[0]]["customers"]
+    counts = totals[chain.last_sweep]["customers"]
 
+    open_part, tables = tile.open_part(), np.minimum(tile.customers, 1)
     summed = np.zeros(len(tile.customers))
     for sweep in sweeps[1:]:
         parent, mass = chain.parents[sweep], totals[sweep]["mass"].astype(np.float64)
         unseen = (prior.strength + prior.discount * parent.n_tables) / (parent.n_dishes + 1)
         from_parent = (mass + unseen) / (prior.strength + parent.n_customers)
-        summed += tile.customers - context.discount * tile.reseat(chain, sweep, totals[sweep - 1])
+        tables[tile.is_open] = open_part.reseat(chain, sweep, totals[sweep - 1])
+        summed += tile.customers - context.discount * tables
         summed += mass[tile.contexts] * from_parent[tile.dishes]
     probability = summed / chain.sampler.n_samples / (context.strength + counts[tile.contexts])
 

@@ -1,13 +1,16 @@
 import math
 import re
 from collections import Counter
+from unittest import mock
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.llm import seating
+from starmart.llm import pitman_yor, seating
 from starmart.llm.pitman_yor import Sampler, score_documents
+from starmart.llm.support.parcels import deliver
+from starmart.operators.lookup import size_in_memory
 from tests.llm.corpus import ODD_ROWS, by_id, documents
 
 QUICK = Sampler(burn_in=1, n_samples=2)
@@ -81,6 +84,29 @@ def test_scores_do_not_depend_on_blocks_or_tasks(spark, corpus, scored):
     assert by_id(score_documents(docs, F.col("doc_id") >= 0, QUICK, tile_tokens=500)) == scored
 
 
+def test_a_sweep_does_not_shuffle_the_bigrams_that_occur_once(spark):
+    docs = documents(spark, [(1, "a b a b"), (2, " ".join(f"w{n}" for n in range(5000)))])
+    sent_to_tiles = []
+
+    def measuring(parcels, rows, address, *arguments):
+        if address == "tile" and not sent_to_tiles:
+            sent_to_tiles.append(size_in_memory(parcels) + size_in_memory(rows))
+        return deliver(parcels, rows, address, *arguments)
+
+    with mock.patch.object(pitman_yor, "deliver", measuring):
+        score_documents(docs, F.lit(True), Sampler(burn_in=0, n_samples=1))
+    assert sent_to_tiles[0] < 1000
+
+
+def test_a_seed_fixes_the_scores_where_few_tiles_and_stripes_have_a_choice(spark):
+    rare = " ".join(f"w{n}" for n in range(40))
+    rows = [(1, "a b " * 300), (2, "a c"), (2, "a c"), (3, None), (4, ""), (5, rare), (None, "c a")]
+    found = score_documents(documents(spark, rows), F.col("doc_id") > 0, QUICK, tile_tokens=30)
+    scores = [row.score for row in found.orderBy("doc_id").collect()]
+    expected = [-5.09839, -18.8573, -3.93722, -3.93722, -1.01652, -1.01652, -60.58257]
+    assert scores == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_corpus_without_choices_gives_the_predictive_rule_exactly(spark):
     """Every bigram and every word occurs once, so each has one table in every sweep."""
     rows = [(1, "a b"), (2, "b a"), (3, "x")]
