pitman_yor_scores: partition the tiles once for all sweeps

Symptom: Scoring 0.51 GB of documents still wrote and read 3615 MB of shuffle, and one task held 168 MB.
Evidence: Each sweep shuffled the unchanged open bigrams (66 MB) and vocabulary stripes (41 to 83 MB) again, and hashing put six of the 81 tiles into one task.
Fix: Lay the grid out once, by its own size: one task builds each tile, and the two fixed tables stay partitioned on executor disk while the sweeps run. Scores stay the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 934 -> 795 s, shuffle 5.83 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 2.86 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 134 -> 101 MB; at 6 GB of input CPU 5301 -> 4571 s, shuffle 46.72 -> 29.63 GB, spill 0.00 -> 0.00 GB, read 24.12 -> 21.47 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 303 -> 470 MB; with hot keys, at 0.6 GB of input CPU 527 -> 498 s, shuffle 2.04 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 0.97 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -46,7 +46,7 @@ from starmart.llm.support.arrays import (
 )
 from starmart.llm.support.batches import as_lists, flattened, schema_after
 from starmart.llm.support.parcels import Inbox, deliver, parcel_schema, receive, send
-from starmart.llm.support.tables import settle, write_through
+from starmart.llm.support.tables import kept_partitioned, settle, write_through
 from starmart.llm.support.text import Texts
 from starmart.llm.support.token_blocks import BLOCK_TOKENS, TokenBlock, read_blocks, store_blocks
 from starmart.operators.frames import union_all
@@ -61,6 +61,7 @@ _END = GOLDEN
 _DISH = np.uint64(1)
 _TILE_DRAWS, _STRIPE_DRAWS = range(2)
 _N_WAVES = 2
+_TILES_PER_SWEEP_TASK = 3
 
 _CELLS = parcel_schema(context="bigint", dish="bigint", count="int")
 _TILES = """tile bigint, keys binary, cells binary, requests binary, open_stripes array<int>,
@@ -129,13 +130,21 @@ def score_documents(
     chain = _Chain(sampler, side=max(1, math.ceil(math.sqrt(n_tokens / tile_tokens))))
 
     cells = blocks.mapInArrow(partial(_send_cells, chain.side), _CELLS)
+    # One task per tile: dealt by hash, several of these large groups would share a task's memory.
+    cells = cells.withColumn("receiver", F.col("receiver").cast("int"))
+    cells = cells.repartitionById(chain.side**2, "receiver")
     with Folder.scratch(docs.sparkSession, "restaurants") as scratch:
         tiles = receive(cells, partial(_merge_tile, chain.side), _TILES)
         tiles = write_through(tiles, scratch / "tiles")
         keys = _each_tile(tiles.select("tile", "keys", "cells"), partial(_send_keys, chain), _KEYS)
         stripes = write_through(receive(keys, _merge_stripe, _STRIPES), scratch / "stripes")
         open_tiles = tiles.select("tile", "open_stripes", *_OPEN_CELLS)
-        chain, totals = _run_sweeps(chain, open_tiles, stripes, scratch)
+        n_tasks = math.ceil(chain.side**2 / _TILES_PER_SWEEP_TASK)
+        with (
+            kept_partitioned(open_tiles, "tile", n_tasks) as open_tiles,
+            kept_partitioned(stripes, "stripe", n_tasks) as stripes,
+        ):
+            chain, totals = _run_sweeps(chain, open_tiles, stripes, scratch)
         tiles = tiles.select("tile", "cells", "requests")
         predictions = _in_waves(totals, tiles, "tile", partial(_predict, chain), _PREDICTIONS)
 

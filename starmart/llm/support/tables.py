@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +41,19 @@ def write_through(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def kept_partitioned(stored: DataFrame, key: str, n_tasks: int) -> Iterator[DataFrame]:
+    """A stored table, shuffled by ``key`` once for several steps that each group it by that key.
+
+    The copy lies on the executors' disks until the block ends, and a lost part is made again.
+    """
+    kept = stored.repartition(n_tasks, key).persist(StorageLevel.DISK_ONLY)
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 @contextmanager
 def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
     """Otherwise they stay until some garbage collection, and all steps' shuffles add up on disk."""

@@ -12,6 +12,7 @@ from starmart.llm.pitman_yor import Sampler, score_documents
 from starmart.llm.support.parcels import deliver
 from starmart.operators.lookup import size_in_memory
 from tests.llm.corpus import ODD_ROWS, by_id, documents
+from tests.support import plan_of
 
 QUICK = Sampler(burn_in=1, n_samples=2)
 
@@ -98,6 +99,23 @@ def test_a_sweep_does_not_shuffle_the_bigrams_that_occur_once(spark):
     assert sent_to_tiles[0] < 1000
 
 
+def test_a_sweep_brings_the_weights_to_tiles_that_stay_in_place(spark):
+    seen = []
+
+    def noting(parcels, rows, address, *arguments):
+        delivered = deliver(parcels, rows, address, *arguments)
+        if address == "tile":
+            seen.append((rows, plan_of(delivered)))
+        return delivered
+
+    docs = documents(spark, [(1, "a b a b")])
+    with mock.patch.object(pitman_yor, "deliver", noting):
+        score_documents(docs, F.lit(True), Sampler(burn_in=0, n_samples=1), tile_tokens=2)
+    tiles, plan = seen[0]
+    assert plan.count("ENSURE_REQUIREMENTS") == 1
+    assert not tiles.storageLevel.useDisk
+
+
 def test_a_seed_fixes_the_scores_where_few_tiles_and_stripes_have_a_choice(spark):
     rare = " ".join(f"w{n}" for n in range(40))
     rows = [(1, "a b " * 300), (2, "a c"), (2, "a c"), (3, None), (4, ""), (5, rare), (None, "c a")]
