functional_dependencies: shuffle each school once for all its pairs

Symptom: Profiling 0.03 GB of enrolment records wrote and read 138 MB of shuffle.
Evidence: Every school code was shuffled once per column pair (2396204 rows, 67 MB with the other pairs) and again per direction (1926664 rows, 36 MB).
Fix: The operator can be told which column names the entity. It partitions the distinct rows by that column once, finishes its pairs in place, and pairs the other columns from their own distinct combinations.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 300 -> 351 s, shuffle 1.16 -> 0.55 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 1040 -> 741 s, shuffle 6.99 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 621 -> 336 MB; with hot keys, at 1 GB of input CPU 366 -> 373 s, shuffle 1.58 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 487 -> 134 MB.

@@ -99,4 +99,4 @@ def functional_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure which school and place fields determine which, and so belong in one dimension."""
     columns = [models.SCHOOL, *models.NAMED_LOCATION.columns, *models.CATEGORIES]
     reports = tables.read(spark, data_dir, "school_enrolment")
-    return profile.functional_dependencies(reports, columns)
+    return profile.functional_dependencies(reports, columns, entity=models.SCHOOL)

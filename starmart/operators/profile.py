@@ -8,7 +8,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 
 from starmart.functions import casts
-from starmart.functions.sql import column_list, literal_array, quoted
+from starmart.functions.sql import column_list, literal, literal_array, quoted
 from starmart.model import Field
 from starmart.operators.conform import conform
 from starmart.operators.frames import aggregate, value_counts
@@ -16,6 +16,14 @@ from starmart.operators.frames import aggregate, value_counts
 # Integers fall into blocks of this many bits; a window then spans one block or one row per block.
 _BLOCK_BITS = 16
 
+# Over a determinant's values, each with ``n`` rows and ``top`` for its commonest dependent value.
+_DEPENDENCY_FIGURES = {
+    "n_rows": "sum(n)",
+    "n_values": "count(value)",
+    "n_conflicting": "count_if(n > top)",
+    "n_rows_off": "sum(n - top)",
+}
+
 
 def filled_counts(rows: DataFrame) -> DataFrame:
     """For every column of a table, the table's ``n_rows`` and the column's ``n_filled``."""
@@ -114,25 +122,80 @@ def table_summary(rows: DataFrame) -> DataFrame:
     )
 
 
-def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+def functional_dependencies(
+    rows: DataFrame, columns: Sequence[str], *, entity: str | None = None
+) -> DataFrame:
     """For each ordered pair of columns, how well the ``determinant`` fixes the ``dependent``.
 
     Over the ``n_rows`` where both are filled: the determinant's ``n_values``, the
     ``n_conflicting`` ones that occur with several dependent values, and ``n_rows_off``, the
     fewest rows whose removal ends all conflict.
+
+    ``entity`` may name the one of the ``columns`` that has far more values than the others, such
+    as the code of what the rows describe. The result is the same, but its values are then shuffled
+    once for all its pairs. A frequent one has at most a row per combination of the other columns.
     """
+    distinct = aggregate(rows.groupBy(*map(quoted, columns)), _n="count(*)")
+    others = [name for name in columns if name != entity]
+    if entity is None or len(others) < 2:
+        return _dependencies_among(distinct, columns)
+    # The rows multiply after this shuffle, so its partitions must not be merged for being small.
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_entity = distinct.repartition(n_partitions, quoted(entity))
+    rest = aggregate(by_entity.groupBy(*map(quoted, others)), _n="sum(_n)")
+    return _dependencies_with(by_entity, entity, others).union(_dependencies_among(rest, others))
+
+
+def _dependencies_with(by_entity: DataFrame, entity: str, others: Sequence[str]) -> DataFrame:
+    """Both directions between ``entity`` and each other column, from rows partitioned by it."""
+    # A filter on the entity would move below the shuffle, which the other pairs read as well.
+    values = f"IF({quoted(entity)} IS NULL, NULL, {_text_array(others)})"
+    joint = (
+        by_entity.selectExpr(f"{quoted(entity)} AS a", f"posexplode({values}) AS (j, b)", "_n")
+        .where("b IS NOT NULL")
+        .selectExpr("*", "sum(_n) OVER (PARTITION BY a, j, b) AS n_both")
+        .selectExpr(
+            "*",
+            "sum(_n) OVER (PARTITION BY a, j) AS n_of_a",
+            "max(n_both) OVER (PARTITION BY a, j) AS top_of_a",
+            "row_number() OVER (PARTITION BY a, j ORDER BY b) = 1 AS is_first",
+        )
+    )
+    # Each entity's figures are complete here, and are summed along with the other direction.
+    entity_figures = {
+        "entities": "count_if(is_first)",
+        "entity_conflicts": "count_if(is_first AND n_of_a > top_of_a)",
+        "entity_rows_off": "sum(IF(is_first, n_of_a - top_of_a, 0))",
+    }
+    per_value = aggregate(joint.groupBy("j", "b"), n="sum(_n)", top="max(n_both)", **entity_figures)
+    unseen = by_entity.sparkSession.range(len(others), numPartitions=1).selectExpr("INT(id) AS j")
+    per_column = aggregate(
+        per_value.withColumnRenamed("b", "value")
+        .unionByName(unseen, allowMissingColumns=True)
+        .groupBy("j"),
+        **_DEPENDENCY_FIGURES,
+        **{name: f"sum({name})" for name in entity_figures},
+    )
+    other = f"{literal_array(others)}[j]"
+    return per_column.fillna(0).selectExpr(
+        f"""stack(2, {literal(entity)}, {other}, n_rows, {column_list(entity_figures)},
+                     {other}, {literal(entity)}, {column_list(_DEPENDENCY_FIGURES)})
+            AS (determinant, dependent, {column_list(_DEPENDENCY_FIGURES)})"""
+    )
+
+
+def _dependencies_among(distinct: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """All ordered pairs of ``columns``, from their distinct combinations with the count ``_n``."""
     pairs = combinations(range(len(columns)), 2)
     each_pair = f"inline(array({', '.join(f'struct({i} AS i, {j} AS j)' for i, j in pairs)}))"
-    as_text = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in columns)
-    # Equal rows collapse first, and a pair of columns is counted once for both directions.
+    # A pair of columns is counted once for both directions.
     joint = (
-        aggregate(rows.groupBy(*map(quoted, columns)), _n="count(*)")
-        .selectExpr(f"array({as_text}) AS row", "_n")
+        distinct.selectExpr(f"{_text_array(columns)} AS row", "_n")
         .selectExpr("row", "_n", each_pair)
         .selectExpr("i", "j", "row[i] AS a", "row[j] AS b", "_n")
         .where("a IS NOT NULL AND b IS NOT NULL")
     )
-    unseen = rows.sparkSession.range(1, numPartitions=1).selectExpr(
+    unseen = distinct.sparkSession.range(1, numPartitions=1).selectExpr(
         each_pair, "CAST(NULL AS STRING) AS a", "CAST(NULL AS STRING) AS b", "0L AS n"
     )
     directed = (
@@ -141,18 +204,16 @@ def functional_dependencies(rows: DataFrame, columns: Sequence[str]) -> DataFram
         .selectExpr("stack(2, i, j, a, j, i, b) AS (source, target, value)", "n")
     )
     per_value = aggregate(directed.groupBy("source", "target", "value"), n="sum(n)", top="max(n)")
-    figures = {
-        "n_rows": "sum(n)",
-        "n_values": "count(value)",
-        "n_conflicting": "count_if(n > top)",
-        "n_rows_off": "sum(n - top)",
-    }
     names = literal_array(columns)
-    return aggregate(per_value.groupBy("source", "target"), **figures).selectExpr(
-        f"{names}[source] AS determinant", f"{names}[target] AS dependent", *figures
+    return aggregate(per_value.groupBy("source", "target"), **_DEPENDENCY_FIGURES).selectExpr(
+        f"{names}[source] AS determinant", f"{names}[target] AS dependent", *_DEPENDENCY_FIGURES
     )
 
 
+def _text_array(columns: Sequence[str]) -> str:
+    return f"array({', '.join(f'CAST({quoted(name)} AS STRING)' for name in columns)})"
+
+
 def exact_percentiles(
     rows: DataFrame, column: str, percents: Sequence[int], by: Sequence[str]
 ) -> DataFrame:

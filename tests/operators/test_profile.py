@@ -1,8 +1,10 @@
 import math
 import random
 
+import pytest
+
 from starmart.operators import profile, sketches
-from tests.support import bag, frame
+from tests.support import bag, frame, plan_of, settings
 
 
 def test_the_widest_value_decides_a_type(spark):
@@ -23,6 +25,26 @@ def test_dependencies_count_the_fewest_rows_to_remove(spark):
     assert bag(found) == bag([("a", "b", 5, 2, 1, 1), ("b", "a", 5, 2, 1, 1), *empty])
 
 
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_naming_the_entity_changes_no_dependency(spark, n_rows):
+    rng = random.Random(5)
+    choices = (["x", "X", "x ", "", None], [None, 0, 0, 0, *range(40)], [1, 1, 2, None], [None])
+    rows = [tuple(map(rng.choice, choices)) for _ in range(n_rows)]
+    table = frame(spark, "a string, b bigint, j int, n string", rows + rows[:50])
+    for columns in ("abjn", "ab"):
+        found = profile.functional_dependencies(table, columns, entity="b")
+        expected = profile.functional_dependencies(table, columns)
+        assert (found.dtypes, bag(found)) == (expected.dtypes, bag(expected))
+
+
+def test_an_entity_is_read_once_and_not_shuffled_for_each_of_its_pairs(spark):
+    table = spark.range(100).selectExpr("nullif(id, 0) AS code", "id % 9 AS town", "id % 3 AS kind")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        plan = plan_of(profile.functional_dependencies(table, table.columns, entity="code"))
+    assert plan.count("Range (0, 100") == plan.count("ReusedExchange") == plan.count("Sort [") == 1
+    assert "Exchange hashpartitioning(a#" not in plan
+
+
 def test_percentiles_are_exact_across_the_whole_integer_range(spark):
     rng = random.Random(3)
     groups = {None: [rng.randrange(-(2**31), 2**31) for _ in range(200)], 1: [5] * 9 + [70_000]}
