@@ -11,7 +11,7 @@ from starmart.errors import IntegrityError
 from starmart.functions.sql import all_present, literal, literal_array, quoted
 from starmart.model import ID, Star
 from starmart.operators.frames import aggregate, union_all
-from starmart.operators.lookup import Lookup, attach, sizes_in_memory
+from starmart.operators.lookup import Lookup, attach, broadcast_limit, sizes_in_memory
 from starmart.runtime import materialize
 
 
@@ -78,13 +78,19 @@ def require_valid_keys(star: Star) -> dict[str, int]:
 
     This runs on every load, so ids are compared as bitmaps of 64. That is just as exact, and
     shrinks the shuffle many times over when ids are consecutive.
+
+    If the star's ``sizes`` show only small dimensions, one scan of the fact gives its ids and keys.
+    The keys to a large one can fill as many bitmaps as the ids, so no task is given both.
     """
     model = star.model
-    tables = [*(star.dimensions[dimension.name] for dimension in model.dimensions), star.fact]
-    bit = f"shiftleft(1L, int({ID} & 63)) AS bit"
-    ids_and_keys = _ids_and_keys(star, tables).selectExpr("*", bit)
+    tables = [star.dimensions[dimension.name] for dimension in model.dimensions]
+    if star.sizes and max(star.sizes.values()) <= broadcast_limit(star.fact.sparkSession):
+        ids_and_keys = _ids_and_keys(star, tables, with_fact_ids=True)
+    else:
+        ids_and_keys = _ids_and_keys(star, [*tables, star.fact])
+    bits = ids_and_keys.selectExpr("*", f"shiftleft(1L, int({ID} & 63)) AS bit")
     blocks = aggregate(
-        ids_and_keys.groupBy("table_no", F.expr(f"shiftright({ID}, 6)")),
+        bits.groupBy("table_no", F.expr(f"shiftright({ID}, 6)")),
         n_rows="sum(rows)",
         present="bit_or(bit * rows)",
         used="bit_or(bit * uses)",
@@ -185,14 +191,23 @@ def hierarchy_conflicts(
     )
 
 
-def _ids_and_keys(star: Star, tables: Sequence[DataFrame]) -> DataFrame:
-    """One narrow row for each of the tables' ``rows``, and for each of the fact's ``uses``."""
-    each_key = f"posexplode(array({', '.join(star.model.keys)})) AS (table_no, {ID})"
+def _ids_and_keys(
+    star: Star, tables: Sequence[DataFrame], *, with_fact_ids: bool = False
+) -> DataFrame:
+    """One narrow row for each of the tables' ``rows``, and for each of the fact's ``uses``.
+
+    ``with_fact_ids`` takes the fact's own rows from the scan of its keys, as the last table.
+    """
+    keys = star.model.keys
+    columns = ", ".join([*keys, ID] if with_fact_ids else keys)
+    of_fact = star.fact.selectExpr(f"posexplode(array({columns})) AS (table_no, {ID})").selectExpr(
+        "*", f"INT(table_no = {len(keys)}) AS rows", f"INT(table_no < {len(keys)}) AS uses"
+    )
     ids = (
         table.selectExpr(f"{index} AS table_no", ID, "1 AS rows", "0 AS uses")
         for index, table in enumerate(tables)
     )
-    return union_all([star.fact.selectExpr(each_key, "0 AS rows", "1 AS uses"), *ids])
+    return union_all([of_fact, *ids])
 
 
 def _names_where(conditions: Mapping[str, str]) -> str:

@@ -152,7 +152,7 @@ def extend_star(draft: Draft, records: DataFrame, model: StarModel) -> int:
     distinct = note["own_members"]
     fact = resolve_keys(numbered, model, tables, keep=[ID], sizes=sizes, distinct=distinct)
     added = draft.append(model.fact_name, fact, model.partition_by)
-    n_added = require_valid_keys(Star(model, tables, added))[model.fact_name]
+    n_added = require_valid_keys(Star(model, tables, added, sizes))[model.fact_name]
     next_ids[model.fact_name] = first_fact_id + n_added
     return n_added
 

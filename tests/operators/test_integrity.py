@@ -35,6 +35,32 @@ def test_broken_keys_are_refused(spark, member_ids, facts, message):
         integrity.require_valid_keys(star(spark, member_ids, facts))
 
 
+@pytest.mark.parametrize(("size", "n_scans"), [(100, 1), (2**40, 2)])
+def test_ids_and_keys_share_a_scan_only_if_the_dimensions_are_small(spark, size, n_scans):
+    given, n_read = star(spark, [1], [(1, 0, 1), (2, 0, None)]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    fact = given.fact.mapInArrow(counting, given.fact.schema)
+    counts = integrity.require_valid_keys(Star(MODEL, given.dimensions, fact, {"dim_kind": size}))
+    assert counts == {"dim_kind": 1, "fact": 2}
+    assert n_read.value == 2 * n_scans
+
+
+def test_a_shared_scan_keeps_null_and_repeated_ids_apart_from_keys(spark):
+    def check(member_ids, facts):
+        given = star(spark, member_ids, facts)
+        measured = Star(MODEL, given.dimensions, given.fact, {"dim_kind": 100})
+        return integrity.require_valid_keys(measured)
+
+    assert check([], []) == {"dim_kind": 0, "fact": 0}
+    with pytest.raises(IntegrityError, match="dim_kind has 2 rows.*names 1 ids.*fact has 2 rows"):
+        check([1, 1, 2, None], [(1, 0, 1), (1, 0, 1), (None, 0, 9), (9, 0, None)])
+
+
 def test_repeats_are_told_from_conflicts(spark):
     rows = [(1, None), (1, None), (1, None), (2, 5), (2, None), (3, 5), (None, 1), (None, 1)]
     report = integrity.primary_key_report(frame(spark, "id bigint, n int", rows))
